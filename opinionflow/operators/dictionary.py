@@ -1,0 +1,63 @@
+"""Replace the tokens of array columns by their dictionary entries."""
+
+from __future__ import annotations
+
+import zlib
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from opinionflow.functions.binding import constant
+from opinionflow.operators.joins import lookup_join
+from opinionflow.operators.sizing import is_small
+
+MAX_INLINE_ENTRIES = 100_000
+ENTRIES_PER_BUCKET = 4
+
+
+class Dictionary:
+    """A table of (word, replacement) with one row per word.
+
+    A dictionary of checked size becomes a constant of the plan, so that translating needs no shuffle.
+    A larger one is joined to the tokens, which are then put back in order.
+    """
+
+    def __init__(self, entries: DataFrame):
+        self._entries = entries.select("word", "replacement")
+        self._buckets, self._bucket_count = None, 0
+        if is_small(self._entries):
+            head = self._entries.limit(MAX_INLINE_ENTRIES + 1).toArrow()
+            if head.num_rows <= MAX_INLINE_ENTRIES:
+                self._inline(dict(zip(*head.to_pydict().values())))
+
+    def _inline(self, entries: dict[str, str]) -> None:
+        # Spark searches a map key by key, so the entries are spread over many tiny maps by a checksum.
+        self._bucket_count = len(entries) // ENTRIES_PER_BUCKET + 1
+        buckets = [{} for _ in range(self._bucket_count)]
+        for word, replacement in entries.items():
+            buckets[zlib.crc32(word.encode()) % self._bucket_count][word] = replacement
+        self._buckets = constant(buckets, "array<map<string,string>>")
+
+    def _replace(self, token: Column) -> Column:
+        bucket = (F.crc32(token.cast("binary")) % self._bucket_count).cast("int")
+        return F.coalesce(F.get(self._buckets, bucket)[token], token)
+
+    def translate(self, df: DataFrame, columns: Sequence[str], row_id: str) -> DataFrame:
+        """Replace every token of the array `columns` that has an entry, once. `row_id` must be unique."""
+        if self._buckets is not None:
+            return df.withColumns({name: F.transform(name, self._replace) for name in columns})
+
+        tokens = df.select(row_id, F.posexplode(F.array(*columns)).alias("_column", "_tokens")).select(
+            row_id, "_column", F.posexplode("_tokens").alias("_position", "word")
+        )
+        joined = lookup_join(tokens, self._entries, ["word"], row_id=[row_id])
+        placed = F.struct("_position", F.coalesce("replacement", "word").alias("token"))
+        regrouped = joined.groupBy(row_id).agg(
+            *[
+                F.sort_array(F.collect_list(F.when(F.col("_column") == number, placed)))["token"].alias(f"_{name}")
+                for number, name in enumerate(columns)
+            ]
+        )
+        translated = {name: F.coalesce(f"_{name}", name) for name in columns}
+        return df.join(regrouped, row_id, "left").withColumns(translated).select(*df.columns)

@@ -1,0 +1,111 @@
+"""A keyed Parquet table that a stream can update, at a cost that follows the change and not the table."""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Sequence
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+
+from opinionflow.operators.sizing import estimated_bytes
+from opinionflow.sources.local import from_records
+from opinionflow.sources.storage import matching_paths, read_json_or_none, write_json
+
+MAX_CHANGE_FOLDERS = 16
+# The base is written anew once the changes have grown to this share of it.
+REWRITE_SHARE = 0.25
+CHANGE_FIELDS = [StructField("_version", LongType()), StructField("_deleted", BooleanType())]
+EMPTY = {"version": 0, "batch_id": -1, "base": None, "changes": [], "notes": {}}
+
+
+class MergeTable:
+    """A base folder of rows plus folders of later changes, for one writer and any number of readers.
+
+    A merge writes its changes to a new folder, and then a commit file that lists the live folders and the
+    batch number. A stop before that file leaves the table as it was, and a batch that is delivered again is
+    recognised by its number. Nothing is overwritten, so a reader always sees one version.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str]):
+        self.spark, self.path, self.keys = spark, str(path), list(keys)
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._rows(self._last_commit())
+
+    def notes(self) -> dict[str, Any]:
+        """The small values, such as a high-water mark, that were committed together with the rows."""
+        return self._last_commit()["notes"]
+
+    def merge(self, batch_id: int | None, upserts: DataFrame | None, deletes: DataFrame | None = None, **notes) -> None:
+        """Insert or replace `upserts` and remove the keys of `deletes`; no key may occur twice in the two.
+
+        `batch_id` is the stream's batch number, or None for a change from outside the stream.
+        """
+        last = self._last_commit()
+        if batch_id is not None and batch_id <= last["batch_id"]:
+            # Stateful operators upstream commit their state only if the batch is read.
+            upserts.write.format("noop").mode("overwrite").save()
+            return
+        commit = {**last, "version": last["version"] + 1, "notes": {**last["notes"], **notes}}
+        if batch_id is not None:
+            commit["batch_id"] = batch_id
+        rows = self._rows(EMPTY) if upserts is None else upserts.to(self.schema)
+        if last["base"] is None:
+            commit["base"] = self._write(rows)
+        else:
+            changes = rows.withColumn("_deleted", F.lit(False))
+            if deletes is not None:
+                removed = deletes.select(*self.keys, F.lit(True).alias("_deleted"))
+                changes = changes.unionByName(removed, allowMissingColumns=True)
+            version = F.lit(commit["version"]).cast("bigint")
+            commit["changes"] = [*last["changes"], self._write(changes.withColumn("_version", version))]
+        write_json(self.spark, f"{self.path}/commits/{commit['version']:012d}.json", self._compacted(commit))
+
+    def unused_folders(self) -> list[str]:
+        """Data folders that the current version does not read, for the storage's retention rules to remove."""
+        commit = self._last_commit()
+        live = {commit["base"], *commit["changes"]}
+        return [path for path in matching_paths(self.spark, f"{self.path}/data/*") if path.split("/")[-1] not in live]
+
+    def _last_commit(self) -> dict[str, Any]:
+        for path in reversed(matching_paths(self.spark, f"{self.path}/commits/*.json", last=2)):
+            if commit := read_json_or_none(self.spark, path):
+                return commit
+        return EMPTY
+
+    def _write(self, rows: DataFrame) -> str:
+        name = uuid.uuid4().hex
+        rows.write.parquet(f"{self.path}/data/{name}")
+        return name
+
+    def _read(self, names: Sequence[str], extra: Sequence[StructField] = ()) -> DataFrame:
+        schema = StructType([*self.schema, *extra])
+        return self.spark.read.schema(schema).parquet(*[f"{self.path}/data/{name}" for name in names])
+
+    def _latest_changes(self, commit: dict[str, Any]) -> DataFrame:
+        changes = self._read(commit["changes"], CHANGE_FIELDS)
+        latest = F.max_by(F.struct(*changes.drop(*self.keys).columns), "_version")
+        return changes.groupBy(*self.keys).agg(latest.alias("_latest")).select(*self.keys, "_latest.*")
+
+    def _rows(self, commit: dict[str, Any]) -> DataFrame:
+        if commit["base"] is None:
+            return from_records(self.spark, [], self.schema)
+        base = self._read([commit["base"]])
+        if not commit["changes"]:
+            return base
+        unchanged = base.join(self._read(commit["changes"]), self.keys, "left_anti")
+        changed = self._latest_changes(commit).where(~F.col("_deleted"))
+        return unchanged.select(*self.schema.names).union(changed.select(*self.schema.names))
+
+    def _compacted(self, commit: dict[str, Any]) -> dict[str, Any]:
+        if len(commit["changes"]) <= MAX_CHANGE_FOLDERS:
+            return commit
+        base_bytes = estimated_bytes(self._read([commit["base"]]))
+        if estimated_bytes(self._read(commit["changes"])) >= REWRITE_SHARE * base_bytes:
+            return {**commit, "base": self._write(self._rows(commit)), "changes": []}
+        return {**commit, "changes": [self._write(self._latest_changes(commit))]}
