@@ -61,7 +61,8 @@ def feature_vector(spark: SparkSession, space: FeatureSpace) -> Column:
     def convert(entries: Entries) -> pa.Array:
         kind, size = np.zeros(entries.height, np.int8), np.full(entries.height, entries.width, np.int32)
         fields = list(to_arrow_type(VectorUDT.sqlType()))
-        return pa.StructArray.from_arrays([kind, size, *_row_lists(entries)], fields=fields)
+        lists = [part.cast(field.type) for part, field in zip(_row_lists(entries), fields[2:])]
+        return pa.StructArray.from_arrays([kind, size, *lists], fields=fields)
 
     return _encoded(spark, space, convert, VectorUDT())
 

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+
+from opinionflow.session import session_settings
 
 # No job here emits on a watermark, so a batch without data would only cost time.
 QUERY_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
@@ -30,23 +32,6 @@ class StreamSettings:
     interval_seconds: int | None = None
 
 
-@contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Set options just while a query starts; the query keeps its own copy of them."""
-    with _starting:
-        earlier = {name: spark.conf.get(name, None) for name in settings}
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        try:
-            yield
-        finally:
-            for name, value in earlier.items():
-                if value is None:
-                    spark.conf.unset(name)
-                else:
-                    spark.conf.set(name, value)
-
-
 def run_stream(
     stream: DataFrame,
     handle_batch: Callable[[DataFrame, int], None],
@@ -65,7 +50,9 @@ def run_stream(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{settings.interval_seconds} seconds")
-    with _session_settings(stream.sparkSession, {**QUERY_SETTINGS, **(STATE_ON_DISK if growing_state else {})}):
+    # A query copies the session's settings when it starts, so they need to be in force only for that moment.
+    options = {**QUERY_SETTINGS, **(STATE_ON_DISK if growing_state else {})}
+    with _starting, session_settings(stream.sparkSession, options):
         query = writer.foreachBatch(handle_batch).start()
     query.awaitTermination()
 
