@@ -13,7 +13,7 @@ from opinionflow.functions.text import matches
 
 KEYWORDS = 20
 # Short words are mostly function words, in any of the usual languages; this spares a stop list per language.
-CONTENT_WORD = r"\p{L}{4,}+"
+CONTENT_WORD = r"\p{L}{4,}"
 
 
 def _keywords(sorted_words: Column) -> Column:

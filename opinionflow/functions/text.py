@@ -14,7 +14,8 @@ WORD_START = "(?<![\\p{L}\\p{N}_\U00010000])"
 # What review cleaning treats as markup, as a word that may be a contraction, and as a negation.
 TAG = r"<[^>]++>"
 URL = rf"(?:https?://|www\.){NON_SPACE}+"
-SPELLED_WORD = r"[a-z]++(?:['’][a-z]++)*+"
+APOSTROPHES = "'’"
+SPELLED_WORD = f"[a-z]++(?:[{APOSTROPHES}][a-z]++)*+"
 NEGATORS = "not|never|no"
 NEGATION_MARK = "NOT_"
 
@@ -36,8 +37,7 @@ def matches(text: Column | str, pattern: str, group: int = 0) -> Column:
 
 def collapse_space(text: Column | str) -> Column:
     """Turn every run of Unicode white space into one space, and trim."""
-    # A lone plain space is already right, and not matching it saves most of the work.
-    return F.trim(F.regexp_replace(text, rf"{SPACE}{{2,}}+|[{SPACE}&&[^ ]]", " "))
+    return F.trim(F.regexp_replace(text, f"{SPACE}+", " "))
 
 
 def strip_space(text: Column) -> Column:
@@ -58,8 +58,8 @@ def shorten(text: Column, length: int) -> Column:
 
 def caps_ratio(text: Column) -> Column:
     """The share of capitals among the letters A-Z and a-z; 0 without letters."""
-    capitals = F.octet_length(F.regexp_replace(text, "[^A-Z]++", ""))
-    letters = F.octet_length(F.regexp_replace(text, "[^A-Za-z]++", ""))
+    capitals = F.octet_length(text) - F.octet_length(F.regexp_replace(text, "[A-Z]+", ""))
+    letters = F.octet_length(text) - F.octet_length(F.regexp_replace(text, "[A-Za-z]+", ""))
     return capitals / F.greatest(letters, F.lit(1))
 
 
@@ -70,7 +70,7 @@ def strip_markup(text: Column) -> Column:
 
 def light_clean(text: Column | str) -> Column:
     """Lower-case words of a-z without markup, joined by single spaces; '' for null."""
-    return F.trim(F.regexp_replace(strip_markup(F.lower(or_empty(text))), "[^a-z]{2,}+|[^a-z ]", " "))
+    return F.trim(F.regexp_replace(strip_markup(F.lower(or_empty(text))), "[^a-z]+", " "))
 
 
 def words_and_gaps(lowered: Column) -> Column:
@@ -80,7 +80,7 @@ def words_and_gaps(lowered: Column) -> Column:
 
 def mark_negations(lowered: Column) -> Column:
     """Fuse each negator with the word after it: 'not good' becomes 'NOT_good'."""
-    pattern = f"(?=n){WORD_START}(?:{NEGATORS}){SPACE}++({WORD_CHARACTER}++)"
+    pattern = f"{WORD_START}(?:{NEGATORS}){SPACE}++({WORD_CHARACTER}++)"
     return F.regexp_replace(lowered, pattern, f"{NEGATION_MARK}$1")
 
 
@@ -91,12 +91,12 @@ def negated_words(marked: Column | str) -> Column:
 def plain_words(marked: Column | str, min_length: int) -> Column:
     """The runs of at least `min_length` letters a-z outside the negated words."""
     rest = F.regexp_replace(marked, f"{NEGATION_MARK}{WORD_CHARACTER}++", " ")
-    return matches(rest, f"[a-z]{{{max(min_length, 1)},}}+")
+    return matches(rest, f"[a-z]{{{max(min_length, 1)},}}")
 
 
 def terms(text: Column | str) -> Column:
     """The lower-cased runs of two or more Unicode letters, digits and underscores."""
-    return matches(F.lower(text), f"{WORD_CHARACTER}{{2,}}+")
+    return matches(F.lower(text), f"{WORD_CHARACTER}{{2,}}")
 
 
 def sentences(collapsed: Column | str) -> Column:

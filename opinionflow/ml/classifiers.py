@@ -28,8 +28,8 @@ from opinionflow.sources.storage import materialize
 log = logging.getLogger(__name__)
 
 CLASS_WEIGHTS = ("balanced", None)
-FINAL_TOLERANCE = 1e-3
-MAX_PASSES = 1_000
+FINAL_TOLERANCE = 3e-3
+MAX_PASSES = 2_000
 # MLlib's trees hold one bin number per row and feature, so tasks are sized by that product.
 FOREST_CELLS_PER_TASK = 64_000_000
 

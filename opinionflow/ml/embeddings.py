@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opinionflow.functions.numbers import is_finite
-from opinionflow.ml.encoding import batch_function, dense_lists
+from opinionflow.ml.encoding import dense_lists
 from opinionflow.ml.feature_space import EMBEDDING, token_counts
 from opinionflow.operators.joins import lookup_join
-from opinionflow.operators.sizing import is_small
+from opinionflow.operators.sizing import collect_if_small
+from opinionflow.shipping import batch_function
 
 VECTOR_SIZE = 300
 MAX_BROADCAST_NUMBERS = 30_000_000
@@ -53,10 +54,8 @@ def with_embedding(
     """
     is_whole = (F.size("vector") == size) & F.forall("vector", is_finite)
     vectors = lexicon.where(is_whole).select("word", "vector")
-    most = MAX_BROADCAST_NUMBERS // size
-    head = vectors.limit(most + 1).toArrow() if is_small(vectors) else None
-    if head is not None and head.num_rows <= most:
-        averaged = _broadcast_means(rows, tokens, head, size)
+    if (table := collect_if_small(vectors, MAX_BROADCAST_NUMBERS // size)) is not None:
+        averaged = _broadcast_means(rows, tokens, table, size)
     else:
         averaged = _joined_means(rows, tokens, vectors, row_id)
     return averaged.select(

@@ -15,13 +15,7 @@ from pyspark.sql.types import DataType
 from opinionflow.functions.binding import constant
 from opinionflow.ml.feature_space import FeatureSpace
 from opinionflow.ml.matrix import Entries
-from opinionflow.shipping import ship_package
-
-
-def batch_function(spark: SparkSession, function: Callable[[pa.Array], pa.Array], data_type: DataType | str):
-    """An Arrow UDF that runs once per row: declared deterministic, it would be copied into filters."""
-    ship_package(spark)
-    return F.arrow_udf(function, data_type).asNondeterministic()
+from opinionflow.shipping import batch_function
 
 
 def _encoded(

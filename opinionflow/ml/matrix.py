@@ -8,7 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 
 # Rows are grouped by length in steps of this factor, which bounds the padding.
-LENGTH_STEP = 1.3
+LENGTH_STEP = 1.5
 CACHED_NUMBERS = 2**16
 DENSE_SHARE = 0.3
 
@@ -86,7 +86,7 @@ class PaddedRows:
         matrix = np.ascontiguousarray(matrix)
         product = np.zeros((self.height, matrix.shape[1]), matrix.dtype)
         for members, columns, values in self.groups:
-            values = (values**power).astype(matrix.dtype, copy=False)[:, None, :]
+            values = (values if power == 1 else values**power).astype(matrix.dtype, copy=False)[:, None, :]
             step = max(1, CACHED_NUMBERS // max(columns.shape[1] * matrix.shape[1], 1))
             for start in range(0, len(members), step):
                 part = slice(start, start + step)

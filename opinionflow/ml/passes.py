@@ -15,8 +15,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from opinionflow.shipping import ship_package
 
-# No single process receives more partial sums than this.
-FAN_IN = 16
+# About the most partial sums, and the most bytes of them, that a single process receives.
+FAN_IN, FAN_IN_BYTES = 16, 256 * 2**20
 
 Sums = tuple
 
@@ -36,12 +36,12 @@ def from_batches(df: DataFrame, convert: Callable[[Iterator[pa.RecordBatch]], It
     return df.mapInArrow(pickled, "item binary").rdd.map(lambda row: pickle.loads(row[0]))
 
 
-def tree_sum(partial_sums: RDD) -> Sums:
-    """Add up tuples of arrays in a tree that is as deep as the number of partitions demands."""
-    partitions = partial_sums.getNumPartitions()
-    if partitions <= FAN_IN:
+def tree_sum(partial_sums: RDD, bytes_each: int = 1) -> Sums:
+    """Add up tuples of arrays in a tree that is as deep as their size and the number of partitions demand."""
+    partitions, fan_in = partial_sums.getNumPartitions(), max(2, min(FAN_IN, FAN_IN_BYTES // bytes_each))
+    if partitions <= fan_in:
         return partial_sums.reduce(add)
-    return partial_sums.treeReduce(add, math.ceil(math.log(partitions, FAN_IN)))
+    return partial_sums.treeReduce(add, math.ceil(math.log(partitions, fan_in)))
 
 
 def sum_over_batches(df: DataFrame, measure: Callable[[pa.RecordBatch], Sums]) -> Sums:

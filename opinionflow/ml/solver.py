@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections import deque
 from collections.abc import Generator, Sequence
 from dataclasses import dataclass
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +20,8 @@ from opinionflow.ml.matrix import Block
 from opinionflow.ml.training_set import Summed
 
 CORRELATED_FEATURES = 96
+# Every feature gets the curvature of this many more rows, so that rare ones do not overshoot.
+EXTRA_ROWS = 4
 REMEMBERED_STEPS = 7
 SUFFICIENT_DECREASE = 1e-4
 SMALLEST_STEP = 1e-6
@@ -100,21 +103,30 @@ def gram_matrix(block: Block, columns: np.ndarray):
     return ((dense.T @ dense).astype(float),)
 
 
+class _Shape(NamedTuple):
+    """What all models share: the size of the matrix, its heaviest columns and the cosines between those."""
+
+    height: float
+    width: int
+    heavy: np.ndarray
+    correlations: np.ndarray
+
+
 class _Descent:
     """One model's descent. `run` yields the points to evaluate and is sent the sums measured there."""
 
-    def __init__(self, objective: Objective, width: int, heavy: np.ndarray, correlations: np.ndarray, tolerance: float):
-        penalised = np.append(np.ones(width - 1), 0.0) / objective.c
+    def __init__(self, objective: Objective, shape: _Shape, tolerance: float):
+        penalised = np.append(np.ones(shape.width - 1), 0.0) / objective.c
         self.l1, self.l2 = objective.l1_ratio * penalised, (1 - objective.l1_ratio) * penalised
-        self.sparse = objective.l1_ratio > 0
-        self.heavy, self.correlations, self.tolerance = heavy, correlations, tolerance
-        self.weights, self.rounding = np.zeros(width), 1.0
+        self.sparse, self.shape, self.tolerance = objective.l1_ratio > 0, shape, tolerance
+        self.extra_share = EXTRA_ROWS * (1 - objective.l1_ratio) / shape.height
+        self.weights, self.rounding = np.zeros(shape.width), 1.0
         self.steps = deque(maxlen=REMEMBERED_STEPS)
 
     def run(self) -> Generator[np.ndarray, tuple, None]:
         point = yield from self._visit(self.weights)
         start, values, curvature = point.value + point.rounding_gap, [point.value], point.curvature
-        while True:
+        for taken in count(1):
             reached = yield from self._line_search(point, curvature)
             if reached is None and self.steps:
                 self.steps.clear()
@@ -124,13 +136,15 @@ class _Descent:
                 self.steps.append((reached.weights - point.weights, reached.gradient - point.gradient))
                 point, self.weights, curvature = reached, reached.weights, (curvature + reached.curvature) / 2
                 values.append(point.value)
-                progress = _recent_progress(values)
+                # Looking back over a third of all steps keeps a slow descent from passing for a finished one.
+                back = max(3, taken // 3)
+                progress = values[-1 - back] - point.value if len(values) > back else np.inf
             if point.rounding_gap > min(ROUNDING_ALLOWANCE * self.tolerance, MAX_ROUNDING_GAP) * point.value:
                 if progress < 0.3 * point.rounding_gap:
                     self.rounding /= 4
                     point = yield from self._visit(point.weights)
                     values = [point.value]
-            elif progress <= self.tolerance * min(point.value, abs(start - point.value)):
+            elif progress <= self.tolerance * min(point.value, abs(start - point.value)) + 0.3 * point.rounding_gap:
                 return
 
     def _visit(self, weights: np.ndarray) -> Generator[np.ndarray, tuple, _Point]:
@@ -177,20 +191,16 @@ class _Descent:
 
     def _precondition(self, vectors: np.ndarray, weights: np.ndarray, curvature: np.ndarray, free: np.ndarray):
         """Divide by an estimate of the Hessian. An L1 penalty has no curvature, so it is given some as a brake."""
-        heavy, ridge = self.heavy, self.l2 + 0.3 * self.l1 + 1e-4 * curvature + 1e-12
+        heavy = self.shape.heavy
+        ridge = self.l2 + 0.3 * self.l1 + self.extra_share * curvature[-1] + 1e-4 * curvature + 1e-12
         scale = np.sqrt(curvature[heavy]) * free[heavy]
         brake = self.l1[heavy] / (np.abs(weights[heavy]) + 0.01)
-        hessian = self.correlations * np.outer(scale, scale) + np.diag(ridge[heavy] + brake)
+        hessian = self.shape.correlations * np.outer(scale, scale) + np.diag(ridge[heavy] + brake)
         divided = vectors / (curvature + ridge)
         divided[:, heavy] = np.linalg.solve(hessian, vectors[:, heavy].T).T
         return divided
 
 
-def _recent_progress(values: Sequence[float]) -> float:
-    """The decrease over the last third of the steps, and at least two, so that slow does not pass for finished."""
-    return values[min(len(values) - 3, 2 * len(values) // 3)] - values[-1] if len(values) > 3 else np.inf
-
-
 def _dot(left: np.ndarray, right: np.ndarray) -> float:
     """A dot product that starts no BLAS threads; they would only fight those of concurrent fits."""
     return np.einsum("i,i", left, right)
@@ -201,14 +211,14 @@ def minimize(summed: Summed, objectives: Sequence[Objective], tolerance: float,
     (energy,) = summed(column_energy, None)
     heavy = np.argsort(-energy, kind="stable")[: min(CORRELATED_FEATURES, np.count_nonzero(energy))]
     (gram,) = summed(gram_matrix, heavy)
-    correlations = gram / np.sqrt(np.outer(gram.diagonal(), gram.diagonal()))
-    descents = [_Descent(objective, len(energy), heavy, correlations, tolerance) for objective in objectives]
+    shape = _Shape(energy[-1], len(energy), heavy, gram / np.sqrt(np.outer(gram.diagonal(), gram.diagonal())))
+    descents = [_Descent(objective, shape, tolerance) for objective in objectives]
     runs = [descent.run() for descent in descents]
     trials, passes = {model: next(run) for model, run in enumerate(runs)}, [0] * len(runs)
     while trials and max(passes) < max_passes:
         models, points = list(trials), np.stack(list(trials.values()), axis=1, dtype=np.float32)
         request = [objectives[model] for model in models], [descents[model].rounding for model in models], points
-        for model, measured in zip(models, zip(*summed(_evaluate, request))):
+        for model, measured in zip(models, zip(*summed(_evaluate, request, 2 * points.nbytes))):
             passes[model] += 1
             try:
                 trials[model] = runs[model].send(measured)

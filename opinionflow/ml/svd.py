@@ -16,15 +16,23 @@ STARTING_COLUMNS_PER_VECTOR = 4
 SPARE_VECTORS = 16
 RANDOM_VECTORS = 8
 MAX_PASSES = 50
-# Squared relative residuals: about the share of its energy that one more pass would add to a vector.
-MEAN_RESIDUAL, LEADING_RESIDUAL, LEADING_VECTORS = 1e-3, 1e-4, 10
+# The iteration ends with the step that adds less than this share to the total energy and to each leading vector's.
+TOLERANCE, LEADING_VECTORS = 1e-3, 10
 NEGLIGIBLE_ENERGY = 1e-10
 
 
-def _multiply(block: Block, basis: np.ndarray):
+def _gram(vectors: np.ndarray) -> np.ndarray:
+    precise = vectors.astype(float)
+    return precise.T @ precise
+
+
+def _coordinates_gram(block: Block, basis: np.ndarray):
+    return (_gram(block.times(basis)),)
+
+
+def _power_step(block: Block, basis: np.ndarray):
     coordinates = block.times(basis)
-    precise = coordinates.astype(float)
-    return precise.T @ precise, block.transposed_times(coordinates)
+    return _gram(coordinates), block.transposed_times(coordinates)
 
 
 def _falling_eigenpairs(symmetric: np.ndarray, floor: float) -> tuple[np.ndarray, np.ndarray]:
@@ -33,40 +41,45 @@ def _falling_eigenpairs(symmetric: np.ndarray, floor: float) -> tuple[np.ndarray
     return values[kept], vectors[:, kept]
 
 
-def _orthonormal(vectors: np.ndarray) -> np.ndarray:
-    gram = vectors.T @ vectors
-    lengths = np.sqrt(gram.diagonal())
-    values, rotation = _falling_eigenpairs(gram / np.outer(lengths, lengths), 1e-7)
-    return vectors @ (rotation / np.sqrt(values) / lengths[:, None])
+def _best_in_span(basis_gram: np.ndarray, coordinates_gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The energies of the best orthonormal directions within a basis, and the mixtures of it that give them."""
+    lengths = np.sqrt(basis_gram.diagonal())
+    values, vectors = _falling_eigenpairs(basis_gram / np.outer(lengths, lengths), 1e-6)
+    orthonormalising = vectors / np.sqrt(values) / lengths[:, None]
+    energies, rotation = _falling_eigenpairs(orthonormalising.T @ coordinates_gram @ orthonormalising, NEGLIGIBLE_ENERGY)
+    return energies, orthonormalising @ rotation
+
+
+def _starting_basis(summed: Summed, energy: np.ndarray, count: int, seed: int) -> np.ndarray:
+    heavy = np.argsort(-energy, kind="stable")[: min(STARTING_COLUMNS_PER_VECTOR * count, np.count_nonzero(energy))]
+    start = _falling_eigenpairs(summed(gram_matrix, heavy)[0], NEGLIGIBLE_ENERGY)[1][:, :count]
+    basis = np.zeros((len(energy), count + RANDOM_VECTORS), np.float32)
+    basis[heavy, : start.shape[1]] = start
+    unset = basis[:, start.shape[1] :]
+    unset[:] = np.random.default_rng(seed).standard_normal(unset.shape) * np.sqrt(energy / energy.sum())[:, None]
+    return basis
 
 
 def leading_directions(summed: Summed, count: int, seed: int) -> np.ndarray:
     """A features x `count` matrix of orthonormal directions by falling energy; zero beyond the matrix's rank."""
-    energy = summed(column_energy, None)[0]
+    (energy,) = summed(column_energy, None)
     energy[-1] = 0
     directions = np.zeros((len(energy) - 1, count))
     if not energy.any():
         return directions
 
-    tracked = count + SPARE_VECTORS
-    heavy = np.argsort(-energy, kind="stable")[: min(STARTING_COLUMNS_PER_VECTOR * tracked, np.count_nonzero(energy))]
-    start = _falling_eigenpairs(summed(gram_matrix, heavy)[0], NEGLIGIBLE_ENERGY)[1][:, :tracked]
-    basis = np.zeros((len(energy), tracked + RANDOM_VECTORS))
-    basis[heavy, : start.shape[1]] = start
-    unset = basis[:, start.shape[1] :]
-    unset[:] = np.random.default_rng(seed).standard_normal(unset.shape) * np.sqrt(energy)[:, None]
-
-    for passes in range(1, MAX_PASSES + 1):
-        basis = _orthonormal(basis)
-        gram, image = summed(_multiply, basis.astype(np.float32))
+    basis = _starting_basis(summed, energy, count + SPARE_VECTORS, seed)
+    basis_gram = _gram(basis)
+    for _ in range(MAX_PASSES):
+        coordinates_gram, image = summed(_power_step, basis, basis.nbytes)
+        energies, mixtures = _best_in_span(basis_gram, coordinates_gram)
         image[-1] = 0
-        energies, rotation = _falling_eigenpairs(gram, NEGLIGIBLE_ENERGY)
-        image = image @ (rotation / energies)
-        residuals = (np.einsum("ij,ij->j", image, image) - 1)[:count]
-        settled = residuals.mean() <= MEAN_RESIDUAL and residuals[:LEADING_VECTORS].max() <= LEADING_RESIDUAL
-        if passes == MAX_PASSES or (passes > 1 and settled):
+        basis = image @ (mixtures / energies).astype(np.float32)
+        basis_gram = _gram(basis)
+        # A singular vector would come back with length 1; the excess is about the share of energy gained.
+        gains = basis_gram.diagonal()[:count] - 1
+        if max(np.average(gains, weights=energies[:count]), gains[:LEADING_VECTORS].max()) <= TOLERANCE:
             break
-        basis = image
-    found = basis[:-1] @ rotation[:, :count]
+    found = basis[:-1] @ _best_in_span(basis_gram, *summed(_coordinates_gram, basis))[1][:, :count]
     directions[:, : found.shape[1]] = found * np.where(found.sum(axis=0) < 0, -1, 1)
     return directions

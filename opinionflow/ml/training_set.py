@@ -6,7 +6,7 @@ import math
 import threading
 from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
-from typing import Any, TypeVar
+from typing import Any, Protocol, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -17,13 +17,18 @@ from pyspark.sql import functions as F
 from opinionflow.ml.feature_space import FeatureSpace
 from opinionflow.ml.matrix import Block, Entries
 from opinionflow.ml.passes import Sums, add, from_batches, sum_over_batches, tree_sum
-from opinionflow.operators.sizing import shuffle_width
+from opinionflow.operators.sizing import at_most_tasks
 
 Result = TypeVar("Result")
-# summed(measure, argument) is the sum of measure(block, argument) over all blocks.
-Summed = Callable[[Callable[[Block, Any], Sums], Any], Sums]
+Measure = Callable[[Block, Any], Sums]
 
-ROWS_PER_TASK = 4_096
+# One Arrow batch. A task with fewer rows spends most of its time on being started.
+MIN_ROWS_PER_TASK = 10_000
+
+
+class Summed(Protocol):
+    def __call__(self, measure: Measure, argument: Any, result_bytes: int = 1) -> Sums:
+        """The sum of `measure(block, argument)` over all blocks."""
 
 
 class TrainingSet:
@@ -77,16 +82,16 @@ class TrainingSet:
 
         def in_task(partition: Iterator[Block]) -> list[Result]:
             held = list(partition)
-            return [algorithm(lambda measure, argument: reduce(add, (measure(block, argument) for block in held)))]
+            return [algorithm(lambda measure, argument, _=1: reduce(add, (measure(block, argument) for block in held)))]
 
-        def across_tasks(measure: Callable[[Block, Any], Sums], argument: Any) -> Sums:
+        def across_tasks(measure: Measure, argument: Any, result_bytes: int = 1) -> Sums:
             shared = blocks.context.broadcast(argument)
             try:
-                return tree_sum(blocks.map(lambda block: measure(block, shared.value)))
+                return tree_sum(blocks.map(lambda block: measure(block, shared.value)), result_bytes)
             finally:
                 shared.destroy()
 
-        return blocks.mapPartitions(in_task).collect()[0] if self.size <= ROWS_PER_TASK else algorithm(across_tasks)
+        return blocks.mapPartitions(in_task).collect()[0] if self.size <= MIN_ROWS_PER_TASK else algorithm(across_tasks)
 
     def release(self) -> None:
         """Free the cached blocks. They are built again if they are needed."""
@@ -105,10 +110,8 @@ class TrainingSet:
 
         with self._lock:
             if self._blocks is None:
-                rows = self.rows.select("review_id", "label", *space.input_columns)
-                tasks = max(math.ceil(self.size / ROWS_PER_TASK), 1)
-                if tasks <= shuffle_width(rows):
-                    rows = rows.repartition(tasks, "review_id").sortWithinPartitions("review_id")
+                tasks = math.ceil(self.size / MIN_ROWS_PER_TASK)
+                rows = at_most_tasks(self.rows.select("label", *space.input_columns), tasks)
                 self._blocks = from_batches(rows, pack).persist(StorageLevel.MEMORY_AND_DISK)
             return self._blocks
 

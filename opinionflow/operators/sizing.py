@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from opinionflow.sources.storage import materialize
@@ -23,6 +24,14 @@ def is_small(df: DataFrame) -> bool:
     return estimated_bytes(df) <= _sql_settings(df).autoBroadcastJoinThreshold()
 
 
+def collect_if_small(df: DataFrame, max_rows: int) -> pa.Table | None:
+    """All rows, to be handed to every task, if both their size and their number allow it; otherwise None."""
+    if not is_small(df):
+        return None
+    head = df.limit(max_rows + 1).toArrow()
+    return head if head.num_rows <= max_rows else None
+
+
 def materialize_if_large(df: DataFrame) -> DataFrame:
     """Write out a plan that is about to be read several times, unless its input is too small for that to pay."""
     return df if is_small(df) else materialize(df)
@@ -44,3 +53,10 @@ def spread(df: DataFrame) -> DataFrame:
 def shuffle_width(df: DataFrame) -> int:
     """The number of tasks that a shuffle of `df` can keep busy."""
     return max(_sql_settings(df).numShufflePartitions(), df.sparkSession.sparkContext.defaultParallelism)
+
+
+def at_most_tasks(df: DataFrame, tasks: int) -> DataFrame:
+    """Gather rows that are known to fill only a few tasks. A large input is still scanned by the whole cluster."""
+    if tasks > shuffle_width(df):
+        return df
+    return df.coalesce(max(tasks, 1)) if is_small(df) else df.repartition(max(tasks, 1))

@@ -4,48 +4,74 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opinionflow.functions import text
-from opinionflow.operators.dictionary import Dictionary
-from opinionflow.session import map_concurrently
+from opinionflow.operators.joins import lookup_join
+from opinionflow.operators.sizing import collect_if_small
+from opinionflow.operators.text_batches import clean_batch
+from opinionflow.shipping import batch_function
 
+MAX_BROADCAST_WORDS = 1_000_000
 DROPPED = ""
 
 
 class TextCleaner:
-    """Cleans texts with a lexicon of (word, expansion, lemma, is_stop)."""
+    """Cleans texts with a lexicon of (word, expansion, lemma, is_stop).
+
+    Contractions are expanded first, so that "don't like" is seen as a negation. A cleaned text holds the lemmas
+    of the words that are no stop words, and then the negated words, such as 'NOT_like'.
+
+    Spark has no hash lookup inside an expression, so built-in functions have to explode, join and regroup every
+    token twice. That is done only for a lexicon too large to broadcast; a smaller one goes to the texts,
+    which are then cleaned in Arrow batches without any shuffle.
+    """
 
     def __init__(self, lexicon: DataFrame, min_token_length: int = 2):
-        word = F.col("word")
-        expansions = lexicon.where((F.col("expansion") != "") & word.rlike(rf"\A{text.SPELLED_WORD}\z")).select(
-            word, F.col("expansion").alias("replacement")
-        )
-        base_forms = lexicon.where(F.col("is_stop") | (F.col("lemma") != "")).select(
-            word, F.when(F.col("is_stop"), DROPPED).otherwise(F.col("lemma")).alias("replacement")
-        )
-        self._expansions, self._base_forms = map_concurrently(lexicon.sparkSession, Dictionary, [expansions, base_forms])
+        is_word = F.col("word").rlike(rf"\A{text.SPELLED_WORD}\z")
+        self._entries = lexicon.select(
+            "word",
+            F.when(is_word, text.empty_to_null(F.col("expansion"))).alias("expansion"),
+            F.when(F.col("is_stop"), DROPPED).otherwise(text.empty_to_null(F.col("lemma"))).alias("base_form"),
+        ).dropna(how="all", subset=["expansion", "base_form"])
         self._min_token_length = min_token_length
+        self._shared = None
+        if (table := collect_if_small(self._entries, MAX_BROADCAST_WORDS)) is not None:
+            entries = pa.record_batch({name: table[name].combine_chunks() for name in table.column_names})
+            lookups = [entries.select(["word", name]).drop_null() for name in ("expansion", "base_form")]
+            self._shared = lexicon.sparkSession.sparkContext.broadcast(lookups)
 
     def clean(self, df: DataFrame, columns: Sequence[str], row_id: str) -> DataFrame:
-        """Replace each of `columns` by its cleaned text; other columns stay as they are.
-
-        Contractions are expanded first, so that "don't like" is seen as a negation. The result holds the
-        lemmas of the words that are no stop words, and then the negated words, such as 'NOT_like'.
-        """
-        pieces = df.withColumns({name: text.words_and_gaps(F.lower(text.or_empty(name))) for name in columns})
-        marked = self._expansions.translate(pieces, columns, row_id).withColumns(
-            {name: text.mark_negations(text.strip_markup(F.concat_ws("", name))) for name in columns}
-        )
-        words = marked.withColumns(
-            {
-                **{f"_negated_{name}": text.negated_words(name) for name in columns},
-                **{name: text.plain_words(name, self._min_token_length) for name in columns},
-            }
-        )
-        joined = {name: F.concat_ws(" ", F.array_remove(name, DROPPED), f"_negated_{name}") for name in columns}
-        return self._base_forms.translate(words, columns, row_id).withColumns(joined).select(*df.columns)
+        """Replace each of `columns` by its cleaned text; other columns stay as they are. `row_id` must be unique."""
+        if self._shared is None:
+            return self._clean_by_joins(df, columns, row_id)
+        shared, min_length = self._shared, self._min_token_length
+
+        def clean(texts: pa.Array) -> pa.Array:
+            return clean_batch(texts, *shared.value, min_length)
+
+        cleaned = batch_function(df.sparkSession, clean, "string")
+        return df.withColumns({name: cleaned(F.concat(F.lower(text.or_empty(name)), F.lit(" "))) for name in columns})
+
+    def _clean_by_joins(self, df: DataFrame, columns: Sequence[str], row_id: str) -> DataFrame:
+        keys = [row_id, "column"]
+        texts = df.unpivot(row_id, list(columns), "column", "text")
+        expanded = self._replace(texts, keys, text.words_and_gaps(F.lower("text")), "expansion", "")
+        marked = expanded.withColumn("text", text.mark_negations(text.strip_markup(F.col("text"))))
+        tokens = F.concat(text.plain_words("text", self._min_token_length), text.negated_words("text"))
+        cleaned = self._replace(marked, keys, tokens, "base_form", " ")
+        wide = cleaned.groupBy(row_id).pivot("column", list(columns)).agg(F.first("text"))
+        return df.drop(*columns).join(wide, row_id, "left").fillna("", list(columns)).select(*df.columns)
+
+    def _replace(self, texts: DataFrame, keys: list[str], tokens: Column, entry: str, separator: str) -> DataFrame:
+        """Put the tokens together again as `text`, each that starts with a-z replaced by its entry, if any."""
+        entries = self._entries.where(F.col(entry).isNotNull() & F.col("word").rlike(r"\A[a-z]")).select("word", entry)
+        exploded = texts.select(*keys, F.posexplode(tokens).alias("position", "word"))
+        joined = lookup_join(exploded, entries, ["word"], row_id=keys).withColumn("word", F.coalesce(entry, "word"))
+        in_order = F.sort_array(F.collect_list(F.struct("position", "word")))["word"]
+        return joined.where(F.col("word") != DROPPED).groupBy(*keys).agg(F.array_join(in_order, separator).alias("text"))
 
 
 def clean_lightly(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -5,9 +5,13 @@ from __future__ import annotations
 import io
 import threading
 import zipfile
+from collections.abc import Callable
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from opinionflow.sources.storage import shared_folder, write_bytes
 
@@ -30,3 +34,11 @@ def ship_package(spark: SparkSession) -> None:
         write_bytes(spark, path, content.getvalue())
         context.addPyFile(path)
         _shipped_to.add(context.applicationId)
+
+
+def batch_function(
+    spark: SparkSession, function: Callable[[pa.Array], pa.Array], data_type: DataType | str
+) -> Callable[..., Column]:
+    """An Arrow UDF that may use this package. It runs once per row: a deterministic one is copied into filters."""
+    ship_package(spark)
+    return F.arrow_udf(function, data_type).asNondeterministic()
