@@ -1,7 +1,7 @@
 """Every job in one place. Each takes a session and the folder of input tables, and returns a DataFrame."""
 
 from opinionflow.plans.monitoring.alerts import error_alerts
-from opinionflow.plans.monitoring.rates import event_rates, latency_quantiles
+from opinionflow.plans.monitoring.rates import event_rates, latency_quantiles, service_metric_totals
 from opinionflow.plans.reviews.clean import clean_review_text, clean_review_text_light
 from opinionflow.plans.reviews.ingest import ingest_review_files
 from opinionflow.plans.reviews.preprocess import preprocess_reviews, preprocess_row_audit
@@ -28,6 +28,7 @@ from opinionflow.plans.runs.reports import (
     latest_best_runs,
     rank_tuning_candidates,
     run_comparison_report,
+    search_efficiency,
     tuning_pivot_report,
 )
 from opinionflow.plans.sentiment.comparisons import (
@@ -87,6 +88,7 @@ from opinionflow.plans.topics.chat import answer_followup_questions, assemble_ch
 from opinionflow.plans.topics.history import history_cache_hits, history_query_series, parse_history, recent_queries
 from opinionflow.plans.topics.sources import clean_search_results, extract_page_text, gather_topic_sources
 from opinionflow.plans.topics.summaries import summarize_documents, summarize_topics, summarize_with_language_model
+from opinionflow.plans.topics.turns import session_turn_times
 from opinionflow.streaming.monitoring import error_alerts_stream, event_rates_stream, monitor_service_stream
 from opinionflow.streaming.reviews import preprocess_reviews_stream, score_review_files_stream
 from opinionflow.streaming.topics import history_append_stream, scrape_cache_upsert_stream, session_turns_stream
@@ -167,9 +169,12 @@ __all__ = [
     "scrape_cache_replay",
     "scrape_cache_upsert_stream",
     "search_cache_replay",
+    "search_efficiency",
     "select_best_features",
     "select_then_reduce_svd",
     "sentiment_end_to_end",
+    "service_metric_totals",
+    "session_turn_times",
     "session_turns_stream",
     "shap_contributions",
     "shap_top_features",

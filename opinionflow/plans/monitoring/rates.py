@@ -100,7 +100,13 @@ def service_totals(events: DataFrame) -> DataFrame:
         .when(metric == "errors", F.array(sample("errors_total", or_empty("kind"))))
         .when(is_timing(), histogram)
     )
-    return events.select("app_id", F.inline(samples)).groupBy("app_id", "series", "labels").agg(F.sum("amount").alias("total"))
+    amounts = events.select("app_id", F.inline(samples))
+    return amounts.groupBy("app_id", "series", "labels").agg(F.sum("amount").alias("total"))
+
+
+def service_metric_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every installation's cache counters, error counters and latency histogram, recounted from all events."""
+    return service_totals(once_each(read_table(spark, data_dir, "metric_events"), *RATE_LABELS, "llm_seconds"))
 
 
 def event_rates(spark: SparkSession, data_dir: str, range_minutes: int = RANGE_MINUTES) -> DataFrame:

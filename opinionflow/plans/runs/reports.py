@@ -162,18 +162,37 @@ def current_winners(runs: DataFrame) -> DataFrame:
     return winners.select("model", "method", "run.*", "best_run_count")
 
 
-def run_comparison_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def efficiency(runs: DataFrame) -> DataFrame:
+    """Every timed and tested best run, and whether no other of its model is both as good and as fast."""
+    columns = ["run_id", "model", "method", "test_f1_macro", "fit_time_seconds", "n_candidates_total"]
+    best = _candidates(runs).where("is_best").dropna(subset=["test_f1_macro", "fit_time_seconds"]).select(*columns)
+    score = F.col("test_f1_macro")
+    scanned = accumulate(best, ["model"], ["fit_time_seconds", -score, "run_id"], maxima={"best_faster": score})
+    gain = score - F.col("best_faster")
+    return scanned.select(*columns, gain.alias("f1_gain"), F.coalesce(gain > 0, F.lit(True)).alias("is_efficient"))
+
+
+def _runs(spark: SparkSession, data_dir: str, source: str | None) -> DataFrame:
+    """The runs in a table that the training jobs wrote, or else those of `tracked_runs`."""
+    return RunLog(spark, source).read() if source else read_table(spark, data_dir, "tracked_runs")
+
+
+def run_comparison_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, source: str | None = None
+) -> DataFrame:
     """Rank the logged training runs within each comparison; the written report names the best final run."""
     folder = output_folder(spark, "comparison_report", output_dir)
-    report = write_table(ranked_comparisons(read_table(spark, data_dir, "tracked_runs")), f"{folder}/comparisons")
+    report = write_table(ranked_comparisons(_runs(spark, data_dir, source)), f"{folder}/comparisons")
     best = report.where((F.col("comparison") == FINAL_TAG) & (F.col("run_rank") == 1)).collect()
     write_json(spark, f"{folder}/best_final_run.json", best[0].asDict() if best else None)
     return report
 
 
-def tuning_pivot_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def tuning_pivot_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, source: str | None = None
+) -> DataFrame:
     """Quality, time and candidate count of each search method and model; writes the whole tuning report."""
-    runs = read_table(spark, data_dir, "tracked_runs")
+    runs = _runs(spark, data_dir, source)
     tables = {
         "methods": method_pivot(runs),
         "score_spreads": score_spreads(runs),
@@ -183,21 +202,26 @@ def tuning_pivot_report(spark: SparkSession, data_dir: str, output_dir: str | No
     return write_tables(tables, output_folder(spark, "tuning_report", output_dir))["methods"]
 
 
-def cv_score_medians(spark: SparkSession, data_dir: str) -> DataFrame:
+def cv_score_medians(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
     """How the cross-validation scores of all tried candidates spread per model and search method."""
-    return score_spreads(read_table(spark, data_dir, "tracked_runs"))
+    return score_spreads(_runs(spark, data_dir, source))
 
 
-def best_method_per_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_method_per_model(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
     """For each model, the search that gave the best test score, preferring the faster one."""
-    return best_methods(read_table(spark, data_dir, "tracked_runs"))
+    return best_methods(_runs(spark, data_dir, source))
 
 
-def rank_tuning_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def rank_tuning_candidates(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
     """Rank every logged candidate against all others of its model and method, with its spread over folds."""
-    return candidate_ranks(read_table(spark, data_dir, "tracked_runs"))
+    return candidate_ranks(_runs(spark, data_dir, source))
 
 
-def latest_best_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_best_runs(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
     """The current winning run of each model and search method, whose saved model a user should load."""
-    return current_winners(read_table(spark, data_dir, "tracked_runs"))
+    return current_winners(_runs(spark, data_dir, source))
+
+
+def search_efficiency(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
+    """Set every search's test score against its time: what it gained over the best faster search of its model."""
+    return efficiency(_runs(spark, data_dir, source))

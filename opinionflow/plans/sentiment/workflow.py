@@ -35,9 +35,9 @@ from opinionflow.settings import require_choice
 from opinionflow.sources.landing import listing_digest, read_folder
 from opinionflow.sources.review_files import FILE_PATTERN
 from opinionflow.sources.run_log import RunLog
-from opinionflow.sources.sinks import write_table
+from opinionflow.sources.sinks import read_csv, write_table
 from opinionflow.sources.storage import fingerprint, materialize, output_folder, read_json_or_none, write_json
-from opinionflow.sources.tables import read_table, table_path
+from opinionflow.sources.tables import SCHEMAS, read_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -46,9 +46,10 @@ MAIN_STAGES = ("clean", "clean_light", "train")
 
 @dataclass(frozen=True)
 class WorkflowSettings:
-    """The settings of all stages. Without a `landing_dir`, the review files are those of the `raw_files` table."""
+    """The settings of all stages. `landing_dir` and `products_csv` stand in for the tables raw_files and products."""
 
     landing_dir: str | None = None
+    products_csv: str | None = None
     preprocess: PreprocessSettings = PreprocessSettings()
     split: SplitSettings = SplitSettings()
     clean: CleanSettings = CleanSettings()
@@ -110,6 +111,8 @@ class Workflow:
     def _input_digest(self, table: str) -> str:
         if table == "raw_files" and self.settings.landing_dir:
             return listing_digest(self.spark, self.settings.landing_dir, FILE_PATTERN)
+        if table == "products" and self.settings.products_csv:
+            return listing_digest(self.spark, self.settings.products_csv)
         return listing_digest(self.spark, table_path(self.data_dir, table))
 
     def _digest(self, name: str) -> str:
@@ -133,6 +136,10 @@ class Workflow:
         return "clean_light" if features.vectorizer == "word2vec" else "clean"
 
     def _table(self, name: str) -> DataFrame:
+        if name == "raw_files" and self.settings.landing_dir:
+            return read_folder(self.spark, self.settings.landing_dir, FILE_PATTERN)
+        if name == "products" and self.settings.products_csv:
+            return read_csv(self.spark, self.settings.products_csv, SCHEMAS[name])
         return read_table(self.spark, self.data_dir, name)
 
     def _model_rows(self, features: FeatureSettings) -> DataFrame:
@@ -144,9 +151,7 @@ class Workflow:
         return materialize(rows.drop(*features.excluded, *features.text_columns))
 
     def _ingest(self, folder: str) -> DataFrame:
-        landing = self.settings.landing_dir
-        files = read_folder(self.spark, landing, FILE_PATTERN) if landing else self._table("raw_files")
-        return load_review_files(files, folder, numbered=True)
+        return load_review_files(self._table("raw_files"), folder, numbered=True)
 
     def _preprocess(self, folder: str) -> DataFrame:
         reviews, products = self.reviews("ingest"), self._table("products")

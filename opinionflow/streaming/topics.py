@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opinionflow.functions.keys import cache_key
-from opinionflow.functions.numbers import nan_to_null
 from opinionflow.operators.expiring_cache import expiry
 from opinionflow.operators.joins import lookup_join
-from opinionflow.operators.ordering import accumulate, top_rows
+from opinionflow.operators.ordering import top_rows
+from opinionflow.plans.topics import turns
 from opinionflow.plans.topics.caches import SCRAPE_CACHE, CacheSettings
 from opinionflow.plans.topics.sources import with_page_text
 from opinionflow.sources import history
@@ -97,15 +97,6 @@ def clear_history(spark: SparkSession, output_dir: str, app_id: int) -> None:
     table.merge(None, None, table.read().where(F.col("app_id") == app_id))
 
 
-def number_turns(events: DataFrame) -> DataFrame:
-    """Add `topic_no` and `turn_no` to whole sessions of turns and resets; a reset has no llm_seconds."""
-    order = [F.unix_micros("event_time"), "event_id"]
-    is_turn = F.col("llm_seconds").isNotNull().cast("int")
-    topics = accumulate(events, ["session_id"], order, sums={"resets": 1 - is_turn})
-    turns = accumulate(topics, ["session_id", "resets"], order, sums={"turn_no": is_turn})
-    return turns.select(*events.columns, (F.col("resets") + 1).cast("int").alias("topic_no"), F.col("turn_no").cast("int"))
-
-
 def session_turns_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, stream: StreamSettings = StreamSettings()
 ) -> DataFrame:
@@ -119,15 +110,10 @@ def session_turns_stream(
     def renumber(batch: DataFrame, batch_id: int) -> None:
         sessions = batch.select("session_id").distinct()
         stored = lookup_join(table.read(), sessions, ["session_id"], row_id=["event_id"], how="inner")
-        with cached(batch.unionByName(stored.select(*batch.columns)).distinct()) as events:
-            table.merge(batch_id, number_turns(events).join(stored, ["event_id", "topic_no", "turn_no"], "left_anti"))
-
-    seconds = F.when(F.col("event_type") == "message", nan_to_null("llm_seconds"))
-    relevant = (
-        stream_table(spark, data_dir, "chat_events", stream.files_per_batch)
-        .where(seconds.isNotNull() | (F.col("event_type") == "reset"))
-        .select("event_id", "session_id", "event_time", seconds.alias("llm_seconds"))
-    )
-    run_stream(relevant, renumber, folder, stream)
-    turns = table.read().dropna(subset=["llm_seconds"])
-    return turns.select("event_id", "session_id", "topic_no", "turn_no", "llm_seconds")
+        with cached(batch.unionByName(stored.select(*batch.columns)).distinct()) as whole_sessions:
+            numbered = turns.number_turns(whole_sessions)
+            table.merge(batch_id, numbered.join(stored, ["event_id", "topic_no", "turn_no"], "left_anti"))
+
+    events = turns.turns_and_resets(stream_table(spark, data_dir, "chat_events", stream.files_per_batch))
+    run_stream(events, renumber, folder, stream)
+    return turns.only_turns(table.read())
