@@ -11,7 +11,7 @@ from opinionflow.functions.numbers import nan_to_null, parse_decimal
 from opinionflow.operators.joins import lookup_join
 from opinionflow.operators.ordering import accumulate, descending_nulls_last, number_rows
 from opinionflow.operators.quantiles import quantiles_of_counts, value_counts
-from opinionflow.sources.run_log import TEST_METRICS, TRAINING_EXPERIMENT, TUNING_EXPERIMENT
+from opinionflow.sources.run_log import TEST_METRICS, TRAINING_EXPERIMENT, TUNING_EXPERIMENT, RunLog
 from opinionflow.sources.sinks import write_table, write_tables
 from opinionflow.sources.storage import output_folder, write_json
 from opinionflow.sources.tables import read_table

@@ -41,7 +41,8 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Read CSV files whose quoted fields may span lines; without a schema, the types are inferred."""
-    reader = spark.read.options(multiLine=True, **CSV_OPTIONS)
+    # A field without quotes or content is null anyway; the default null value would take a quoted empty one too.
+    reader = spark.read.options(multiLine=True, nullValue="\0", **CSV_OPTIONS)
     return reader.csv(path, schema=schema, inferSchema=schema is None)
 
 

@@ -12,7 +12,7 @@ from datetime import datetime
 
 import numpy as np
 
-WHITE = "\t-\r \x85\xa0  -     　"
+WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 NUMERIC = (
     "loves_count rating review_count price_usd limited_edition is_new online_only out_of_stock store_exclusive "
     "child_count review_text_length has_exclamation caps_ratio"
@@ -272,3 +272,16 @@ def hinge_lower_bound(x: np.ndarray, y: np.ndarray, c: float) -> float:
 
     shares = _accelerated(step, np.zeros(len(y)), 600)
     return shares.sum() - shares @ kernel @ shares / 2
+
+
+def least_objective(x: np.ndarray, y: np.ndarray, loss: str, c: float, l1_ratio: float = 0.0) -> float:
+    if loss == "hinge":
+        return hinge_lower_bound(x, y, c)
+    best = logistic_regression(x, y, c, l1_ratio) if loss == "logistic" else squared_hinge_svm(x, y, c)
+    return objective(x, y, *best, loss, c, l1_ratio)
+
+
+def svm_f1(train: list[dict], test: list[dict], x_train: np.ndarray, x_test: np.ndarray, c: float = 1.0) -> float:
+    """The macro F1 on `test` of the exact squared-hinge minimiser."""
+    weights, intercept = squared_hinge_svm(x_train, labels(train), c)
+    return macro_f1(labels(test), x_test @ weights + intercept > 0)

@@ -11,9 +11,9 @@ NAN, INFINITY = float("nan"), float("inf")
 FRAGMENTS = [
     *"good Good BAD loved loves the a I not never no NOT_done don't Don’t it's it''s 'tis knot x9 été ΟΔΟΙ".split(),
     *("<b>", "</b>", "<a\nhref='x'>", "<", ">", "http://a.example/no", "www.b.example", "İ", "𝐀no", "😍", "_"),
-    *("!", ",", "\n", "\t", "\xa0", " ", "\x1c", "  "),
+    *("!", ",", "\n", "\t", "\xa0", "\u2003", "\x1c", "  "),
 ]
-LEXICON = [
+ENTRIES = [
     {"word": "don't", "expansion": "do not", "is_stop": False},
     {"word": "don’t", "expansion": "do not", "is_stop": False},
     {"word": "it's", "expansion": "it is", "is_stop": False},
@@ -27,6 +27,7 @@ LEXICON = [
     {"word": "Good", "lemma": "never used", "is_stop": True, "vector": [9.0] * 300},
     {"word": "NOT_good", "lemma": "never used", "is_stop": True},
 ]
+LEXICON = [{"expansion": None, "lemma": None, "vector": None, **entry} for entry in ENTRIES]
 PAGES = [
     None,
     "",

@@ -85,3 +85,12 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: pa.Table | list[d
 
 def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def model_inputs(folder: str) -> tuple[list[dict], list[dict]]:
+    """The train and the test rows with their cleaned texts, according to the SQL statements."""
+    rows = {}
+    for name in ("preprocess_reviews", "clean_review_text", "split_reviews"):
+        for row in stated(name, folder).to_pylist():
+            rows.setdefault(row["review_id"], {}).update(row)
+    return tuple([rows[key] for key in sorted(rows) if rows[key]["split"] == split] for split in ("train", "test"))
