@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from opinionflow.functions.binding import let
+from opinionflow.functions.numbers import parse_whole
 
 STRICT_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 END_MARKER = "_end_of_document"
@@ -26,25 +27,27 @@ def parse_object(document: Column, fields: Iterable[str]) -> Column:
     return let(F.from_json(wrapped, f"array<struct<{schema}>>", STRICT_SYNTAX), only_object)
 
 
-def _typed(value: Column, kinds: str, data_type: str) -> Column:
-    return F.when(F.schema_of_variant(value).rlike(rf"\A(?:{kinds})"), value.try_cast(data_type))
+def as_string(value: Column) -> Column:
+    # Every JSON value can be cast to a string, but only a string can be cast to binary.
+    return F.try_variant_get(value, "$", "binary").cast("string")
 
 
-def as_string(value: Column) -> Column:
-    return _typed(value, "STRING", "string")
+def _unquoted(value: Column) -> Column:
+    """How any value but a string is spelled."""
+    return F.when(as_string(value).isNull(), value.try_cast("string"))
 
 
 def as_boolean(value: Column) -> Column:
-    return _typed(value, "BOOLEAN", "boolean")
+    return F.create_map(F.lit("true"), F.lit(True), F.lit("false"), F.lit(False))[_unquoted(value)]
 
 
 def as_number(value: Column) -> Column:
-    return _typed(value, "BIGINT|DECIMAL|DOUBLE", "double")
+    return _unquoted(value).try_cast("double")
 
 
 def as_whole(value: Column) -> Column:
     """A number without a fraction, such as 7 or 7.0, as a bigint."""
-    return _typed(value, r"BIGINT|DECIMAL\(\d+,0\)", "bigint")
+    return parse_whole(_unquoted(value), "bigint")
 
 
 def as_instant(value: Column) -> Column:

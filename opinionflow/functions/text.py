@@ -95,8 +95,8 @@ def plain_words(marked: Column | str, min_length: int) -> Column:
 
 
 def terms(text: Column | str) -> Column:
-    """The lower-cased runs of two or more Unicode letters, digits and underscores."""
-    return matches(F.lower(text), f"{WORD_CHARACTER}{{2,}}")
+    """The lower-cased runs of Unicode letters, digits and underscores, with only spaces between them."""
+    return F.regexp_replace(F.lower(text), r"[^a-z \p{L}\p{N}_]", " ")
 
 
 def sentences(collapsed: Column | str) -> Column:

@@ -24,9 +24,9 @@ def _broadcast_means(rows: DataFrame, tokens: Column, vectors: pa.Table, size: i
     matrix = vectors["vector"].combine_chunks().flatten().to_numpy().reshape(-1, size)
     shared = rows.sparkSession.sparkContext.broadcast((vectors["word"].to_pylist(), matrix))
 
-    def average(token_lists: pa.Array) -> pa.Array:
+    def average(texts: pa.Array) -> pa.Array:
         words, numbers = shared.value
-        counts = token_counts(token_lists, words)
+        counts = token_counts(texts, words)
         known = np.bincount(counts.rows, counts.values, counts.height)
         used = np.unique(counts.columns)
         means = counts.keep_columns(used).times(numbers[used].astype(float)) / np.maximum(known, 1)[:, None]
@@ -37,7 +37,7 @@ def _broadcast_means(rows: DataFrame, tokens: Column, vectors: pa.Table, size: i
 
 
 def _joined_means(rows: DataFrame, tokens: Column, vectors: DataFrame, row_id: str) -> DataFrame:
-    counts = rows.select(row_id, F.explode(tokens).alias("word")).groupBy(row_id, "word").count()
+    counts = rows.select(row_id, F.explode(F.split(tokens, " ")).alias("word")).groupBy(row_id, "word").count()
     known = lookup_join(counts, vectors, ["word"], row_id=[row_id], how="inner")
     mean = vector_to_array(Summarizer.mean(array_to_vector("vector"), F.col("count").cast("double")))
     average = F.struct(F.sum("count").cast("int").alias("known_tokens"), mean.alias("mean"))
@@ -47,13 +47,13 @@ def _joined_means(rows: DataFrame, tokens: Column, vectors: DataFrame, row_id: s
 def with_embedding(
     rows: DataFrame, tokens: Column, lexicon: DataFrame, row_id: str, size: int = VECTOR_SIZE
 ) -> DataFrame:
-    """Add `embedding`, the mean vector of the tokens that have one, and their number in `known_tokens`.
+    """Add `embedding`, the mean vector of the space-separated tokens that have one, and count them in `known_tokens`.
 
     Only vectors of `size` finite numbers count, and a row without any gets zeros. Vectors of checked size
     are broadcast, so no token is shuffled; more are joined to the tokens.
     """
     is_whole = (F.size("vector") == size) & F.forall("vector", is_finite)
-    vectors = lexicon.where(is_whole).select("word", "vector")
+    vectors = lexicon.where(is_whole & (F.col("word") != "")).select("word", "vector")
     if (table := collect_if_small(vectors, MAX_BROADCAST_NUMBERS // size)) is not None:
         averaged = _broadcast_means(rows, tokens, table, size)
     else:

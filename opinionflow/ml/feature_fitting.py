@@ -18,7 +18,7 @@ from opinionflow.functions import text
 from opinionflow.functions.numbers import is_finite
 from opinionflow.ml.feature_space import EMBEDDING, MISSING_CATEGORY, TERMS, FeatureSpace, Scaling
 from opinionflow.operators.profiling import long_form, numeric_columns, string_columns
-from opinionflow.operators.quantiles import quantiles_of_counts
+from opinionflow.operators.quantiles import QUARTILES, quantiles_of_counts
 from opinionflow.operators.sizing import materialize_if_large
 from opinionflow.session import map_concurrently
 from opinionflow.settings import require_choice
@@ -31,6 +31,7 @@ SCALERS = ("minmax", "standard", "robust")
 SELECTIONS = ("none", "select_k_best", "truncated_svd", "both")
 
 BOOKKEEPING_COLUMNS = ("review_id", "label", "split", "fold")
+MIN_TERM_LENGTH = 2
 MAX_CATEGORIES = 1_000_000
 # Every task of a top-k sends its own k rows to the last one, so their number has to be bounded.
 TOP_TERMS_FAN_IN = 64
@@ -77,11 +78,11 @@ class FeatureSettings:
 
     def tabular_columns(self, rows: DataFrame) -> tuple[list[str], list[str]]:
         """The numeric and the category columns, found from the schema."""
-        candidates = rows.drop(*BOOKKEEPING_COLUMNS, *self.text_columns, *self.excluded)
+        candidates = rows.drop(*BOOKKEEPING_COLUMNS, TERMS, *self.text_columns, *self.excluded)
         return numeric_columns(candidates), string_columns(candidates)
 
     def document_terms(self) -> Column:
-        """The terms of a row's cleaned texts taken together."""
+        """The terms of a row's cleaned texts, as one string, which is far cheaper to store and move than an array."""
         return text.terms(F.concat_ws(" ", *self.text_columns))
 
 
@@ -100,24 +101,27 @@ def _per_fit(per_fold: DataFrame, folds: int | None, keys: Sequence[str], amount
 def vocabularies(rows: DataFrame, max_terms: int, folds: int | None = None) -> DataFrame:
     """Rows of (fit, term, total_count, doc_count, idf) for the commonest terms of each fit."""
     # A row's different terms come first and count documents; all its terms follow and count occurrences.
-    documents = _with_fold(rows, folds).select("fold", TERMS, F.array_distinct(TERMS).alias("different"))
+    documents = _with_fold(rows, folds).select("fold", F.split(TERMS, " ").alias(TERMS))
+    documents = documents.withColumn("different", F.array_distinct(TERMS))
     listed = documents.select(
         "fold", F.size("different").alias("boundary"), F.posexplode(F.concat("different", TERMS)).alias("place", "term")
     )
-    per_fold = listed.groupBy("fold", "term").agg(
+    per_fold = listed.where(F.length("term") >= MIN_TERM_LENGTH).groupBy("fold", "term").agg(
         F.count_if(F.col("place") >= F.col("boundary")).alias("total_count"),
         F.count_if(F.col("place") < F.col("boundary")).alias("doc_count"),
     )
     counts = _per_fit(per_fold, folds, ["term"], ["total_count", "doc_count"])
     counts = (materialize(counts) if folds else materialize_if_large(counts)).coalesce(TOP_TERMS_FAN_IN)
-    fits = range(folds or 1)
-    commonest = [counts.where(F.col("fit") == fit).orderBy(F.desc("total_count"), "term").limit(max_terms) for fit in fits]
+    fits, order = range(folds or 1), [F.desc("total_count"), "term"]
+    commonest = [counts.where(F.col("fit") == fit).orderBy(*order).limit(max_terms) for fit in fits]
     sizes = documents.agg(F.array(*[F.count_if(F.col("fold") != fit) for fit in fits])).scalar()
     idf = F.log((1 + F.get(sizes, F.col("fit"))) / (1 + F.col("doc_count"))) + 1
     return reduce(DataFrame.union, commonest).withColumn("idf", idf)
 
 
-def _value_counts(rows: DataFrame, columns: Sequence[str], data_type: str, folds: int | None, value: Column) -> DataFrame:
+def _value_counts(
+    rows: DataFrame, columns: Sequence[str], data_type: str, folds: int | None, value: Column
+) -> DataFrame:
     values = long_form(_with_fold(rows, folds), ["fold"], columns, "column_name", data_type)
     per_fold = values.groupBy("fold", "column_name", value.alias("value")).count()
     return _per_fit(per_fold, folds, ["column_name", "value"], ["count"])
@@ -148,7 +152,7 @@ def scalings(
         # Moments around the median do not cancel, because it lies within one deviation of the mean.
         shift, square = (F.sum(count * (value - F.col("median")) ** power) / F.sum(count) for power in (1, 2))
         moments = (F.col("median") + shift).alias("mean"), F.sqrt(square - shift**2).alias("deviation")
-        statistics = quantiles_of_counts(filled, known.columns, {"q25": 0.25, "q75": 0.75}, *moments).toArrow().to_pylist()
+        statistics = quantiles_of_counts(filled, known.columns, QUARTILES, *moments).toArrow().to_pylist()
 
     def scaling(scaler: str, found: dict) -> Scaling:
         if scaler == "minmax":

@@ -34,9 +34,10 @@ def positions(values: pa.Array, known: Sequence[str]) -> np.ndarray:
     return pc.index_in(values, pa.array(known, values.type)).fill_null(-1).to_numpy()
 
 
-def token_counts(tokens: pa.ListArray, known: Sequence[str]) -> Entries:
-    """How often each row holds each known token."""
-    rows = np.repeat(np.arange(len(tokens)), tokens.value_lengths().fill_null(0).to_numpy())
+def token_counts(texts: pa.Array, known: Sequence[str]) -> Entries:
+    """How often each text holds each known token; tokens are separated by spaces."""
+    tokens = pc.split_pattern(texts.fill_null(""), " ")
+    rows = tokens.value_parent_indices().to_numpy()
     return Entries.counting(len(tokens), len(known), rows, positions(tokens.flatten(), known))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from opinionflow.functions.binding import with_computed
 from opinionflow.operators.sizing import is_small, shuffle_width
 
 SLICES_PER_TASK = 2
@@ -56,15 +57,16 @@ def accumulate(
     `df` is read up to three times, so it should be cheap to compute.
     """
     sums, maxima, totals = sums or {}, maxima or {}, totals or {}
-    rows = df.withColumns({**sums, **maxima, **totals})
-    place = F.struct(_as_struct(keys or [F.lit(0)]).alias("group"), _as_struct(order).alias("order"))
-    slice_no = None if is_small(df) else _slice_number(df, place)
-    rows = rows.withColumns({"_group": place["group"], "_slice": F.lit(0) if slice_no is None else slice_no})
+    group = _as_struct(keys or [F.lit(0)])
+    place = F.struct(group.alias("group"), _as_struct(order).alias("order"))
+    rows = df.withColumns({**sums, **maxima, **totals, "_group": group})
+    cuts = None if is_small(df) else _cuts_in_hot_groups(df, place)
+    rows = rows.withColumn("_slice", F.lit(0)) if cuts is None else _with_slice(rows, place, *cuts)
 
     in_slice = Window.partitionBy("_group", "_slice").orderBy(*order)
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     scanned = rows.withColumns(_aggregates(sums, maxima, totals, so_far))
-    if slice_no is None:
+    if cuts is None:
         return scanned.drop("_group", "_slice")
 
     slices = (
@@ -101,30 +103,30 @@ def _aggregates(sums, maxima, totals, frame) -> dict[str, Column]:
     }
 
 
-def _slice_number(df: DataFrame, place: Column) -> Column | None:
-    """An expression for the slice of a row of a hot group, null in other groups; None if no group is hot.
+def _cuts_in_hot_groups(df: DataFrame, place: Column) -> tuple[Column, int] | None:
+    """A sorted array of evenly spaced places that lie inside hot groups, and its size; None if no group is hot.
 
     The cuts are constants of the plan, so a task that is run again puts every row in the same slice.
     """
-    most_cuts = SLICES_PER_TASK * shuffle_width(df)
-    sample = df.select(place.alias("place")).orderBy(F.xxhash64("place")).limit(most_cuts * SAMPLES_PER_SLICE)
+    sample_size = SLICES_PER_TASK * shuffle_width(df) * SAMPLES_PER_SLICE
+    sample = df.select(place.alias("place")).orderBy(F.xxhash64("place")).limit(sample_size)
 
     def is_cut(candidate: Column, position: Column) -> Column:
         neighbour = F.get("sample", position - SAMPLES_PER_SLICE // 2)
         return (position % SAMPLES_PER_SLICE == 0) & (neighbour["group"] == candidate["group"])
 
-    ordered = sample.agg(F.sort_array(F.collect_list("place")).alias("sample"))
-    encoded = ordered.select(F.to_json(F.filter("sample", is_cut))).first()[0]
-    if encoded == "[]":
-        return None
+    ordered, chosen = sample.agg(F.sort_array(F.collect_list("place")).alias("sample")), F.filter("sample", is_cut)
+    encoded, size = ordered.select(F.to_json(chosen), F.size(chosen)).first()
     cuts = F.sort_array(F.from_json(F.lit(encoded), ArrayType(sample.schema["place"].dataType)))
-
-    def bisect(passed: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, passed + step - 1) <= place, passed + step).otherwise(passed)
-
-    def if_group_is_cut(passed: Column) -> Column:
-        before, after = F.get(cuts, passed - 1)["group"], F.get(cuts, passed)["group"]
-        return F.when((before == place["group"]) | (after == place["group"]), passed)
-
-    steps = F.lit([2**power for power in reversed(range(most_cuts.bit_length()))])
-    return F.aggregate(steps, F.lit(0), bisect, if_group_is_cut)
+    return (cuts, size) if size else None
+
+
+def _with_slice(rows: DataFrame, place: Column, cuts: Column, size: int) -> DataFrame:
+    """Add `_slice`: the number of cuts at or before a row, or null if its group has no cut."""
+    # A binary search, as one projection per step so that Spark compiles it.
+    passed, searched = F.col("_passed"), rows.withColumns({"_place": place, "_passed": F.lit(0)})
+    for step in (2**power for power in reversed(range(size.bit_length()))):
+        is_beyond = F.get(cuts, passed + (step - 1)) <= F.col("_place")
+        searched = searched.withColumn("_passed", F.when(is_beyond, passed + step).otherwise(passed))
+    is_cut = (F.get(cuts, passed - 1)["group"] == F.col("_group")) | (F.get(cuts, passed)["group"] == F.col("_group"))
+    return with_computed(searched, "_slice", F.when(is_cut, passed)).drop("_place", "_passed")

@@ -11,6 +11,7 @@ from opinionflow.functions.numbers import nan_to_null, parse_decimal
 from opinionflow.operators.joins import lookup_join
 from opinionflow.operators.ordering import accumulate, descending_nulls_last, number_rows
 from opinionflow.operators.quantiles import quantiles_of_counts, value_counts
+from opinionflow.operators.sizing import materialize_if_large
 from opinionflow.sources.run_log import TEST_METRICS, TRAINING_EXPERIMENT, TUNING_EXPERIMENT, RunLog
 from opinionflow.sources.sinks import write_table, write_tables
 from opinionflow.sources.storage import output_folder, write_json
@@ -68,7 +69,7 @@ def ranked_comparisons(runs: DataFrame) -> DataFrame:
         )
     )
     order = [*descending_nulls_last(F.col("test_f1_macro")), *_newest_first()]
-    ranked = number_rows(entries, ["comparison"], order, "run_rank")
+    ranked = number_rows(materialize_if_large(entries), ["comparison"], order, "run_rank")
     return ranked.select("comparison", "run_id", "variant", "config_label", "run_rank", *TEST_METRICS)
 
 
@@ -141,9 +142,10 @@ def candidate_ranks(runs: DataFrame) -> DataFrame:
         F.struct(F.col("cv_mean_f1_macro").alias("mean_score")).alias("score"),
         F.sqrt(sum((fold - mean) ** 2 for fold in folds) / len(folds)).alias("std_score"),
     )
-    keys = ["model", "method", "score"]
+    candidates, keys = materialize_if_large(candidates), ["model", "method", "score"]
+    scores = materialize_if_large(candidates.groupBy(*keys).count())
     order = descending_nulls_last(F.col("score.mean_score"))
-    ranks = accumulate(candidates.groupBy(*keys).count(), ["model", "method"], order, sums={"through": F.col("count")})
+    ranks = accumulate(scores, ["model", "method"], order, sums={"through": F.col("count")})
     ranks = ranks.select(*keys, (F.col("through") - F.col("count") + 1).alias("score_rank"))
     ranked = lookup_join(candidates, ranks, keys, row_id=["run_id"])
     return ranked.select("run_id", "model", "method", "score.mean_score", "std_score", "score_rank")
@@ -166,7 +168,7 @@ def efficiency(runs: DataFrame) -> DataFrame:
     """Every timed and tested best run, and whether no other of its model is both as good and as fast."""
     columns = ["run_id", "model", "method", "test_f1_macro", "fit_time_seconds", "n_candidates_total"]
     best = _candidates(runs).where("is_best").dropna(subset=["test_f1_macro", "fit_time_seconds"]).select(*columns)
-    score = F.col("test_f1_macro")
+    best, score = materialize_if_large(best), F.col("test_f1_macro")
     scanned = accumulate(best, ["model"], ["fit_time_seconds", -score, "run_id"], maxima={"best_faster": score})
     gain = score - F.col("best_faster")
     return scanned.select(*columns, gain.alias("f1_gain"), F.coalesce(gain > 0, F.lit(True)).alias("is_efficient"))

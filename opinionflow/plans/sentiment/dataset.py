@@ -20,8 +20,7 @@ from opinionflow.sources.tables import read_table
 
 def with_mean_vector(reviews: DataFrame, lexicon: DataFrame, text_columns: Sequence[str]) -> DataFrame:
     """Add the `embedding` and `known_tokens` of the lightly cleaned texts taken together."""
-    tokens = F.array_remove(F.split(F.concat_ws(" ", *map(light_clean, text_columns)), " "), "")
-    return with_embedding(reviews, tokens, lexicon, "review_id")
+    return with_embedding(reviews, F.concat_ws(" ", *map(light_clean, text_columns)), lexicon, "review_id")
 
 
 def with_terms(reviews: DataFrame, cleaner: TextCleaner, settings: FeatureSettings) -> DataFrame:

@@ -56,7 +56,7 @@ def team_summaries(roster_log: DataFrame) -> DataFrame:
     scorer = F.struct(goals, F.bitwise_not("change_id").alias("earliness"), "player_name")
     is_forward = (F.col("field_position") == "forward") & F.col("player_name").isNotNull()
     forwards = F.collect_list(F.when(is_forward, F.struct("change_id", "player_name")))
-    players = current_players(roster_log).unionByName(roster_log.select("team"), allowMissingColumns=True)
+    players = current_players(roster_log).unionByName(roster_log.select("team").distinct(), allowMissingColumns=True)
     best = F.max(F.when(goals.isNotNull(), scorer))
     return players.groupBy("team").agg(
         F.count("change_id").alias("player_count"),

@@ -12,7 +12,8 @@ from opinionflow.functions.text import empty_to_null, or_empty
 from opinionflow.operators.completions import CallSettings, complete, message
 from opinionflow.operators.joins import lookup_join
 from opinionflow.operators.ordering import accumulate
-from opinionflow.operators.sizing import materialize_if_large
+from opinionflow.operators.sizing import materialize_if_large, spread
+from opinionflow.session import map_concurrently
 from opinionflow.sources.history import parse_entries
 from opinionflow.sources.language_models import LanguageModel, QuotingModel
 from opinionflow.sources.sinks import write_table
@@ -26,6 +27,9 @@ DOCUMENT_SEPARATOR = "\n\n---\n\n"
 NO_DOCUMENTS = "(brak zrodel)"
 CONTEXT_INTRODUCTION = "Kontekst ze zrodel:\n\n"
 
+TOPIC_KEY = ("session_id", "topic_no")
+FOLLOW_UPS_PER_SALT = 64
+
 
 @dataclass(frozen=True)
 class ChatSettings:
@@ -48,7 +52,8 @@ def packed_contexts(history_log: DataFrame, settings: ChatSettings = ChatSetting
     """Each readable entry's documents as one numbered block, every document cut to an equal share of the budget."""
     entries = with_computed(parse_entries(history_log, ["context_docs"]), "docs", F.col("context_docs"))
     count = F.size("docs")
-    share = F.greatest(F.try_divide(F.lit(settings.context_chars), count).cast("int"), F.lit(settings.min_document_chars))
+    even_share = F.try_divide(F.lit(settings.context_chars), count).cast("int")
+    share = F.greatest(even_share, F.lit(settings.min_document_chars))
 
     def piece(doc: Column, place: Column) -> Column:
         untitled = F.format_string(UNTITLED_DOCUMENT, place + 1)
@@ -66,58 +71,51 @@ def packed_contexts(history_log: DataFrame, settings: ChatSettings = ChatSetting
 
 
 def _messages(chat_events: DataFrame) -> DataFrame:
-    """The messages with their session's `topic_no`; a follow-up has the entry it asks about in `about`."""
+    """The messages, numbered through their session; a follow-up has the entry that it asks about in `entry_id`."""
     is_reset, is_message = F.col("event_type") == "reset", F.col("event_type") == "message"
-    events = chat_events.where(is_reset | is_message).drop("llm_seconds").dropDuplicates(["event_id"])
+    events = chat_events.where(is_reset | is_message).drop("llm_seconds").distinct()
     # A reset marks "no entry", and so hides the entries before it.
     mark = F.struct("event_time", "event_id", F.when(is_message, F.col("entry_id")).alias("entry_id"))
     scanned = accumulate(
         materialize_if_large(events),
         ["session_id"],
         [F.unix_micros("event_time"), "event_id"],
-        sums={"topic_no": is_reset.cast("int")},
+        sums={"topic_no": is_reset.cast("int"), "message_no": is_message.cast("int")},
         maxima={"last_mark": F.when(is_reset | F.col("entry_id").isNotNull(), mark)},
     )
     from_user = F.col("speaker") == "user"
     return scanned.where(is_message).select(
-        "session_id",
-        "topic_no",
-        F.struct("event_time", "event_id").alias("moment"),
+        "event_id",
+        *TOPIC_KEY,
+        "message_no",
         F.when(from_user, "user").otherwise("assistant").alias("role"),
         or_empty("content").alias("content"),
-        F.when(from_user, F.col("last_mark.entry_id")).alias("about"),
+        F.when(from_user, F.col("last_mark.entry_id")).alias("entry_id"),
     )
 
 
-def follow_ups(chat_events: DataFrame) -> DataFrame:
-    """One row per follow-up question, with the roles and contents of its conversation up to and including it.
-
-    Only what some prompt must hold is gathered: the messages of one topic up to its last follow-up.
-    """
-    topic = ["session_id", "topic_no"]
-    messages = materialize(_messages(chat_events))
-    last_asked = messages.dropna(subset=["about"]).groupBy(*topic).agg(F.max("moment").alias("last_asked"))
-    needed = lookup_join(messages, last_asked, topic, row_id=["moment"], how="inner")
-    conversations = (
-        needed.where(F.col("moment") <= F.col("last_asked"))
-        .groupBy(*topic)
-        .agg(F.sort_array(F.collect_list(F.struct("moment", "role", "content", "about"))).alias("turns"))
-    )
-    asked = conversations.select("session_id", "turns", F.posexplode("turns").alias("place", "turn"))
-    so_far = F.slice("turns", 1, F.col("place") + 1)
-    return asked.where(F.col("turn.about").isNotNull()).select(
-        "turn.moment.event_id",
-        "session_id",
-        F.col("turn.about").alias("entry_id"),
-        so_far["role"].alias("roles"),
-        so_far["content"].alias("contents"),
-    )
+def _conversations(messages: DataFrame, follow_ups: DataFrame) -> DataFrame:
+    """One row per topic with its `turns` up to its last follow-up, which is just what that one's prompt must hold."""
+    last_asked = follow_ups.groupBy(*TOPIC_KEY).agg(F.max("message_no").alias("last_no"))
+    needed = lookup_join(messages, last_asked, TOPIC_KEY, row_id=["event_id"], how="inner")
+    turns = F.sort_array(F.collect_list(F.struct("message_no", "role", "content")))
+    return needed.where(F.col("message_no") <= F.col("last_no")).groupBy(*TOPIC_KEY).agg(turns.alias("turns"))
 
 
 def chat_prompts(chat_events: DataFrame, history_log: DataFrame, settings: ChatSettings = ChatSettings()) -> DataFrame:
-    """The parts of every follow-up's prompt. `roles` also covers the three messages before `contents`."""
-    contexts = packed_contexts(history_log, settings).select("entry_id", "context")
-    asked = lookup_join(materialize(follow_ups(chat_events)), contexts, ["entry_id"], row_id=["event_id"])
+    """The parts of every follow-up's prompt. `roles` also covers the three messages before `contents`.
+
+    The prompts of a conversation add up to the square of its length. So they are cut from it only in the last
+    step, after the follow-ups of a long one have been dealt out to many tasks.
+    """
+    messages = materialize(_messages(chat_events))
+    follow_ups = messages.dropna(subset=["entry_id"]).drop("role", "content")
+    asked_about = history_log.join(follow_ups.select("entry_id").distinct(), "entry_id", "left_semi")
+    lookups = [_conversations(messages, follow_ups), packed_contexts(asked_about, settings)]
+    conversations, contexts = map_concurrently(chat_events.sparkSession, materialize, lookups)
+    asked = lookup_join(spread(follow_ups), contexts, ["entry_id"], row_id=["event_id"])
+    asked = lookup_join(asked, conversations, TOPIC_KEY, row_id=["event_id"], rows_per_salt=FOLLOW_UPS_PER_SALT)
+    so_far = F.slice("turns", 1, (F.col("message_no") - F.get("turns", 0).message_no + 1).cast("int"))
     return asked.select(
         "event_id",
         "session_id",
@@ -125,8 +123,8 @@ def chat_prompts(chat_events: DataFrame, history_log: DataFrame, settings: ChatS
         F.lit(settings.instruction).alias("instruction"),
         F.concat(F.lit(CONTEXT_INTRODUCTION), F.coalesce("context", F.lit(NO_DOCUMENTS))).alias("context_message"),
         F.lit(settings.acknowledgement).alias("acknowledgement"),
-        F.concat(F.lit(["system", "user", "assistant"]), "roles").alias("roles"),
-        "contents",
+        F.concat(F.lit(["system", "user", "assistant"]), so_far["role"]).alias("roles"),
+        so_far["content"].alias("contents"),
     )
 
 
@@ -137,7 +135,8 @@ def pack_chat_context(spark: SparkSession, data_dir: str, settings: ChatSettings
 
 def assemble_chat_prompts(spark: SparkSession, data_dir: str, settings: ChatSettings = ChatSettings()) -> DataFrame:
     """Build the full model prompt for every follow-up question from its sources and the conversation so far."""
-    return chat_prompts(read_table(spark, data_dir, "chat_events"), read_table(spark, data_dir, "history_log"), settings)
+    events, history_log = read_table(spark, data_dir, "chat_events"), read_table(spark, data_dir, "history_log")
+    return chat_prompts(events, history_log, settings)
 
 
 def answer_followup_questions(
