@@ -32,6 +32,7 @@ FINAL_TOLERANCE = 3e-3
 MAX_PASSES = 2_000
 # MLlib's trees hold one bin number per row and feature, so tasks are sized by that product.
 FOREST_CELLS_PER_TASK = 64_000_000
+MIN_FOREST_ROWS_PER_TASK = 256
 
 
 @dataclass(frozen=True, eq=False)
@@ -170,8 +171,8 @@ class RandomForest:
         require_choice("class weight", self.class_weight, CLASS_WEIGHTS)
 
     def fit(self, data: TrainingSet) -> Forest:
-        rows = data.rows
-        tasks = max(data.size * data.space.width // FOREST_CELLS_PER_TASK, min(shuffle_width(rows), data.size // 256), 1)
+        rows, cells = data.rows, data.size * data.space.width
+        tasks = max(cells // FOREST_CELLS_PER_TASK, min(shuffle_width(rows), data.size // MIN_FOREST_ROWS_PER_TASK), 1)
         weight = F.get(F.lit(data.class_weights(self.class_weight).tolist()), F.col("label"))
         features = encoding.feature_vector(rows.sparkSession, data.space)
         vectors = materialize(rows.select("review_id", "label", weight.alias("_weight"), features.alias("_features")))

@@ -1,15 +1,16 @@
 """Learn vocabularies, medians, scalings and categories with DataFrame aggregations.
 
-For cross-validation, the rows carry a `fold` and fit number f uses all rows outside fold f. Everything is
-counted per fold and the counts are then added up per fit, so all fits together cost one pass over the data.
+For cross-validation, the rows carry a `fold` and fit number f uses all rows outside fold f. Every
+aggregation keeps one count per fit, so all fits together cost no more passes over the data than one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +36,7 @@ MIN_TERM_LENGTH = 2
 MAX_CATEGORIES = 1_000_000
 # Every task of a top-k sends its own k rows to the last one, so their number has to be bounded.
 TOP_TERMS_FAN_IN = 64
+CANDIDATES_PER_TERM = 3
 
 
 @dataclass(frozen=True)
@@ -90,41 +92,62 @@ def _with_fold(rows: DataFrame, folds: int | None) -> DataFrame:
     return rows if folds else rows.withColumn("fold", F.lit(-1))
 
 
-def _per_fit(per_fold: DataFrame, folds: int | None, keys: Sequence[str], amounts: Sequence[str]) -> DataFrame:
-    """Turn counts per `fold` into counts per `fit`."""
-    if not folds:
-        return per_fold.select(F.lit(0).alias("fit"), *keys, *amounts)
-    fits = per_fold.withColumn("fit", F.explode(F.array_remove(F.lit(list(range(folds))), F.col("fold"))))
-    return fits.groupBy("fit", *keys).agg(*[F.sum(name).alias(name) for name in amounts])
-
-
-def vocabularies(rows: DataFrame, max_terms: int, folds: int | None = None) -> DataFrame:
-    """Rows of (fit, term, total_count, doc_count, idf) for the commonest terms of each fit."""
+def _term_counts(rows: DataFrame, folds: int | None) -> DataFrame:
+    """Per term, its `totals` and `documents` in each fit. The empty term is given to every row, and counts them."""
+    documents = _with_fold(rows, folds).select("fold", F.split(F.concat(F.lit(" "), TERMS), " ").alias("all"))
     # A row's different terms come first and count documents; all its terms follow and count occurrences.
-    documents = _with_fold(rows, folds).select("fold", F.split(TERMS, " ").alias(TERMS))
-    documents = documents.withColumn("different", F.array_distinct(TERMS))
-    listed = documents.select(
-        "fold", F.size("different").alias("boundary"), F.posexplode(F.concat("different", TERMS)).alias("place", "term")
+    listed = documents.withColumn("different", F.array_distinct("all")).select(
+        "fold", F.size("different").alias("boundary"), F.posexplode(F.concat("different", "all")).alias("place", "term")
     )
-    per_fold = listed.where(F.length("term") >= MIN_TERM_LENGTH).groupBy("fold", "term").agg(
-        F.count_if(F.col("place") >= F.col("boundary")).alias("total_count"),
-        F.count_if(F.col("place") < F.col("boundary")).alias("doc_count"),
-    )
-    counts = _per_fit(per_fold, folds, ["term"], ["total_count", "doc_count"])
-    counts = (materialize(counts) if folds else materialize_if_large(counts)).coalesce(TOP_TERMS_FAN_IN)
-    fits, order = range(folds or 1), [F.desc("total_count"), "term"]
-    commonest = [counts.where(F.col("fit") == fit).orderBy(*order).limit(max_terms) for fit in fits]
-    sizes = documents.agg(F.array(*[F.count_if(F.col("fold") != fit) for fit in fits])).scalar()
-    idf = F.log((1 + F.get(sizes, F.col("fit"))) / (1 + F.col("doc_count"))) + 1
-    return reduce(DataFrame.union, commonest).withColumn("idf", idf)
+
+    def per_fit(condition: str) -> Column:
+        return F.array(*[F.expr(f"count_if({condition} AND fold != {fit})") for fit in range(folds or 1)])
+
+    counted = listed.where(~F.length("term").between(1, MIN_TERM_LENGTH - 1)).groupBy("term")
+    return counted.agg(per_fit("place >= boundary").alias("totals"), per_fit("place < boundary").alias("documents"))
+
+
+def _vocabulary(candidates: pa.Table, fit: int, max_terms: int) -> pa.Table:
+    """One fit's commonest terms among the candidates, whose first row is the empty term."""
+    totals, documents = (pc.list_element(candidates[name], fit).to_numpy() for name in ("totals", "documents"))
+    idf = np.log((1 + documents[:1]) / (1 + documents)) + 1
+    terms = pa.table({"term": candidates["term"], "total_count": totals, "doc_count": documents, "idf": idf})[1:]
+    return terms.filter(totals[1:] > 0).sort_by([("total_count", "descending"), ("term", "ascending")])[:max_terms]
+
+
+def vocabularies(rows: DataFrame, max_terms: int, folds: int | None = None) -> list[pa.Table]:
+    """For each fit, (term, total_count, doc_count, idf) of its commonest terms, in order of the terms.
+
+    One top-k by the highest count in any fit serves all fits. It is repeated with more candidates in the rare
+    case that a term beyond them could still belong to some fit's vocabulary.
+    """
+    counts = materialize_if_large(_term_counts(rows, folds)).coalesce(TOP_TERMS_FAN_IN)
+    ranked = counts.orderBy(F.col("term") != "", F.array_max("totals").desc(), "term")
+    wanted = 1 + max_terms * (CANDIDATES_PER_TERM if folds else 1)
+    while True:
+        candidates = ranked.limit(wanted).toArrow()
+        found = [_vocabulary(candidates, fit, max_terms) for fit in range(folds or 1)]
+        if candidates.num_rows < wanted or all(_is_settled(own, candidates, max_terms) for own in found):
+            return [own.sort_by("term") for own in found]
+        wanted *= CANDIDATES_PER_TERM
+
+
+def _is_settled(vocabulary: pa.Table, candidates: pa.Table, max_terms: int) -> bool:
+    """Whether a vocabulary is full, and its last term ranks before every term that was no candidate."""
+    (last,) = candidates[-1:].to_pylist()
+    beyond = (-max(last["totals"]), last["term"])
+    in_front = all((-row["total_count"], row["term"]) <= beyond for row in vocabulary[-1:].to_pylist())
+    return vocabulary.num_rows == max_terms and in_front
 
 
 def _value_counts(
     rows: DataFrame, columns: Sequence[str], data_type: str, folds: int | None, value: Column
 ) -> DataFrame:
+    """Rows of (fit, column_name, value, count)."""
     values = long_form(_with_fold(rows, folds), ["fold"], columns, "column_name", data_type)
-    per_fold = values.groupBy("fold", "column_name", value.alias("value")).count()
-    return _per_fit(per_fold, folds, ["column_name", "value"], ["count"])
+    per_fit = F.array(*[F.count_if(F.col("fold") != fit) for fit in range(folds or 1)])
+    counts = values.groupBy("column_name", value.alias("value")).agg(per_fit.alias("counts"))
+    return counts.select("column_name", "value", F.posexplode("counts").alias("fit", "count")).where("count > 0")
 
 
 def categories(rows: DataFrame, columns: Sequence[str], folds: int | None = None) -> DataFrame:
@@ -171,9 +194,8 @@ def scalings(
 
 
 def _term_parts(rows: DataFrame, folds: int | None, max_terms: int) -> list[dict]:
-    found = vocabularies(rows, max_terms, folds).select("fit", "term", "idf").toArrow().sort_by("term")
-    by_fit = [found.filter(pc.equal(found["fit"], fit)) for fit in range(folds or 1)]
-    return [{"terms": own["term"].to_pylist(), "idf": own["idf"].to_numpy()} for own in by_fit]
+    found = vocabularies(rows, max_terms, folds)
+    return [{"terms": own["term"].to_pylist(), "idf": own["idf"].to_numpy()} for own in found]
 
 
 def _embedding_parts(rows: DataFrame, folds: int | None) -> list[dict]:

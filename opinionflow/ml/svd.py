@@ -45,9 +45,9 @@ def _best_in_span(basis_gram: np.ndarray, coordinates_gram: np.ndarray) -> tuple
     """The energies of the best orthonormal directions within a basis, and the mixtures of it that give them."""
     lengths = np.sqrt(basis_gram.diagonal())
     values, vectors = _falling_eigenpairs(basis_gram / np.outer(lengths, lengths), 1e-6)
-    orthonormalising = vectors / np.sqrt(values) / lengths[:, None]
-    energies, rotation = _falling_eigenpairs(orthonormalising.T @ coordinates_gram @ orthonormalising, NEGLIGIBLE_ENERGY)
-    return energies, orthonormalising @ rotation
+    whitening = vectors / np.sqrt(values) / lengths[:, None]
+    energies, rotation = _falling_eigenpairs(whitening.T @ coordinates_gram @ whitening, NEGLIGIBLE_ENERGY)
+    return energies, whitening @ rotation
 
 
 def _starting_basis(summed: Summed, energy: np.ndarray, count: int, seed: int) -> np.ndarray:

@@ -104,4 +104,5 @@ def complete(
     paid = F.col("_payer").eqNullSafe(F.col(row_id))
     costs = {name: F.when(paid, F.col(name)).otherwise(0) for name in ("llm_seconds", "input_tokens", "output_tokens")}
     joined = lookup_join(keyed.drop("prompt"), materialize(replies), ["prompt_key"], row_id=[row_id])
-    return joined.withColumns({**costs, "cache_hit": ~paid & F.col("model_error").isNull()}).drop("prompt_key", "_payer")
+    cache_hit = ~paid & F.col("model_error").isNull()
+    return joined.withColumns({**costs, "cache_hit": cache_hit}).drop("prompt_key", "_payer")

@@ -87,7 +87,8 @@ def replay_cache(
         raise ValueError("the lifetime of a cache entry must be positive")
     at = F.unix_micros(time)
     attempt = F.struct(at.alias("at"), F.col(lookup_id).alias("id"), result_id.alias("result_id"))
-    writes = _writes(lookups.where(result_id.isNotNull()).select("cache_key", attempt.alias("attempt")), span, per_period)
+    attempts = lookups.where(result_id.isNotNull()).select("cache_key", attempt.alias("attempt"))
+    writes = _writes(attempts, span, per_period)
 
     # An entry lives in the period of its write and the next one, so a lookup has two entries to check.
     own_period = _period_start(F.col("write.at"), 0, span)

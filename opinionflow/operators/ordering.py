@@ -59,16 +59,14 @@ def accumulate(
     sums, maxima, totals = sums or {}, maxima or {}, totals or {}
     group = _as_struct(keys or [F.lit(0)])
     place = F.struct(group.alias("group"), _as_struct(order).alias("order"))
-    rows = df.withColumns({**sums, **maxima, **totals, "_group": group})
+    rows = df.withColumns({**sums, **maxima, **totals})
+    so_far = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cuts = None if is_small(df) else _cuts_in_hot_groups(df, place)
-    rows = rows.withColumn("_slice", F.lit(0)) if cuts is None else _with_slice(rows, place, *cuts)
-
-    in_slice = Window.partitionBy("_group", "_slice").orderBy(*order)
-    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    scanned = rows.withColumns(_aggregates(sums, maxima, totals, so_far))
     if cuts is None:
-        return scanned.drop("_group", "_slice")
+        return rows.withColumns(_aggregates(sums, maxima, totals, so_far.partitionBy(*keys)))
 
+    rows = _with_slice(rows.withColumn("_group", group), place, *cuts)
+    scanned = rows.withColumns(_aggregates(sums, maxima, totals, so_far.partitionBy("_group", "_slice")))
     slices = (
         rows.where(F.col("_slice").isNotNull())
         .groupBy("_group", "_slice")

@@ -98,7 +98,8 @@ def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     moments = _one_row_per_column(
         df, {column: {name: f"{sql}(double(`{column}`))" for name, sql in aggregates.items()} for column in columns}
     )
-    quartiles = exact_quantiles(long_form(df, [], columns, "column_name", "double"), ["column_name"], "value", QUARTILES)
+    values = long_form(df, [], columns, "column_name", "double")
+    quartiles = exact_quantiles(values, ["column_name"], "value", QUARTILES)
     return moments.join(quartiles, "column_name", "left").select(
         "column_name", "value_count", "mean_value", "std_value", "min_value", *QUARTILES, "max_value"
     )

@@ -57,8 +57,8 @@ def clean_batch(texts: pa.Array, expansions: pa.RecordBatch, base_forms: pa.Reco
     for pattern in _MARKUP:
         marked = pc.replace_substring_regex(marked, pattern, " ")
     # Tabs set off the negated words, so that every second part of a text is one.
-    marked = pc.replace_substring_regex(pc.replace_substring(marked, "\t", " "), _NEGATION, f"\\1\t{NEGATION_MARK}\\2\t")
-    parts = pc.split_pattern(marked, "\t")
+    marked = pc.replace_substring(marked, "\t", " ")
+    parts = pc.split_pattern(pc.replace_substring_regex(marked, _NEGATION, f"\\1\t{NEGATION_MARK}\\2\t"), "\t")
     part_rows = parts.value_parent_indices().to_numpy()
     is_negated = (np.arange(len(part_rows)) - parts.offsets.to_numpy()[part_rows]) % 2 == 1
 

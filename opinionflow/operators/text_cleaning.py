@@ -71,7 +71,8 @@ class TextCleaner:
         exploded = texts.select(*keys, F.posexplode(tokens).alias("position", "word"))
         joined = lookup_join(exploded, entries, ["word"], row_id=keys).withColumn("word", F.coalesce(entry, "word"))
         in_order = F.sort_array(F.collect_list(F.struct("position", "word")))["word"]
-        return joined.where(F.col("word") != DROPPED).groupBy(*keys).agg(F.array_join(in_order, separator).alias("text"))
+        kept = joined.where(F.col("word") != DROPPED)
+        return kept.groupBy(*keys).agg(F.array_join(in_order, separator).alias("text"))
 
 
 def clean_lightly(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -123,9 +123,7 @@ def latency_quantiles(spark: SparkSession, data_dir: str, range_minutes: int = R
         F.count("*").alias("observations"),
         *[F.count_if(F.col("llm_seconds") <= bound).alias(name) for name, bound in buckets.items()],
     )
-    return sliding_sums(per_minute, ["app_id"], ["observations", *buckets], range_minutes).select(
-        "app_id",
-        minute_start("minute").alias("window_end"),
-        "observations",
-        *[bucket_quantile(p, F.array(*buckets), F.col("observations")).alias(name) for name, p in LATENCY_QUANTILES.items()],
-    )
+    windows = sliding_sums(per_minute, ["app_id"], ["observations", *buckets], range_minutes)
+    cumulative, total = F.array(*buckets), F.col("observations")
+    quantiles = [bucket_quantile(p, cumulative, total).alias(name) for name, p in LATENCY_QUANTILES.items()]
+    return windows.select("app_id", minute_start("minute").alias("window_end"), total, *quantiles)

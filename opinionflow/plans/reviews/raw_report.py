@@ -73,7 +73,8 @@ def raw_rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_row_null_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count raw rows by how many of their columns are missing, which exposes torn and unmatched rows."""
-    return null_counts_per_row(raw_view(read_table(spark, data_dir, "reviews"), read_table(spark, data_dir, "products")))
+    reviews, products = read_table(spark, data_dir, "reviews"), read_table(spark, data_dir, "products")
+    return null_counts_per_row(raw_view(reviews, products))
 
 
 def approx_review_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,4 +42,7 @@ def model_rows(spark: SparkSession, data_dir: str, *variants: FeatureSettings, k
         rows = with_mean_vector(rows, lexicon, settings.text_columns).drop("known_tokens")
     if vectorizers - {"word2vec"}:
         rows = with_terms(rows, TextCleaner(lexicon), settings)
-    return with_split(materialize(rows if keep_all else rows.drop(*settings.excluded, *settings.text_columns)))
+    unused = [*settings.excluded, *settings.text_columns]
+    if all(variant.feature_set == "text_only" for variant in variants):
+        unused += chain(*settings.tabular_columns(rows))
+    return with_split(materialize(rows if keep_all else rows.drop(*unused)))

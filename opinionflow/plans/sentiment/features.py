@@ -13,7 +13,7 @@ from opinionflow.ml.feature_fitting import SCALERS, FeatureSettings, fit_base_sp
 from opinionflow.ml.feature_space import MISSING_CATEGORY
 from opinionflow.ml.selection import best_first, chi_squared, fit_features
 from opinionflow.operators.joins import lookup_join
-from opinionflow.operators.ordering import number_rows, over_few_rows
+from opinionflow.operators.ordering import number_rows
 from opinionflow.operators.profiling import long_form
 from opinionflow.operators.sizing import materialize_if_large
 from opinionflow.plans.reviews.preprocess import processed_reviews
@@ -29,10 +29,10 @@ SCALING_TYPE = "struct<fill: double, center: double, spread: double>"
 
 def term_vocabulary(spark: SparkSession, data_dir: str, max_terms: int = DEFAULTS.max_terms) -> DataFrame:
     """The commonest terms of the cleaned train reviews, with their counts and inverse document frequencies."""
-    train = train_rows(model_rows(spark, data_dir, DEFAULTS))
-    index = F.row_number().over(over_few_rows().orderBy("term")) - 1
-    vocabulary = feature_fitting.vocabularies(train, max_terms)
-    return vocabulary.select("term", index.alias("term_index"), "total_count", "doc_count", "idf")
+    train = train_rows(model_rows(spark, data_dir, FeatureSettings(feature_set="text_only")))
+    (vocabulary,) = feature_fitting.vocabularies(train, max_terms)
+    columns = {"term_index": np.arange(vocabulary.num_rows), **dict(zip(vocabulary.column_names, vocabulary.columns))}
+    return from_columns(spark, columns, "term string, term_index int, total_count bigint, doc_count bigint, idf double")
 
 
 def _term_entries(spark: SparkSession, data_dir: str, vectorizer: str, max_terms: int) -> DataFrame:

@@ -1,7 +1,10 @@
 -- uses: clean_review_text_light
 WITH known AS (
     SELECT review_id, vector
-    FROM (SELECT review_id, unnest(string_split(light_text || ' ' || light_title, ' ')) AS word FROM clean_review_text_light)
+    FROM (
+        SELECT review_id, unnest(string_split(light_text || ' ' || light_title, ' ')) AS word
+        FROM clean_review_text_light
+    )
     JOIN lexicon USING (word)
     WHERE word <> '' AND len(vector) = 300 AND len(list_filter(vector, lambda number: isfinite(number))) = 300
 ), positions AS (

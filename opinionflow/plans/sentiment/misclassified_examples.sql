@@ -2,7 +2,8 @@
 WITH wrong AS (
     SELECT * FROM naive_bayes_predictions WHERE predicted <> label ORDER BY review_id LIMIT 5
 ), explained AS (
-    SELECT review_id, cells.label, predicted, feature, weight * (coalesce(feature_value, 0) - train_mean) AS contribution
+    SELECT
+        review_id, cells.label, predicted, feature, weight * (coalesce(feature_value, 0) - train_mean) AS contribution
     FROM (SELECT *, unnest((SELECT list(feature) FROM naive_bayes_weights)) AS feature FROM wrong) cells
     JOIN naive_bayes_weights USING (feature)
     JOIN feature_class_sums USING (feature)

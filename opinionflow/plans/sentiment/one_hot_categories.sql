@@ -5,7 +5,8 @@ WITH cells AS (
         split,
         unnest(range(7)) AS column_no,
         unnest([
-            'skin_tone', 'eye_color', 'skin_type', 'hair_color', 'variation_type', 'secondary_category', 'tertiary_category'
+            'skin_tone', 'eye_color', 'skin_type', 'hair_color',
+            'variation_type', 'secondary_category', 'tertiary_category'
         ]) AS column_name,
         coalesce(unnest([
             skin_tone, eye_color, skin_type, hair_color, variation_type, secondary_category, tertiary_category

@@ -2,7 +2,11 @@
 WITH shares AS (
     SELECT label, count(*) / sum(count(*)) OVER () AS share FROM split_reviews WHERE split = 'train' GROUP BY label
 ), cells AS (
-    SELECT feature, unnest([0, 1]) AS label, unnest([negative_sum, positive_sum]) AS observed, negative_sum + positive_sum AS total
+    SELECT
+        feature,
+        unnest([0, 1]) AS label,
+        unnest([negative_sum, positive_sum]) AS observed,
+        negative_sum + positive_sum AS total
     FROM feature_class_sums
 )
 SELECT

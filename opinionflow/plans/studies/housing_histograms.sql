@@ -5,7 +5,11 @@ WITH points AS (
 ), ranges AS (
     SELECT measure, min(value) AS lo, max(value) AS hi, unnest([true, false]) AS high_tax FROM points GROUP BY measure
 ), binned AS (
-    SELECT measure, high_tax, if(hi = lo, 19, least(floor((value - lo) * 20 / (hi - lo)), 19)) AS bin_no, count(*) AS found
+    SELECT
+        measure,
+        high_tax,
+        if(hi = lo, 19, least(floor((value - lo) * 20 / (hi - lo)), 19)) AS bin_no,
+        count(*) AS found
     FROM points
     JOIN ranges USING (measure, high_tax)
     GROUP BY ALL

@@ -12,7 +12,9 @@ WITH lines AS (
         list_transform(
             regexp_extract_all(line, '[^ \t]+'),
             lambda field: if(
-                regexp_full_match(field, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?'), try_cast(field AS DOUBLE), NULL
+                regexp_full_match(field, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?'),
+                try_cast(field AS DOUBLE),
+                NULL
             )
         ) AS f
     FROM lines

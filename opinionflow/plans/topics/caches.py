@@ -38,6 +38,13 @@ SEARCH_CACHE = CacheSettings("search", 24)
 SCRAPE_CACHE = CacheSettings("scrape", 7 * 24)
 
 
+def _replay(lookups: DataFrame, cache: CacheSettings, result_id: str) -> DataFrame:
+    """Replay lookups in the order of their requests; one with an `error` has no result to store."""
+    stored = F.when(F.col("error").isNull(), F.col(result_id))
+    replayed = replay_cache(lookups, cache.lifetime, time="requested_at", lookup_id="request_id", result_id=stored)
+    return materialize(replayed)
+
+
 def _save(replayed: DataFrame, values: DataFrame, cache: CacheSettings, folder: str) -> None:
     """Write the table `cache` from rows of (served_id, value), and the hit and miss counts."""
     entries = last_writes(replayed, cache.lifetime).join(values, "served_id").select("cache_key", "value", "expires_at")
@@ -59,10 +66,7 @@ def search_cache_replay(
     lookups = materialize(
         requests.select("request_id", "requested_at", key.alias("cache_key"), F.to_json("kept").alias("value"), "error")
     )
-    reply_id = F.when(F.col("error").isNull(), F.col("request_id"))
-    replayed = materialize(
-        replay_cache(lookups.drop("value"), cache.lifetime, time="requested_at", lookup_id="request_id", result_id=reply_id)
-    )
+    replayed = _replay(lookups.drop("value"), cache, "request_id")
     replies = lookups.select(F.col("request_id").alias("served_id"), "value")
     _save(replayed, replies, cache, output_folder(spark, "search_cache", output_dir))
     return replayed.select("request_id", "cache_key", "outcome", F.col("served_id").alias("served_by"))
@@ -80,13 +84,9 @@ def scrape_cache_replay(
     requests = sources.cleaned_requests(read_table(spark, data_dir, "topic_requests"))
     wanted = sources.sources_with_downloads(requests, fetches).drop("title")
     pages = materialize(sources.pages_used(wanted, fetches, extract))
-    lookups = materialize(
-        sources.with_pages(wanted, pages.drop("page_text")).withColumn("cache_key", cache_key(cache.prefix, F.col("url")))
-    )
-    text_id = F.when(F.col("error").isNull(), F.col("fetch_id"))
-    replayed = materialize(
-        replay_cache(lookups, cache.lifetime, time="requested_at", lookup_id="request_id", result_id=text_id)
-    )
+    lookups = sources.with_pages(wanted, pages.drop("page_text"))
+    keyed = materialize(lookups.withColumn("cache_key", cache_key(cache.prefix, F.col("url"))))
+    replayed = _replay(keyed, cache, "fetch_id")
     texts = pages.select(F.col("fetch_id").alias("served_id"), F.col("page_text").alias("value"))
     _save(replayed, texts, cache, output_folder(spark, "scrape_cache", output_dir))
     error = F.when(F.col("served_id").isNull(), F.col("error")).alias("error")

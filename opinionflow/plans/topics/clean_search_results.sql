@@ -21,7 +21,10 @@ SELECT
     url,
     title,
     snippet,
-    CASE WHEN NOT has_topic THEN 'empty_topic' WHEN results IS NULL THEN 'search_failed' WHEN url IS NULL THEN 'no_results' END
-        AS error
+    CASE
+        WHEN NOT has_topic THEN 'empty_topic'
+        WHEN results IS NULL THEN 'search_failed'
+        WHEN url IS NULL THEN 'no_results'
+    END AS error
 FROM requests
 LEFT JOIN kept USING (request_id)

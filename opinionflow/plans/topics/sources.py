@@ -24,14 +24,19 @@ MAX_SOURCE_CHARS = 60_000
 def _first_distinct_results(results: Column, wanted: Column) -> Column:
     """The first `wanted` results with different, non-empty addresses, as (url, title, snippet)."""
 
+    def address(result: Column) -> Column:
+        return F.coalesce(empty_to_null(result.href), or_empty(result.url))
+
     def keep(addresses: Column) -> Column:
         def described(url: Column) -> Column:
             result = F.get(results, F.array_position(addresses, url).cast("int") - 1)
-            return F.struct(url.alias("url"), or_empty(result.title).alias("title"), or_empty(result.body).alias("snippet"))
+            title, snippet = or_empty(result.title), or_empty(result.body)
+            return F.struct(url.alias("url"), title.alias("title"), snippet.alias("snippet"))
 
-        return F.transform(F.filter(F.array_distinct(F.array_remove(addresses, "")), lambda _, i: i < wanted), described)
+        different = F.array_distinct(F.array_remove(addresses, ""))
+        return F.transform(F.filter(different, lambda _, place: place < wanted), described)
 
-    return let(F.transform(results, lambda result: F.coalesce(empty_to_null(result.href), or_empty(result.url))), keep)
+    return let(F.transform(results, address), keep)
 
 
 def cleaned_requests(topic_requests: DataFrame) -> DataFrame:
@@ -76,16 +81,15 @@ def with_page_text(downloads: DataFrame, extract: Extractor = main_text) -> Data
 def sources_with_downloads(requests: DataFrame, page_fetches: DataFrame) -> DataFrame:
     """The kept results, each with the `fetch_id` of the latest download of its page at the time of the request."""
     results = kept_results(requests).drop("snippet")
-    return materialize(
-        version_as_of(results, page_fetches, ["url"], row_time="requested_at", version_time="fetched_at", version_id="fetch_id")
-    )
+    times = {"row_time": "requested_at", "version_time": "fetched_at"}
+    return materialize(version_as_of(results, page_fetches, ["url"], version_id="fetch_id", **times))
 
 
 def pages_used(sources: DataFrame, page_fetches: DataFrame, extract: Extractor = main_text) -> DataFrame:
     """The text of just those downloads that a source uses, each extracted once however many sources use it."""
     used = sources.select("fetch_id").distinct()
-    downloads = page_fetches.select("fetch_id", "html").dropDuplicates(["fetch_id"]).join(used, "fetch_id")
-    return with_page_text(downloads, extract)
+    downloads = page_fetches.select("fetch_id", "html").dropDuplicates(["fetch_id"])
+    return with_page_text(downloads.join(used, "fetch_id", "left_semi"), extract)
 
 
 def cut_to_size(pages: DataFrame, max_chars: int = MAX_SOURCE_CHARS) -> DataFrame:

@@ -29,8 +29,9 @@ def parse_housing_files(files: DataFrame) -> DataFrame:
         .select("file_name", lines.alias("lines"))
         .select("file_name", F.posexplode(F.arrays_zip(first_lines, second_lines)).alias("position", "pair"))
         .where(F.col("pair.second").isNotNull())
-        .withColumns({line: matches(f"pair.{line}", r"[^ \t]++") for line in ("first", "second")})
     )
+    # Among few files one may hold most records, so those are dealt out again before the costlier step.
+    records = spread(records).withColumns({line: matches(f"pair.{line}", r"[^ \t]+") for line in ("first", "second")})
     measures = [
         parse_decimal(F.get(line, place)).alias(name)
         for line, names in (("first", FIRST_LINE), ("second", SECOND_LINE))

@@ -79,8 +79,9 @@ def parse_review_files(files: DataFrame) -> DataFrame:
         )
         .select("file_name", "width", "places", F.posexplode_outer("records").alias("position", "record"))
         .where(F.col("position") > 0)
-        .withColumn("fields", _fields(F.col("record")))
     )
+    # Among few files one may hold most records, so those are dealt out again before the costlier step.
+    records = spread(records).withColumn("fields", _fields(F.col("record")))
     columns = [
         _typed(F.get("fields", F.get("places", number)), data_type).alias(name)
         for number, (name, data_type) in enumerate(COLUMN_TYPES.items())

@@ -107,7 +107,8 @@ class AlertTracker:
         due = state_changes(per_minute, self._rule).where(minute.between(self._settled_minute() + 1, through))
         self.changes.merge(batch_id, due.withColumn("changed_at", rates.minute_start(minute)))
         needed = minute >= through - self._rule.memory_minutes
-        self._recent.merge(batch_id, per_minute.where(needed), self._recent.read().where(~needed), settled_minute=through)
+        forgotten = self._recent.read().where(~needed)
+        self._recent.merge(batch_id, per_minute.where(needed), forgotten, settled_minute=through)
 
     def advance(self, batch: DataFrame, batch_id: int) -> None:
         """Take in a batch of events, and announce the minutes that it settles."""

@@ -79,8 +79,8 @@ def history_append_stream(
     table = history_table(spark, folder)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        arrived = history.parse_entries(batch, [])
-        stored = table.read().select("entry_id", "app_id").join(batch.select("app_id").distinct(), "app_id", "left_semi")
+        arrived, apps = history.parse_entries(batch, []), batch.select("app_id").distinct()
+        stored = table.read().select("entry_id", "app_id").join(apps, "app_id", "left_semi")
         contenders = arrived.unionByName(stored).distinct()
         # Only ids are ranked; the payloads of the entries that stay are picked afterwards.
         with cached(top_rows(contenders, ["app_id"], [F.desc("entry_id")], length, "place")) as kept:

@@ -66,7 +66,8 @@ def _reviews(draw: random.Random) -> list[dict]:
         product_id=[None, "P1", "P1", "P1", "p1", "P2", "P3", "P4", "gone"],
         price_usd=[1.0, 2.0],
     )
-    return rows + [{**row, "review_id": 1000 + n, "helpfulness": 0.5} for n, row in enumerate(rows[:20] + rows[:1] * 50)]
+    reposts = rows[:20] + rows[:1] * 50
+    return rows + [{**row, "review_id": 1000 + n, "helpfulness": 0.5} for n, row in enumerate(reposts)]
 
 
 def _products() -> list[dict]:
@@ -171,7 +172,8 @@ def _requests(draw: random.Random) -> list[dict]:
     addresses = [None, "", "u1", "u1", "u1 ", "u2", "u3", 'ü"\\4', "never fetched"]
 
     def reply() -> list[dict | None]:
-        found = _rows(draw, draw.randrange(7), "place", href=addresses, url=addresses, title=[None, "T"], body=[None, "B"])
+        size = draw.randrange(7)
+        found = _rows(draw, size, "place", href=addresses, url=addresses, title=[None, "T"], body=[None, "B"])
         return [None if draw.random() < 0.1 else result for result in found]
 
     return _rows(

@@ -79,7 +79,7 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: pa.Table | list[d
     expected = expected.to_pylist() if isinstance(expected, pa.Table) else expected
     assert len(actual) == len(expected)
     for found, wanted in zip(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)):
-        differing = {name: (found.get(name), value) for name, value in wanted.items() if not _is_close(found[name], value)}
+        differing = {name: (found[name], value) for name, value in wanted.items() if not _is_close(found[name], value)}
         assert found.keys() == wanted.keys() and not differing, f"{differing} in {str(wanted)[:300]}"
 
 

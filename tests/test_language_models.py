@@ -54,7 +54,7 @@ def test_each_prompt_is_paid_for_once_and_failures_are_retried(spark, tmp_path):
 
 def test_follow_ups_are_answered_from_their_whole_prompts(spark, tiny_dir, tmp_path):
     model = recording_model(tmp_path / "calls")
-    answers = {row["event_id"]: row for row in records(jobs.answer_followup_questions(spark, tiny_dir, tmp_path, model))}
+    answers = {row.event_id: row for row in jobs.answer_followup_questions(spark, tiny_dir, tmp_path, model).collect()}
     prompts, sent = records(jobs.assemble_chat_prompts(spark, tiny_dir)), calls(tmp_path / "calls")
     assert len(answers) == len(prompts) > 0
     for prompt in prompts:

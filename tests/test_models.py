@@ -53,7 +53,8 @@ def column(df, name):
 )
 def test_weights_come_close_to_the_minimum(spark, tiny_dir, tiny, job, variants):
     train, _, x, _, names = tiny
-    y, found = brute_force.labels(train), {(kind, name): weight for kind, name, weight in job(spark, tiny_dir).collect()}
+    y = brute_force.labels(train)
+    found = {(kind, name): weight for kind, name, weight in job(spark, tiny_dir).collect()}
     assert len(found) == len(variants) * (len(names) + 1)
     for kind, problem in variants.items():
         weights = np.array([found[kind, name] for name in names])
@@ -89,7 +90,8 @@ def test_training_matches_the_exact_model_and_stores_everything(spark, data_dir,
     assert sum(json.loads((tmp_path / "confusion_matrix.json").read_text()).values()) == len(test)
     (run,) = RunLog(spark, tmp_path / "runs").search("sentiment_analysis", final="selectk_5000").collect()
     assert (run.run_name, run.metrics["test_f1_macro"]) == ("all_features__linear_svc__tfidf", round(f1, 4))
-    assert_same_rows(jobs.naive_bayes_predictions(spark, data_dir, model_dir=run.artifacts["model"]), records(predictions))
+    from_saved_model = jobs.naive_bayes_predictions(spark, data_dir, model_dir=run.artifacts["model"])
+    assert_same_rows(from_saved_model, records(predictions))
 
 
 @pytest.mark.parametrize(
@@ -105,7 +107,8 @@ def test_a_reloaded_model_predicts_the_same(spark, rows, tmp_path, settings):
     model = fit_model(train_rows(rows), settings)
     model.save(spark, tmp_path)
     before, after = (m.predict(held_out_rows(rows)) for m in (model, SentimentModel.load(spark, tmp_path)))
-    assert column(after, "score") == pytest.approx(column(before, "score")) and len(set(column(after, "predicted"))) == 2
+    assert column(after, "score") == pytest.approx(column(before, "score"))
+    assert set(column(after, "predicted")) == {0, 1}
 
 
 def test_bad_settings_and_bad_train_rows_are_rejected(rows):
@@ -177,10 +180,11 @@ def test_vectorizers_are_compared(spark, tiny_dir, tiny):
     train, test = tiny[:2]
     vectors = {row["review_id"]: row["vector"] for row in stated("mean_word_vectors", tiny_dir).to_pylist()}
     terms, tabular = stated("term_vocabulary", tiny_dir).num_rows, brute_force.matrices(train, test, 0, keep=None)
+    embedded = [np.hstack([x, [vectors[row["review_id"]] for row in own]]) for x, own in zip(tabular, (train, test))]
     inputs = {
         "bow": (terms, brute_force.matrices(train, test, keep=None, tfidf=False)),
         "tfidf": (terms, brute_force.matrices(train, test, keep=None)),
-        "word2vec": (300, [np.hstack([x, [vectors[r["review_id"]] for r in own]]) for x, own in zip(tabular, tiny[:2])]),
+        "word2vec": (300, embedded),
     }
     for row in jobs.compare_vectorizers(spark, tiny_dir).collect():
         width, matrices = inputs.pop(row.vectorizer)
@@ -191,7 +195,8 @@ def test_vectorizers_are_compared(spark, tiny_dir, tiny):
 
 def test_selections_are_compared(spark, tiny_dir, tiny):
     train, test, x_train, x_test, _ = tiny
-    directions, found = np.linalg.svd(x_train, full_matrices=False)[2].T, jobs.compare_feature_selection(spark, tiny_dir)
+    directions = np.linalg.svd(x_train, full_matrices=False)[2].T
+    found = jobs.compare_feature_selection(spark, tiny_dir)
     assert found.count() == 9
     for row in found.collect():
         matrices = x_train, x_test
@@ -204,6 +209,7 @@ def test_models_are_compared(spark, data_dir):
     f1 = {(row.feature_set, row.model): row.f1_macro for row in jobs.compare_models(spark, data_dir).collect()}
     truth = brute_force.labels(model_inputs(data_dir)[1])
     dummy = brute_force.macro_f1(truth, np.ones_like(truth))
-    assert len(f1) == 9 and [score for (_, model), score in f1.items() if model == "dummy"] == [pytest.approx(dummy)] * 3
+    assert len(f1) == 9
+    assert [score for (_, model), score in f1.items() if model == "dummy"] == [pytest.approx(dummy)] * 3
     for feature_set in ("text_only", "all_features"):
         assert min(f1[feature_set, "linear_svc"], f1[feature_set, "random_forest"]) > dummy + 0.1

@@ -37,9 +37,9 @@ def test_accumulate_equals_a_scan_in_order(spark, either_size):
         {"key": draw.choice(KEYS), "tick": draw.randrange(40), "id": n, "amount": draw.choice([None, -5, 1, n])}
         for n in range(2_000)
     ]
-    amount = F.col("amount")
+    amount, order = F.col("amount"), ["tick", -F.col("id")]
     df = from_records(spark, rows, "key string, tick double, id int, amount bigint")
-    found = accumulate(df, ["key"], ["tick", -F.col("id")], sums={"s": amount}, maxima={"m": amount}, totals={"t": amount})
+    found = accumulate(df, ["key"], order, sums={"s": amount}, maxima={"m": amount}, totals={"t": amount})
     expected, seen = [], {key: [] for key in KEYS}
     for row in sorted(rows, key=lambda row: (row["tick"], -row["id"])):
         before = seen[row["key"]]
@@ -113,7 +113,7 @@ def test_cuts_are_found_over_several_passes(spark, monkeypatch):
 
 @pytest.mark.parametrize("strata", [3, sampling.MAX_STRATA + 5])
 def test_stratified_split_is_exact_on_any_partitioning(spark, strata):
-    rows = spark.range(1_003).select(F.col("id").alias("review_id"), F.nullif(F.col("id") % strata, F.lit(0)).alias("kind"))
+    rows = spark.range(1_003).selectExpr("id AS review_id", f"nullif(id % {strata}, 0) AS kind")
     ordered = brute_force.in_seeded_order(records(rows))
     sizes, seen = Counter(row["kind"] for row in ordered), Counter()
     for row in ordered:

@@ -18,9 +18,11 @@ from tests import brute_force
 from tests.support import add_file, assert_same_rows, at, records, stated, table_rows
 
 FILES = {
-    "reviews_1.csv": b'\xef\xbb\xbf,LABEL-rating,review_text\r\n0, 5 ,"a, ""b""\r\n\r\nc\\"\r\n\r\n1,4.5,NA\r\n2,3.0\r\n',
+    "reviews_1.csv": (
+        b'\xef\xbb\xbf,LABEL-rating,review_text\r\n0, 5 ,"a, ""b""\r\n\r\nc\\"\r\n\r\n1,4.5,NA\r\n2,3.0\r\n'
+    ),
     "reviews_2.csv": b'\nextra,review_text,"",price_usd\nx," padded ",9,"NaN"\nx,too,1,2.5,\n,,,\n""\nx,5" tall,1e,.5',
-    "reviews_3.csv": b",review_text\n0,\xff\xe2\x82 \xf0\x9f\x98\n0,same\n0,same\n1," + b'"' + b'long ""x"", ' * 9_000 + b'"',
+    "reviews_3.csv": b',review_text\n0,\xff\xe2\x82 \xf0\x9f\x98\n0,same\n0,same\n1,"' + b'long ""x"", ' * 9_000 + b'"',
     "reviews_4.csv": b",review_text\n",
     "reviews_5.csv": b"",
     "reviews_6 b%.csv": b"review_text\nodd name",
@@ -93,7 +95,8 @@ def test_unstratified_split_has_exact_sizes(spark, data_dir):
 
 
 def test_samples_have_exact_sizes_and_fair_shares(spark, data_dir):
-    drawn, everyone = records(jobs.sample_reviews(spark, data_dir, 2_000)), stated("split_reviews", data_dir).to_pylist()
+    drawn = records(jobs.sample_reviews(spark, data_dir, 2_000))
+    everyone = stated("split_reviews", data_dir).to_pylist()
     assert all(row in everyone for row in drawn)
     for name in ("train", "test"):
         sample, whole = ([row["label"] for row in rows if row["split"] == name] for rows in (drawn, everyone))

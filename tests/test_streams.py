@@ -139,13 +139,14 @@ def test_histories_are_trimmed_and_can_be_cleared(spark, run_in_pieces, tmp_path
 
 def test_landed_files_are_scored_exactly_once(spark, tiny_dir, data_dir, tmp_path, monkeypatch):
     files = [file for file in table_rows(data_dir, "raw_files") if file["file_name"].startswith("reviews_")][:3]
-    (tmp_path / "landing").mkdir()
+    landing = tmp_path / "landing"
+    landing.mkdir()
     for file in files:
-        (tmp_path / "landing" / file["file_name"]).write_bytes(file["content"])
+        (landing / file["file_name"]).write_bytes(file["content"])
 
     def run():
         two_at_a_time = StreamSettings(files_per_batch=2)
-        return jobs.score_review_files_stream(spark, tiny_dir, tmp_path, two_at_a_time, landing_dir=tmp_path / "landing")
+        return jobs.score_review_files_stream(spark, tiny_dir, tmp_path, two_at_a_time, landing_dir=landing)
 
     def write_then_stop(df, path, write=reviews.write_table):
         write(df, path)
@@ -164,7 +165,8 @@ def test_landed_files_are_scored_exactly_once(spark, tiny_dir, data_dir, tmp_pat
     add_file(tmp_path / "landed", "reviews", as_reviews)
     for table in ("products", "lexicon"):
         shutil.copyfile(table_path(tiny_dir, table), table_path(tmp_path / "landed", table))
-    train, rows = model_inputs(tiny_dir)[0], sorted(sum(model_inputs(tmp_path / "landed"), []), key=lambda r: r["review_id"])
+    train = model_inputs(tiny_dir)[0]
+    rows = sorted(sum(model_inputs(tmp_path / "landed"), []), key=lambda row: row["review_id"])
     x_train, x_landed, _ = brute_force.matrices(train, rows)
     scores = x_landed @ brute_force.naive_bayes(x_train, brute_force.labels(train), 0.1, False)[0]
     expected = [

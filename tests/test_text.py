@@ -104,4 +104,4 @@ def test_key_sentences_are_found_anywhere_in_a_long_text(spark):
     filler = [" ".join("".join(draw.choices("abcdefgh", k=9)) for _ in range(6)) + "." for _ in range(4_000)]
     first, last = "Rivers carve deep valleys.", "Deep valleys guide rivers!"
     document = " ".join([*filler[:3_000], first, *filler[3_000:], last])
-    assert evaluate(spark, lambda value: summaries.key_sentences(text.sentences(value), 2), [document]) == [[first, last]]
+    assert_maps(spark, lambda value: summaries.key_sentences(text.sentences(value), 2), {document: [first, last]})

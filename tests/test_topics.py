@@ -17,6 +17,7 @@ from tests import brute_force
 from tests.odd_tables import write_odd_tables
 from tests.support import add_file, assert_same_rows, records, stated, table_rows
 
+OUTCOMES = {True: "hit", False: "miss"}
 PAYLOADS = [
     "{}",
     json.dumps({"context_docs": [{"text": "😍" * 20_001}, {"title": "", "url": "u", "text": "x" * 20_000}]}),
@@ -25,13 +26,12 @@ PAYLOADS = [
     *("[]", "[{}]", "null", "", "5", '"{}"', "{} tail", "{}, {}", "{}]", "{'topic': 'a'}", '{"llm_seconds": NaN}'),
     ' \n{"topic": 5, "summary": ["a"], "cache_hit": "true", "original_chars": "7", "summary_chars": 1.5} ',
     '{"sources": {"url": "u"}, "tokens": [1], "context_docs": "x", "llm_seconds": "0.1", "errors_count": true}',
-    '{"sources": [{"url": 1, "chars": null}, {"title": "\\u017c\\n", "chars": 4}], "tokens": {"é": 1, "Z": 2, "a": "x"}}',
+    '{"sources": [{"url": 1, "chars": null}, {"title": "\\u017c\\n", "chars": 4}]}',
+    '{"tokens": {"é": 1, "Z": 2, "a": "x"}}',
     '{"llm_seconds": 0, "total_seconds": 2e-1, "cache_hit": true, "sources_count": 0, "sources": [{}], "Topic": "no"}',
     '{"topic": "first", "topic": "last", "original_chars": 4, "summary_chars": 6, "unknown": {"a": [1]}}',
-    *[
-        json.dumps({"timestamp": stamp})
-        for stamp in ("2024-03-01T10:00:00.5+02:00", "2024-03-01T10:00:00Z", "2024-03-01T10:00:00", "2024-02-30T10:00:00Z", 7)
-    ],
+    *[json.dumps({"timestamp": f"2024-03-01T10:00:00{ending}"}) for ending in (".5+02:00", "Z", "")],
+    *[json.dumps({"timestamp": wrong}) for wrong in ("2024-02-30T10:00:00Z", 7)],
 ]
 
 
@@ -124,7 +124,7 @@ def test_search_cache_replay(spark, folder, tmp_path):
         if not hit and not replies[own][0]["error"]:
             cache[key] = own, now + timedelta(hours=24)
         served_by = cache[key][0] if hit or not replies[own][0]["error"] else None
-        expected.append({"request_id": own, "cache_key": key, "outcome": "hit" if hit else "miss", "served_by": served_by})
+        expected.append({"request_id": own, "cache_key": key, "outcome": OUTCOMES[hit], "served_by": served_by})
     assert_same_rows(jobs.search_cache_replay(spark, folder, tmp_path), expected)
     assert json.loads((tmp_path / "outcomes.json").read_text()) == Counter(row["outcome"] for row in expected)
     stored = {row["cache_key"]: row for row in records(spark.read.parquet(f"{tmp_path}/cache"))}
@@ -137,21 +137,21 @@ def test_search_cache_replay(spark, folder, tmp_path):
 @pytest.mark.parametrize("hours", [168, 36])
 def test_scrape_cache_replay(spark, folder, tmp_path, hours):
     sources = grouped(stated("gather_topic_sources", folder).to_pylist(), "request_id", "source_no")
-    cache, expected = {}, []
+    cache, expected, lifetime = {}, [], timedelta(hours=hours)
     for request in requests_in_order(folder):
         for source in sources[request["request_id"]]:
             url, now = source["url"], request["requested_at"]
-            hit = url in cache and now - cache[url][1] < timedelta(hours=hours)
+            hit = url in cache and now - cache[url][1] < lifetime
             error = None if hit else source["error"]
             if not hit and not error:
                 cache[url] = source["fetch_id"], now
             fetch_id, written_at = (None, None) if error else cache[url]
-            served = {"outcome": "hit" if hit else "miss", "fetch_id": fetch_id, "written_at": written_at, "error": error}
+            served = {"outcome": OUTCOMES[hit], "fetch_id": fetch_id, "written_at": written_at, "error": error}
             expected.append({name: source[name] for name in ("request_id", "source_no", "url")} | served)
     assert_same_rows(jobs.scrape_cache_replay(spark, folder, tmp_path, CacheSettings("page", hours)), expected)
     texts = {row["fetch_id"]: row["page_text"] for row in stated("extract_page_text", folder).to_pylist()}
     entries = [
-        {"cache_key": brute_force.cache_key("page", url), "value": texts[used], "expires_at": at + timedelta(hours=hours)}
+        {"cache_key": brute_force.cache_key("page", url), "value": texts[used], "expires_at": at + lifetime}
         for url, (used, at) in cache.items()
     ]
     assert_same_rows(spark.read.parquet(f"{tmp_path}/cache"), entries)
@@ -197,12 +197,15 @@ def packed(folder):
     for entry in brute_force.history_entries(table_rows(folder, "history_log")):
         docs = [{name: value or "" for name, value in doc.items()} for doc in entry["context_docs"]]
         room = max(40_000 // (len(docs) or 1), 2_000)
-        headings = [f"[Zrodlo {n}: {d['title'] or d['url'] or f'zrodlo {n}'} - {d['url']}]" for n, d in enumerate(docs, 1)]
+        pieces = [
+            f"[Zrodlo {n}: {doc['title'] or doc['url'] or f'zrodlo {n}'} - {doc['url']}]\n{doc['text'][:room]}"
+            for n, doc in enumerate(docs, start=1)
+        ]
         yield {
             "entry_id": entry["entry_id"],
             "doc_count": len(docs),
             "truncated_docs": sum(len(doc["text"]) > room for doc in docs),
-            "context": "\n\n---\n\n".join(f"{h}\n{d['text'][:room]}" for h, d in zip(headings, docs)) or "(brak zrodel)",
+            "context": "\n\n---\n\n".join(pieces) or "(brak zrodel)",
         }
 
 

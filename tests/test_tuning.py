@@ -9,12 +9,14 @@ import numpy as np
 import pytest
 
 from opinionflow import jobs
+from opinionflow.ml.feature_fitting import vocabularies
 from opinionflow.ml.grids import expand_grid, expand_values
 from opinionflow.ml.model import SentimentModel
 from opinionflow.ml.search import halving_sizes
 from opinionflow.plans.sentiment import explanations
 from opinionflow.plans.sentiment.explanations import ExplainSettings
 from opinionflow.plans.sentiment.tuning import TuneSettings
+from opinionflow.sources.local import from_records
 from opinionflow.sources.run_log import RunLog
 from tests import brute_force
 from tests.support import model_inputs, records
@@ -42,7 +44,9 @@ def test_grids_are_expanded():
             expand_values(wrong)
 
 
-@pytest.mark.parametrize("wrong", [{"models": ("dummy",)}, {"methods": ("guess",)}, {"grids": {"linear_svc": {"k": [1]}}}])
+@pytest.mark.parametrize(
+    "wrong", [{"models": ("dummy",)}, {"methods": ("guess",)}, {"grids": {"linear_svc": {"k": [1]}}}]
+)
 def test_unknown_names_are_rejected(wrong):
     with pytest.raises(ValueError, match="unknown"):
         TuneSettings(**wrong)
@@ -62,7 +66,8 @@ def test_grid_search_scores_are_exact(spark, data_dir, tmp_path):
     means = expected.mean(axis=1).round(9)
     for row, candidate, scores, mean in zip(found, NAIVE_BAYES_GRID, expected, means, strict=True):
         assert (row["alpha"], row["fit_prior"]) == pytest.approx(candidate)
-        assert [*row["fold_scores"], row["mean_score"], row["std_score"]] == pytest.approx([*scores, mean, scores.std()])
+        assert row["fold_scores"] == pytest.approx(scores)
+        assert (row["mean_score"], row["std_score"]) == pytest.approx((mean, scores.std()))
         assert (row["score_rank"], row["is_best"]) == (1 + (means > mean).sum(), row["candidate_no"] == means.argmax())
     ranks = jobs.rank_tuning_candidates(spark, "unused", source=tmp_path / "runs").collect()
     assert sorted(row.score_rank for row in ranks) == sorted(row["score_rank"] for row in found)
@@ -100,7 +105,8 @@ def test_random_search_draws_ten_different_candidates(spark, tiny_dir):
     assert [row.draw_no for row in found] == list(range(1, 11)) and len({(row.c, row.l1_ratio) for row in found}) == 10
     (best,) = [row for row in found if row.is_best]
     exact = fold_scores(train, brute_force.logistic_regression, [(best.c, best.l1_ratio)]).mean()
-    assert best.mean_score == max(row.mean_score for row in found) == pytest.approx(exact, abs=0.02 + len(train) ** -0.5)
+    assert best.mean_score == max(row.mean_score for row in found)
+    assert best.mean_score == pytest.approx(exact, abs=0.02 + len(train) ** -0.5)
 
 
 def test_cross_validation_is_close_to_exact_fits(spark, tiny_dir):
@@ -143,6 +149,21 @@ def test_tuned_winners_are_logged_saved_and_explained_without_refitting(spark, t
 
 def test_explaining_tunes_first_if_there_is_no_winner(spark, tiny_dir):
     settings = ExplainSettings(models=("multinomial_nb",), method="random_search", top_features=3, sample_size=30)
-    assert [row.feature_rank for row in jobs.explain_best_models(spark, tiny_dir, settings=settings).collect()] == [1, 2, 3]
+    explained = jobs.explain_best_models(spark, tiny_dir, settings=settings).collect()
+    assert [row.feature_rank for row in explained] == [1, 2, 3]
     with pytest.raises(ValueError, match="unknown"):
         ExplainSettings(method="guess")
+
+
+@pytest.mark.parametrize("max_terms", [0, 1, 4, 100])
+def test_fold_vocabularies_are_exact_even_if_one_fold_holds_all_frequent_terms(spark, max_terms):
+    loud = " ".join(f"loud{number}" for number in range(40))
+    rows = [{"fold": 0, "terms": f"{loud} {loud}"}, {"fold": 1, "terms": "x bb  aa żż"}, {"fold": 2, "terms": "cc bb"}]
+    rows.append({"fold": 2, "terms": ""})
+    found = vocabularies(from_records(spark, rows, "fold int, terms string"), max_terms, folds=3)
+    for fit, vocabulary in enumerate(found):
+        texts = [[term for term in row["terms"].split() if len(term) > 1] for row in rows if row["fold"] != fit]
+        totals = Counter(sum(texts, []))
+        kept = sorted(sorted(totals, key=lambda term: (-totals[term], term))[:max_terms])
+        idf = [np.log((1 + len(texts)) / (1 + sum(term in text for text in texts))) + 1 for term in kept]
+        assert (vocabulary["term"].to_pylist(), vocabulary["idf"].to_pylist()) == (kept, pytest.approx(idf))

@@ -20,9 +20,15 @@ from tests import brute_force
 from tests.support import add_file, assert_same_rows, model_inputs, records, stated, table_rows
 
 
+def options(data_dir, folder, settings):
+    (folder / "settings.yaml").write_text(yaml.safe_dump(settings))
+    return ["--data", data_dir, "--output", str(folder), "--settings", str(folder / "settings.yaml")]
+
+
 def test_files_give_the_same_result_as_a_table_of_their_records(spark, data_dir, tmp_path):
     loaded = brute_force.review_records(table_rows(data_dir, "raw_files"), COLUMN_TYPES)
-    add_file(tmp_path, "reviews", [{**r, "review_id": n, "label_rating": str(r["stars"])} for n, r in enumerate(loaded, 1)])
+    numbered = [{**row, "review_id": n, "label_rating": str(row["stars"])} for n, row in enumerate(loaded, start=1)]
+    add_file(tmp_path, "reviews", numbered)
     for table in ("products", "lexicon"):
         shutil.copyfile(table_path(data_dir, table), table_path(tmp_path, table))
     train, test = model_inputs(tmp_path)
@@ -56,7 +62,7 @@ def test_stages_are_skipped_resumed_and_rebuilt(spark, tiny_dir, tmp_path, monke
         run(settings, *MAIN_STAGES)
     resumed = run(settings, *MAIN_STAGES)
     assert sorted(resumed.built) == ["clean", "clean_light", "train"]
-    assert_same_rows(resumed.reviews("clean").select("review_id"), records(resumed.reviews("split").select("review_id")))
+    assert_same_rows(*[records(resumed.reviews(stage).select("review_id")) for stage in ("clean", "split")])
     assert run(settings, *MAIN_STAGES).built == []
     assert run(replace(settings, clean=CleanSettings(min_token_length=3)), *MAIN_STAGES).built == ["clean", "train"]
     (tmp_path / "landing" / "reviews_new.csv").write_text("LABEL-rating,review_text,product_id\n5,fine,P1\n")
@@ -66,8 +72,7 @@ def test_stages_are_skipped_resumed_and_rebuilt(spark, tiny_dir, tmp_path, monke
 def test_command_line_runs_all_stages_from_a_settings_file(spark, tiny_dir, tmp_path, capsys):
     only = {"models": ["multinomial_nb"]}
     settings = {"tune": {**only, "methods": ["grid_search"], "sample_size": 30}, "explain": only}
-    (tmp_path / "settings.yaml").write_text(yaml.safe_dump(settings))
-    command = ["workflow", "all", "--data", tiny_dir, "--output", f"{tmp_path}", "--settings", f"{tmp_path}/settings.yaml"]
+    command = ["workflow", "all", *options(tiny_dir, tmp_path, settings)]
     cli.main(command)
     assert capsys.readouterr().out.count(": built in") == 10
     cli.main(command)
@@ -75,8 +80,7 @@ def test_command_line_runs_all_stages_from_a_settings_file(spark, tiny_dir, tmp_
 
 
 def test_command_line_runs_one_job(spark, tiny_dir, tmp_path, capsys):
-    (tmp_path / "settings.yaml").write_text("rule: {threshold: 0, hold_minutes: 0}")
-    cli.main(["run", "error_alerts", "--data", tiny_dir, "--output", f"{tmp_path}", "--settings", f"{tmp_path}/settings.yaml"])
+    cli.main(["run", "error_alerts", *options(tiny_dir, tmp_path, {"rule": {"threshold": 0, "hold_minutes": 0}})])
     alerts = spark.read.parquet(f"{tmp_path}/result").collect()
     assert alerts and all(alert.fired_at == alert.pending_at for alert in alerts)
     cli.main(["list"])
