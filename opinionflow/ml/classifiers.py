@@ -162,7 +162,7 @@ class Dummy:
 class RandomForest:
     trees: int = 200
     max_features: str = "sqrt"
-    max_depth: int = 8
+    max_depth: int = 6
     max_bins: int = 16
     class_weight: str | None = "balanced"
     seed: int = 42

@@ -53,9 +53,11 @@ def preprocess_reviews_stream(
     table = MergeTable(spark, f"{folder}/reviews", schema, ["content_key"])
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        arrived = _keyed_by_content(batch, products, settings)
         stored = table.read().select("content_key", F.col("review_id").alias("stored_id"))
-        compared = _keyed_by_content(batch, products, settings).join(stored, "content_key", "left")
-        table.merge(batch_id, compared.where(F.col("stored_id").isNull() | (F.col("review_id") < F.col("stored_id"))))
+        # An inner join lets a small batch be sent to the table, where an outer one would shuffle the table.
+        known = stored.join(arrived, "content_key").where(F.col("stored_id") <= F.col("review_id"))
+        table.merge(batch_id, arrived.join(known.select("content_key"), "content_key", "left_anti"))
 
     run_stream(stream_table(spark, data_dir, "reviews", stream.files_per_batch), merge, folder, stream)
     return table.read().drop("content_key")
