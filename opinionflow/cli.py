@@ -55,6 +55,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run a command. Settings are checked before Spark starts."""
     options = _parser().parse_args(argv)
     if options.command == "list":
         for name in jobs.__all__:

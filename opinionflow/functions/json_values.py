@@ -66,4 +66,5 @@ def as_members(value: Column) -> Column:
 
 
 def member(value: Column, name: str) -> Column:
+    """An object's member as a variant; null if it is absent or the value is no object."""
     return F.try_variant_get(value, f"$.{name}", "variant")

@@ -41,8 +41,3 @@ def ratio_or_zero(numerator: Column | str, denominator: Column | str) -> Column:
 def percentage(part: Column, whole: Column) -> Column:
     """100 * part / whole, or null when the whole is 0."""
     return F.try_divide(100.0 * part, whole)
-
-
-def significant(value: Column, digits: int = 9) -> Column:
-    """Round to significant digits, so that a ranking does not depend on the order of a summation."""
-    return F.format_string(f"%.{digits - 1}e", value).try_cast("double")

@@ -85,6 +85,7 @@ def mark_negations(lowered: Column) -> Column:
 
 
 def negated_words(marked: Column | str) -> Column:
+    """The words that `mark_negations` has marked, with their mark."""
     return matches(marked, f"{NEGATION_MARK}{WORD_CHARACTER}++")
 
 

@@ -43,6 +43,7 @@ from opinionflow.plans.sentiment.explanations import (
     misclassified_examples,
     shap_contributions,
     shap_top_features,
+    shap_value_spread,
 )
 from opinionflow.plans.sentiment.features import (
     assemble_feature_matrix,
@@ -178,6 +179,7 @@ __all__ = [
     "session_turns_stream",
     "shap_contributions",
     "shap_top_features",
+    "shap_value_spread",
     "split_reviews",
     "split_reviews_unstratified",
     "stratified_folds",

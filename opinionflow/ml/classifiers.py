@@ -90,6 +90,8 @@ class LinearClassifier:
 
 @dataclass(frozen=True)
 class LinearSvm(LinearClassifier):
+    """A linear support vector machine; a larger `c` regularises less."""
+
     c: float = 1.0
     loss: str = "squared_hinge"
     class_weight: str | None = "balanced"
@@ -106,6 +108,8 @@ class LinearSvm(LinearClassifier):
 
 @dataclass(frozen=True)
 class LogisticRegression(LinearClassifier):
+    """Logistic regression with an elastic-net penalty: `l1_ratio` 0 is ridge and 1 is lasso."""
+
     c: float = 1.0
     l1_ratio: float = 0.0
     class_weight: str | None = "balanced"
@@ -160,6 +164,8 @@ class Dummy:
 
 @dataclass(frozen=True)
 class RandomForest:
+    """MLlib's random forest. Each level of depth costs at least one pass over the rows."""
+
     trees: int = 200
     max_features: str = "sqrt"
     max_depth: int = 6

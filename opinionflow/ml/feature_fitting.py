@@ -24,7 +24,6 @@ from opinionflow.operators.sizing import materialize_if_large
 from opinionflow.session import map_concurrently
 from opinionflow.settings import require_choice
 from opinionflow.sources.local import from_records
-from opinionflow.sources.storage import materialize
 
 FEATURE_SETS = ("text_only", "non_text", "all_features")
 VECTORIZERS = ("bow", "tfidf", "word2vec")

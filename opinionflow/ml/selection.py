@@ -38,11 +38,13 @@ def best_first(scores: np.ndarray, names: list[str], count: int) -> list[int]:
 
 
 def keep_best(data: TrainingSet, count: int) -> TrainingSet:
+    """The same rows, cut to the `count` features with the highest chi-squared. No pass is needed."""
     kept = np.array(sorted(best_first(chi_squared(data), data.space.names(), count)), dtype=int)
     return TrainingSet(data.rows, replace(data.space, selected=kept), data.class_sizes, data.class_sums[:, kept], False)
 
 
 def fit_directions(data: TrainingSet, count: int, seed: int) -> np.ndarray:
+    """The `count` leading right singular vectors of the rows' feature matrix, as columns."""
     if not data.size:
         return np.zeros((data.space.width, count))
     with data:
@@ -50,6 +52,7 @@ def fit_directions(data: TrainingSet, count: int, seed: int) -> np.ndarray:
 
 
 def project(data: TrainingSet, directions: np.ndarray) -> TrainingSet:
+    """The same rows, with their coordinates along the directions as features."""
     space = replace(data.space, directions=directions)
     return TrainingSet(data.rows, space, data.class_sizes, data.class_sums @ directions, True)
 

@@ -41,6 +41,8 @@ class Objective:
 
 
 class Solution(NamedTuple):
+    """Where a descent ended, and how many passes over the rows it took part in."""
+
     weights: np.ndarray
     intercept: float
     passes: int

@@ -117,6 +117,7 @@ class TrainingSet:
 
 
 def input_columns(spaces: Sequence[FeatureSpace]) -> list[str]:
+    """The columns that any of the spaces reads."""
     return list(dict.fromkeys(column for space in spaces for column in space.input_columns))
 
 

@@ -11,7 +11,8 @@ from pyspark.sql.types import ArrayType
 from opinionflow.functions.binding import with_computed
 from opinionflow.operators.sizing import is_small, shuffle_width
 
-SLICES_PER_TASK = 2
+SLICES_PER_TASK = 4
+MAX_SLICES = 16_000
 SAMPLES_PER_SLICE = 20
 
 
@@ -54,7 +55,7 @@ def accumulate(
     `order` lists ascending sort keys that tell a group's rows apart. A plain window would sort each group
     in one task. Here a sample of the keys cuts hot groups into slices of about equal size; every slice is
     scanned on its own, and a table with one row per slice carries over what came before it.
-    `df` is read up to three times, so it should be cheap to compute.
+    A large `df` is read several times, so it should be a written table.
     """
     sums, maxima, totals = sums or {}, maxima or {}, totals or {}
     group = _as_struct(keys or [F.lit(0)])
@@ -106,8 +107,10 @@ def _cuts_in_hot_groups(df: DataFrame, place: Column) -> tuple[Column, int] | No
 
     The cuts are constants of the plan, so a task that is run again puts every row in the same slice.
     """
-    sample_size = SLICES_PER_TASK * shuffle_width(df) * SAMPLES_PER_SLICE
-    sample = df.select(place.alias("place")).orderBy(F.xxhash64("place")).limit(sample_size)
+    sample_size = min(SLICES_PER_TASK * shuffle_width(df), MAX_SLICES) * SAMPLES_PER_SLICE
+    # Thinning comes first, or every task would send a whole sample of its own to the top-k.
+    places, stride = df.select(place.alias("place")), max(df.count() // sample_size, 1)
+    sample = places.where(F.xxhash64("place") % stride == 0).orderBy(F.xxhash64("place")).limit(sample_size)
 
     def is_cut(candidate: Column, position: Column) -> Column:
         neighbour = F.get("sample", position - SAMPLES_PER_SLICE // 2)

@@ -27,14 +27,17 @@ def minute_of(instant: Column | str) -> Column:
 
 
 def minute_start(minute: Column | str) -> Column:
+    """The instant at which a minute of `minute_of` begins."""
     return F.timestamp_seconds(F.lit(60) * (F.col(minute) if isinstance(minute, str) else minute))
 
 
 def is_counted() -> Column:
+    """Whether an event is a cache event or an error."""
     return F.col("metric").isin("cache_events", "errors")
 
 
 def is_timing() -> Column:
+    """Whether an event is a usable observation of the model's latency."""
     return (F.col("metric") == "llm_seconds") & is_finite("llm_seconds")
 
 
@@ -67,6 +70,7 @@ def window_counts(events: DataFrame, range_minutes: int = RANGE_MINUTES) -> Data
 
 
 def with_rate(counts: DataFrame, range_minutes: int = RANGE_MINUTES) -> DataFrame:
+    """Add `per_minute` to the result of `window_counts`."""
     return counts.withColumn("per_minute", F.col("event_count") / range_minutes)
 
 

@@ -73,6 +73,7 @@ def with_products(reviews: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def with_label(reviews: DataFrame) -> DataFrame:
+    """Add `label`: 0 for one to three stars, 1 for four or five, and null otherwise."""
     stars = F.col("stars")
     return reviews.withColumn("label", F.when(stars.isin(*NEGATIVE_STARS), 0).when(stars.isin(*POSITIVE_STARS), 1))
 
@@ -106,11 +107,13 @@ def distinct_reviews(reviews: DataFrame, products: DataFrame, settings: Preproce
 
 
 def is_complete(rows: DataFrame, settings: PreprocessSettings) -> Column:
+    """Whether a row has a value in every required column that the table has."""
     filled = [F.col(name).isNotNull() for name in settings.require if name in rows.columns]
     return reduce(and_, filled, F.lit(True))
 
 
 def fill_gaps(rows: DataFrame, settings: PreprocessSettings) -> DataFrame:
+    """Replace nulls by 'unknown' or by the empty string, as the settings say."""
     fills = {**dict.fromkeys(settings.fill_unknown, UNKNOWN), **dict.fromkeys(settings.fill_empty, "")}
     present = {name: value for name, value in fills.items() if name in rows.columns}
     return rows.fillna(present) if present else rows

@@ -54,6 +54,7 @@ def column_roles(reviews: DataFrame) -> DataFrame:
 
 
 def classes(reviews: DataFrame) -> DataFrame:
+    """One row per label, from a count of its different text lengths."""
     lengths = reviews.groupBy("label", F.col("review_text_length").alias("value")).agg(
         F.count("*").alias("count"), F.sum("has_exclamation").alias("exclaiming")
     )
@@ -81,10 +82,12 @@ def classes(reviews: DataFrame) -> DataFrame:
 
 
 def measure_correlations(reviews: DataFrame) -> DataFrame:
+    """The correlation of every two numeric measures."""
     return profiling.correlations(reviews, list(combinations(sorted(MEASURES), 2)))
 
 
 def sentiment_correlations(reviews: DataFrame) -> DataFrame:
+    """The correlation of every measure and flag with the label, ranked from the most negative."""
     measured = profiling.correlations(reviews, [(feature, "label") for feature in MEASURES + FLAGS])
     order = over_few_rows().orderBy(F.round("correlation", 9).asc_nulls_last(), "feature_a")
     rank = F.row_number().over(order).alias("correlation_rank")
@@ -92,6 +95,7 @@ def sentiment_correlations(reviews: DataFrame) -> DataFrame:
 
 
 def densities(reviews: DataFrame) -> DataFrame:
+    """Histograms that have an area of 1 per feature and label, each over its own range."""
     values = profiling.long_form(reviews, ["label"], HISTOGRAM_FEATURES, "feature", "double")
     bins = profiling.histogram(values, ["feature", "label"], HISTOGRAM_BINS, padding=0.5)
     density = F.try_divide("row_count", F.col("value_count") * F.col("bin_width"))
@@ -99,6 +103,7 @@ def densities(reviews: DataFrame) -> DataFrame:
 
 
 def commonest_values(reviews: DataFrame) -> DataFrame:
+    """The top values of the main categories, with their share of all rows."""
     values = profiling.long_form(reviews, [], MAIN_CATEGORIES, "column_name", "string")
     counts = materialize(values.groupBy("column_name", "value").count())
     all_rows = counts.where(F.col("column_name") == MAIN_CATEGORIES[0]).agg(F.sum("count")).scalar()
@@ -112,6 +117,7 @@ def commonest_values(reviews: DataFrame) -> DataFrame:
 
 
 def commonest_words(reviews: DataFrame) -> DataFrame:
+    """The top words of each label."""
     words = reviews.select("label", F.explode(matches(F.lower("review_text"), COUNTED_WORD)).alias("word"))
     counts = words.groupBy("label", "word").agg(F.count("*").alias("occurrences"))
     ranked = top_rows(counts, ["label"], [F.desc("occurrences"), "word"], TOP_WORDS, "word_rank")
@@ -119,6 +125,7 @@ def commonest_words(reviews: DataFrame) -> DataFrame:
 
 
 def segment_rates(reviews: DataFrame) -> DataFrame:
+    """The share of positive reviews per segment, beside that of all reviews."""
     values = profiling.long_form(reviews, ["label"], SEGMENT_DIMENSIONS, "dimension", "string")
     counts = materialize(
         values.groupBy("dimension", F.col("value").alias("segment")).agg(

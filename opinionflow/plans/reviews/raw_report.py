@@ -25,12 +25,14 @@ def raw_view(reviews: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def column_roles(view: DataFrame) -> DataFrame:
+    """One row per column of the raw view, with its role and its gaps."""
     profile = profiling.column_profile(view, "stars", ID_COLUMNS, TEXT_LENGTH)
     null_pct = percentage(F.col("null_count"), F.col("row_count"))
     return profile.select("column_name", "column_role", "null_count", null_pct.alias("null_pct"), "mean_length")
 
 
 def rating_counts(reviews: DataFrame) -> DataFrame:
+    """Reviews per number of stars, as a share of all reviews. Each different rating text is parsed once."""
     stars = parse_whole(F.col("label_rating")).alias("stars")
     counts = reviews.groupBy("label_rating").count().groupBy(stars).agg(F.sum("count").alias("row_count"))
     all_rows = reviews.agg(F.count("*")).scalar()
@@ -38,6 +40,7 @@ def rating_counts(reviews: DataFrame) -> DataFrame:
 
 
 def null_counts_per_row(view: DataFrame) -> DataFrame:
+    """Rows per number of missing columns, and how many of them lack stars or a product."""
     counts = view.groupBy(profiling.null_columns(view).alias("null_columns")).agg(
         F.count("*").alias("row_count"),
         F.count_if(F.col("stars").isNull()).alias("null_stars_rows"),

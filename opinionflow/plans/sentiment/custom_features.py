@@ -26,6 +26,7 @@ def negation_share(cleaned: pd.Series) -> pd.Series:
 
 
 def learn_price_quartiles(train: DataFrame) -> list[float | None]:
+    """The exact quartiles of the prices in the train rows."""
     return list(exact_quantiles(train, [], "price_usd", QUARTILES).first())
 
 
@@ -36,6 +37,7 @@ def add_price_band(rows: DataFrame, quartiles: list[float | None]) -> DataFrame:
 
 
 def example_steps() -> list[Step]:
+    """One row function, and one step that has to be fitted."""
     return [
         RowFunction(negation_share, ["review_text"], "negation_share"),
         FitAndApply(learn_price_quartiles, add_price_band),

@@ -12,6 +12,7 @@ from opinionflow.functions.text import strip_space
 from opinionflow.ml.explain import LinearExplainer
 from opinionflow.ml.model import SentimentModel
 from opinionflow.ml.search import METHODS
+from opinionflow.operators.profiling import histogram
 from opinionflow.operators.text_cleaning import TextCleaner
 from opinionflow.plans.reviews.clean import CleanSettings
 from opinionflow.plans.reviews.split import draw_sample, held_out_rows
@@ -22,8 +23,11 @@ from opinionflow.session import map_concurrently
 from opinionflow.settings import require_choice
 from opinionflow.sources.run_log import TUNING_EXPERIMENT, Run, RunLog, latest_run
 from opinionflow.sources.sinks import write_tables
+from opinionflow.sources.storage import materialize
 from opinionflow.sources.tables import read_table
 
+SPREAD_BINS = 20
+
 
 @dataclass(frozen=True)
 class ExplainSettings:
@@ -133,6 +137,15 @@ def shap_top_features(spark: SparkSession, data_dir: str, count: int = ExplainSe
     return _naive_bayes_explainer(spark, data_dir).top_features(count).drop("weight")
 
 
+def shap_value_spread(spark: SparkSession, data_dir: str, count: int = ExplainSettings.top_features) -> DataFrame:
+    """How the contributions of the top features spread over the test reviews that have them: a beeswarm as a table."""
+    explainer = _naive_bayes_explainer(spark, data_dir)
+    top = explainer.top_features(count).where(F.col("ranking") == "absolute").select("feature", "feature_rank")
+    values = explainer.contributions().join(F.broadcast(top), "feature").withColumnRenamed("contribution", "value")
+    keys = ["feature_rank", "feature"]
+    return histogram(materialize(values.select(*keys, "value")), keys, SPREAD_BINS).drop("value_count")
+
+
 def misclassified_examples(
     spark: SparkSession, data_dir: str, settings: ExplainSettings = ExplainSettings()
 ) -> DataFrame:

@@ -38,6 +38,7 @@ def default_training(spark: SparkSession, data_dir: str) -> tuple[TrainingSet, D
 
 
 def naive_bayes_model(data: TrainingSet) -> SentimentModel:
+    """The tuned naive Bayes model, which follows from the class sums alone."""
     return SentimentModel(data.space, TUNED_NAIVE_BAYES.weights(data), data.means)
 
 

@@ -37,6 +37,7 @@ def current_players(roster_log: DataFrame) -> DataFrame:
 
 
 def rating_label(rating: Column) -> Column:
+    """'legendary', 'good' or 'bad'; null without a rating."""
     return (
         F.when(rating >= LEGENDARY_RATING, "legendary")
         .when(rating >= GOOD_RATING, "good")
@@ -45,6 +46,7 @@ def rating_label(rating: Column) -> Column:
 
 
 def rosters(roster_log: DataFrame) -> DataFrame:
+    """The current players with their number in the team and their label."""
     numbered = number_rows(materialize(current_players(roster_log)), ["team"], ["change_id"], "player_no")
     label = rating_label(nan_to_null("avg_rating"))
     return numbered.select("change_id", "team", "player_no", *PLAYER_COLUMNS, label.alias("rating_label"))

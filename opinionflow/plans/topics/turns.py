@@ -29,6 +29,7 @@ def number_turns(events: DataFrame) -> DataFrame:
 
 
 def only_turns(numbered: DataFrame) -> DataFrame:
+    """The numbered turns without the resets between them."""
     turns = numbered.dropna(subset=["llm_seconds"])
     return turns.select("event_id", "session_id", "topic_no", "turn_no", "llm_seconds")
 

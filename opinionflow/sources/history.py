@@ -89,10 +89,12 @@ def read_entries(log: DataFrame, columns: Sequence[str] = tuple(COLUMNS)) -> Dat
 
 
 def readable(entries: DataFrame) -> DataFrame:
+    """The typed rows among the result of `read_entries`."""
     return entries.where(F.col("unreadable").isNull()).drop("unreadable")
 
 
 def unreadable(entries: DataFrame) -> DataFrame:
+    """The log rows that `read_entries` could not read."""
     payload = F.col("unreadable")
     return entries.where(payload.isNotNull()).select("entry_id", "app_id", payload.alias("payload"))
 

@@ -14,6 +14,8 @@ Message = Mapping[str, str]
 
 
 class Reply(NamedTuple):
+    """A model's answer, with its token counts if it reports them."""
+
     text: str
     input_tokens: int | None
     output_tokens: int | None

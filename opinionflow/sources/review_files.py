@@ -91,8 +91,10 @@ def parse_review_files(files: DataFrame) -> DataFrame:
 
 
 def kept_records(parsed: DataFrame) -> DataFrame:
+    """The typed rows among the result of `parse_review_files`."""
     return parsed.where(F.col("rejected_record").isNull()).drop("rejected_record")
 
 
 def rejected_records(parsed: DataFrame) -> DataFrame:
+    """The overlong records, with the file and position at which they stood."""
     return parsed.where(F.col("rejected_record").isNotNull()).select("file_name", "position", "rejected_record")

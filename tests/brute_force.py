@@ -169,7 +169,8 @@ def matrices(
     """Dense feature matrices of both sets of rows, fitted on the first, and the names of their columns."""
     rows, known = train + others, len(train)
     names, block = _text_block(train, rows, max_terms, tfidf)
-    columns = {f"num__{n}": _scaled(np.array([row[n] for row in rows], float), known, scaler) for n in NUMERIC}
+    numeric = [name for name in NUMERIC if any(row[name] is not None for row in train)]
+    columns = {f"num__{n}": _scaled(np.array([row[n] for row in rows], float), known, scaler) for n in numeric}
     for name in CATEGORICAL:
         values = ["unknown" if row[name] is None else row[name] for row in rows]
         columns |= {f"cat__{name}_{seen}": [value == seen for value in values] for seen in set(values[:known])}

@@ -5,6 +5,8 @@ import os
 import pytest
 
 from opinionflow.session import build_session, session_settings
+from tests.odd_tables import write_odd_tables
+from tests.support import NOTHING_IS_SMALL
 
 
 @pytest.fixture(scope="session")
@@ -24,10 +26,21 @@ def data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    return write_odd_tables(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(params=["data_dir", "odd_dir"])
+def either_dir(request):
+    """Run a test on the sample tables, and again on the awkward rows."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def as_if_large(spark):
     """Let no input count as small, so that the plans for large data run."""
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with session_settings(spark, NOTHING_IS_SMALL):
         yield
 
 

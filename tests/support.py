@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from opinionflow.plans.statements import statement
 from opinionflow.sources.tables import SCHEMAS, table_path
 
+NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 START = datetime(2024, 3, 1, tzinfo=timezone.utc)
 
 

@@ -81,16 +81,16 @@ def test_fitting_across_tasks_survives_lost_blocks(spark, rows, tiny, monkeypatc
     assert reached <= 1.01 * brute_force.least_objective(x, y, "squared_hinge", 1)
 
 
-def test_training_matches_the_exact_model_and_stores_everything(spark, data_dir, tmp_path):
-    train, test = model_inputs(data_dir)
-    predictions = jobs.train_sentiment_model(spark, data_dir, tmp_path)
+def test_training_matches_the_exact_model_and_stores_everything(spark, either_dir, tmp_path):
+    train, test = model_inputs(either_dir)
+    predictions = jobs.train_sentiment_model(spark, either_dir, tmp_path)
     f1 = brute_force.macro_f1(brute_force.labels(test), column(predictions, "predicted"))
     assert f1 == pytest.approx(brute_force.svm_f1(train, test, *brute_force.matrices(train, test)[:2]), abs=0.02)
     assert json.loads((tmp_path / "metrics.json").read_text())["test_f1_macro"] == round(f1, 4)
     assert sum(json.loads((tmp_path / "confusion_matrix.json").read_text()).values()) == len(test)
     (run,) = RunLog(spark, tmp_path / "runs").search("sentiment_analysis", final="selectk_5000").collect()
     assert (run.run_name, run.metrics["test_f1_macro"]) == ("all_features__linear_svc__tfidf", round(f1, 4))
-    from_saved_model = jobs.naive_bayes_predictions(spark, data_dir, model_dir=run.artifacts["model"])
+    from_saved_model = jobs.naive_bayes_predictions(spark, either_dir, model_dir=run.artifacts["model"])
     assert_same_rows(from_saved_model, records(predictions))
 
 
@@ -213,3 +213,16 @@ def test_models_are_compared(spark, data_dir):
     assert [score for (_, model), score in f1.items() if model == "dummy"] == [pytest.approx(dummy)] * 3
     for feature_set in ("text_only", "all_features"):
         assert min(f1[feature_set, "linear_svc"], f1[feature_set, "random_forest"]) > dummy + 0.1
+
+
+def test_contributions_of_the_top_features_are_binned(spark, odd_dir):
+    bins = records(jobs.shap_value_spread(spark, odd_dir).orderBy("bin_no"))
+    top = [row for row in stated("shap_top_features", odd_dir).to_pylist() if row["ranking"] == "absolute"]
+    contributions = stated("shap_contributions", odd_dir).to_pylist()
+    assert bins and {row["feature"] for row in bins} <= {row["feature"] for row in top}
+    for feature in top:
+        values = [row["contribution"] for row in contributions if row["feature"] == feature["feature"]]
+        counts = [row["row_count"] for row in bins if row["feature_rank"] == feature["feature_rank"]]
+        assert sum(counts) == len(values)
+        if values and np.ptp(values) > 1e-9:
+            assert counts == list(np.histogram(values, 20)[0])

@@ -111,8 +111,8 @@ def test_cleaned_sets_keep_their_other_columns(spark, tiny_dir, tmp_path):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/reviews").drop("split"), expected)
 
 
-def test_sketched_profile_is_close_to_the_truth(spark, data_dir):
-    reviews, profile = table_rows(data_dir, "reviews"), records(jobs.approx_review_profile(spark, data_dir))
+def test_sketched_profile_is_close_to_the_truth(spark, either_dir):
+    reviews, profile = table_rows(either_dir, "reviews"), records(jobs.approx_review_profile(spark, either_dir))
     assert [row["column_name"] for row in profile] == list(reviews[0])
     for row in profile:
         cells = [review[row["column_name"]] for review in reviews]
@@ -120,7 +120,8 @@ def test_sketched_profile_is_close_to_the_truth(spark, data_dir):
         assert row["filled_count"] == len(values)
         assert row["distinct_estimate"] == pytest.approx(len(set(values)), rel=0.05, abs=2)
         for name, share in {"q25": 0.25, "q50": 0.5, "q75": 0.75}.items():
-            if isinstance(values[0], str) or row["column_name"] == "review_id":
+            if not values or isinstance(values[0], str) or row["column_name"] == "review_id":
                 assert row[name] is None
             else:
-                assert row[name] in values[int((share - 0.005) * len(values)) : int((share + 0.005) * len(values))]
+                distances = [abs(n - share * len(values)) for n, value in enumerate(values, 1) if value == row[name]]
+                assert min(distances) <= 0.005 * len(values) + 1

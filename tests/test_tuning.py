@@ -60,9 +60,9 @@ def test_halving_sizes():
     assert halving_sizes(24, 19) == halving_sizes(0, 19, first=20) == []
 
 
-def test_grid_search_scores_are_exact(spark, data_dir, tmp_path):
-    found = records(jobs.grid_search(spark, data_dir, tmp_path))
-    expected = fold_scores(model_inputs(data_dir)[0], brute_force.naive_bayes, NAIVE_BAYES_GRID)
+def test_grid_search_scores_are_exact(spark, either_dir, tmp_path):
+    found = records(jobs.grid_search(spark, either_dir, tmp_path))
+    expected = fold_scores(model_inputs(either_dir)[0], brute_force.naive_bayes, NAIVE_BAYES_GRID)
     means = expected.mean(axis=1).round(9)
     for row, candidate, scores, mean in zip(found, NAIVE_BAYES_GRID, expected, means, strict=True):
         assert (row["alpha"], row["fit_prior"]) == pytest.approx(candidate)
