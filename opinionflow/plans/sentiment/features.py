@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
+from functools import reduce
+
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opinionflow.functions.binding import constant
 from opinionflow.functions.numbers import is_finite
 from opinionflow.ml import encoding, feature_fitting
 from opinionflow.ml.explain import display_name
 from opinionflow.ml.feature_fitting import SCALERS, FeatureSettings, fit_base_spaces
-from opinionflow.ml.feature_space import MISSING_CATEGORY
+from opinionflow.ml.feature_space import CATEGORY_PREFIX, MISSING_CATEGORY, NUMERIC_PREFIX, TEXT_PREFIX
 from opinionflow.ml.selection import best_first, chi_squared, fit_features
 from opinionflow.operators.joins import lookup_join
 from opinionflow.operators.ordering import number_rows
@@ -19,39 +24,94 @@ from opinionflow.operators.sizing import materialize_if_large
 from opinionflow.plans.reviews.preprocess import processed_reviews
 from opinionflow.plans.reviews.split import train_rows
 from opinionflow.plans.sentiment.dataset import model_rows, with_mean_vector
+from opinionflow.session import run_concurrently
 from opinionflow.sources.local import from_columns, from_records
 from opinionflow.sources.tables import read_table
 
 DEFAULTS = FeatureSettings()
-TABULAR = FeatureSettings(feature_set="non_text")
+TEXT_ONLY = FeatureSettings(feature_set="text_only")
+NON_TEXT = FeatureSettings(feature_set="non_text")
+ROW_COLUMNS = ["review_id", "split", "label"]
 SCALING_TYPE = "struct<fill: double, center: double, spread: double>"
 
 
+def term_weights(rows: DataFrame, settings: FeatureSettings) -> DataFrame:
+    """One row per review and vocabulary `term`, with its count or its TF-IDF as `weight`."""
+    (space,) = fit_base_spaces(train_rows(rows), replace(settings, feature_set="text_only"))
+    encoded = rows.select(*ROW_COLUMNS, encoding.sparse_features(rows.sparkSession, space).alias("x"))
+    entries = encoded.select(*ROW_COLUMNS, F.inline(F.arrays_zip("x.indices", "x.values")).alias("index", "weight"))
+    term = F.get(constant(space.terms, "array<string>"), F.col("index"))
+    return entries.select(*ROW_COLUMNS, term.alias("term"), "weight")
+
+
+def scaled_values(rows: DataFrame, scalers: Sequence[str]) -> DataFrame:
+    """One row per review and numeric `feature`, with its `imputed` value and a column for each scaler."""
+    columns = DEFAULTS.tabular_columns(rows)[0]
+    fitted = {name: fits[0] for name, fits in feature_fitting.scalings(train_rows(rows), columns, scalers).items()}
+    constants = from_records(
+        rows.sparkSession,
+        [{"feature": name, **{scaler: fitted[scaler][name] for scaler in scalers}} for name in fitted[scalers[0]]],
+        "feature string, " + ", ".join(f"{scaler} {SCALING_TYPE}" for scaler in scalers),
+    )
+    imputed = F.when(is_finite("value"), F.col("value")).otherwise(F.col(scalers[0]).fill)
+    scaled = [((imputed - F.col(name).center) / F.col(name).spread).alias(name) for name in scalers]
+    values = long_form(rows, ROW_COLUMNS, columns, "feature", "double").join(F.broadcast(constants), "feature")
+    return values.select(*ROW_COLUMNS, "feature", imputed.alias("imputed"), *scaled)
+
+
+def indicators(rows: DataFrame) -> DataFrame:
+    """One row per review and category column whose `category` training has seen, with its `slot`.
+
+    The categories stay in a table, so there may be any number of them.
+    """
+    columns = DEFAULTS.tabular_columns(rows)[1]
+    known = materialize_if_large(feature_fitting.categories(train_rows(rows), columns).drop("fit"))
+    numbered = number_rows(known, [], [F.array_position(F.lit(columns), F.col("column_name")), "category"], "slot")
+    slots = numbered.withColumn("slot", (F.col("slot") - 1).cast("int"))
+    values = long_form(rows, ROW_COLUMNS, columns, "column_name", "string")
+    values = values.withColumn("category", F.coalesce("value", F.lit(MISSING_CATEGORY)))
+    encoded = lookup_join(values, slots, ["column_name", "category"], row_id=["review_id"], how="inner")
+    return encoded.select(*ROW_COLUMNS, "column_name", "category", "slot")
+
+
+def feature_matrix(rows: DataFrame, settings: FeatureSettings) -> DataFrame:
+    """The non-zero entries of the blocks in the feature set, each `feature` named with its block's prefix."""
+
+    def block(entries: DataFrame, prefix: str, name: Column | str, value: Column) -> DataFrame:
+        feature = F.concat(F.lit(prefix), name)
+        return entries.select(*ROW_COLUMNS, feature.alias("feature"), value.alias("feature_value"))
+
+    def text() -> DataFrame:
+        return block(term_weights(rows, settings), TEXT_PREFIX, "term", F.col("weight"))
+
+    def numbers() -> DataFrame:
+        value = F.col(settings.scaler)
+        return block(scaled_values(rows, [settings.scaler]).where(value != 0), NUMERIC_PREFIX, "feature", value)
+
+    def categories() -> DataFrame:
+        return block(indicators(rows), CATEGORY_PREFIX, F.concat_ws("_", "column_name", "category"), F.lit(1.0))
+
+    blocks = {"text_only": [text], "non_text": [numbers, categories], "all_features": [text, numbers, categories]}
+    return reduce(DataFrame.union, run_concurrently(rows.sparkSession, *blocks[settings.feature_set]))
+
+
 def term_vocabulary(spark: SparkSession, data_dir: str, max_terms: int = DEFAULTS.max_terms) -> DataFrame:
     """The commonest terms of the cleaned train reviews, with their counts and inverse document frequencies."""
-    train = train_rows(model_rows(spark, data_dir, FeatureSettings(feature_set="text_only")))
-    (vocabulary,) = feature_fitting.vocabularies(train, max_terms)
+    (vocabulary,) = feature_fitting.vocabularies(train_rows(model_rows(spark, data_dir, TEXT_ONLY)), max_terms)
     columns = {"term_index": np.arange(vocabulary.num_rows), **dict(zip(vocabulary.column_names, vocabulary.columns))}
     return from_columns(spark, columns, "term string, term_index int, total_count bigint, doc_count bigint, idf double")
 
 
-def _term_entries(spark: SparkSession, data_dir: str, vectorizer: str, max_terms: int) -> DataFrame:
-    settings = FeatureSettings(feature_set="text_only", vectorizer=vectorizer, max_terms=max_terms)
-    rows = model_rows(spark, data_dir, settings)
-    (space,) = fit_base_spaces(train_rows(rows), settings)
-    entries = encoding.feature_entries(rows, space, ["review_id", "split"], list(space.terms))
-    return entries.withColumnRenamed("feature", "term")
-
-
 def bag_of_words_vectors(spark: SparkSession, data_dir: str, max_terms: int = DEFAULTS.max_terms) -> DataFrame:
     """Every review as counts of vocabulary terms, one row per review and term."""
-    entries = _term_entries(spark, data_dir, "bow", max_terms)
-    return entries.select("review_id", "split", "term", F.col("feature_value").cast("bigint").alias("term_count"))
+    settings = replace(TEXT_ONLY, vectorizer="bow", max_terms=max_terms)
+    counts = term_weights(model_rows(spark, data_dir, settings), settings)
+    return counts.select("review_id", "split", "term", F.col("weight").cast("bigint").alias("term_count"))
 
 
 def tfidf_vectors(spark: SparkSession, data_dir: str, max_terms: int = DEFAULTS.max_terms) -> DataFrame:
     """Every review as a TF-IDF vector of length 1, one row per review and term."""
-    return _term_entries(spark, data_dir, "tfidf", max_terms).withColumnRenamed("feature_value", "weight")
+    return term_weights(model_rows(spark, data_dir, TEXT_ONLY), replace(TEXT_ONLY, max_terms=max_terms)).drop("label")
 
 
 def mean_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,41 +123,18 @@ def mean_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scale_numeric_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every numeric feature with its gaps filled by the train median, and scaled in three ways."""
-    rows = model_rows(spark, data_dir, TABULAR)
-    columns = TABULAR.tabular_columns(rows)[0]
-    fitted = feature_fitting.scalings(train_rows(rows), columns, SCALERS)
-    constants = from_records(
-        spark,
-        [{"feature": name, **{scaler: fitted[scaler][0][name] for scaler in SCALERS}} for name in fitted["minmax"][0]],
-        "feature string, " + ", ".join(f"{scaler} {SCALING_TYPE}" for scaler in SCALERS),
-    )
-    imputed = F.when(is_finite("value"), F.col("value")).otherwise(F.col("minmax.fill"))
-    scaled = [((imputed - F.col(name).center) / F.col(name).spread).alias(name) for name in SCALERS]
-    values = long_form(rows, ["review_id", "split"], columns, "feature", "double")
-    return values.join(F.broadcast(constants), "feature").select(
-        "review_id", "split", "feature", imputed.alias("imputed"), *scaled
-    )
+    return scaled_values(model_rows(spark, data_dir, NON_TEXT), SCALERS).drop("label")
 
 
 def one_hot_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category columns as sparse indicators; a category that training never saw gives no row."""
-    rows = model_rows(spark, data_dir, TABULAR)
-    columns = TABULAR.tabular_columns(rows)[1]
-    known = materialize_if_large(feature_fitting.categories(train_rows(rows), columns).drop("fit"))
-    numbered = number_rows(known, [], [F.array_position(F.lit(columns), F.col("column_name")), "category"], "slot")
-    slots = numbered.withColumn("slot", (F.col("slot") - 1).cast("int"))
-    values = long_form(rows, ["review_id", "split"], columns, "column_name", "string")
-    values = values.withColumn("category", F.coalesce("value", F.lit(MISSING_CATEGORY)))
-    encoded = lookup_join(values, slots, ["column_name", "category"], row_id=["review_id"], how="inner")
-    return encoded.select("review_id", "split", "column_name", "category", "slot")
+    return indicators(model_rows(spark, data_dir, NON_TEXT)).drop("label")
 
 
 def assemble_feature_matrix(spark: SparkSession, data_dir: str, feature_set: str = "all_features") -> DataFrame:
     """Text, numeric and category features as one named sparse matrix; 'text_only' and 'non_text' give a part."""
     settings = FeatureSettings(feature_set=feature_set)
-    rows = model_rows(spark, data_dir, settings)
-    (space,) = fit_base_spaces(train_rows(rows), settings)
-    return encoding.feature_entries(rows, space, ["review_id", "split", "label"])
+    return feature_matrix(model_rows(spark, data_dir, settings), settings)
 
 
 def select_best_features(spark: SparkSession, data_dir: str, count: int = DEFAULTS.top_features) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from opinionflow.functions.numbers import nan_to_null
 from opinionflow.operators.joins import lookup_join
 from opinionflow.operators.ordering import number_rows
+from opinionflow.operators.sizing import materialize_if_large
 from opinionflow.sources.sinks import show
 from opinionflow.sources.storage import materialize
 from opinionflow.sources.tables import read_table
@@ -31,7 +32,7 @@ def current_players(roster_log: DataFrame) -> DataFrame:
         .agg(F.max("change_id").alias("removed_at"))
     )
     additions = changes.where(F.col("change_type") == "add").distinct()
-    joined = lookup_join(additions, removals, ["team", "name_key"], row_id=["change_id"])
+    joined = lookup_join(additions, materialize_if_large(removals), ["team", "name_key"], row_id=["change_id"])
     stays = F.col("removed_at").isNull() | (F.col("change_id") > F.col("removed_at"))
     return joined.where(stays).select("change_id", "team", *PLAYER_COLUMNS)
 

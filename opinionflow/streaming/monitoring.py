@@ -134,17 +134,18 @@ def error_alerts_stream(
     output_dir: str | None = None,
     stream: StreamSettings = StreamSettings(),
     rule: AlertRule = AlertRule(),
-    input_ends: bool = True,
+    input_ends: bool = False,
 ) -> DataFrame:
     """Raise and clear error-rate alerts live, announcing each change of state once.
 
-    Pass `input_ends=False` if more events will follow in a later run; open alerts then stay open.
+    Alerts that are open when the events run out stay open for the next run in the same `output_dir`. With
+    `input_ends`, or without a folder to resume from, the evaluation goes on until all are cleared.
     """
     folder = output_folder(spark, "error_alerts", output_dir)
     tracker = AlertTracker(spark, folder, rule)
     events = stream_table(spark, data_dir, "metric_events", stream.files_per_batch)
     needed = events.select("event_id", "app_id", "event_time", "received_at", "metric")
     run_stream(_first_deliveries(needed), tracker.advance, folder, stream)
-    if input_ends:
+    if input_ends or output_dir is None:
         tracker.finish()
     return tracker.changes.read()

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -16,7 +18,7 @@ from opinionflow.sources.tables import table_path
 from opinionflow.streaming import merge_table, reviews
 from opinionflow.streaming.merge_table import MergeTable
 from opinionflow.streaming.runner import StreamSettings
-from opinionflow.streaming.topics import clear_history, history_table
+from opinionflow.streaming.topics import TURNS_SCHEMA, clear_history, history_table
 from tests import brute_force
 from tests.odd_tables import odd_tables
 from tests.support import add_file, assert_same_rows, at, model_inputs, records, stated, table_rows
@@ -77,6 +79,31 @@ def test_service_totals(run_in_pieces, tmp_path):
     assert_same_rows(totals, stated("monitor_service_stream", tmp_path))
 
 
+def test_a_running_stream_picks_up_new_files(spark, tmp_path):
+    def deliver_and_wait(event_id, running):
+        event = {"event_id": event_id, "session_id": 1, "event_time": at(), "event_type": "message", "llm_seconds": 1.0}
+        staged = add_file(tmp_path / f"staged{event_id}", "chat_events", [event])
+        shutil.move(f"{table_path(staged, 'chat_events')}/part-000.parquet", f"{landing}/{event_id}.parquet")
+        deadline = time.monotonic() + 120
+        while table.read().count() < event_id:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    landing = table_path(add_file(tmp_path, "chat_events", []), "chat_events")
+    table = MergeTable(spark, tmp_path / "out" / "turns", TURNS_SCHEMA, ["event_id"])
+    with ThreadPoolExecutor(1) as pool:
+        every_second = StreamSettings(interval_seconds=1)
+        job = pool.submit(jobs.session_turns_stream, spark, tmp_path, tmp_path / "out", every_second)
+        try:
+            deliver_and_wait(1, job)
+            deliver_and_wait(2, job)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert sorted(row.turn_no for row in job.result().collect()) == [1, 2]
+
+
 def test_event_rates_and_late_events(spark, run_in_pieces, tmp_path):
     rates = run_in_pieces(jobs.event_rates_stream, "metric_events", by_arrival(ODD["metric_events"]))
     assert_same_rows(rates, stated("event_rates_stream", tmp_path))
@@ -85,7 +112,8 @@ def test_event_rates_and_late_events(spark, run_in_pieces, tmp_path):
 
 
 def test_alert_changes(run_in_pieces, tmp_path):
-    changes = run_in_pieces(jobs.error_alerts_stream, "metric_events", by_arrival(ODD["metric_events"]))
+    events = by_arrival(ODD["metric_events"])
+    changes = run_in_pieces(jobs.error_alerts_stream, "metric_events", events, input_ends=True)
     assert_same_rows(changes, stated("error_alerts_stream", tmp_path))
 
 
