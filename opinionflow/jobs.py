@@ -84,7 +84,12 @@ from opinionflow.plans.studies.housing import (
 )
 from opinionflow.plans.studies.matrices import matrix_threshold_score, random_matrices
 from opinionflow.plans.studies.teams import team_report, team_rosters
-from opinionflow.plans.topics.caches import scrape_cache_lookup, scrape_cache_replay, search_cache_replay
+from opinionflow.plans.topics.caches import (
+    cached_page_texts,
+    scrape_cache_lookup,
+    scrape_cache_replay,
+    search_cache_replay,
+)
 from opinionflow.plans.topics.chat import answer_followup_questions, assemble_chat_prompts, pack_chat_context
 from opinionflow.plans.topics.history import history_cache_hits, history_query_series, parse_history, recent_queries
 from opinionflow.plans.topics.sources import clean_search_results, extract_page_text, gather_topic_sources
@@ -103,6 +108,7 @@ __all__ = [
     "bag_of_words_vectors",
     "baseline_predictions",
     "best_method_per_model",
+    "cached_page_texts",
     "class_density_histograms",
     "class_summary",
     "clean_review_text",

@@ -13,7 +13,7 @@ from opinionflow.functions.numbers import is_finite
 from opinionflow.ml.encoding import dense_lists
 from opinionflow.ml.feature_space import EMBEDDING, token_counts
 from opinionflow.operators.joins import lookup_join
-from opinionflow.operators.sizing import collect_if_small
+from opinionflow.operators.sizing import collect_if_few
 from opinionflow.shipping import batch_function
 
 VECTOR_SIZE = 300
@@ -54,7 +54,7 @@ def with_embedding(
     """
     is_whole = (F.size("vector") == size) & F.forall("vector", is_finite)
     vectors = lexicon.where(is_whole & (F.col("word") != "")).select("word", "vector")
-    if (table := collect_if_small(vectors, MAX_BROADCAST_NUMBERS // size)) is not None:
+    if (table := collect_if_few(vectors, MAX_BROADCAST_NUMBERS // size)) is not None:
         averaged = _broadcast_means(rows, tokens, table, size)
     else:
         averaged = _joined_means(rows, tokens, vectors, row_id)

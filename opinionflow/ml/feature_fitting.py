@@ -1,29 +1,20 @@
-"""Learn vocabularies, medians, scalings and categories with DataFrame aggregations.
-
-For cross-validation, the rows carry a `fold` and fit number f uses all rows outside fold f. Every
-aggregation keeps one count per fit, so all fits together cost no more passes over the data than one.
-"""
+"""Which features to build, and the steps that learn them from the train rows."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opinionflow.functions import text
-from opinionflow.functions.numbers import is_finite
-from opinionflow.ml.feature_space import EMBEDDING, MISSING_CATEGORY, TERMS, FeatureSpace, Scaling
-from opinionflow.operators.profiling import long_form, numeric_columns, string_columns
-from opinionflow.operators.quantiles import QUARTILES, quantiles_of_counts
-from opinionflow.operators.sizing import materialize_if_large
+from opinionflow.ml import tabular
+from opinionflow.ml.feature_space import EMBEDDING, TERMS, FeatureSpace
+from opinionflow.ml.fits import Fits
+from opinionflow.ml.vocabulary import vocabularies
+from opinionflow.operators.profiling import numeric_columns, string_columns
 from opinionflow.session import map_concurrently
 from opinionflow.settings import require_choice
-from opinionflow.sources.local import from_records
 
 FEATURE_SETS = ("text_only", "non_text", "all_features")
 VECTORIZERS = ("bow", "tfidf", "word2vec")
@@ -31,11 +22,7 @@ SCALERS = ("minmax", "standard", "robust")
 SELECTIONS = ("none", "select_k_best", "truncated_svd", "both")
 
 BOOKKEEPING_COLUMNS = ("review_id", "label", "split", "fold")
-MIN_TERM_LENGTH = 2
 MAX_CATEGORIES = 1_000_000
-# Every task of a top-k sends its own k rows to the last one, so their number has to be bounded.
-TOP_TERMS_FAN_IN = 64
-CANDIDATES_PER_TERM = 3
 
 
 @dataclass(frozen=True)
@@ -87,159 +74,71 @@ class FeatureSettings:
         return text.terms(F.concat_ws(" ", *self.text_columns))
 
 
-def _with_fold(rows: DataFrame, folds: int | None) -> DataFrame:
-    return rows if folds else rows.withColumn("fold", F.lit(-1))
+# Each step learns, for every fit, some fields of a FeatureSpace. Equal steps learn the same.
 
 
-def _term_counts(rows: DataFrame, folds: int | None) -> DataFrame:
-    """Per term, its `totals` and `documents` in each fit. The empty term is given to every row, and counts them."""
-    documents = _with_fold(rows, folds).select("fold", F.split(F.concat(F.lit(" "), TERMS), " ").alias("all"))
-    # A row's different terms come first and count documents; all its terms follow and count occurrences.
-    listed = documents.withColumn("different", F.array_distinct("all")).select(
-        "fold", F.size("different").alias("boundary"), F.posexplode(F.concat("different", "all")).alias("place", "term")
-    )
+@dataclass(frozen=True)
+class _Terms:
+    max_terms: int
 
-    def per_fit(condition: str) -> Column:
-        return F.array(*[F.expr(f"count_if({condition} AND fold != {fit})") for fit in range(folds or 1)])
+    def learn(self, rows: DataFrame, fits: Fits) -> list[dict]:
+        found = vocabularies(rows, self.max_terms, fits)
+        return [{"terms": own["term"].to_pylist(), "idf": own["idf"].to_numpy()} for own in found]
 
-    counted = listed.where(~F.length("term").between(1, MIN_TERM_LENGTH - 1)).groupBy("term")
-    return counted.agg(per_fit("place >= boundary").alias("totals"), per_fit("place < boundary").alias("documents"))
 
+@dataclass(frozen=True)
+class _Embedding:
+    def learn(self, rows: DataFrame, fits: Fits) -> list[dict]:
+        return [{"embedding_size": rows.schema[EMBEDDING].metadata["size"]} for _ in fits.numbers]
 
-def _vocabulary(candidates: pa.Table, fit: int, max_terms: int) -> pa.Table:
-    """One fit's commonest terms among the candidates, whose first row is the empty term."""
-    totals, documents = (pc.list_element(candidates[name], fit).to_numpy() for name in ("totals", "documents"))
-    idf = np.log((1 + documents[:1]) / (1 + documents)) + 1
-    terms = pa.table({"term": candidates["term"], "total_count": totals, "doc_count": documents, "idf": idf})[1:]
-    return terms.filter(totals[1:] > 0).sort_by([("total_count", "descending"), ("term", "ascending")])[:max_terms]
 
+@dataclass(frozen=True)
+class _Numbers:
+    columns: tuple[str, ...]
+    scaler: str
 
-def vocabularies(rows: DataFrame, max_terms: int, folds: int | None = None) -> list[pa.Table]:
-    """For each fit, (term, total_count, doc_count, idf) of its commonest terms, in order of the terms.
+    def learn(self, rows: DataFrame, fits: Fits) -> list[dict]:
+        return [{"scalings": own} for own in tabular.scalings(rows, self.columns, [self.scaler], fits)[self.scaler]]
 
-    One top-k by the highest count in any fit serves all fits. It is repeated with more candidates in the rare
-    case that a term beyond them could still belong to some fit's vocabulary.
-    """
-    counts = materialize_if_large(_term_counts(rows, folds)).coalesce(TOP_TERMS_FAN_IN)
-    ranked = counts.orderBy(F.col("term") != "", F.array_max("totals").desc(), "term")
-    wanted = 1 + max_terms * (CANDIDATES_PER_TERM if folds else 1)
-    while True:
-        candidates = ranked.limit(wanted).toArrow()
-        found = [_vocabulary(candidates, fit, max_terms) for fit in range(folds or 1)]
-        if candidates.num_rows < wanted or all(_is_settled(own, candidates, max_terms) for own in found):
-            return [own.sort_by("term") for own in found]
-        wanted *= CANDIDATES_PER_TERM
-
-
-def _is_settled(vocabulary: pa.Table, candidates: pa.Table, max_terms: int) -> bool:
-    """Whether a vocabulary is full, and its last term ranks before every term that was no candidate."""
-    (last,) = candidates[-1:].to_pylist()
-    beyond = (-max(last["totals"]), last["term"])
-    in_front = all((-row["total_count"], row["term"]) <= beyond for row in vocabulary[-1:].to_pylist())
-    return vocabulary.num_rows == max_terms and in_front
-
-
-def _value_counts(
-    rows: DataFrame, columns: Sequence[str], data_type: str, folds: int | None, value: Column
-) -> DataFrame:
-    """Rows of (fit, column_name, value, count)."""
-    values = long_form(_with_fold(rows, folds), ["fold"], columns, "column_name", data_type)
-    per_fit = F.array(*[F.count_if(F.col("fold") != fit) for fit in range(folds or 1)])
-    counts = values.groupBy("column_name", value.alias("value")).agg(per_fit.alias("counts"))
-    return counts.select("column_name", "value", F.posexplode("counts").alias("fit", "count")).where("count > 0")
-
-
-def categories(rows: DataFrame, columns: Sequence[str], folds: int | None = None) -> DataFrame:
-    """Rows of (fit, column_name, category) for the values that each fit has seen."""
-    counts = _value_counts(rows, columns, "string", folds, F.coalesce("value", F.lit(MISSING_CATEGORY)))
-    return counts.select("fit", "column_name", F.col("value").alias("category"))
-
-
-def scalings(
-    rows: DataFrame, columns: Sequence[str], scalers: Sequence[str], folds: int | None = None
-) -> dict[str, list[dict[str, Scaling]]]:
-    """For each scaler and fit, the `Scaling` of every column that has a value.
-
-    Gaps are filled with the exact median before the mean, the deviation and the quartiles are taken.
-    """
-    keys, value, count = ["fit", "column_name"], F.col("value"), F.col("count")
-    counts = materialize_if_large(_value_counts(rows, columns, "double", folds, F.when(is_finite(value), value)))
-    extremes = F.min(value).alias("low"), F.max(value).alias("high")
-    statistics = quantiles_of_counts(counts.dropna(), keys, {"median": 0.5}, *extremes).toArrow().to_pylist()
-    if set(scalers) != {"minmax"}:
-        schema = "fit int, column_name string, median double, low double, high double"
-        known = from_records(rows.sparkSession, statistics, schema)
-        filled = counts.join(F.broadcast(known), keys).withColumn("value", F.coalesce(value, "median"))
-        filled = filled.groupBy(*known.columns, "value").agg(F.sum(count).alias("count"))
-        # Moments around the median do not cancel, because it lies within one deviation of the mean.
-        shift, square = (F.sum(count * (value - F.col("median")) ** power) / F.sum(count) for power in (1, 2))
-        moments = (F.col("median") + shift).alias("mean"), F.sqrt(square - shift**2).alias("deviation")
-        statistics = quantiles_of_counts(filled, known.columns, QUARTILES, *moments).toArrow().to_pylist()
-
-    def scaling(scaler: str, found: dict) -> Scaling:
-        if scaler == "minmax":
-            center, spread = found["low"], found["high"] - found["low"]
-        elif scaler == "standard":
-            center, spread = found["mean"], found["deviation"]
-        else:
-            center, spread = found["median"], found["q75"] - found["q25"]
-        return Scaling(found["median"], center, spread or 1.0)
-
-    fitted = {scaler: [{} for _ in range(folds or 1)] for scaler in scalers}
-    for found in sorted(statistics, key=lambda found: columns.index(found["column_name"])):
-        for scaler in scalers:
-            fitted[scaler][found["fit"]][found["column_name"]] = scaling(scaler, found)
-    return fitted
-
-
-def _term_parts(rows: DataFrame, folds: int | None, max_terms: int) -> list[dict]:
-    found = vocabularies(rows, max_terms, folds)
-    return [{"terms": own["term"].to_pylist(), "idf": own["idf"].to_numpy()} for own in found]
-
-
-def _embedding_parts(rows: DataFrame, folds: int | None) -> list[dict]:
-    return [{"embedding_size": rows.schema[EMBEDDING].metadata["size"]}] * (folds or 1)
-
-
-def _numeric_parts(rows: DataFrame, folds: int | None, columns: Sequence[str], scaler: str) -> list[dict]:
-    return [{"scalings": fitted} for fitted in scalings(rows, columns, [scaler], folds)[scaler]]
-
-
-def _category_parts(rows: DataFrame, folds: int | None, columns: Sequence[str]) -> list[dict]:
-    most = MAX_CATEGORIES * (folds or 1)
-    found = categories(rows, columns, folds).limit(most + 1).toArrow()
-    if found.num_rows > most:
-        raise ValueError(f"{columns} hold more than {MAX_CATEGORIES} categories; exclude the columns that are ids")
-    parts = [{"categories": {column: [] for column in columns}} for _ in range(folds or 1)]
-    for fit, column, category in zip(*found.sort_by("category").to_pydict().values()):
-        parts[fit]["categories"][column].append(category)
-    return parts
-
-
-def _steps(rows: DataFrame, settings: FeatureSettings) -> list[tuple]:
-    """What the settings need fitted, each as a function followed by its arguments."""
+
+@dataclass(frozen=True)
+class _Categories:
+    columns: tuple[str, ...]
+
+    def learn(self, rows: DataFrame, fits: Fits) -> list[dict]:
+        most = MAX_CATEGORIES * len(fits.numbers)
+        found = tabular.categories(rows, self.columns, fits).limit(most + 1).toArrow()
+        if found.num_rows > most:
+            raise ValueError(f"{self.columns} hold over {MAX_CATEGORIES} categories; exclude the columns that are ids")
+        known = [{column: [] for column in self.columns} for _ in fits.numbers]
+        for fit, column, category in zip(*found.sort_by("category").to_pydict().values()):
+            known[fit][column].append(category)
+        return [{"categories": own} for own in known]
+
+
+def _steps(rows: DataFrame, settings: FeatureSettings) -> list[_Terms | _Embedding | _Numbers | _Categories]:
     numeric, categorical = ([], []) if settings.feature_set == "text_only" else settings.tabular_columns(rows)
     steps = []
     if settings.feature_set != "non_text":
-        steps.append((_embedding_parts,) if settings.vectorizer == "word2vec" else (_term_parts, settings.max_terms))
+        steps.append(_Embedding() if settings.vectorizer == "word2vec" else _Terms(settings.max_terms))
     if numeric:
-        steps.append((_numeric_parts, tuple(numeric), settings.scaler))
+        steps.append(_Numbers(tuple(numeric), settings.scaler))
     if categorical:
-        steps.append((_category_parts, tuple(categorical)))
+        steps.append(_Categories(tuple(categorical)))
     return steps
 
 
-def fit_base_spaces(rows: DataFrame, *variants: FeatureSettings, folds: int | None = None) -> list[FeatureSpace]:
-    """The feature spaces before selection and compression: one per variant, or with `folds` one per variant and fit.
+def fit_base_spaces(rows: DataFrame, *variants: FeatureSettings, fits: Fits = Fits()) -> list[FeatureSpace]:
+    """The feature spaces before selection and compression, one per variant and fit.
 
-    A step that several variants need is fitted once, and all steps run side by side.
+    A step that several variants need is learned once, and all steps run side by side.
     """
     wanted = [_steps(rows, settings) for settings in variants]
     steps = list(dict.fromkeys(step for own in wanted for step in own))
-    fitted = dict(zip(steps, map_concurrently(rows.sparkSession, lambda step: step[0](rows, folds, *step[1:]), steps)))
+    learned = dict(zip(steps, map_concurrently(rows.sparkSession, lambda step: step.learn(rows, fits), steps)))
     spaces = []
     for settings, own in zip(variants, wanted):
-        for fit in range(folds or 1):
-            space = FeatureSpace(**{name: value for step in own for name, value in fitted[step][fit].items()})
+        for fit in fits.numbers:
+            space = FeatureSpace(**{name: value for step in own for name, value in learned[step][fit].items()})
             spaces.append(replace(space, idf=None) if settings.vectorizer == "bow" else space)
     return spaces

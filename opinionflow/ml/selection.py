@@ -10,6 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from opinionflow.ml.feature_fitting import FeatureSettings, fit_base_spaces
+from opinionflow.ml.fits import Fits
 from opinionflow.ml.svd import leading_directions
 from opinionflow.ml.training_set import TrainingSet, training_sets
 from opinionflow.session import map_concurrently
@@ -73,7 +74,7 @@ def fit_features(train: DataFrame, settings: FeatureSettings) -> TrainingSet:
 
 def fit_fold_features(rows: DataFrame, settings: FeatureSettings, folds: int) -> list[TrainingSet]:
     """Fit all feature steps once per `fold`, each time on the rows of the other folds."""
-    sets = training_sets(rows, fit_base_spaces(rows, settings, folds=folds), folded=True)
+    sets = training_sets(rows, fit_base_spaces(rows, settings, fits=Fits(folds)), folded=True)
     return map_concurrently(rows.sparkSession, lambda data: narrow(data, settings), sets)
 
 

@@ -1,13 +1,14 @@
-"""Replay timed lookups through a cache whose entries expire a fixed time after they are written.
+"""A cache whose entries expire a fixed time after they are written: to read through, or to replay past lookups.
 
-Whether a lookup hits depends on the write before it, so each key forms a chain: the next write is the first
-successful lookup after the last entry expired. Only the first few lookups of every period of one lifetime
-can usually be such a write, and Spark picks those in the map tasks. Where a chain would need a lookup that
-was not picked, its key goes on in another pass from the point reached, so the result is exact.
+In a replay, whether a lookup hits depends on the write before it, so each key forms a chain: the next write is
+the first successful lookup after the last entry expired. Only the first few lookups of every period of one
+lifetime can usually be such a write, and Spark picks those in the map tasks. Where a chain would need a lookup
+that was not picked, its key goes on in another pass from the point reached, so the result is exact.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
 from functools import reduce
 
@@ -16,8 +17,10 @@ from pyspark.sql import functions as F
 
 from opinionflow.operators.joins import lookup_join
 from opinionflow.operators.ordering import top_rows
+from opinionflow.sources.merge_table import MergeTable
 from opinionflow.sources.storage import materialize
 
+ENTRY_SCHEMA = "cache_key string, value string, expires_at timestamp"
 LOOKUPS_PER_PERIOD = 256
 PERIODS_PER_PASS = 64
 NEVER = 2**63 - 1
@@ -124,3 +127,21 @@ def last_writes(replayed: DataFrame, lifetime: timedelta) -> DataFrame:
 def expiry(written_at: Column, lifetime: timedelta) -> Column:
     """The instant `lifetime` later in elapsed time, whatever the session's time zone does in between."""
     return F.timestamp_micros(F.unix_micros(written_at) + lifetime // timedelta(microseconds=1))
+
+
+def read_through(
+    wanted: DataFrame, compute: Callable[[DataFrame], DataFrame], path: str, lifetime: timedelta, now: Column
+) -> DataFrame:
+    """Give rows with different `cache_key`s their `outcome`, `value` and `expires_at`, computing only the misses.
+
+    `compute` turns the rows without a fresh entry into (cache_key, value). Those values are written back to the
+    table at `path`, and its expired entries are removed. A null value is a failure and is not stored.
+    """
+    table = MergeTable(wanted.sparkSession, path, ENTRY_SCHEMA, ["cache_key"])
+    stored, is_fresh = table.read(), F.col("expires_at") > now
+    computed = compute(wanted.join(stored.where(is_fresh), "cache_key", "left_anti")).dropna(subset=["value"])
+    entries = materialize(computed.select("cache_key", "value", expiry(now, lifetime).alias("expires_at")))
+    table.merge(None, entries, stored.where(~is_fresh).join(entries, "cache_key", "left_anti"))
+    hits = stored.where(is_fresh).withColumn("outcome", F.lit("hit"))
+    served = wanted.join(hits.unionByName(entries, allowMissingColumns=True), "cache_key", "left")
+    return served.fillna({"outcome": "miss"})

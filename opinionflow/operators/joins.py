@@ -62,9 +62,8 @@ def version_as_of(
     so a key with many rows and many versions never yields their product.
     """
     version = F.struct(F.col(version_time).alias("time"), F.col(version_id).alias("id"))
-    stacked = rows.withColumn("_time", F.col(row_time)).unionByName(
-        versions.select(*keys, F.col(version_time).alias("_time"), version.alias("_version")), allowMissingColumns=True
-    )
+    changes = versions.select(*keys, F.col(version_time).alias("_time"), version.alias("_version")).distinct()
+    stacked = rows.withColumn("_time", F.col(row_time)).unionByName(changes, allowMissingColumns=True)
     is_row = F.col("_version").isNull()
     # The hash only parts rows of one instant, so that even those can be cut into slices.
     order = [F.unix_micros("_time"), is_row, F.xxhash64(*stacked.columns)]

@@ -24,9 +24,9 @@ def is_small(df: DataFrame) -> bool:
     return estimated_bytes(df) <= _sql_settings(df).autoBroadcastJoinThreshold()
 
 
-def collect_if_small(df: DataFrame, max_rows: int) -> pa.Table | None:
-    """All rows, to be handed to every task, if both their size and their number allow it; otherwise None."""
-    if not is_small(df):
+def collect_if_few(df: DataFrame, max_rows: int) -> pa.Table | None:
+    """All rows, to be handed to every task; None if there are over `max_rows` or the session forbids broadcasts."""
+    if _sql_settings(df).autoBroadcastJoinThreshold() < 0:
         return None
     head = df.limit(max_rows + 1).toArrow()
     return head if head.num_rows <= max_rows else None

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from opinionflow.functions import text
 from opinionflow.operators.joins import lookup_join
-from opinionflow.operators.sizing import collect_if_small
+from opinionflow.operators.sizing import collect_if_few
 from opinionflow.operators.text_batches import clean_batch
 from opinionflow.shipping import batch_function
 
@@ -38,7 +38,7 @@ class TextCleaner:
         ).dropna(how="all", subset=["expansion", "base_form"])
         self._min_token_length = min_token_length
         self._shared = None
-        if (table := collect_if_small(self._entries, MAX_BROADCAST_WORDS)) is not None:
+        if (table := collect_if_few(self._entries, MAX_BROADCAST_WORDS)) is not None:
             entries = pa.record_batch({name: table[name].combine_chunks() for name in table.column_names})
             lookups = [entries.select(["word", name]).drop_null() for name in ("expansion", "base_form")]
             self._shared = lexicon.sparkSession.sparkContext.broadcast(lookups)

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from opinionflow.functions.binding import constant
 from opinionflow.functions.numbers import is_finite
-from opinionflow.ml import encoding, feature_fitting
+from opinionflow.ml import encoding, tabular
 from opinionflow.ml.explain import display_name
 from opinionflow.ml.feature_fitting import SCALERS, FeatureSettings, fit_base_spaces
 from opinionflow.ml.feature_space import CATEGORY_PREFIX, MISSING_CATEGORY, NUMERIC_PREFIX, TEXT_PREFIX
 from opinionflow.ml.selection import best_first, chi_squared, fit_features
+from opinionflow.ml.vocabulary import vocabularies
 from opinionflow.operators.joins import lookup_join
 from opinionflow.operators.ordering import number_rows
 from opinionflow.operators.profiling import long_form
@@ -47,7 +48,7 @@ def term_weights(rows: DataFrame, settings: FeatureSettings) -> DataFrame:
 def scaled_values(rows: DataFrame, scalers: Sequence[str]) -> DataFrame:
     """One row per review and numeric `feature`, with its `imputed` value and a column for each scaler."""
     columns = DEFAULTS.tabular_columns(rows)[0]
-    fitted = {name: fits[0] for name, fits in feature_fitting.scalings(train_rows(rows), columns, scalers).items()}
+    fitted = {name: fits[0] for name, fits in tabular.scalings(train_rows(rows), columns, scalers).items()}
     constants = from_records(
         rows.sparkSession,
         [{"feature": name, **{scaler: fitted[scaler][name] for scaler in scalers}} for name in fitted[scalers[0]]],
@@ -65,7 +66,7 @@ def indicators(rows: DataFrame) -> DataFrame:
     The categories stay in a table, so there may be any number of them.
     """
     columns = DEFAULTS.tabular_columns(rows)[1]
-    known = materialize_if_large(feature_fitting.categories(train_rows(rows), columns).drop("fit"))
+    known = materialize_if_large(tabular.categories(train_rows(rows), columns).drop("fit"))
     numbered = number_rows(known, [], [F.array_position(F.lit(columns), F.col("column_name")), "category"], "slot")
     slots = numbered.withColumn("slot", (F.col("slot") - 1).cast("int"))
     values = long_form(rows, ROW_COLUMNS, columns, "column_name", "string")
@@ -97,7 +98,7 @@ def feature_matrix(rows: DataFrame, settings: FeatureSettings) -> DataFrame:
 
 def term_vocabulary(spark: SparkSession, data_dir: str, max_terms: int = DEFAULTS.max_terms) -> DataFrame:
     """The commonest terms of the cleaned train reviews, with their counts and inverse document frequencies."""
-    (vocabulary,) = feature_fitting.vocabularies(train_rows(model_rows(spark, data_dir, TEXT_ONLY)), max_terms)
+    (vocabulary,) = vocabularies(train_rows(model_rows(spark, data_dir, TEXT_ONLY)), max_terms)
     columns = {"term_index": np.arange(vocabulary.num_rows), **dict(zip(vocabulary.column_names, vocabulary.columns))}
     return from_columns(spark, columns, "term string, term_index int, total_count bigint, doc_count bigint, idf double")
 

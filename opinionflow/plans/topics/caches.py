@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from opinionflow.functions.html import main_text
 from opinionflow.functions.keys import cache_key
 from opinionflow.functions.text import or_empty
-from opinionflow.operators.expiring_cache import expiry, last_writes, replay_cache
+from opinionflow.operators.expiring_cache import expiry, last_writes, read_through, replay_cache
 from opinionflow.plans.topics import sources
 from opinionflow.session import run_concurrently
 from opinionflow.sources.sinks import write_table
@@ -115,3 +115,32 @@ def scrape_cache_lookup(
     )
     write_table(checked.where(F.col("status") != "hit").select("url", "request_count", "status"), f"{folder}/downloads")
     return checked
+
+
+def cached_page_texts(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cache: CacheSettings = SCRAPE_CACHE,
+    extract: sources.Extractor = main_text,
+) -> DataFrame:
+    """The current text of every wanted page, through a cache that is kept in `output_dir` from run to run.
+
+    Only pages without a fresh entry are extracted, from their latest download. The clock is the latest download
+    of any page.
+    """
+    fetches = read_table(spark, data_dir, "page_fetches")
+    requests = sources.cleaned_requests(read_table(spark, data_dir, "topic_requests"))
+    urls = sources.kept_results(requests).select("url").distinct()
+    wanted = materialize(urls.withColumn("cache_key", cache_key(cache.prefix, F.col("url"))))
+    now = F.timestamp_micros(F.lit(fetches.agg(F.max(F.unix_micros("fetched_at"))).first()[0]).cast("bigint"))
+
+    def read_pages(misses: DataFrame) -> DataFrame:
+        latest = fetches.groupBy("url").agg(F.max(F.struct("fetched_at", "fetch_id"))["fetch_id"].alias("fetch_id"))
+        chosen = misses.join(latest, "url")
+        pages = sources.pages_used(chosen, fetches, extract).join(chosen, "fetch_id")
+        return pages.select("cache_key", F.col("page_text").alias("value"))
+
+    path = f"{output_folder(spark, 'page_texts', output_dir)}/cache"
+    served = read_through(wanted, read_pages, path, cache.lifetime, now)
+    return served.select("url", "outcome", F.col("value").alias("page_text"), "expires_at")

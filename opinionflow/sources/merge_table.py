@@ -1,4 +1,4 @@
-"""A keyed Parquet table that a stream can update, at a cost that follows the change and not the table."""
+"""A keyed Parquet table that can be updated, at a cost that follows the change and not the table."""
 
 from __future__ import annotations
 
@@ -44,7 +44,7 @@ class MergeTable:
     def merge(self, batch_id: int | None, upserts: DataFrame | None, deletes: DataFrame | None = None, **notes) -> None:
         """Insert or replace `upserts` and remove the keys of `deletes`; no key may occur twice in the two.
 
-        `batch_id` is the stream's batch number, or None for a change from outside the stream.
+        `batch_id` is the stream's batch number, or None for a change that is no batch of one.
         """
         last = self._last_commit()
         if batch_id is not None and batch_id <= last["batch_id"]:

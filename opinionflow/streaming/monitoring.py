@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from opinionflow.plans.monitoring import rates
 from opinionflow.plans.monitoring.alerts import AlertRule, errors_per_minute, state_changes
+from opinionflow.sources.merge_table import MergeTable
 from opinionflow.sources.sinks import write_table
 from opinionflow.sources.storage import output_folder
 from opinionflow.sources.tables import stream_table
-from opinionflow.streaming.merge_table import MergeTable
 from opinionflow.streaming.runner import StreamSettings, cached, run_stream
 
 MAX_DELAY_MINUTES = 10

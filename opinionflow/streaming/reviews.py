@@ -17,11 +17,11 @@ from opinionflow.plans.sentiment.dataset import with_mean_vector, with_terms
 from opinionflow.plans.sentiment.models import default_training, naive_bayes_model
 from opinionflow.sources.landing import stream_folder
 from opinionflow.sources.local import from_records
+from opinionflow.sources.merge_table import MergeTable
 from opinionflow.sources.review_files import FILE_PATTERN, kept_records, parse_review_files
 from opinionflow.sources.sinks import write_table
 from opinionflow.sources.storage import exists, output_folder, read_json_or_none
 from opinionflow.sources.tables import SCHEMAS, read_table, stream_table
-from opinionflow.streaming.merge_table import MergeTable
 from opinionflow.streaming.runner import StreamSettings, run_stream
 
 PREDICTIONS_SCHEMA = "file_name string, row_index bigint, product_id string, score double, predicted int"

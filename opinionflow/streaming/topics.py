@@ -13,9 +13,9 @@ from opinionflow.plans.topics import turns
 from opinionflow.plans.topics.caches import SCRAPE_CACHE, CacheSettings
 from opinionflow.plans.topics.sources import with_page_text
 from opinionflow.sources import history
+from opinionflow.sources.merge_table import MergeTable
 from opinionflow.sources.storage import output_folder
 from opinionflow.sources.tables import SCHEMAS, stream_table
-from opinionflow.streaming.merge_table import MergeTable
 from opinionflow.streaming.runner import StreamSettings, cached, run_stream
 
 HISTORY_LENGTH = 500

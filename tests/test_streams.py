@@ -12,11 +12,12 @@ from pyspark.errors import StreamingQueryException
 
 from opinionflow import jobs
 from opinionflow.plans.monitoring.alerts import AlertRule
+from opinionflow.sources import merge_table
 from opinionflow.sources.local import from_records
+from opinionflow.sources.merge_table import MergeTable
 from opinionflow.sources.review_files import COLUMN_TYPES
 from opinionflow.sources.tables import table_path
-from opinionflow.streaming import merge_table, reviews
-from opinionflow.streaming.merge_table import MergeTable
+from opinionflow.streaming import reviews
 from opinionflow.streaming.runner import StreamSettings
 from opinionflow.streaming.topics import TURNS_SCHEMA, clear_history, history_table
 from tests import brute_force

@@ -15,7 +15,7 @@ from opinionflow.plans.topics.caches import CacheSettings
 from opinionflow.plans.topics.chat import ChatSettings
 from tests import brute_force
 from tests.odd_tables import write_odd_tables
-from tests.support import add_file, assert_same_rows, records, stated, table_rows
+from tests.support import add_file, assert_same_rows, at, records, stated, table_rows
 
 OUTCOMES = {True: "hit", False: "miss"}
 PAYLOADS = [
@@ -151,8 +151,8 @@ def test_scrape_cache_replay(spark, folder, tmp_path, hours):
     assert_same_rows(jobs.scrape_cache_replay(spark, folder, tmp_path, CacheSettings("page", hours)), expected)
     texts = {row["fetch_id"]: row["page_text"] for row in stated("extract_page_text", folder).to_pylist()}
     entries = [
-        {"cache_key": brute_force.cache_key("page", url), "value": texts[used], "expires_at": at + lifetime}
-        for url, (used, at) in cache.items()
+        {"cache_key": brute_force.cache_key("page", url), "value": texts[used], "expires_at": written + lifetime}
+        for url, (used, written) in cache.items()
     ]
     assert_same_rows(spark.read.parquet(f"{tmp_path}/cache"), entries)
 
@@ -162,6 +162,24 @@ def test_stale_pages_are_listed_for_download(spark, data_dir, tmp_path):
     assert {row.url for row in spark.read.parquet(f"{tmp_path}/downloads").collect()} == stale
 
 
+def test_cached_texts_are_reused_until_they_expire(spark, tmp_path):
+    reply = [{"href": url} for url in "abc"]
+    add_file(tmp_path, "topic_requests", [{"request_id": 1, "requested_at": at(), "topic": "t", "results": reply}])
+
+    def run(day, **pages):
+        downloads = [
+            {"fetch_id": 10 * day + number, "url": url, "fetched_at": at(days=day), "html": html}
+            for number, (url, html) in enumerate(pages.items())
+        ]
+        served = jobs.cached_page_texts(spark, add_file(tmp_path, "page_fetches", downloads), tmp_path / "out")
+        return [(row.outcome, row.page_text) for row in served.orderBy("url").collect()]
+
+    assert run(0, a="old a", b=None) == [("miss", "old a"), ("miss", None), ("miss", None)]
+    assert run(6, a="new a", b="old b") == [("hit", "old a"), ("miss", "old b"), ("miss", None)]
+    assert run(7, b=None) == [("miss", "new a"), ("hit", "old b"), ("miss", None)]
+    assert run(13, unwanted="text") == [("hit", "new a"), ("miss", None), ("miss", None)]
+
+
 def test_history_is_parsed_and_the_rest_quarantined(spark, folder, tmp_path):
     log = table_rows(folder, "history_log")
     entries = brute_force.history_entries(log)

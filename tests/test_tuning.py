@@ -9,10 +9,11 @@ import numpy as np
 import pytest
 
 from opinionflow import jobs
-from opinionflow.ml.feature_fitting import vocabularies
+from opinionflow.ml.fits import Fits
 from opinionflow.ml.grids import expand_grid, expand_values
 from opinionflow.ml.model import SentimentModel
 from opinionflow.ml.search import halving_sizes
+from opinionflow.ml.vocabulary import vocabularies
 from opinionflow.plans.sentiment import explanations
 from opinionflow.plans.sentiment.explanations import ExplainSettings
 from opinionflow.plans.sentiment.tuning import TuneSettings
@@ -160,7 +161,7 @@ def test_fold_vocabularies_are_exact_even_if_one_fold_holds_all_frequent_terms(s
     loud = " ".join(f"loud{number}" for number in range(40))
     rows = [{"fold": 0, "terms": f"{loud} {loud}"}, {"fold": 1, "terms": "x bb  aa żż"}, {"fold": 2, "terms": "cc bb"}]
     rows.append({"fold": 2, "terms": ""})
-    found = vocabularies(from_records(spark, rows, "fold int, terms string"), max_terms, folds=3)
+    found = vocabularies(from_records(spark, rows, "fold int, terms string"), max_terms, Fits(folds=3))
     for fit, vocabulary in enumerate(found):
         texts = [[term for term in row["terms"].split() if len(term) > 1] for row in rows if row["fold"] != fit]
         totals = Counter(sum(texts, []))
