@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from opinionflow.ml.classifiers import CoinToss, Fitted, Forest, LinearWeights
 from opinionflow.ml.feature_space import FeatureSpace, Scaling
-from opinionflow.sources.storage import read_bytes, read_json, write_bytes, write_json
+from opinionflow.sources.storage import claim, read_bytes, read_json, write_bytes, write_json
 
 SPACE_ARRAYS = ("idf", "selected", "directions")
 
@@ -43,9 +43,9 @@ class SentimentModel:
             described = {"kind": "coin_toss", "seed": classifier.seed}
         else:
             described = {"kind": "forest"}
-            classifier.trees.write().overwrite().save(f"{path}/forest")
+            classifier.trees.write().overwrite().save(claim(spark, f"{path}/forest"))
         if self.steps:
-            self.steps.write().overwrite().save(f"{path}/steps")
+            self.steps.write().overwrite().save(claim(spark, f"{path}/steps"))
         content = io.BytesIO()
         np.savez(content, feature_means=self.feature_means, **arrays)
         write_bytes(spark, f"{path}/arrays.npz", content.getvalue())

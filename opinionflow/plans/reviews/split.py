@@ -12,6 +12,7 @@ from opinionflow.functions.keys import seeded_digest
 from opinionflow.operators import sampling
 from opinionflow.plans.reviews.preprocess import processed_reviews
 from opinionflow.session import run_concurrently
+from opinionflow.sources.sinks import write_table
 from opinionflow.sources.storage import materialize, output_folder, write_json
 
 log = logging.getLogger(__name__)
@@ -54,8 +55,7 @@ def held_out_rows(rows: DataFrame) -> DataFrame:
 
 def write_splits(rows: DataFrame, path: str) -> DataFrame:
     """Write both sets in one pass, to `split=train` and `split=test`, and return them as read from there."""
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("split").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return write_table(rows, path, partition_by="split")
 
 
 def report_sizes(rows: DataFrame, path: str) -> None:

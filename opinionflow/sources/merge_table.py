@@ -18,7 +18,7 @@ MAX_CHANGE_FOLDERS = 16
 # The base is written anew once the changes have grown to this share of it.
 REWRITE_SHARE = 0.25
 CHANGE_FIELDS = [StructField("_version", LongType()), StructField("_deleted", BooleanType())]
-EMPTY = {"version": 0, "batch_id": -1, "base": None, "changes": [], "notes": {}}
+EMPTY = {"version": 0, "stream_id": None, "batch_id": -1, "base": None, "changes": [], "notes": {}}
 
 
 class MergeTable:
@@ -47,13 +47,16 @@ class MergeTable:
         `batch_id` is the stream's batch number, or None for a change that is no batch of one.
         """
         last = self._last_commit()
+        stream_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if batch_id is not None and last["stream_id"] not in (None, stream_id):
+            raise RuntimeError(f"{self.path} was filled from another checkpoint, whose batch numbers mean other rows")
         if batch_id is not None and batch_id <= last["batch_id"]:
             # Stateful operators upstream commit their state only if the batch is read.
             upserts.write.format("noop").mode("overwrite").save()
             return
         commit = {**last, "version": last["version"] + 1, "notes": {**last["notes"], **notes}}
         if batch_id is not None:
-            commit["batch_id"] = batch_id
+            commit.update(stream_id=stream_id, batch_id=batch_id)
         rows = self._rows(EMPTY) if upserts is None else upserts.to(self.schema)
         if last["base"] is None:
             commit["base"] = self._write(rows)

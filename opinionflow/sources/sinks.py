@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from opinionflow.session import map_concurrently
+from opinionflow.sources.storage import claim
 
 log = logging.getLogger(__name__)
 
@@ -21,9 +22,10 @@ CSV_OPTIONS = {
 }
 
 
-def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Write a Parquet table in place of an earlier one, and return it as read from there."""
-    df.write.mode("overwrite").parquet(path)
+def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Write a Parquet table in place of an earlier output, and return it as read from there."""
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.parquet(claim(df.sparkSession, path), partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -35,8 +37,8 @@ def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, Data
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write a folder of CSV files with headers in place of an earlier one."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    """Write a folder of CSV files with headers in place of an earlier output."""
+    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(claim(df.sparkSession, path))
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:

@@ -54,6 +54,20 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def claim(spark: SparkSession, path: str) -> str:
+    """Return `path` as a place for an output that may be replaced later, and mark it so in a file beside it.
+
+    Something that lies there without the mark was not written by this library, and is never replaced.
+    """
+    parent, slash, name = str(path).rstrip("/").rpartition("/")
+    mark = f"{parent}{slash}.{name}.opinionflow"
+    if not exists(spark, mark):
+        if exists(spark, path):
+            raise FileExistsError(f"{path} is not an earlier output of this library; choose another output folder")
+        write_bytes(spark, mark, b"")
+    return str(path)
+
+
 def matching_paths(spark: SparkSession, pattern: str, last: int | None = None) -> list[str]:
     """The paths that match a glob, in order of their names; only the `last` ones if a number is given."""
     file_system, location = _locate(spark, pattern)

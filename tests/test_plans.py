@@ -62,6 +62,14 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in written.inputFiles())
 
 
+def test_a_folder_of_someone_else_is_never_replaced(spark, tiny_dir, tmp_path):
+    (tmp_path / "reviews").mkdir()
+    (tmp_path / "reviews" / "mine.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        jobs.preprocess_reviews(spark, tiny_dir, tmp_path)
+    assert (tmp_path / "reviews" / "mine.txt").read_text() == "keep"
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

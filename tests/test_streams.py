@@ -105,6 +105,13 @@ def test_a_running_stream_picks_up_new_files(spark, tmp_path):
     assert sorted(row.turn_no for row in job.result().collect()) == [1, 2]
 
 
+def test_a_table_refuses_a_stream_that_has_lost_its_checkpoint(spark, tiny_dir, tmp_path):
+    jobs.session_turns_stream(spark, tiny_dir, tmp_path / "first")
+    shutil.copytree(tmp_path / "first" / "turns", tmp_path / "second" / "turns")
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        jobs.session_turns_stream(spark, tiny_dir, tmp_path / "second")
+
+
 def test_event_rates_and_late_events(spark, run_in_pieces, tmp_path):
     rates = run_in_pieces(jobs.event_rates_stream, "metric_events", by_arrival(ODD["metric_events"]))
     assert_same_rows(rates, stated("event_rates_stream", tmp_path))
