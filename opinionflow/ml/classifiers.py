@@ -10,29 +10,22 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opinionflow.ml import encoding
 from opinionflow.ml.evaluation import Confusion, count_cells
 from opinionflow.ml.feature_space import FeatureSpace
+from opinionflow.ml.forest import Forest, RandomForest
 from opinionflow.ml.passes import sum_over_batches
 from opinionflow.ml.solver import Objective, minimize
-from opinionflow.ml.training_set import TrainingSet, input_columns
-from opinionflow.operators.sizing import shuffle_width
+from opinionflow.ml.training_set import CLASS_WEIGHTS, TrainingSet, input_columns
 from opinionflow.settings import require_choice, with_overrides
-from opinionflow.sources.storage import materialize
 
 log = logging.getLogger(__name__)
 
-CLASS_WEIGHTS = ("balanced", None)
 FINAL_TOLERANCE = 3e-3
 MAX_PASSES = 2_000
-# MLlib's trees hold one bin number per row and feature, so tasks are sized by that product.
-FOREST_CELLS_PER_TASK = 64_000_000
-MIN_FOREST_ROWS_PER_TASK = 256
 
 
 @dataclass(frozen=True, eq=False)
@@ -66,18 +59,6 @@ class CoinToss:
         return rows.withColumns({"score": 2.0 * self.toss() - 1, "predicted": self.toss()})
 
 
-@dataclass(frozen=True)
-class Forest:
-    """A fitted random forest, whose score is its probability of label 1."""
-
-    trees: RandomForestClassificationModel
-
-    def predict(self, rows: DataFrame, space: FeatureSpace) -> DataFrame:
-        voted = self.trees.transform(rows.withColumn("_features", encoding.feature_vector(rows.sparkSession, space)))
-        score = vector_to_array("_votes")[1]
-        return voted.select(*rows.columns, score.alias("score"), (score > 0.5).cast("int").alias("predicted"))
-
-
 Fitted = LinearWeights | CoinToss | Forest
 
 
@@ -162,41 +143,6 @@ class Dummy:
         return LinearWeights.always(int(data.class_sizes.argmax()), data.space.width)
 
 
-@dataclass(frozen=True)
-class RandomForest:
-    """MLlib's random forest. Each level of depth costs at least one pass over the rows."""
-
-    trees: int = 200
-    max_features: str = "sqrt"
-    max_depth: int = 6
-    max_bins: int = 16
-    class_weight: str | None = "balanced"
-    seed: int = 42
-
-    def __post_init__(self):
-        require_choice("class weight", self.class_weight, CLASS_WEIGHTS)
-
-    def fit(self, data: TrainingSet) -> Forest:
-        rows, cells = data.rows, data.size * data.space.width
-        tasks = max(cells // FOREST_CELLS_PER_TASK, min(shuffle_width(rows), data.size // MIN_FOREST_ROWS_PER_TASK), 1)
-        weight = F.get(F.lit(data.class_weights(self.class_weight).tolist()), F.col("label"))
-        features = encoding.feature_vector(rows.sparkSession, data.space)
-        vectors = materialize(rows.select("review_id", "label", weight.alias("_weight"), features.alias("_features")))
-        learner = RandomForestClassifier(
-            featuresCol="_features",
-            weightCol="_weight",
-            probabilityCol="_votes",
-            rawPredictionCol="",
-            predictionCol="",
-            numTrees=self.trees,
-            featureSubsetStrategy=str(self.max_features),
-            maxDepth=self.max_depth,
-            maxBins=self.max_bins,
-            seed=self.seed,
-        )
-        return Forest(learner.fit(vectors.repartition(tasks, "review_id").sortWithinPartitions("review_id")))
-
-
 Classifier = LinearSvm | LogisticRegression | NaiveBayes | Dummy | RandomForest
 CLASSIFIERS = {
     "dummy": Dummy,

@@ -10,8 +10,9 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 
-from opinionflow.ml.classifiers import CoinToss, Fitted, Forest, LinearWeights
+from opinionflow.ml.classifiers import CoinToss, Fitted, LinearWeights
 from opinionflow.ml.feature_space import FeatureSpace, Scaling
+from opinionflow.ml.forest import Forest
 from opinionflow.sources.storage import claim, read_bytes, read_json, write_bytes, write_json
 
 SPACE_ARRAYS = ("idf", "selected", "directions")

@@ -8,6 +8,7 @@ with the curvature of every feature and the correlations of the heaviest ones; a
 
 from __future__ import annotations
 
+import threading
 from collections import deque
 from collections.abc import Generator, Sequence
 from dataclasses import dataclass
@@ -29,6 +30,9 @@ SMALLEST_STEP = 1e-6
 ROUNDING_ALLOWANCE = 10
 MAX_ROUNDING_GAP = 0.05
 
+# A step is many tiny numpy calls. Fits in different threads take turns, or they would fight over the interpreter.
+_stepping = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Objective:
@@ -220,12 +224,14 @@ def minimize(summed: Summed, objectives: Sequence[Objective], tolerance: float,
     while trials and max(passes) < max_passes:
         models, points = list(trials), np.stack(list(trials.values()), axis=1, dtype=np.float32)
         request = [objectives[model] for model in models], [descents[model].rounding for model in models], points
-        for model, measured in zip(models, zip(*summed(_evaluate, request, 2 * points.nbytes))):
-            passes[model] += 1
-            try:
-                trials[model] = runs[model].send(measured)
-            except StopIteration:
-                del trials[model]
+        sums = summed(_evaluate, request, 2 * points.nbytes)
+        with _stepping:
+            for model, measured in zip(models, zip(*sums)):
+                passes[model] += 1
+                try:
+                    trials[model] = runs[model].send(measured)
+                except StopIteration:
+                    del trials[model]
     return [
         Solution(descent.weights[:-1] + 0.0, float(descent.weights[-1]), passes[model], model not in trials)
         for model, descent in enumerate(descents)

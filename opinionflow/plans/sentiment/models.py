@@ -8,17 +8,10 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opinionflow.ml.classifiers import (
-    CoinToss,
-    LinearClassifier,
-    LinearSvm,
-    LogisticRegression,
-    NaiveBayes,
-    RandomForest,
-    fit_linear,
-)
+from opinionflow.ml.classifiers import CoinToss, LinearClassifier, LinearSvm, LogisticRegression, NaiveBayes, fit_linear
 from opinionflow.ml.evaluation import METRICS_SCHEMA, Confusion, confusions
 from opinionflow.ml.feature_fitting import FeatureSettings
+from opinionflow.ml.forest import RandomForest
 from opinionflow.ml.model import SentimentModel
 from opinionflow.ml.selection import fit_features
 from opinionflow.ml.training_set import TrainingSet

@@ -15,10 +15,11 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
 
-# The jobs give the same results under any session; these settings only make them faster.
+# The jobs give the same results under any session; these settings only make them faster and tidier.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.artifact.isolation.enabled": "false",

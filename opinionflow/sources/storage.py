@@ -49,6 +49,12 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Like `materialize`, but the partitions and the order within them stay exactly as they are."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
