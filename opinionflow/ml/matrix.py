@@ -113,6 +113,13 @@ class Block:
         self._by_row = PaddedRows(entries.height, rows, columns, values)
         self._by_column = PaddedRows(entries.width, columns, rows, values)
 
+    @staticmethod
+    def from_dense(matrix: np.ndarray, labels: np.ndarray) -> Block:
+        nothing = np.zeros(0, int)
+        block = Block(Entries(*matrix.shape, nothing, nothing, nothing), labels)
+        block._dense_columns, block._dense = np.arange(matrix.shape[1]), matrix.astype(np.float32)
+        return block
+
     def times(self, matrix: np.ndarray) -> np.ndarray:
         """X @ matrix."""
         return self._by_row.times(matrix) + self._dense @ matrix[self._dense_columns]

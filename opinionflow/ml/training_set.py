@@ -102,21 +102,27 @@ class TrainingSet:
             self._blocks = None
 
     def _cached_blocks(self) -> RDD:
-        space = self.space
-
-        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
-            for batch in batches:
-                ones = Entries.from_dense(np.ones((batch.num_rows, 1)))
-                yield Block(Entries.side_by_side([space.encode(batch), ones]), batch["label"].to_numpy())
-
         with self._lock:
             if self._blocks is None:
-                tasks = math.ceil(self.size / MIN_ROWS_PER_TASK)
-                rows = at_most_tasks(self.rows.select("label", *space.input_columns), tasks)
-                self._blocks = from_batches(rows, pack).persist(StorageLevel.MEMORY_AND_DISK)
+                rows = self.rows.select("label", *self.space.input_columns)
+                blocks = _blocks(at_most_tasks(rows, math.ceil(self.size / MIN_ROWS_PER_TASK)), self.space)
+                self._blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
             return self._blocks
 
 
+def _blocks(rows: DataFrame, space: FeatureSpace) -> RDD:
+    """One `Block` per Arrow batch, with a last column of ones for the intercept."""
+    sparse, directions = space.uncompressed(), None if space.directions is None else space.directions.astype(np.float32)
+
+    def pack(batch: pa.RecordBatch) -> Block:
+        entries, labels, ones = sparse.encode(batch), batch["label"].to_numpy(), np.ones((len(batch), 1), np.float32)
+        if directions is None:
+            return Block(Entries.side_by_side([entries, Entries.from_dense(ones)]), labels)
+        return Block.from_dense(np.hstack([entries.times(directions), ones]), labels)
+
+    return from_batches(rows, lambda batches: map(pack, batches))
+
+
 def input_columns(spaces: Sequence[FeatureSpace]) -> list[str]:
     """The columns that any of the spaces reads."""
     return list(dict.fromkeys(column for space in spaces for column in space.input_columns))

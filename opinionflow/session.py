@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-MAX_CONCURRENT_JOBS = 8
+MAX_CONCURRENT_JOBS = 12
 
 # The jobs give the same results under any session; these settings only make them faster and tidier.
 DEFAULT_SETTINGS = {

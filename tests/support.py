@@ -12,7 +12,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -95,3 +95,11 @@ def model_inputs(folder: str) -> tuple[list[dict], list[dict]]:
         for row in stated(name, folder).to_pylist():
             rows.setdefault(row["review_id"], {}).update(row)
     return tuple([rows[key] for key in sorted(rows) if rows[key]["split"] == split] for split in ("train", "test"))
+
+
+def lose_executor_data(spark: SparkSession) -> None:
+    """Forget all shuffle output and cached blocks, as the loss of every executor would."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnHost(environment.blockManager().blockManagerId().host())
+    for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+        environment.blockManager().master().removeRdd(cached.id(), True)

@@ -21,7 +21,7 @@ from opinionflow.plans.sentiment.dataset import model_rows
 from opinionflow.plans.sentiment.training import TrainSettings, fit_model
 from opinionflow.sources.run_log import RunLog
 from tests import brute_force
-from tests.support import assert_same_rows, model_inputs, records, stated
+from tests.support import assert_same_rows, lose_executor_data, model_inputs, records, stated
 
 
 @pytest.fixture(scope="module")
@@ -69,8 +69,7 @@ def test_fitting_across_tasks_survives_lost_blocks(spark, rows, tiny, monkeypatc
     with fit_features(train_rows(rows).repartition(8), FeatureSettings()) as data:
 
         def lose_blocks_and_sum(partial_sums, bytes_each):
-            for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
-                spark._jvm.org.apache.spark.SparkEnv.get().blockManager().master().removeRdd(cached.id(), True)
+            lose_executor_data(spark)
             assert partial_sums.getNumPartitions() == 8
             return passes.tree_sum(partial_sums, bytes_each)
 
