@@ -67,7 +67,7 @@ def _minimizers(data: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
         words = np.ndarray(len(part) - word + 1, "<u8", np.pad(part, (0, 8)), strides=(1,)) << (64 - 8 * word)
         hashed = _chained(_sliding(words, word, half, _chained), 0)
         tagged = hashed >> 32 << 32 | np.arange(len(hashed), dtype=np.uint64)
-        least = _sliding(tagged, half, window, np.minimum).astype(np.uint32)
+        least = _sliding(tagged, 1, window - half + 1, np.minimum).astype(np.uint32)
         hashes.append(hashed[least])
         places.append(least + first)
     return np.concatenate(hashes), np.concatenate(places)

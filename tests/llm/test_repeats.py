@@ -5,10 +5,11 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from opinionflow.llm.jobs import repeated_passages
-from opinionflow.llm.repeats import remove_repeats
+from opinionflow.llm.repeats import _minimizer_runs, remove_repeats
 from opinionflow.llm.suffix_array import BLOCKS, SortSettings, SuffixSorter, Text
 from opinionflow.llm.suffix_order import unpack, unpack_ascending
 from tests.llm.corpus import ODD_TEXTS, documents, keeps_clashing_columns, nulls_last, prose, table
@@ -36,6 +37,14 @@ def check(result, rows, window):
     assert all((row["removed_spans"], row["kept_bytes"]) == expected[row["doc_id"]] for row in found)
 
 
+def test_neighbouring_windows_share_their_minimizer():
+    text = prose(0, 20_000)
+    (runs,) = _minimizer_runs(100, [pa.record_batch({"document": [1], "text": [text]})])
+    starts, ends = runs["start"].to_numpy(), runs["end"].to_numpy()
+    assert len(runs) < len(text.encode()) / 20
+    assert [*starts, len(text.encode()) - 99] == [0, *(ends - 99)]
+
+
 def test_suffixes_are_ranked_as_their_prefixes_sort_through_three_levels(spark):
     generator, depth = random.Random(0), 53
     phrases = [bytes(generator.choices(b"\0\1\xff", k=generator.randint(5, 70))) for _ in range(5)]
