@@ -69,10 +69,13 @@ def test_edited_copies_match_by_their_exact_containment(spark, rows_per_band):
     assert_same_rows(scan_licenses(documents(spark, rows), templates, settings), expected)
 
 
-@pytest.mark.parametrize("settings", [ScanSettings(), ScanSettings(rows_per_band=2, window=12, containment=0.5)])
-def test_bands_reach_the_collision_probability(settings):
+@pytest.mark.parametrize(
+    ("settings", "similarity"),
+    [(ScanSettings(), 1 / 8), (ScanSettings(rows_per_band=2, window=12, containment=0.5), 1 / 13)],
+)
+def test_bands_reach_the_collision_probability(settings, similarity):
     missed = (1 - settings.least_similarity**settings.rows_per_band) ** settings.bands
-    assert settings.least_similarity == 1 / settings.window and missed <= 1 - settings.collision_probability
+    assert settings.least_similarity == similarity and missed <= 1 - settings.collision_probability
 
 
 def test_empty_table(spark):
