@@ -32,6 +32,8 @@ from opinionflow.sources.storage import read_json, write_json
 FOLDS = 10
 CALIBRATION_FOLDS = 2
 TREE_TASKS = 4
+# The number of words, among all that are tested, that may be expected to count as certain by chance.
+CHANCE_WORDS = 0.1
 TEXT_BYTES_AT_ONCE = 4 << 20
 
 
@@ -158,7 +160,7 @@ def _lexicons(examples: DataFrame, base_rate: float, settings: ToxicitySettings)
             tested.select("word", "texts", F.posexplode("toxic").alias("without", "toxic"))
             .where((toxic >= settings.min_word_texts) & (toxic >= texts * max(settings.min_word_precision, base_rate)))
             .select("without", "word", evidence.alias("evidence"))
-            .withColumn("certain", F.col("evidence") > math.log(tested.count() + 1))
+            .withColumn("certain", F.col("evidence") > math.log((tested.count() + 1) / CHANCE_WORDS))
             .orderBy(F.desc("evidence"), "word", "without")
             .limit(settings.max_lexicon_words * (FOLDS + 1))
             .toArrow()

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from opinionflow.llm.arrays import bounds_of, cut_bytes, flat_bytes
 
 FEATURES = """
-    words certain_hits certain_density distinct_certain_words likely_hits likely_density evidence_density
+    certain_density distinct_certain_words strongest_evidence evidence_density likely_density words
     second_person_density second_person_proximity capital_rate shouted_word_rate punctuation_rate exclamation_rate
     obfuscation_rate obfuscated_hits
 """.split()
@@ -123,14 +123,15 @@ def dense_features(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
     hits, certain = words.where(entry_of.is_valid()), words.where(is_certain)
     pronouns = words.where(pc.is_in(words.plain, pa.array(SECOND_PERSON)))
     obfuscated, length = words.where(words.obfuscated), np.maximum(words.per_text, 1)
+    weights, strongest = evidence.fill_null(0).to_numpy()[words.spelling_of[hits]], np.zeros(len(texts))
+    np.maximum.at(strongest, words.text_of[hits], weights)
     columns = {
-        "words": words.per_text,
-        "certain_hits": words.total(certain),
         "certain_density": words.total(certain) / length,
         "distinct_certain_words": words.total(words.once_per_text(certain, entry_of.fill_null(0).to_numpy())),
-        "likely_hits": words.total(hits),
+        "strongest_evidence": strongest,
+        "evidence_density": words.total(hits, weights) / length,
         "likely_density": words.total(hits) / length,
-        "evidence_density": words.total(hits, evidence.fill_null(0).to_numpy()[words.spelling_of[hits]]) / length,
+        "words": words.per_text,
         "second_person_density": words.total(pronouns) / length,
         "second_person_proximity": words.total(hits, _closeness(words, hits, pronouns)),
         "capital_rate": words.byte_rate((words.data >= ord("A")) & (words.data <= ord("Z"))),

@@ -29,10 +29,9 @@ def test_features_count_what_they_name():
     assert found == pytest.approx(
         {
             "words": 5,
-            "certain_hits": 1,
             "certain_density": 1 / 5,
             "distinct_certain_words": 1,
-            "likely_hits": 2,
+            "strongest_evidence": 20,
             "likely_density": 2 / 5,
             "evidence_density": 24 / 5,
             "second_person_density": 1 / 5,
@@ -49,7 +48,8 @@ def test_features_count_what_they_name():
 
 def test_disguised_words_are_recognised_and_texts_stay_apart():
     disguised, empty, null, _, alone = features_of("$n4rfw1t s.n.a.r.f.w.i.t. sooo 2024", "", None, "you", "snarfwit")
-    assert (disguised["certain_hits"], disguised["obfuscated_hits"], disguised["obfuscation_rate"]) == (2, 2, 3 / 4)
+    assert (disguised["certain_density"], disguised["obfuscation_rate"]) == (2 / 4, 3 / 4)
+    assert disguised["obfuscated_hits"] == 2
     assert not any(empty.values()) and not any(null.values()) and alone["second_person_proximity"] == 0
 
 
@@ -87,5 +87,8 @@ def test_job_is_accurate_on_held_out_labels_even_if_it_is_given_false_ones(spark
     assert len(scores) == len(docs)
     assert all(scores[row["doc_id"]]["held_out"] == (row["doc_id"] in truth) for row in labels)
     toxic, flagged = {i for i in truth if truth[i]}, {i for i in truth if scores[i]["predicted"]}
-    assert len(toxic & flagged) >= 0.95 * max(len(toxic), len(flagged))
+    # Some texts of low quality keep their label although their toxic words were garbled away.
+    intact = {row["doc_id"] for row in labels if row["quality"]}
+    assert len(toxic & flagged) >= 0.95 * len(flagged) and len(toxic & flagged) >= 0.9 * len(toxic)
+    assert len(toxic & intact & flagged) >= 0.95 * len(toxic & intact)
     assert sum((scores[i]["score"] - label) ** 2 for i, label in truth.items()) / len(truth) < 0.01
