@@ -7,7 +7,9 @@ import json
 import tempfile
 import uuid
 from typing import Any
+from urllib.parse import quote, urlsplit
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -16,6 +18,13 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def arrow_location(path: str) -> tuple[fs.FileSystem, str]:
+    """How a Python task reaches a path: on a local or mounted disk, HDFS, S3 or GCS."""
+    if urlsplit(path).scheme:
+        return fs.FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe="/:@"))
+    return fs.LocalFileSystem(), path
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`, which every executor can reach.
 
@@ -60,6 +69,26 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+class OwnPaths:
+    """New paths that this process hands out, and the only ones that it may remove."""
+
+    def __init__(self):
+        self._made: set[str] = set()
+
+    def new(self, spark: SparkSession, path: str) -> str:
+        """Take a path for a new file or folder. If something lies there already, it never counts as own."""
+        if not exists(spark, path):
+            self._made.add(path)
+        return path
+
+    def remove(self, spark: SparkSession, path: str) -> None:
+        """Remove the path if it is an own one; leave it otherwise."""
+        if path in self._made:
+            file_system, location = _locate(spark, path)
+            file_system.delete(location, True)
+            self._made.remove(path)
+
+
 def claim(spark: SparkSession, path: str) -> str:
     """Return `path` as a place for an output that may be replaced later, and mark it so in a file beside it.
 
