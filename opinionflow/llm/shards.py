@@ -14,7 +14,7 @@ import os
 import uuid
 from collections.abc import Mapping
 from typing import Any
-from urllib.parse import quote, urlsplit
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opinionflow.sources.local import from_records
+from opinionflow.sources.storage import arrow_location
 
 MANIFEST = "manifest.json"
 MIN_RANGES, MAX_RANGES = 12, 100_000
@@ -53,19 +54,13 @@ def range_sorted(rows: DataFrame, key: str, bounds: list[float], *then: str) ->
     return ranged.repartitionById(len(splits) - 1, "key_range").sortWithinPartitions(F.asc_nulls_last(key), *then)
 
 
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    if urlsplit(path).scheme:
-        return fs.FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe="/:@"))
-    return fs.LocalFileSystem(), path
-
-
 def _absolute(folder: str) -> str:
     return str(folder).rstrip("/") if urlsplit(str(folder)).scheme else os.path.abspath(folder)
 
 
 def new_folder(folder: str) -> str:
     """Create an output folder and return the path by which tasks reach it. Nothing is ever written over."""
-    file_system, path = _locate(_absolute(folder))
+    file_system, path = arrow_location(_absolute(folder))
     if file_system.get_file_info(fs.FileSelector(path, allow_not_found=True)):
         raise FileExistsError(f"{folder} is not empty; choose another output folder")
     file_system.create_dir(path)
@@ -73,7 +68,7 @@ def new_folder(folder: str) -> str:
 
 
 def open_file(path: str) -> pa.NativeFile:
-    file_system, location = _locate(path)
+    file_system, location = arrow_location(path)
     return file_system.open_input_file(location)
 
 
@@ -82,7 +77,7 @@ class PendingFile:
 
     def __init__(self, folder: str, name: str):
         self.name, self.size, self._digest = name, 0, hashlib.sha256()
-        self._file_system, self._folder = _locate(folder)
+        self._file_system, self._folder = arrow_location(folder)
         self._temporary = f"{self._folder}/.{name}.{uuid.uuid4().hex}.open"
         self._stream = self._file_system.open_output_stream(self._temporary, compression=None, buffer_size=1 << 20)
 
