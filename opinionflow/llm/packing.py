@@ -11,12 +11,9 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from opinionflow.llm.arrays import Batches, bounds_of, cut_bytes, flat_bytes, map_batches, ragged_range
 from opinionflow.llm.rows import boxed, unboxed
 from opinionflow.llm.scratch import written
 from opinionflow.llm.tokenizing import ID_TYPE
@@ -99,27 +96,21 @@ def cut_pieces(tokens: DataFrame, capacity: int) -> DataFrame:
     Only a document longer than `capacity` is cut, into full pieces after a first one that may be shorter.
     Null or empty `ids` give no piece. Null ids and repeated rows are cut like any other; other columns are ignored.
     """
-
-    def cut(batches: Batches) -> Batches:
-        for batch in batches:
-            data, bounds = flat_bytes(batch["ids"])
-            sizes = np.diff(bounds) // ID_TYPE.itemsize
-            counts = -(-sizes // capacity)
-            document, piece = np.repeat(np.arange(len(batch)), counts), ragged_range(0, counts)
-            ends = sizes[document] - (counts[document] - 1 - piece) * capacity
-            lengths = np.minimum(ends, capacity)
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"].take(document),
-                    "piece": piece.astype(np.int32),
-                    "start": ends - lengths,
-                    "length": lengths,
-                    "ids": cut_bytes(data, bounds_of(lengths) * ID_TYPE.itemsize),
-                }
-            )
-
-    rows = tokens.select(F.col("doc_id").cast("bigint").alias("doc_id"), "ids")
-    return map_batches(rows, cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
+    size = (F.length("ids") / ID_TYPE.itemsize).cast("int")
+    ends = F.posexplode(F.sequence((size - 1) % capacity + 1, size, F.lit(capacity))).alias("piece", "end")
+    length = F.least("end", F.lit(capacity))
+    start = F.col("end") - length
+    return (
+        tokens.where(size > 0)
+        .select("doc_id", "ids", ends)
+        .select(
+            "doc_id",
+            "piece",
+            start.cast("bigint").alias("start"),
+            length.cast("bigint").alias("length"),
+            F.substring("ids", start * ID_TYPE.itemsize + 1, length * ID_TYPE.itemsize).alias("ids"),
+        )
+    )
 
 
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
