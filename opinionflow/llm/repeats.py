@@ -38,10 +38,10 @@ from opinionflow.shipping import batch_function
 
 KEY = "struct<no_id: boolean, doc_id: bigint, text_hash: bigint>"
 SPANS = "array<struct<start: bigint, end: bigint>>"
-TEXT_BYTES_AT_ONCE = 2 << 20
+TEXT_BYTES_AT_ONCE = 1 << 20
 WINDOWS_AT_ONCE = 1 << 16
 PASSAGE_WINDOWS = 1 << 16
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 

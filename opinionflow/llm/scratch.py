@@ -14,7 +14,10 @@ WRITER_OPTIONS = {
     "parquet.block.size": str(16 << 20),
     "parquet.page.size.row.check.min": "1",
 }
-RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+WHILE_WRITING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
+}
 
 
 class ScratchTable:
@@ -27,7 +30,7 @@ class ScratchTable:
     def __init__(self, *parts: DataFrame):
         spark = parts[0].sparkSession
         path = output_folder(spark, "scratch")
-        with session_settings(spark, RELEASE_SHUFFLES):
+        with session_settings(spark, WHILE_WRITING):
             for part in parts:
                 part.write.options(**WRITER_OPTIONS).mode("append").parquet(path)
         self._location = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -19,7 +19,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 from typing import Any
 
@@ -66,11 +66,22 @@ class SortSettings:
 
 @dataclass(frozen=True)
 class Text:
-    """About `size` big-endian symbols of `width` bytes, in `blocks` whose bits `wanted` mark the suffixes to sort."""
+    """About `size` big-endian symbols of `width` bytes, in blocks whose bits `wanted` mark the suffixes to sort.
 
-    blocks: DataFrame
+    The blocks are the `stored` ones after some `steps`, which run in the worker that reads them.
+    """
+
+    stored: DataFrame
     width: int
     size: int
+    steps: tuple[Callable[[Batches], Batches], ...] = ()
+
+    def map(self, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
+        steps = (*self.steps, function)
+        return map_batches(self.stored, lambda read: reduce(lambda batches, step: step(batches), steps, read), schema)
+
+    def blocks(self) -> DataFrame:
+        return self.map(iter, BLOCKS) if self.steps else self.stored
 
 
 @dataclass(frozen=True)
@@ -268,29 +279,30 @@ class SuffixSorter:
         ranked, rank_width = self._deliver(sample_ranks, text, _as_sample_ranks, "ranks")
         merging = replace(order, rank_width=rank_width)
         with ranked as blocks:
-            return self._sample_sort(replace(text, blocks=blocks), merging, reply, columns)
+            return self._sample_sort(Text(blocks, text.width, text.size), merging, reply, columns)
 
     def _rank_sample(self, text: Text, depth: int) -> ScratchTable:
         """Name the sampled triples, and rank the suffixes of the text of names."""
 
         def triples(reach: int) -> Text:
-            blocks = map_batches(text.blocks, partial(_sampled_triples, text.width, reach), BLOCKS)
-            return Text(blocks, 3 * text.width, 2 * text.size // 3)
+            steps = (*text.steps, partial(_sampled_triples, text.width, reach))
+            return Text(text.stored, 3 * text.width, 2 * text.size // 3, steps)
 
         sample = triples(1)
         if text.width == 1:
             # Three bytes already are a name, in the right order and no longer than a rank would be.
             return self.ranks(sample, depth)
-        unnamed = replace(sample, blocks=sample.blocks.drop("symbols"))
+        unnamed = Text(sample.blocks().drop("symbols"), 0, sample.size)
         named, width = self._deliver(self.ranks(triples(depth), 1), unnamed, _as_names, "symbols")
         with named as blocks:
             return self.ranks(Text(blocks, width, sample.size), depth)
 
     def _splitters(self, text: Text, order: Order) -> np.ndarray:
-        busy_cores = min(text.blocks.sparkSession.sparkContext.defaultParallelism, text.size // MIN_RANGE_SUFFIXES)
+        busy_cores = min(text.stored.sparkSession.sparkContext.defaultParallelism, text.size // MIN_RANGE_SUFFIXES)
         ranges = max(math.ceil(text.size / self._settings.range_suffixes), busy_cores, 1)
         rate = min(SAMPLES_PER_RANGE * ranges, MAX_SAMPLES, text.size) / max(text.size, 1)
-        sample = map_batches(text.blocks.drop("ranks"), partial(_sample_prefixes, order, rate), "prefix binary")
+        unranked = replace(text, stored=text.stored.drop("ranks"))
+        sample = unranked.map(partial(_sample_prefixes, order, rate), "prefix binary")
         prefixes = sample.toArrow()["prefix"].sort()
         step = max(len(prefixes) // ranges, 1)
         chosen = prefixes[step - 1 :: step].unique().to_pylist()
@@ -300,11 +312,11 @@ class SuffixSorter:
         self, text: Text, order: Order, reply: Callable[[pa.Table, Order], pa.Table], columns: str
     ) -> ScratchTable:
         splitters = self._splitters(text, order)
-        shared, ranges = text.blocks.sparkSession.sparkContext.broadcast(splitters), range(len(splitters) + 1)
+        shared, ranges = text.stored.sparkSession.sparkContext.broadcast(splitters), range(len(splitters) + 1)
         per_pass = math.ceil(len(ranges) / self._passes(text.size * order.record_bytes))
 
         def sort(some: range) -> DataFrame:
-            parcels = map_batches(text.blocks, partial(_parcels, order, shared, some), PARCELS)
+            parcels = text.map(partial(_parcels, order, shared, some), PARCELS)
             buckets = parcels.repartitionById(len(some), "task").groupBy("task", "bucket", "salt")
             return buckets.applyInArrow(lambda bucket: reply(bucket, order), f"bucket int, block bigint, {columns}")
 
@@ -323,10 +335,11 @@ class SuffixSorter:
             def deliver(block: pa.Table, own: pa.Table) -> pa.Table:
                 return attach(block, lambda size: _gathered(own, size, shared.value, width))
 
-            schema = text.blocks.withColumn(column, F.lit(None).cast("binary")).schema
+            schema = text.blocks().withColumn(column, F.lit(None).cast("binary")).schema
             turn, parts = F.pmod(F.xxhash64("block"), F.lit(passes)), []
             for number in range(passes):
-                blocks, own = text.blocks.where(turn == number), rows.where(turn == number)
+                stored, own = text.stored.where(turn == number), rows.where(turn == number)
+                blocks = replace(text, stored=stored).blocks()
                 parts.append(blocks.groupBy("block").cogroup(own.groupBy("block")).applyInArrow(deliver, schema))
             return ScratchTable(*parts), width
 
