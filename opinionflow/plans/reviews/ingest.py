@@ -9,7 +9,7 @@ from opinionflow.operators.ordering import number_rows
 from opinionflow.sources.landing import read_folder
 from opinionflow.sources.review_files import (
     COLUMN_TYPES,
-    FILE_PATTERN,
+    REVIEW_FILES,
     kept_records,
     parse_review_files,
     rejected_records,
@@ -41,5 +41,5 @@ def ingest_review_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, landing_dir: str | None = None
 ) -> DataFrame:
     """Stack the `reviews_*.csv` files of `landing_dir`, or else of the `raw_files` table, into one typed table."""
-    files = read_folder(spark, landing_dir, FILE_PATTERN) if landing_dir else read_table(spark, data_dir, "raw_files")
+    files = read_folder(spark, landing_dir, REVIEW_FILES) if landing_dir else read_table(spark, data_dir, "raw_files")
     return load_review_files(files, output_folder(spark, "ingest_review_files", output_dir)).drop("position")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from opinionflow.operators import profiling
 from opinionflow.operators.ordering import over_few_rows
 from opinionflow.operators.quantiles import exact_quantiles
-from opinionflow.sources.housing_files import FILE_PATTERN, MEASURES, parse_housing_files
+from opinionflow.sources.housing_files import HOUSING_FILES, MEASURES, parse_housing_files
 from opinionflow.sources.landing import read_folder
 from opinionflow.sources.sinks import show
 from opinionflow.sources.storage import materialize
@@ -56,7 +56,7 @@ def contrast_histograms(records: DataFrame) -> DataFrame:
 
 
 def _records(spark: SparkSession, data_dir: str, landing_dir: str | None) -> DataFrame:
-    files = read_folder(spark, landing_dir, FILE_PATTERN) if landing_dir else read_table(spark, data_dir, "raw_files")
+    files = read_folder(spark, landing_dir, HOUSING_FILES) if landing_dir else read_table(spark, data_dir, "raw_files")
     return parse_housing_files(files)
 
 
@@ -66,7 +66,7 @@ def _measures(spark: SparkSession, data_dir: str, landing_dir: str | None) -> Da
 
 def read_housing_files(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
     """Read the landed `housing_*.txt` surveys, whose records span two lines, into a typed table."""
-    records = _records(spark, data_dir, landing_dir)
+    records = materialize(_records(spark, data_dir, landing_dir))
     show("First housing records", records.orderBy("file_name", "record_no"))
     return records
 

@@ -11,6 +11,7 @@ from opinionflow.operators.ordering import number_rows
 from opinionflow.operators.sizing import materialize_if_large
 from opinionflow.sources.sinks import show
 from opinionflow.sources.storage import materialize
+from opinionflow.sources.storage import materialize
 from opinionflow.sources.tables import read_table
 
 PLAYER_COLUMNS = ("player_name", "field_position", "age", "avg_rating", "goals", "assists")
@@ -78,6 +79,6 @@ def team_rosters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def team_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's size, mean rating, top scorer and forwards after all additions and removals."""
-    report = team_summaries(read_table(spark, data_dir, "roster_log"))
+    report = materialize(team_summaries(read_table(spark, data_dir, "roster_log")))
     show("Teams", report.withColumn("mean_rating", F.format_number("mean_rating", 2)).orderBy("team"))
     return report

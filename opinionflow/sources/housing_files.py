@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+from itertools import islice
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opinionflow.functions.numbers import parse_decimal
 from opinionflow.functions.text import is_blank, matches
 from opinionflow.operators.sizing import spread
-from opinionflow.sources.landing import file_text, named_like
+from opinionflow.sources.landing import FileKind, file_text, named_like
 
 FILE_PATTERN = "housing_*.txt"
 # The layout: lines before the first record, and the measures on a record's first and second line.
@@ -16,6 +20,18 @@ PREAMBLE_LINES = 22
 FIRST_LINE = ("crim", "zn", "indus", "chas", "nox", "rm", "age", "dis", "rad", "tax", "ptratio")
 SECOND_LINE = ("b", "lstat", "medv")
 MEASURES = FIRST_LINE + SECOND_LINE
+# Anything but Unicode white space; Python alone counts the four separator controls as such.
+VISIBLE = re.compile(r"[\S\x1c-\x1f]")
+
+
+def _split_records(lines: Iterator[bytes]) -> Iterator[bytes]:
+    """The preamble, and the pairs of lines that are not blank."""
+    yield b"".join(islice(lines, PREAMBLE_LINES))
+    filled = (line for line in lines if VISIBLE.search(line.decode(errors="replace")))
+    yield from map(b"".join, zip(filled, filled))
+
+
+HOUSING_FILES = FileKind(FILE_PATTERN, _split_records)
 
 
 def parse_housing_files(files: DataFrame) -> DataFrame:
@@ -26,8 +42,9 @@ def parse_housing_files(files: DataFrame) -> DataFrame:
     second_lines = F.filter("lines", lambda _, number: number % 2 == 1).alias("second")
     records = (
         spread(named_like(files, FILE_PATTERN))
-        .select("file_name", lines.alias("lines"))
-        .select("file_name", F.posexplode(F.arrays_zip(first_lines, second_lines)).alias("position", "pair"))
+        .select("file_name", "records_before", lines.alias("lines"))
+        .select("*", F.posexplode(F.arrays_zip(first_lines, second_lines)).alias("position", "pair"))
+        .select("file_name", (F.col("records_before") + F.col("position") + 1).alias("record_no"), "pair")
         .where(F.col("pair.second").isNotNull())
     )
     # Among few files one may hold most records, so those are dealt out again before the costlier step.
@@ -37,4 +54,4 @@ def parse_housing_files(files: DataFrame) -> DataFrame:
         for line, names in (("first", FIRST_LINE), ("second", SECOND_LINE))
         for place, name in enumerate(names)
     ]
-    return records.select("file_name", (F.col("position") + 1).cast("bigint").alias("record_no"), *measures)
+    return records.select("file_name", "record_no", *measures)

@@ -7,13 +7,18 @@ and fields by patterns, inside the JVM.
 
 from __future__ import annotations
 
+import codecs
+import re
+from collections.abc import Iterator
+from itertools import chain
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opinionflow.functions.numbers import parse_decimal, parse_whole
 from opinionflow.functions.text import matches
 from opinionflow.operators.sizing import spread
-from opinionflow.sources.landing import file_text, named_like
+from opinionflow.sources.landing import FileKind, file_text, named_like
 
 FILE_PATTERN = "reviews_*.csv"
 COLUMN_TYPES = {
@@ -44,6 +49,24 @@ NULL_SPELLINGS = ("", "NA", "N/A", "NaN", "None", "null")
 QUOTED_TEXT = r'(?:[^"]++|"")*+'
 FIELD = rf'(?:"{QUOTED_TEXT}")?+(?:[^,\r\n]++|\r(?!\n))*+'
 RECORD = rf"(?!\r?\n|\z){FIELD}(?:,{FIELD})*+"
+# A line that starts a record and ends inside a quoted field.
+UNFINISHED_LINE = re.compile(rf'(?:(?:"{QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{QUOTED_TEXT}'.encode())
+
+
+def _split_records(lines: Iterator[bytes]) -> Iterator[bytes]:
+    """The header and the records, which may span lines."""
+    record = []
+    for line in chain([next(lines, b"").removeprefix(codecs.BOM_UTF8)], lines):
+        if UNFINISHED_LINE.fullmatch(b'"' + line if record else line):
+            record.append(line)
+        elif record or line not in (b"\n", b"\r\n"):
+            yield b"".join([*record, line])
+            record = []
+    if record:
+        yield b"".join(record)
+
+
+REVIEW_FILES = FileKind(FILE_PATTERN, _split_records)
 
 
 def _fields(record: Column) -> Column:
@@ -69,7 +92,7 @@ def parse_review_files(files: DataFrame) -> DataFrame:
     wanted = F.lit([HEADER_NAMES.get(name, name) for name in COLUMN_TYPES])
     records = (
         spread(named_like(files, FILE_PATTERN))
-        .select("file_name", matches(file_text(), RECORD).alias("records"))
+        .select("file_name", "records_before", matches(file_text(), RECORD).alias("records"))
         .withColumn("header", _fields(F.get("records", 0)))
         .withColumns(
             {
@@ -77,8 +100,10 @@ def parse_review_files(files: DataFrame) -> DataFrame:
                 "places": F.transform(wanted, lambda name: F.array_position("header", name).cast("int") - 1),
             }
         )
-        .select("file_name", "width", "places", F.posexplode_outer("records").alias("position", "record"))
+        .select("*", F.posexplode_outer("records").alias("position", "record"))
         .where(F.col("position") > 0)
+        .withColumn("position", F.col("records_before") + F.col("position"))
+        .select("file_name", "width", "places", "position", "record")
     )
     # Among few files one may hold most records, so those are dealt out again before the costlier step.
     records = spread(records).withColumn("fields", _fields(F.col("record")))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import logging
+import sys
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +11,6 @@ from pyspark.sql.types import StructType
 from opinionflow.session import map_concurrently
 from opinionflow.sources.storage import claim
 
-log = logging.getLogger(__name__)
-
 # RFC 4180 quoting, with white space kept and the empty string told apart from null.
 CSV_OPTIONS = {
     "header": True,
@@ -49,6 +47,5 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
 
 
 def show(title: str, df: DataFrame, rows: int = 20) -> None:
-    """Log the first rows as a text table. Nothing is computed unless INFO messages are wanted."""
-    if log.isEnabledFor(logging.INFO):
-        log.info("%s\n%s", title, df.limit(rows).toPandas().to_string(index=False, max_colwidth=60))
+    """Print the first rows as a text table. It goes to standard error, so standard output stays the caller's."""
+    print(title, df.limit(rows).toPandas().to_string(index=False, max_colwidth=60), sep="\n", file=sys.stderr)

@@ -12,7 +12,8 @@ from opinionflow import jobs
 from opinionflow.plans.reviews.clean import CleanSettings
 from opinionflow.plans.reviews.preprocess import PreprocessSettings
 from opinionflow.plans.reviews.split import SplitSettings
-from opinionflow.sources.review_files import COLUMN_TYPES
+from opinionflow.sources import landing
+from opinionflow.sources.review_files import COLUMN_TYPES, REVIEW_FILES
 from opinionflow.sources.sinks import read_csv
 from tests import brute_force
 from tests.support import add_file, assert_same_rows, at, records, stated, table_rows
@@ -41,7 +42,19 @@ def test_sample_files_are_read_like_the_csv_module_reads_them(spark, data_dir):
     assert_same_rows(jobs.ingest_review_files(spark, data_dir), expected)
 
 
-def test_untidy_files_in_a_folder(spark, tmp_path):
+def test_large_files_are_streamed_in_pieces(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(landing, "PIECE_BYTES", 200)
+    for file in table_rows(odd_dir, "raw_files"):
+        (tmp_path / file["file_name"]).write_bytes(file["content"])
+    assert_same_rows(jobs.read_housing_files(spark, "unused", tmp_path), stated("read_housing_files", odd_dir))
+    (tmp_path / "reviews_long.csv").write_bytes(b"review_text\n" + b'"two\nlines"\n' * 1_000)
+    pieces = records(landing.read_folder(spark, tmp_path, REVIEW_FILES).where("file_name = 'reviews_long.csv'"))
+    assert len(pieces) == 59 and max(len(piece["content"]) for piece in pieces) < 250
+
+
+@pytest.mark.parametrize("piece_bytes", [landing.PIECE_BYTES, 10])
+def test_untidy_files_in_a_folder(spark, tmp_path, monkeypatch, piece_bytes):
+    monkeypatch.setattr(landing, "PIECE_BYTES", piece_bytes)
     (tmp_path / "landing").mkdir()
     for name, content in FILES.items():
         (tmp_path / "landing" / name).write_bytes(content)

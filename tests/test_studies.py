@@ -1,7 +1,5 @@
 from __future__ import annotations
 
-import logging
-
 import numpy as np
 import pytest
 
@@ -30,16 +28,14 @@ def test_random_matrices_are_uniform_independent_and_repeatable(spark, data_dir,
     assert records(jobs.random_matrices(spark, data_dir, seed=1)) != drawn
 
 
-def test_team_report_is_shown_with_two_decimals(spark, tmp_path, caplog):
+def test_team_report_is_shown_with_two_decimals(spark, tmp_path, capsys):
     changes = [{"change_id": n, "team": "Reds", "change_type": "add", "avg_rating": r} for n, r in enumerate([7, 8, 8])]
-    with caplog.at_level(logging.INFO, "opinionflow"):
-        jobs.team_report(spark, add_file(tmp_path, "roster_log", changes))
-    assert " 7.67 " in caplog.text
+    jobs.team_report(spark, add_file(tmp_path, "roster_log", changes))
+    assert " 7.67 " in capsys.readouterr().err
 
 
-def test_housing_files_are_read_from_a_folder(spark, tmp_path, caplog):
+def test_housing_files_are_read_from_a_folder(spark, tmp_path, capsys):
     (tmp_path / "housing_a.txt").write_text("\n" * 22 + " 1 2 3 4 5 6 7 8 9 10 11 99\n\n12\tNA\n5 5 5\n")
-    with caplog.at_level(logging.INFO, "opinionflow"):
-        (record,) = jobs.read_housing_files(spark, "unused", landing_dir=tmp_path).collect()
+    (record,) = jobs.read_housing_files(spark, "unused", landing_dir=tmp_path).collect()
     assert tuple(record) == ("housing_a.txt", 1, *range(1, 13), None, None)
-    assert "housing_a.txt" in caplog.text
+    assert "housing_a.txt" in capsys.readouterr().err
