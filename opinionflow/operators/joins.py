@@ -12,6 +12,7 @@ from opinionflow.operators.sizing import is_small, materialize_if_large, shuffle
 
 ROWS_PER_SALT = 50_000
 HOT_KEYS_PER_TASK = 10
+FILTER_WORDS = 2**20
 
 
 def lookup_join(
@@ -22,12 +23,14 @@ def lookup_join(
     row_id: Sequence[str],
     how: str = "left",
     rows_per_salt: int = ROWS_PER_SALT,
+    key_source: DataFrame | None = None,
 ) -> DataFrame:
     """Join `rows` to a `lookup` table that has few rows per key; `how` is 'left' or 'inner'.
 
     A lookup table of checked size is broadcast. Otherwise the keys are counted, and the rows of each
     frequent key, the null key included, are dealt out by a hash of `row_id` to as many salts as they need.
-    Only the lookup rows of those keys are copied.
+    Only the lookup rows of those keys are copied. If `rows` are costly to compute, pass a table that has
+    about the same keys as `key_source`, and those are counted instead.
     """
     keys = list(keys)
     if is_small(lookup):
@@ -36,7 +39,8 @@ def lookup_join(
     # The limit bounds the broadcast. A key outside it fills less than a tenth of an average task.
     width = shuffle_width(rows)
     hot_keys = F.broadcast(
-        rows.groupBy(F.xxhash64(*keys).alias("_key_hash"))
+        (rows if key_source is None else key_source)
+        .groupBy(F.xxhash64(*keys).alias("_key_hash"))
         .count()
         .where(F.col("count") > rows_per_salt)
         .orderBy(F.desc("count"), "_key_hash")
@@ -53,6 +57,20 @@ def lookup_join(
     return salted.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
 
 
+def possibly_matching(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All rows whose `key` is among the `wanted`, and few others, without shuffling a row.
+
+    The wanted keys are broadcast as a blocked Bloom filter of at most FILTER_WORDS words, however many they are. It
+    lets fewer than one in ten others pass up to ten million keys. An exact join should follow once rows are narrow.
+    """
+    word = F.pmod(F.xxhash64(key), F.lit(FILTER_WORDS))
+    places = (f"int(pmod(xxhash64(`{key}`, {seed}), 64))" for seed in range(3))
+    bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), is_set, "left_semi")
+
+
 def version_as_of(
     rows: DataFrame, versions: DataFrame, keys: Sequence[str], *, row_time: str, version_time: str, version_id: str
 ) -> DataFrame:

@@ -66,9 +66,9 @@ def own_columns(reviews: DataFrame, products: DataFrame) -> DataFrame:
     return without_nan(reviews.withColumnRenamed("label_rating", "stars").drop(*copies))
 
 
-def with_products(reviews: DataFrame, products: DataFrame) -> DataFrame:
+def with_products(reviews: DataFrame, products: DataFrame, key_source: DataFrame | None = None) -> DataFrame:
     """Append each review's product columns, null for an unknown product."""
-    joined = lookup_join(reviews, without_nan(products), ["product_id"], row_id=["review_id"])
+    joined = lookup_join(reviews, without_nan(products), ["product_id"], row_id=["review_id"], key_source=key_source)
     return joined.select(*reviews.columns, *[name for name in products.columns if name != "product_id"])
 
 
@@ -78,10 +78,12 @@ def with_label(reviews: DataFrame) -> DataFrame:
     return reviews.withColumn("label", F.when(stars.isin(*NEGATIVE_STARS), 0).when(stars.isin(*POSITIVE_STARS), 1))
 
 
-def enrich(reviews: DataFrame, products: DataFrame, settings: PreprocessSettings) -> DataFrame:
+def enrich(
+    reviews: DataFrame, products: DataFrame, settings: PreprocessSettings, key_source: DataFrame | None = None
+) -> DataFrame:
     """Add the product columns and the measures of the text to labelled reviews, and drop unwanted columns."""
     text = or_empty("review_text")
-    joined = with_products(reviews, products.drop(*(set(settings.drop) - {"product_id"})))
+    joined = with_products(reviews, products.drop(*(set(settings.drop) - {"product_id"})), key_source)
     return joined.select(
         *[name for name in joined.columns if name != "label"],
         "label",
@@ -103,7 +105,8 @@ def distinct_reviews(reviews: DataFrame, products: DataFrame, settings: Preproce
     if {"product_id", "review_text"} & set(settings.drop):
         return _first_copies(enrich(labelled, products, settings))
     # All added columns follow from the product id and the text, so they need not go through the shuffle.
-    return enrich(_first_copies(labelled.drop(*settings.drop)), products, settings)
+    # Frequent products are counted on the raw ids, or the texts would be deduplicated a second time.
+    return enrich(_first_copies(labelled.drop(*settings.drop)), products, settings, key_source=reviews)
 
 
 def is_complete(rows: DataFrame, settings: PreprocessSettings) -> Column:
