@@ -2,27 +2,32 @@
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import chain
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from opinionflow.functions.text import TAG, collapse_space, matches
+from opinionflow.functions.text import TAG, blank_out, collapse_space, matches
 
 # Elements that never hold main text. Scripts come first because their code may spell closing tags.
 BOILERPLATE_ELEMENTS = ("script", "style", "head", "header", "nav", "aside", "footer", "table")
 NAMED_ENTITIES = {"&amp;": "&", "&lt;": "<", "&gt;": ">", "&quot;": '"', "&nbsp;": " "}
 
-COMMENT = r"(?s)<!--.*?-->"
-ANY_ATTRIBUTES = r"(?:\s[^>]*+)?"
-ADVERT_ATTRIBUTES = r'\s(?:[^>]*\s)?class="ad"[^>]*+'
 MAX_CODE_POINT = 0x10FFFF
 SURROGATES = (0xD800, 0xDFFF)
 
+# Patterns for `blank_out`. Once an opener finds no closer, no later one can, so the rest is taken as group 1 instead
+# of being searched again from each of them. The same goes for further openers inside a tag that is no advert.
+COMMENT = r"(?s)<!--.*?-->|(<!--.*+)"
+ADVERT_OPENER = r'<(?i:div)(?=\s)(?>[^>]*?\sclass="ad")'
+ADVERT = rf"(?s){ADVERT_OPENER}[^>]*+>.*?</(?i:div)\s*+>|({ADVERT_OPENER}.*+|<(?i:div)\s[^<>]*+<[^>]*+>?)"
+FIRST_ARTICLE = r"(?si)\A(?>.*?<article(?=[\s>]))[^>]*+>(.*?)</article\s*+>.*+"
 
-def _element(name: str, attributes: str = ANY_ATTRIBUTES) -> str:
-    """From an opening tag to the next closing tag of that name; group 1 is the content."""
-    return rf"(?s)<(?i:{name}){attributes}>(.*?)</(?i:{name})\s*>"
+
+def _element(name: str) -> str:
+    """From an opening tag to the next closing tag of that name."""
+    return rf"(?si)<{name}(?=[\s>])[^>]*+>.*?</{name}\s*+>|(<{name}[\s>].*+)"
 
 
 def _referenced_character(piece: Column) -> Column:
@@ -46,10 +51,9 @@ def decode_entities(text: Column) -> Column:
 
 
 def main_text(html: Column | str) -> Column:
-    """A page's text without comments, boilerplate, adverts and tags; only its first article if it has one."""
-    page = F.regexp_replace(html, COMMENT, " ")
-    for name in BOILERPLATE_ELEMENTS:
-        page = F.regexp_replace(page, _element(name), " ")
-    page = F.regexp_replace(page, _element("div", ADVERT_ATTRIBUTES), " ")
-    page = F.regexp_replace(page, rf"(?s)\A.*?{_element('article')}.*+", "$1")
-    return collapse_space(decode_entities(F.regexp_replace(page, TAG, " ")))
+    """A page's text without comments, boilerplate, adverts and tags; only its first article if it has one.
+
+    The time is linear in the length of the page, however broken its markup.
+    """
+    page = reduce(blank_out, [COMMENT, *map(_element, BOILERPLATE_ELEMENTS), ADVERT], html)
+    return collapse_space(decode_entities(blank_out(F.regexp_replace(page, FIRST_ARTICLE, "$1"), TAG)))

@@ -12,7 +12,7 @@ WORD_CHARACTER = r"[\p{L}\p{N}_]"
 WORD_START = "(?<![\\p{L}\\p{N}_\U00010000])"
 
 # What review cleaning treats as markup, as a word that may be a contraction, and as a negation.
-TAG = r"<[^>]++>"
+TAG = r"<[^>]++>|(<[^>]*+\z)"
 URL = rf"(?:https?://|www\.){NON_SPACE}+"
 APOSTROPHES = "'’"
 SPELLED_WORD = f"[a-z]++(?:[{APOSTROPHES}][a-z]++)*+"
@@ -63,9 +63,14 @@ def caps_ratio(text: Column) -> Column:
     return capitals / F.greatest(letters, F.lit(1))
 
 
+def blank_out(text: Column | str, pattern: str) -> Column:
+    """Replace each match by a space. What group 1 matched stays, before that space."""
+    return F.regexp_replace(text, pattern, "$1 ")
+
+
 def strip_markup(text: Column) -> Column:
     """Replace HTML tags and then web addresses by a space."""
-    return F.regexp_replace(F.regexp_replace(text, TAG, " "), URL, " ")
+    return F.regexp_replace(blank_out(text, TAG), URL, " ")
 
 
 def light_clean(text: Column | str) -> Column:

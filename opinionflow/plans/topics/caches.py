@@ -5,6 +5,8 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +15,8 @@ from opinionflow.functions.html import main_text
 from opinionflow.functions.keys import cache_key
 from opinionflow.functions.text import or_empty
 from opinionflow.operators.expiring_cache import expiry, last_writes, read_through, replay_cache
+from opinionflow.operators.joins import lookup_join
+from opinionflow.operators.sizing import materialize_if_large
 from opinionflow.plans.topics import sources
 from opinionflow.session import run_concurrently
 from opinionflow.sources.sinks import write_table
@@ -21,6 +25,8 @@ from opinionflow.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
+HOPEFUL_REPLAYS = 3
+
 
 @dataclass(frozen=True)
 class CacheSettings:
@@ -57,18 +63,56 @@ def _save(replayed: DataFrame, values: DataFrame, cache: CacheSettings, folder:
     run_concurrently(replayed.sparkSession, lambda: write_table(entries, f"{folder}/cache"), count_outcomes)
 
 
-def search_cache_replay(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cache: CacheSettings = SEARCH_CACHE
-) -> DataFrame:
-    """Serve repeated searches from a one-day cache: whether each request hits, and whose reply it gets."""
-    requests = sources.cleaned_requests(read_table(spark, data_dir, "topic_requests"))
+def replay_searches(requests: DataFrame, cache: CacheSettings, folder: str) -> DataFrame:
+    """Pass `cleaned_requests` through the cache and save it. `served_id` is the request whose reply each one gets."""
     key = cache_key(cache.prefix, or_empty("topic"), n=F.col("wanted"))
     lookups = materialize(
         requests.select("request_id", "requested_at", key.alias("cache_key"), F.to_json("kept").alias("value"), "error")
     )
     replayed = _replay(lookups.drop("value"), cache, "request_id")
-    replies = lookups.select(F.col("request_id").alias("served_id"), "value")
-    _save(replayed, replies, cache, output_folder(spark, "search_cache", output_dir))
+    _save(replayed, lookups.select(F.col("request_id").alias("served_id"), "value"), cache, folder)
+    return replayed
+
+
+def replay_pages(
+    wanted: DataFrame, fetches: DataFrame, cache: CacheSettings, extract: sources.Extractor, folder: str
+) -> tuple[DataFrame, DataFrame]:
+    """Pass `sources_with_downloads` through the cache and save it. Returns them as served, and the extracted pages.
+
+    Which lookups miss depends on which extractions fail. So the replay supposes that every download with content is
+    readable, extracts those that would be written, and is repeated for just the pages where that proves wrong. Pages
+    that still fail after HOPEFUL_REPLAYS mostly miss anyway, and have all their wanted downloads extracted.
+    """
+    failed = fetches.where(or_empty("html") == "").select("fetch_id", "html").dropDuplicates(["fetch_id"])
+    pages = materialize(sources.with_page_text(failed, or_empty))
+    pending, settled = wanted.withColumn("cache_key", cache_key(cache.prefix, F.col("url"))), []
+    for attempt in count():
+        if attempt == HOPEFUL_REPLAYS:
+            unread = pending.select("fetch_id").distinct().join(pages, "fetch_id", "left_anti")
+            pages = pages.union(materialize(sources.pages_used(unread, fetches, extract)))
+        lookups = materialize_if_large(sources.with_pages(pending, pages.drop("page_text")))
+        replayed = _replay(lookups, cache, "fetch_id")
+        served = replayed.select(F.col("served_id").alias("fetch_id"), "cache_key").dropna().distinct()
+        extracted = materialize(sources.pages_used(served.join(pages, "fetch_id", "left_anti"), fetches, extract))
+        pages, unreadable = pages.union(extracted), extracted.dropna(subset=["error"])
+        if unreadable.isEmpty():
+            break
+        mistaken = served.join(unreadable, "fetch_id", "left_semi").select("cache_key", F.lit(True).alias("mistaken"))
+        judged = lookup_join(replayed, mistaken.distinct(), ["cache_key"], row_id=["request_id"])
+        settled.append(judged.where(F.col("mistaken").isNull()).drop("mistaken"))
+        pending = materialize(judged.where("mistaken").select(*pending.columns))
+    replayed = reduce(DataFrame.unionByName, settled, replayed)
+    _save(replayed, pages.select("fetch_id", "page_text").toDF("served_id", "value"), cache, folder)
+    as_served = {"fetch_id": F.col("served_id"), "error": F.when(F.col("served_id").isNull(), F.col("error"))}
+    return replayed.withColumns(as_served).select(*wanted.columns, "outcome", "written_at", "error"), pages
+
+
+def search_cache_replay(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cache: CacheSettings = SEARCH_CACHE
+) -> DataFrame:
+    """Serve repeated searches from a one-day cache: whether each request hits, and whose reply it gets."""
+    requests = sources.cleaned_requests(read_table(spark, data_dir, "topic_requests"))
+    replayed = replay_searches(requests, cache, output_folder(spark, "search_cache", output_dir))
     return replayed.select("request_id", "cache_key", "outcome", F.col("served_id").alias("served_by"))
 
 
@@ -80,18 +124,27 @@ def scrape_cache_replay(
     extract: sources.Extractor = main_text,
 ) -> DataFrame:
     """Read pages through a seven-day cache: reuse fresh texts, and write back what `extract` gives on a miss."""
-    fetches = read_table(spark, data_dir, "page_fetches")
+    fetches, folder = read_table(spark, data_dir, "page_fetches"), output_folder(spark, "scrape_cache", output_dir)
     requests = sources.cleaned_requests(read_table(spark, data_dir, "topic_requests"))
     wanted = sources.sources_with_downloads(requests, fetches).drop("title")
-    pages = materialize(sources.pages_used(wanted, fetches, extract))
-    lookups = sources.with_pages(wanted, pages.drop("page_text"))
-    keyed = materialize(lookups.withColumn("cache_key", cache_key(cache.prefix, F.col("url"))))
-    replayed = _replay(keyed, cache, "fetch_id")
-    texts = pages.select(F.col("fetch_id").alias("served_id"), F.col("page_text").alias("value"))
-    _save(replayed, texts, cache, output_folder(spark, "scrape_cache", output_dir))
-    error = F.when(F.col("served_id").isNull(), F.col("error")).alias("error")
-    fetch_id = F.col("served_id").alias("fetch_id")
-    return replayed.select("request_id", "source_no", "url", "outcome", fetch_id, "written_at", error)
+    served, _ = replay_pages(wanted, fetches, cache, extract, folder)
+    return served.select("request_id", "source_no", "url", "outcome", "fetch_id", "written_at", "error")
+
+
+def _latest_readable(urls: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Each address's latest readable download as `entry`. Older ones are extracted only where the last has no text."""
+
+    def latest(downloads: DataFrame) -> DataFrame:
+        return downloads.groupBy("url").agg(F.max(F.struct("fetched_at", "fetch_id")).alias("entry"))
+
+    def readable(downloads: DataFrame) -> DataFrame:
+        pages = sources.pages_used(downloads, fetches).where(F.col("error").isNull())
+        return downloads.join(pages, "fetch_id", "left_semi")
+
+    downloaded = fetches.where(F.col("html") != "").drop("html")
+    versions = materialize(lookup_join(downloaded, urls.select("url"), ["url"], row_id=["fetch_id"], how="inner"))
+    found = materialize(readable(latest(versions).select("url", "entry.*")))
+    return latest(found.unionByName(readable(versions.join(found, "url", "left_anti"))))
 
 
 def scrape_cache_lookup(
@@ -101,8 +154,7 @@ def scrape_cache_lookup(
     fetches = read_table(spark, data_dir, "page_fetches")
     requests = sources.cleaned_requests(read_table(spark, data_dir, "topic_requests"))
     wanted = sources.kept_results(requests).groupBy("url").agg(F.count("*").alias("request_count"))
-    readable = sources.with_page_text(fetches).where(F.col("error").isNull())
-    entries = readable.groupBy("url").agg(F.max(F.struct("fetched_at", "fetch_id")).alias("entry"))
+    entries = _latest_readable(wanted, fetches)
     now = fetches.agg(F.max("fetched_at")).scalar()
     expires_at = expiry(F.col("entry.fetched_at"), cache.lifetime)
     status = F.when(F.col("entry").isNull(), "absent").when(expires_at > now, "hit").otherwise("expired")
@@ -137,7 +189,7 @@ def cached_page_texts(
 
     def read_pages(misses: DataFrame) -> DataFrame:
         latest = fetches.groupBy("url").agg(F.max(F.struct("fetched_at", "fetch_id"))["fetch_id"].alias("fetch_id"))
-        chosen = misses.join(latest, "url")
+        chosen = materialize(misses.join(latest, "url"))
         pages = sources.pages_used(chosen, fetches, extract).join(chosen, "fetch_id")
         return pages.select("cache_key", F.col("page_text").alias("value"))
 

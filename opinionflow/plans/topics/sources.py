@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from opinionflow.functions.binding import let, with_computed
 from opinionflow.functions.html import main_text
 from opinionflow.functions.text import empty_to_null, is_blank, or_empty
-from opinionflow.operators.joins import lookup_join, version_as_of
+from opinionflow.operators.joins import lookup_join, possibly_matching, version_as_of
 from opinionflow.operators.sizing import spread
 from opinionflow.sources.storage import materialize
 from opinionflow.sources.tables import read_table
@@ -86,10 +86,14 @@ def sources_with_downloads(requests: DataFrame, page_fetches: DataFrame) -> Data
 
 
 def pages_used(sources: DataFrame, page_fetches: DataFrame, extract: Extractor = main_text) -> DataFrame:
-    """The text of just those downloads that a source uses, each extracted once however many sources use it."""
-    used = sources.select("fetch_id").distinct()
-    downloads = page_fetches.select("fetch_id", "html").dropDuplicates(["fetch_id"])
-    return with_page_text(downloads.join(used, "fetch_id", "left_semi"), extract)
+    """The text of just those downloads that a source uses, once each however many sources use it.
+
+    Downloads are picked and extracted where they lie, so only their texts are shuffled.
+    """
+    used = sources.select("fetch_id")
+    downloads = possibly_matching(page_fetches.select("fetch_id", "html"), used, "fetch_id")
+    texts = with_page_text(downloads, extract).dropDuplicates(["fetch_id"])
+    return texts.join(used.distinct(), "fetch_id", "left_semi")
 
 
 def cut_to_size(pages: DataFrame, max_chars: int = MAX_SOURCE_CHARS) -> DataFrame:
@@ -99,10 +103,12 @@ def cut_to_size(pages: DataFrame, max_chars: int = MAX_SOURCE_CHARS) -> DataFram
 
 
 def with_pages(sources: DataFrame, pages: DataFrame) -> DataFrame:
-    """Add the columns of each source's page. A source without any download has the error 'download'."""
-    joined = lookup_join(sources, pages, ["fetch_id"], row_id=["request_id"])
-    error = F.when(F.col("fetch_id").isNull(), "download").otherwise(F.col("error"))
-    return joined.withColumns({"error": error, "chars": F.coalesce("chars", F.lit(0))})
+    """Add the columns of each source's page. A source without a download keeps its own `error`, or gets 'download'."""
+    own_error = F.col("error") if "error" in sources.columns else F.lit("download")
+    marked = sources.withColumn("own_error", own_error).drop("error")
+    joined = lookup_join(marked, pages, ["fetch_id"], row_id=["request_id"])
+    error = F.when(F.col("fetch_id").isNull(), F.col("own_error")).otherwise(F.col("error"))
+    return joined.withColumns({"error": error, "chars": F.coalesce("chars", F.lit(0))}).drop("own_error")
 
 
 def clean_search_results(spark: SparkSession, data_dir: str) -> DataFrame:

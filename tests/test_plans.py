@@ -10,10 +10,11 @@ import pytest
 
 from opinionflow import jobs
 from opinionflow.plans.reviews.preprocess import processed_reviews
+from opinionflow.plans.topics.sources import pages_used
 from opinionflow.session import session_settings
 from opinionflow.sources.local import from_records
 from opinionflow.sources.storage import materialize, shared_folder
-from opinionflow.sources.tables import SCHEMAS
+from opinionflow.sources.tables import SCHEMAS, read_table
 from tests.support import add_file, assert_same_rows, physical_plan, stated
 
 
@@ -33,6 +34,19 @@ def test_preprocessing_shuffles_once_and_reads_only_what_it_keeps(spark, tiny_di
     assert "IsNotNull(review_text)" in physical_plan(processed) and "author_id" not in physical_plan(processed)
 
 
+def test_texts_are_read_and_deduplicated_once_beside_a_large_catalogue(spark, tiny_dir, as_if_large):
+    plan = physical_plan(processed_reviews(spark, tiny_dir))
+    assert len(re.findall(r"FileScan parquet \[[^]]*review_text", plan)) == 1
+    assert len(re.findall(r"Exchange hashpartitioning\(.*review_text", plan)) == 1
+
+
+def test_pages_are_picked_without_shuffling_their_markup(spark, tiny_dir, as_if_large):
+    fetches = read_table(spark, tiny_dir, "page_fetches")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1"}):
+        plan = physical_plan(pages_used(fetches.select("fetch_id").limit(3), fetches))
+    assert "Exchange" not in plan[plan.rindex("regexp_replace") : plan.index("FileScan")]
+
+
 def test_a_large_catalogue_is_not_broadcast(spark, tiny_dir, as_if_large):
     assert re.search(r"SortMergeJoin \[product_id#\d+, _salt", physical_plan(processed_reviews(spark, tiny_dir)))
 
