@@ -22,7 +22,7 @@ def parse_object(document: Column, fields: Iterable[str]) -> Column:
     wrapped = F.concat(F.lit("["), document, F.lit(f', {{"{END_MARKER}": 0}}]'))
 
     def only_object(items: Column) -> Column:
-        return F.when(F.get(items, 1)[END_MARKER].isNotNull(), F.get(items, 0))
+        return F.when((F.size(items) == 2) & F.get(items, 1)[END_MARKER].isNotNull(), F.get(items, 0))
 
     return let(F.from_json(wrapped, f"array<struct<{schema}>>", STRICT_SYNTAX), only_object)
 
@@ -46,8 +46,13 @@ def as_number(value: Column) -> Column:
 
 
 def as_whole(value: Column) -> Column:
-    """A number without a fraction, such as 7 or 7.0, as a bigint."""
-    return parse_whole(_unquoted(value), "bigint")
+    """A number without a fraction, such as 7, 7.0 or 1.2e7, as a bigint."""
+
+    def whole(spelled: Column) -> Column:
+        number = F.when(spelled.contains("E"), spelled).try_cast("double")
+        return F.coalesce(parse_whole(spelled, "bigint"), F.when(number % 1 == 0, number).try_cast("bigint"))
+
+    return let(_unquoted(value), whole)
 
 
 def as_instant(value: Column) -> Column:

@@ -32,11 +32,12 @@ def _letters_and_inner_apostrophes(data: np.ndarray) -> np.ndarray:
 def _runs(texts: pa.Array, is_inside: Callable[[np.ndarray], np.ndarray]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Cut texts wherever `is_inside` of their bytes changes: the pieces, the text of each, and which are inside."""
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset :][: len(texts) + 1]
-    inside = is_inside(np.frombuffer(texts.buffers()[2], np.uint8)[: offsets[-1]])
+    data, offsets = texts.buffers()[2][offsets[0] : offsets[-1]], offsets - offsets[0]
+    inside = is_inside(np.frombuffer(data, np.uint8))
     is_cut = np.diff(inside, prepend=False, append=False)
-    is_cut[: offsets[0]], is_cut[offsets] = False, True
+    is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
-    pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), texts.buffers()[2])
+    pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data)
     return pieces, np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(cuts, offsets))), inside[cuts[:-1]]
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import pyarrow as pa
 import pytest
@@ -10,14 +11,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from opinionflow.functions import html, keys, numbers, summaries, text
+from opinionflow import jobs
+from opinionflow.functions import html, json_values, keys, numbers, summaries, text
 from opinionflow.operators.text_batches import clean_batch
 from opinionflow.operators.text_cleaning import TextCleaner
 from opinionflow.sources.local import from_columns, from_records
 from opinionflow.sources.tables import SCHEMAS
 from tests import brute_force
 from tests.odd_tables import FRAGMENTS, LEXICON, odd_text
-from tests.support import assert_same_rows, physical_plan
+from tests.support import add_file, assert_same_rows, physical_plan, stated
 
 BY_WORD = {entry["word"]: entry for entry in LEXICON}
 
@@ -89,6 +91,27 @@ def test_main_text_of_pages(spark):
     assert_maps(spark, html.main_text, cases)
 
 
+def test_garbled_markup_is_extracted_as_stated(spark, tmp_path):
+    draw = random.Random(3)
+    parts = ["<div", "<DIV ", "<nav", "<article", "<head", "er", ' class="ad"', *">>< ab"]
+    parts += ["</div>", "</nav >", "</article>", "</head>", "<!--", "-->"]
+    pages = [{"fetch_id": n, "url": "u", "html": "".join(draw.choices(parts, k=n % 25))} for n in range(5_000)]
+    folder = add_file(tmp_path, "page_fetches", pages)
+    assert_same_rows(jobs.extract_page_text(spark, folder), stated("extract_page_text", folder))
+
+
+@pytest.mark.parametrize("opener", ['<div class="ad">x ', "<div x ", ' class="ad"', "<nav>", "<article>", "<!--", "<"])
+def test_megabytes_of_unclosed_tags_take_seconds_at_most(spark, opener):
+    started = time.monotonic()
+    (extracted,) = evaluate(spark, html.main_text, ["<div " + opener * (2_000_000 // len(opener)) + "end"])
+    assert extracted.endswith("end") and time.monotonic() - started < 20
+
+
+def test_whole_json_numbers_may_have_an_exponent(spark):
+    cases = {"7": 7, "7.0": 7, "1e3": 1_000, "1.2e7": 12_000_000, "1.5": None, "1e-9": None, "1e30": None, '"7"': None}
+    assert_maps(spark, lambda value: json_values.as_whole(F.parse_json(value)), cases)
+
+
 def test_cache_keys_digest_the_json_of_the_call(spark):
     topics = ["", "plain", 'q"uo\\te/', "\n\r\t\b\f\x00\x1f\x7f", "żółć 😍 ABC"]
     found = evaluate(spark, lambda topic: keys.cache_key("search", topic, n=F.lit(3)), topics)
