@@ -4,22 +4,22 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from functools import partial
-from typing import Any
+from dataclasses import dataclass, replace
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from opinionflow.functions.binding import constant
 from opinionflow.ml import encoding
 from opinionflow.ml.evaluation import Confusion, count_cells
 from opinionflow.ml.feature_space import FeatureSpace
 from opinionflow.ml.forest import Forest, RandomForest
 from opinionflow.ml.passes import sum_over_batches
 from opinionflow.ml.solver import Objective, minimize
-from opinionflow.ml.training_set import CLASS_WEIGHTS, TrainingSet, input_columns
+from opinionflow.ml.training_set import CLASS_WEIGHTS, TrainingSet, input_columns, iterate
 from opinionflow.settings import require_choice, with_overrides
 
 log = logging.getLogger(__name__)
@@ -28,12 +28,20 @@ FINAL_TOLERANCE = 3e-3
 MAX_PASSES = 2_000
 
 
+class Effort(NamedTuple):
+    """How closely to fit, and optionally a limit on the passes besides each classifier's own."""
+
+    tolerance: float = FINAL_TOLERANCE
+    passes: int | None = None
+
+
 @dataclass(frozen=True, eq=False)
 class LinearWeights:
     """A fitted linear model: label 1 where the weighted sum of the features plus the intercept is above 0."""
 
     weights: np.ndarray
     intercept: float
+    converged: bool = True
 
     @staticmethod
     def always(label: int, width: int) -> LinearWeights:
@@ -59,7 +67,31 @@ class CoinToss:
         return rows.withColumns({"score": 2.0 * self.toss() - 1, "predicted": self.toss()})
 
 
-Fitted = LinearWeights | CoinToss | Forest
+@dataclass(frozen=True, eq=False)
+class OneVersusRest:
+    """A linear score for each of the ascending `classes` of a label column; `weights` has a column per class."""
+
+    label_column: str
+    label_type: str
+    classes: list[Any]
+    weights: np.ndarray
+    intercepts: list[float]
+    converged: bool
+
+    def predict(self, rows: DataFrame, space: FeatureSpace) -> DataFrame:
+        """Add the `scores`, and the class with the highest as `predicted`; the lowest class wins a tie."""
+        scores = encoding.linear_scores(rows.sparkSession, space, self.weights, self.intercepts)
+        best = F.array_position("scores", F.array_max("scores")).cast("int")
+        predicted = F.element_at(constant(self.classes, f"array<{self.label_type}>"), best)
+        return rows.withColumn("scores", scores).withColumn("predicted", predicted)
+
+
+Fitted = LinearWeights | OneVersusRest | CoinToss | Forest
+
+
+def has_converged(fitted: Fitted) -> bool:
+    """False if an iterative fit was stopped by its `max_passes`."""
+    return fitted.converged if isinstance(fitted, LinearWeights | OneVersusRest) else True
 
 
 class LinearClassifier:
@@ -71,11 +103,12 @@ class LinearClassifier:
 
 @dataclass(frozen=True)
 class LinearSvm(LinearClassifier):
-    """A linear support vector machine; a larger `c` regularises less."""
+    """A linear support vector machine; a larger `c` regularises less. A fit stops after `max_passes` at the latest."""
 
     c: float = 1.0
     loss: str = "squared_hinge"
     class_weight: str | None = "balanced"
+    max_passes: int = MAX_PASSES
 
     def __post_init__(self):
         require_choice("loss", self.loss, ("hinge", "squared_hinge"))
@@ -94,6 +127,7 @@ class LogisticRegression(LinearClassifier):
     c: float = 1.0
     l1_ratio: float = 0.0
     class_weight: str | None = "balanced"
+    max_passes: int = MAX_PASSES
 
     def __post_init__(self):
         require_choice("class weight", self.class_weight, CLASS_WEIGHTS)
@@ -159,23 +193,48 @@ def make_classifier(name: str, params: Mapping[str, Any] | None = None) -> Class
     return with_overrides(CLASSIFIERS[name](), params)
 
 
-def fit_linear(
-    data: TrainingSet, classifiers: Sequence[LinearClassifier], tolerance: float = FINAL_TOLERANCE
-) -> list[LinearWeights]:
-    """Fit linear classifiers together, on shared passes. Rows of a single label give models that predict it."""
-    if not data.class_sizes.all():
-        return [Dummy().fit(data)] * len(classifiers)
-    fitted = {model: model.weights(data) for model in classifiers if isinstance(model, NaiveBayes)}
-    iterative = [model for model in dict.fromkeys(classifiers) if model not in fitted]
+def fit_linear_sets(
+    sets: Sequence[TrainingSet], classifiers: Sequence[LinearClassifier], effort: Effort = Effort()
+) -> list[list[LinearWeights]]:
+    """Fit every linear classifier on every set, on shared passes. Rows of one label give models that predict it."""
+    mixed = [data for data in sets if data.class_sizes.all()]
+    iterative = [model for model in dict.fromkeys(classifiers) if not isinstance(model, NaiveBayes)]
+    limits, fitted = [min(model.max_passes, effort.passes or model.max_passes) for model in iterative], {}
     if iterative:
-        objectives = [model.objective(data) for model in iterative]
-        solutions = data.iterate(partial(minimize, objectives=objectives, tolerance=tolerance, max_passes=MAX_PASSES))
-        for model, solution in zip(iterative, solutions):
-            log.debug("%s took %d passes over %d rows", model, solution.passes, data.size)
-            if not solution.converged:
-                log.warning("%s did not converge within %d passes", model, MAX_PASSES)
-            fitted[model] = LinearWeights(solution.weights, solution.intercept)
-    return [fitted[model] for model in classifiers]
+        objectives = ([model.objective(data) for model in iterative] for data in mixed)
+        iterations = [minimize(own, effort.tolerance, limits) for own in objectives]
+        for data, solutions in zip(mixed, iterate(mixed, iterations)):
+            for model, solution in zip(iterative, solutions):
+                log.debug("%s took %d passes over %d rows", model, solution.passes, data.size)
+                if not solution.converged and solution.passes == model.max_passes:
+                    log.warning("%s did not converge", model)
+                fitted[data, model] = LinearWeights(solution.weights, solution.intercept, solution.converged)
+
+    def result(data: TrainingSet, model: LinearClassifier) -> LinearWeights:
+        if data not in mixed:
+            return Dummy().fit(data)
+        return model.weights(data) if isinstance(model, NaiveBayes) else fitted[data, model]
+
+    return [[result(data, model) for model in classifiers] for data in sets]
+
+
+def fit_linear(data: TrainingSet, classifiers: Sequence[LinearClassifier]) -> list[LinearWeights]:
+    """`fit_linear_sets` for one set."""
+    return fit_linear_sets([data], classifiers)[0]
+
+
+def fit_one_versus_rest(
+    data: TrainingSet, model: LinearSvm | LogisticRegression, label_column: str, label_type: str, classes: list[Any]
+) -> OneVersusRest:
+    """Fit each class against the others, on shared passes. Of more than two classes, only its own rows are weighted."""
+    objective, numbers = model.objective(data), np.arange(len(classes))
+    weighted = [np.where((numbers == own) | (len(classes) == 2), objective.class_weights, 1.0) for own in numbers]
+    objectives = [replace(objective, class_weights=tuple(weighted[own]), positive=own) for own in numbers]
+    (solutions,) = iterate([data], [minimize(objectives, FINAL_TOLERANCE, [model.max_passes] * len(classes))])
+    weights, intercepts, _, converged = zip(*solutions)
+    if not all(converged):
+        log.warning("%s did not converge for %d classes", model, converged.count(False))
+    return OneVersusRest(label_column, label_type, classes, np.stack(weights, axis=1), list(intercepts), all(converged))
 
 
 def judge_linear(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -79,3 +79,13 @@ def linear_score(spark: SparkSession, space: FeatureSpace, weights: np.ndarray,
         return pa.array(np.bincount(entries.rows, products, entries.height) + intercept)
 
     return _encoded(spark, space.uncompressed(), convert, "double")
+
+
+def linear_scores(spark: SparkSession, space: FeatureSpace, weights: np.ndarray, intercepts: Sequence[float]) -> Column:
+    """An array with the `linear_score` for each column of the weights."""
+    weights = space.uncompressed_weights(weights)
+
+    def convert(entries: Entries) -> pa.Array:
+        return dense_lists(entries.times(weights) + intercepts)
+
+    return _encoded(spark, space.uncompressed(), convert, "array<double>")

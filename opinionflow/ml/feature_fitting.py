@@ -27,7 +27,10 @@ MAX_CATEGORIES = 1_000_000
 
 @dataclass(frozen=True)
 class FeatureSettings:
-    """Which features to build from a table of reviews, and how to select or compress them."""
+    """Which features to build from a table of reviews, and how to select or compress them.
+
+    A compression that has not settled after `svd_passes` fails.
+    """
 
     feature_set: str = "all_features"
     vectorizer: str = "tfidf"
@@ -36,6 +39,7 @@ class FeatureSettings:
     selection: str = "select_k_best"
     top_features: int = 5_000
     components: int = 100
+    svd_passes: int = 50
     seed: int = 42
     text_columns: tuple[str, ...] = ("review_text", "review_title")
     excluded: tuple[str, ...] = (
@@ -103,13 +107,18 @@ class _Numbers:
 
 @dataclass(frozen=True)
 class _Categories:
+    """If `selected` features are kept in the end, a large number of categories is narrowed down on the cluster."""
+
     columns: tuple[str, ...]
+    selected: int | None
 
     def learn(self, rows: DataFrame, fits: Fits) -> list[dict]:
         most = MAX_CATEGORIES * len(fits.numbers)
         found = tabular.categories(rows, self.columns, fits).limit(most + 1).toArrow()
         if found.num_rows > most:
-            raise ValueError(f"{self.columns} hold over {MAX_CATEGORIES} categories; exclude the columns that are ids")
+            if self.selected is None:
+                raise ValueError(f"a model cannot hold over {MAX_CATEGORIES} categories; select among the features")
+            found = tabular.best_categories(rows, self.columns, self.selected, fits).toArrow()
         known = [{column: [] for column in self.columns} for _ in fits.numbers]
         for fit, column, category in zip(*found.sort_by("category").to_pydict().values()):
             known[fit][column].append(category)
@@ -124,7 +133,7 @@ def _steps(rows: DataFrame, settings: FeatureSettings) -> list[_Terms | _Embeddi
     if numeric:
         steps.append(_Numbers(tuple(numeric), settings.scaler))
     if categorical:
-        steps.append(_Categories(tuple(categorical)))
+        steps.append(_Categories(tuple(categorical), settings.top_features if settings.selects else None))
     return steps
 
 

@@ -9,9 +9,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from opinionflow.functions.keys import seeded_digest
 from opinionflow.ml.encoding import feature_vector
 from opinionflow.ml.feature_space import FeatureSpace
 from opinionflow.ml.training_set import CLASS_WEIGHTS, TrainingSet
+from opinionflow.operators.sampling import sample_exactly
 from opinionflow.operators.sizing import shuffle_width
 from opinionflow.settings import require_choice
 from opinionflow.sources.storage import checkpointed
@@ -46,7 +48,11 @@ class Forest:
 
 @dataclass(frozen=True)
 class RandomForest:
-    """The settings of a forest. Each level of depth costs at least one pass over the rows."""
+    """The settings of a forest. Each level of depth costs at least one pass over the rows.
+
+    MLlib holds four bytes per row and feature, however sparse the rows are. So the trees are grown on a seeded
+    sample of at most `max_rows` train rows; None takes all. The features are still fitted on all of them.
+    """
 
     trees: int = 200
     max_features: str = "sqrt"
@@ -54,13 +60,16 @@ class RandomForest:
     max_bins: int = 16
     class_weight: str | None = "balanced"
     seed: int = 42
+    max_rows: int | None = 2_000_000
 
     def __post_init__(self):
         require_choice("class weight", self.class_weight, CLASS_WEIGHTS)
 
     def fit(self, data: TrainingSet) -> Forest:
-        rows, cells = data.rows, data.size * data.space.width
-        tasks = max(cells // CELLS_PER_TASK, min(shuffle_width(rows), data.size // MIN_ROWS_PER_TASK), 1)
+        rows, size = data.rows, min(data.size, self.max_rows or data.size)
+        if size < data.size:
+            rows = sample_exactly(rows, size, seeded_digest("review_id", f"forest:{self.seed}"))
+        tasks = max(size * data.space.width // CELLS_PER_TASK, min(shuffle_width(rows), size // MIN_ROWS_PER_TASK), 1)
         # The bootstrap draws by position in a partition, so a fixed order makes the forest repeatable.
         dealt = rows.repartition(tasks, "review_id").sortWithinPartitions("review_id")
         vectors = dealt.select(

@@ -104,7 +104,7 @@ class Block:
     """Labelled rows packed in single precision for many products; well-filled columns are kept dense."""
 
     def __init__(self, entries: Entries, labels: np.ndarray):
-        self.labels = labels.astype(np.int8)
+        self.labels = labels.astype(np.int32)
         is_dense = np.bincount(entries.columns, minlength=entries.width) > DENSE_SHARE * entries.height
         self._dense_columns = np.flatnonzero(is_dense)
         self._dense = entries.keep_columns(self._dense_columns).to_dense(np.float32)

@@ -3,19 +3,23 @@
 from __future__ import annotations
 
 import io
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from typing import Any
 
 import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 
-from opinionflow.ml.classifiers import CoinToss, Fitted, LinearWeights
+from opinionflow.ml.classifiers import CoinToss, Fitted, LinearWeights, OneVersusRest
 from opinionflow.ml.feature_space import FeatureSpace, Scaling
 from opinionflow.ml.forest import Forest
 from opinionflow.sources.storage import claim, read_bytes, read_json, write_bytes, write_json
 
 SPACE_ARRAYS = ("idf", "selected", "directions")
+# The classifiers that are stored field by field.
+PLAIN_KINDS = {"linear": LinearWeights, "one_versus_rest": OneVersusRest, "coin_toss": CoinToss}
 
 
 @dataclass(frozen=True, eq=False)
@@ -23,12 +27,14 @@ class SentimentModel:
     """Optional custom `steps`, then the feature `space`, then the `classifier`.
 
     `feature_means` are the means over the train rows, against which explanations measure a review.
+    `preparation` holds the settings by which raw reviews became the train rows.
     """
 
     space: FeatureSpace
     classifier: Fitted
     feature_means: np.ndarray
     steps: PipelineModel | None = None
+    preparation: Mapping[str, Any] = field(default_factory=dict)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add `score` and `predicted` to rows that were prepared like the train rows."""
@@ -38,13 +44,14 @@ class SentimentModel:
         """Store the model as JSON and plain arrays. `model.json` comes last, and marks the model as complete."""
         space, classifier = self.space, self.classifier
         arrays = {name: getattr(space, name) for name in SPACE_ARRAYS if getattr(space, name) is not None}
-        if isinstance(classifier, LinearWeights):
-            described, arrays["weights"] = {"kind": "linear", "intercept": classifier.intercept}, classifier.weights
-        elif isinstance(classifier, CoinToss):
-            described = {"kind": "coin_toss", "seed": classifier.seed}
-        else:
+        if isinstance(classifier, Forest):
             described = {"kind": "forest"}
             classifier.trees.write().overwrite().save(claim(spark, f"{path}/forest"))
+        else:
+            (kind,) = [name for name, known in PLAIN_KINDS.items() if isinstance(classifier, known)]
+            described = {"kind": kind, **vars(classifier)}
+            if "weights" in described:
+                arrays["weights"] = described.pop("weights")
         if self.steps:
             self.steps.write().overwrite().save(claim(spark, f"{path}/steps"))
         content = io.BytesIO()
@@ -52,7 +59,7 @@ class SentimentModel:
         write_bytes(spark, f"{path}/arrays.npz", content.getvalue())
         layout = {name: getattr(space, name) for name in ("terms", "embedding_size", "scalings", "categories")}
         stored = {"classifier": described, "has_steps": bool(self.steps), "space": layout}
-        write_json(spark, f"{path}/model.json", stored)
+        write_json(spark, f"{path}/model.json", {**stored, "preparation": self.preparation})
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> SentimentModel:
@@ -61,11 +68,9 @@ class SentimentModel:
         layout, described = stored["space"], stored["classifier"]
         layout["scalings"] = {column: Scaling(*numbers) for column, numbers in layout["scalings"].items()}
         space = FeatureSpace(**layout, **{name: arrays.get(name) for name in SPACE_ARRAYS})
-        if described["kind"] == "linear":
-            classifier = LinearWeights(arrays["weights"], described["intercept"])
-        elif described["kind"] == "coin_toss":
-            classifier = CoinToss(described["seed"])
+        if kind := PLAIN_KINDS.get(described.pop("kind")):
+            classifier = kind(**described, **{name: arrays[name] for name in arrays if name == "weights"})
         else:
             classifier = Forest(RandomForestClassificationModel.load(f"{path}/forest"))
         steps = PipelineModel.load(f"{path}/steps") if stored["has_steps"] else None
-        return SentimentModel(space, classifier, arrays["feature_means"], steps)
+        return SentimentModel(space, classifier, arrays["feature_means"], steps, stored.get("preparation", {}))

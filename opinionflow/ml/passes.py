@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import math
 import pickle
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Generator, Iterable, Iterator
 from functools import reduce
-from typing import Any
+from typing import Any, NamedTuple, TypeVar
 
 import pyarrow as pa
 from pyspark import RDD
@@ -19,6 +19,19 @@ from opinionflow.shipping import ship_package
 FAN_IN, FAN_IN_BYTES = 16, 256 * 2**20
 
 Sums = tuple
+Result = TypeVar("Result")
+
+
+class Pass(NamedTuple):
+    """Asks for the sum of `measure(block, argument)` over all blocks; `size` is about its bytes."""
+
+    measure: Callable[[Any, Any], Sums]
+    argument: Any = None
+    size: int = 1
+
+
+# An algorithm that sees the rows only as sums: it yields the passes that it needs, and is sent their results.
+Iteration = Generator[Pass, Sums, Result]
 
 
 def add(left: Sums, right: Sums) -> Sums:
@@ -36,7 +49,7 @@ def from_batches(df: DataFrame, convert: Callable[[Iterator[pa.RecordBatch]], It
     return df.mapInArrow(pickled, "item binary").rdd.map(lambda row: pickle.loads(row[0]))
 
 
-def tree_sum(partial_sums: RDD, bytes_each: int = 1) -> Sums:
+def tree_sum(partial_sums: RDD, bytes_each: int = 1, add: Callable[[Any, Any], Any] = add) -> Any:
     """Add up tuples of arrays in a tree that is as deep as their size and the number of partitions demand."""
     partitions, fan_in = partial_sums.getNumPartitions(), max(2, min(FAN_IN, FAN_IN_BYTES // bytes_each))
     if partitions <= fan_in:

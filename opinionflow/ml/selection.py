@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 from dataclasses import replace
-from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from opinionflow.ml.feature_fitting import FeatureSettings, fit_base_spaces
 from opinionflow.ml.fits import Fits
 from opinionflow.ml.svd import leading_directions
-from opinionflow.ml.training_set import TrainingSet, training_sets
+from opinionflow.ml.training_set import TrainingSet, iterate, training_sets
 from opinionflow.session import map_concurrently
 
 
@@ -44,12 +44,13 @@ def keep_best(data: TrainingSet, count: int) -> TrainingSet:
     return TrainingSet(data.rows, replace(data.space, selected=kept), data.class_sizes, data.class_sums[:, kept], False)
 
 
-def fit_directions(data: TrainingSet, count: int, seed: int) -> np.ndarray:
-    """The `count` leading right singular vectors of the rows' feature matrix, as columns."""
-    if not data.size:
-        return np.zeros((data.space.width, count))
-    with data:
-        return data.iterate(partial(leading_directions, count=count, seed=seed))
+def fit_directions(sets: Sequence[TrainingSet], settings: FeatureSettings) -> list[np.ndarray]:
+    """For each set, the leading right singular vectors of its feature matrix, as columns."""
+    filled = [data for data in sets if data.size]
+    iterations = [leading_directions(settings.components, settings.seed, settings.svd_passes) for _ in filled]
+    with ExitStack() as cached:
+        found = dict(zip(filled, iterate(list(map(cached.enter_context, filled)), iterations)))
+    return [found.get(data, np.zeros((data.space.width, settings.components))) for data in sets]
 
 
 def project(data: TrainingSet, directions: np.ndarray) -> TrainingSet:
@@ -58,24 +59,23 @@ def project(data: TrainingSet, directions: np.ndarray) -> TrainingSet:
     return TrainingSet(data.rows, space, data.class_sizes, data.class_sums @ directions, True)
 
 
-def narrow(data: TrainingSet, settings: FeatureSettings) -> TrainingSet:
+def narrow(sets: list[TrainingSet], settings: FeatureSettings) -> list[TrainingSet]:
     """Apply the selection and the compression that the settings ask for."""
     if settings.selects:
-        data = keep_best(data, settings.top_features)
+        sets = [keep_best(data, settings.top_features) for data in sets]
     if settings.compresses:
-        data = project(data, fit_directions(data, settings.components, settings.seed))
-    return data
+        sets = list(map(project, sets, fit_directions(sets, settings)))
+    return sets
 
 
-def fit_features(train: DataFrame, settings: FeatureSettings) -> TrainingSet:
-    """Fit all feature steps on the train rows."""
-    return narrow(training_sets(train, fit_base_spaces(train, settings))[0], settings)
+def fit_features(train: DataFrame, settings: FeatureSettings, classes: int = 2) -> TrainingSet:
+    """Fit all feature steps on the train rows, whose `label` numbers the classes from 0."""
+    return narrow(training_sets(train, fit_base_spaces(train, settings), classes=classes), settings)[0]
 
 
 def fit_fold_features(rows: DataFrame, settings: FeatureSettings, folds: int) -> list[TrainingSet]:
     """Fit all feature steps once per `fold`, each time on the rows of the other folds."""
-    sets = training_sets(rows, fit_base_spaces(rows, settings, fits=Fits(folds)), folded=True)
-    return map_concurrently(rows.sparkSession, lambda data: narrow(data, settings), sets)
+    return narrow(training_sets(rows, fit_base_spaces(rows, settings, fits=Fits(folds)), folded=True), settings)
 
 
 def fit_feature_variants(train: DataFrame, variants: Sequence[FeatureSettings]) -> dict[FeatureSettings, TrainingSet]:
@@ -83,12 +83,14 @@ def fit_feature_variants(train: DataFrame, variants: Sequence[FeatureSettings])
 
     Variants that differ only in their number of components take the first of the same directions.
     """
+    base_selection = "select_k_best" if all(settings.selects for settings in variants) else "none"
+    most_selected = max(settings.top_features for settings in variants)
 
     def before_compression(settings: FeatureSettings) -> FeatureSettings:
         return replace(settings, components=0)
 
     def before_selection(settings: FeatureSettings) -> FeatureSettings:
-        return replace(settings, selection="none", top_features=0, components=0)
+        return replace(settings, selection=base_selection, top_features=most_selected, components=0)
 
     bases = list(dict.fromkeys(map(before_selection, variants)))
     base_sets = dict(zip(bases, training_sets(train, fit_base_spaces(train, *bases))))
@@ -99,7 +101,7 @@ def fit_feature_variants(train: DataFrame, variants: Sequence[FeatureSettings])
         data = keep_best(data, family.top_features) if family.selects else data
         if not family.compresses:
             return dict.fromkeys(members, data)
-        directions = fit_directions(data, max(settings.components for settings in members), family.seed)
+        (directions,) = fit_directions([data], max(members, key=lambda settings: settings.components))
         return {settings: project(data, directions[:, : settings.components]) for settings in members}
 
     families = map_concurrently(train.sparkSession, fit_family, dict.fromkeys(map(before_compression, variants)))

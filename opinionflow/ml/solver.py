@@ -18,7 +18,7 @@ from typing import NamedTuple
 import numpy as np
 
 from opinionflow.ml.matrix import Block
-from opinionflow.ml.training_set import Summed
+from opinionflow.ml.passes import Iteration, Pass
 
 CORRELATED_FEATURES = 96
 # Every feature gets the curvature of this many more rows, so that rare ones do not overshoot.
@@ -34,14 +34,22 @@ MAX_ROUNDING_GAP = 0.05
 _stepping = threading.Lock()
 
 
+class NotConverged(RuntimeError):
+    """A fit used up its passes, and its result has no place to say so."""
+
+
 @dataclass(frozen=True)
 class Objective:
-    """l1_ratio * |w| + (1 - l1_ratio) * w^2 / 2 + c * sum(class weight * loss); the intercept is free."""
+    """l1_ratio * |w| + (1 - l1_ratio) * w^2 / 2 + c * sum(class weight * loss); the intercept is free.
+
+    The score is to be high for the label `positive`, and low for all others.
+    """
 
     loss: str
     c: float
     l1_ratio: float
-    class_weights: tuple[float, float]
+    class_weights: tuple[float, ...]
+    positive: int = 1
 
 
 class Solution(NamedTuple):
@@ -87,12 +95,12 @@ LOSSES = {"squared_hinge": _squared_hinge, "hinge": _hinge, "logistic": _logisti
 
 def _evaluate(block: Block, request: tuple[Sequence[Objective], Sequence[float], np.ndarray]):
     objectives, roundings, weights = request
-    signs = (2 * block.labels - 1).astype(np.float32)
-    margins = np.ascontiguousarray(block.times(weights).T) * signs
-    totals, slopes, curvatures = np.zeros((len(objectives), 2)), np.empty_like(margins), np.empty_like(margins)
+    scores = np.ascontiguousarray(block.times(weights).T)
+    totals, slopes, curvatures = np.zeros((len(objectives), 2)), np.empty_like(scores), np.empty_like(scores)
     for model, (objective, rounding) in enumerate(zip(objectives, roundings)):
         row_weights = np.asarray(objective.class_weights)[block.labels]
-        loss, left_out, pull, curvature = LOSSES[objective.loss](margins[model], rounding)
+        signs = 2 * (block.labels == objective.positive).astype(np.float32) - 1
+        loss, left_out, pull, curvature = LOSSES[objective.loss](scores[model] * signs, rounding)
         totals[model] = row_weights @ loss, row_weights @ left_out
         slopes[model], curvatures[model] = -row_weights * signs * pull, row_weights * curvature
     return totals, block.transposed_times(slopes.T).T, block.transposed_times(curvatures.T, power=2).T
@@ -212,19 +220,22 @@ def _dot(left: np.ndarray, right: np.ndarray) -> float:
     return np.einsum("i,i", left, right)
 
 
-def minimize(summed: Summed, objectives: Sequence[Objective], tolerance: float, max_passes: int) -> list[Solution]:
-    """Minimise all objectives. A model stops once its recent progress is below `tolerance` of its objective."""
-    (energy,) = summed(column_energy, None)
+def minimize(objectives: Sequence[Objective], tolerance: float, max_passes: Sequence[int]) -> Iteration[list[Solution]]:
+    """Minimise all objectives. A model has converged once its recent progress is below `tolerance` of its objective.
+
+    One that uses up its own `max_passes` before is returned as it stands, marked as not converged.
+    """
+    (energy,) = yield Pass(column_energy)
     heavy = np.argsort(-energy, kind="stable")[: min(CORRELATED_FEATURES, np.count_nonzero(energy))]
-    (gram,) = summed(gram_matrix, heavy)
+    (gram,) = yield Pass(gram_matrix, heavy)
     shape = _Shape(energy[-1], len(energy), heavy, gram / np.sqrt(np.outer(gram.diagonal(), gram.diagonal())))
     descents = [_Descent(objective, shape, tolerance) for objective in objectives]
     runs = [descent.run() for descent in descents]
     trials, passes = {model: next(run) for model, run in enumerate(runs)}, [0] * len(runs)
-    while trials and max(passes) < max_passes:
-        models, points = list(trials), np.stack(list(trials.values()), axis=1, dtype=np.float32)
+    while models := [model for model in trials if passes[model] < max_passes[model]]:
+        points = np.array([trials[model] for model in models], np.float32).T
         request = [objectives[model] for model in models], [descents[model].rounding for model in models], points
-        sums = summed(_evaluate, request, 2 * points.nbytes)
+        sums = yield Pass(_evaluate, request, 2 * points.nbytes)
         with _stepping:
             for model, measured in zip(models, zip(*sums)):
                 passes[model] += 1

@@ -9,13 +9,12 @@ from __future__ import annotations
 import numpy as np
 
 from opinionflow.ml.matrix import Block
-from opinionflow.ml.solver import column_energy, gram_matrix
-from opinionflow.ml.training_set import Summed
+from opinionflow.ml.passes import Iteration, Pass
+from opinionflow.ml.solver import NotConverged, column_energy, gram_matrix
 
 STARTING_COLUMNS_PER_VECTOR = 4
 SPARE_VECTORS = 16
 RANDOM_VECTORS = 8
-MAX_PASSES = 50
 # The iteration ends with the step that adds less than this share to the total energy and to each leading vector's.
 TOLERANCE, LEADING_VECTORS = 1e-3, 10
 NEGLIGIBLE_ENERGY = 1e-10
@@ -50,9 +49,10 @@ def _best_in_span(basis_gram: np.ndarray, coordinates_gram: np.ndarray) -> tuple
     return energies, whitening @ rotation
 
 
-def _starting_basis(summed: Summed, energy: np.ndarray, count: int, seed: int) -> np.ndarray:
+def _starting_basis(energy: np.ndarray, count: int, seed: int) -> Iteration[np.ndarray]:
     heavy = np.argsort(-energy, kind="stable")[: min(STARTING_COLUMNS_PER_VECTOR * count, np.count_nonzero(energy))]
-    start = _falling_eigenpairs(summed(gram_matrix, heavy)[0], NEGLIGIBLE_ENERGY)[1][:, :count]
+    (gram,) = yield Pass(gram_matrix, heavy)
+    start = _falling_eigenpairs(gram, NEGLIGIBLE_ENERGY)[1][:, :count]
     basis = np.zeros((len(energy), count + RANDOM_VECTORS), np.float32)
     basis[heavy, : start.shape[1]] = start
     unset = basis[:, start.shape[1] :]
@@ -60,18 +60,18 @@ def _starting_basis(summed: Summed, energy: np.ndarray, count: int, seed: int) -
     return basis
 
 
-def leading_directions(summed: Summed, count: int, seed: int) -> np.ndarray:
+def leading_directions(count: int, seed: int, max_passes: int) -> Iteration[np.ndarray]:
     """A features x `count` matrix of orthonormal directions by falling energy; zero beyond the matrix's rank."""
-    (energy,) = summed(column_energy, None)
+    (energy,) = yield Pass(column_energy)
     energy[-1] = 0
     directions = np.zeros((len(energy) - 1, count))
     if not energy.any():
         return directions
 
-    basis = _starting_basis(summed, energy, count + SPARE_VECTORS, seed)
+    basis = yield from _starting_basis(energy, count + SPARE_VECTORS, seed)
     basis_gram = _gram(basis)
-    for _ in range(MAX_PASSES):
-        coordinates_gram, image = summed(_power_step, basis, basis.nbytes)
+    for _ in range(max_passes):
+        coordinates_gram, image = yield Pass(_power_step, basis, basis.nbytes)
         energies, mixtures = _best_in_span(basis_gram, coordinates_gram)
         image[-1] = 0
         basis = image @ (mixtures / energies).astype(np.float32)
@@ -80,6 +80,9 @@ def leading_directions(summed: Summed, count: int, seed: int) -> np.ndarray:
         gains = basis_gram.diagonal()[:count] - 1
         if max(np.average(gains, weights=energies[:count]), gains[:LEADING_VECTORS].max()) <= TOLERANCE:
             break
-    found = basis[:-1] @ _best_in_span(basis_gram, *summed(_coordinates_gram, basis))[1][:, :count]
+    else:
+        raise NotConverged(f"the singular vectors did not settle within {max_passes} passes; raise svd_passes")
+    (coordinates_gram,) = yield Pass(_coordinates_gram, basis, basis.nbytes)
+    found = basis[:-1] @ _best_in_span(basis_gram, coordinates_gram)[1][:, :count]
     directions[:, : found.shape[1]] = found * np.where(found.sum(axis=0) < 0, -1, 1)
     return directions

@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opinionflow.functions.numbers import is_finite
-from opinionflow.ml.feature_space import MISSING_CATEGORY, Scaling
+from opinionflow.ml.feature_space import CATEGORY_PREFIX, MISSING_CATEGORY, Scaling
 from opinionflow.ml.fits import Fits
 from opinionflow.operators.profiling import long_form
 from opinionflow.operators.quantiles import QUARTILES, quantiles_of_counts
 from opinionflow.operators.sizing import materialize_if_large
 from opinionflow.sources.local import from_records
+from opinionflow.sources.storage import materialize
 
 MEDIANS_SCHEMA = "fit int, column_name string, median double, low double, high double"
 
@@ -34,6 +36,34 @@ def categories(rows: DataFrame, columns: Sequence[str], fits: Fits = Fits()) ->
     return counts.select("fit", "column_name", F.col("value").alias("category"))
 
 
+def category_scores(rows: DataFrame, columns: Sequence[str], fits: Fits = Fits()) -> DataFrame:
+    """The rows of `categories` with the name of each one's `feature` and its `chi2` against the label."""
+    sizes = dict(rows.select(fits.fold(), "label").groupBy("label").agg(fits.counts()).collect())
+    cells = long_form(rows.select(fits.fold(), "label", *columns), ["fold", "label"], columns, "column_name", "string")
+    by_label = {f"label{label}": fits.counts(F.col("label") == label) for label in sizes}
+    counts = (
+        cells.groupBy("column_name", F.coalesce("value", F.lit(MISSING_CATEGORY)).alias("category"))
+        .agg(fits.counts().alias("totals"), *[counted.alias(name) for name, counted in by_label.items()])
+        .select("*", F.posexplode("totals").alias("fit", "total"))
+        .where(F.col("total") > 0)
+    )
+    fit, chi2 = F.col("fit"), F.lit(0.0)
+    all_rows = F.lit([float(sum(own[number] for own in sizes.values())) for number in fits.numbers])[fit]
+    for name, own_rows in zip(by_label, sizes.values()):
+        expected = F.lit(list(map(float, own_rows)))[fit] / all_rows * F.col("total")
+        chi2 += F.coalesce(F.try_divide((F.col(name)[fit] - expected) ** 2, expected), F.lit(0.0))
+    feature = F.concat(F.lit(CATEGORY_PREFIX), "column_name", F.lit("_"), "category")
+    return counts.select("fit", "column_name", "category", feature.alias("feature"), chi2.alias("chi2"))
+
+
+def best_categories(rows: DataFrame, columns: Sequence[str], count: int, fits: Fits = Fits()) -> DataFrame:
+    """Each fit's `count` best `categories`, in the order of feature selection. No other can be selected."""
+    scores = materialize(category_scores(rows, columns, fits))
+    order = F.format_string("%.8e", "chi2").cast("double").desc(), "feature"
+    best = [scores.where(F.col("fit") == fit).orderBy(*order).limit(count) for fit in fits.numbers]
+    return reduce(DataFrame.union, best).select("fit", "column_name", "category")
+
+
 def _medians(counts: DataFrame) -> list[dict]:
     """The median and the extremes of the values that are present."""
     extremes = F.min("value").alias("low"), F.max("value").alias("high")

@@ -4,9 +4,8 @@ from __future__ import annotations
 
 import math
 import threading
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
-from typing import Any, Protocol, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -16,26 +15,20 @@ from pyspark.sql import functions as F
 
 from opinionflow.ml.feature_space import FeatureSpace
 from opinionflow.ml.matrix import Block, Entries
-from opinionflow.ml.passes import Sums, add, from_batches, sum_over_batches, tree_sum
+from opinionflow.ml.passes import Iteration, Pass, Result, Sums, add, from_batches, sum_over_batches, tree_sum
 from opinionflow.operators.sizing import at_most_tasks
 
-Result = TypeVar("Result")
-Measure = Callable[[Block, Any], Sums]
-
 CLASS_WEIGHTS = ("balanced", None)
 # One Arrow batch. A task with fewer rows spends most of its time on being started.
 MIN_ROWS_PER_TASK = 10_000
-
-
-class Summed(Protocol):
-    def __call__(self, measure: Measure, argument: Any, result_bytes: int = 1) -> Sums:
-        """The sum of `measure(block, argument)` over all blocks."""
+# Smaller arguments travel with the tasks, which is quicker than a broadcast of their own.
+MIN_BROADCAST_BYTES = 2**20
 
 
 class TrainingSet:
     """Train rows under one feature space.
 
-    `class_sizes` counts the rows of label 0 and 1, and `class_sums` adds up every feature within each label.
+    `class_sizes` counts the rows of each label from 0 on, and `class_sums` adds up every feature within each label.
     """
 
     def __init__(
@@ -62,8 +55,9 @@ class TrainingSet:
         return self.class_sums.sum(axis=0) / max(self.size, 1)
 
     def class_weights(self, class_weight: str | None) -> np.ndarray:
-        """The weight of a row of each label: 1, or for 'balanced' such that both labels weigh the same in all."""
-        return self.size / (2 * np.maximum(self.class_sizes, 1)) if class_weight == "balanced" else np.ones(2)
+        """The weight of a row of each label: 1, or for 'balanced' such that all labels weigh the same in all."""
+        balanced = self.size / (len(self.class_sizes) * np.maximum(self.class_sizes, 1))
+        return balanced if class_weight == "balanced" else np.ones_like(balanced)
 
     def require_non_negative(self, method: str) -> None:
         if self.signed:
@@ -73,27 +67,6 @@ class TrainingSet:
         if not self.class_sizes.all():
             raise ValueError(f"the train rows must hold both labels, but their sizes are {self.class_sizes.tolist()}")
 
-    def iterate(self, algorithm: Callable[[Summed], Result]) -> Result:
-        """Run an algorithm that sees the rows only as sums over their blocks, whose last column is all ones.
-
-        Each sum is one Spark job. Rows that fill just one task would spend their time on starting those
-        jobs, so there the algorithm runs next to them.
-        """
-        blocks = self._cached_blocks()
-
-        def in_task(partition: Iterator[Block]) -> list[Result]:
-            held = list(partition)
-            return [algorithm(lambda measure, argument, _=1: reduce(add, (measure(block, argument) for block in held)))]
-
-        def across_tasks(measure: Measure, argument: Any, result_bytes: int = 1) -> Sums:
-            shared = blocks.context.broadcast(argument)
-            try:
-                return tree_sum(blocks.map(lambda block: measure(block, shared.value)), result_bytes)
-            finally:
-                shared.destroy()
-
-        return blocks.mapPartitions(in_task).collect()[0] if self.size <= MIN_ROWS_PER_TASK else algorithm(across_tasks)
-
     def release(self) -> None:
         """Free the cached blocks. They are built again if they are needed."""
         with self._lock:
@@ -105,13 +78,13 @@ class TrainingSet:
         with self._lock:
             if self._blocks is None:
                 rows = self.rows.select("label", *self.space.input_columns)
-                blocks = _blocks(at_most_tasks(rows, math.ceil(self.size / MIN_ROWS_PER_TASK)), self.space)
+                blocks = _blocks(at_most_tasks(rows, math.ceil(self.size / MIN_ROWS_PER_TASK)), self.space, id(self))
                 self._blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
             return self._blocks
 
 
-def _blocks(rows: DataFrame, space: FeatureSpace) -> RDD:
-    """One `Block` per Arrow batch, with a last column of ones for the intercept."""
+def _blocks(rows: DataFrame, space: FeatureSpace, owner: int) -> RDD:
+    """The owner and one `Block` per Arrow batch, with a last column of ones for the intercept."""
     sparse, directions = space.uncompressed(), None if space.directions is None else space.directions.astype(np.float32)
 
     def pack(batch: pa.RecordBatch) -> Block:
@@ -120,7 +93,49 @@ def _blocks(rows: DataFrame, space: FeatureSpace) -> RDD:
             return Block(Entries.side_by_side([entries, Entries.from_dense(ones)]), labels)
         return Block.from_dense(np.hstack([entries.times(directions), ones]), labels)
 
-    return from_batches(rows, lambda batches: map(pack, batches))
+    return from_batches(rows, lambda batches: ((owner, pack(batch)) for batch in batches))
+
+
+def _add_by_owner(left: dict[int, Sums], right: dict[int, Sums]) -> dict[int, Sums]:
+    return {**left, **{owner: add(left[owner], sums) if owner in left else sums for owner, sums in right.items()}}
+
+
+def _run_passes(blocks: RDD, passes: dict[int, Pass]) -> dict[int, Sums]:
+    size = sum(asked.size for asked in passes.values())
+    shared, inline = (blocks.context.broadcast(passes), None) if size >= MIN_BROADCAST_BYTES else (None, passes)
+
+    def measure(partition: Iterator[tuple[int, Block]]) -> list[dict[int, Sums]]:
+        asked = inline or shared.value
+        sums = ({owner: asked[owner].measure(block, asked[owner].argument)} for owner, block in partition)
+        return [reduce(_add_by_owner, sums, {})]
+
+    try:
+        return tree_sum(blocks.mapPartitions(measure), size, _add_by_owner)
+    finally:
+        if shared is not None:
+            shared.destroy()
+
+
+def iterate(sets: Sequence[TrainingSet], iterations: Sequence[Iteration[Result]]) -> list[Result]:
+    """Run one iteration over each of several sets, such as the folds of a search, and return their results.
+
+    One Spark job serves the next pass of every iteration that has not finished, whatever the number of rows.
+    """
+    running = {id(data): iteration for data, iteration in zip(sets, iterations, strict=True)}
+    results, sums, blocks = {}, dict.fromkeys(running), None
+    while True:
+        passes = {}
+        for owner, measured in sums.items():
+            try:
+                passes[owner] = running[owner].send(measured)
+            except StopIteration as finished:
+                results[owner], blocks = finished.value, None
+        if not passes:
+            return [results[id(data)] for data in sets]
+        if blocks is None:
+            parts = [data._cached_blocks() for data in sets if id(data) in passes]
+            blocks = parts[0].context.union(parts)
+        sums = _run_passes(blocks, passes)
 
 
 def input_columns(spaces: Sequence[FeatureSpace]) -> list[str]:
@@ -128,7 +143,9 @@ def input_columns(spaces: Sequence[FeatureSpace]) -> list[str]:
     return list(dict.fromkeys(column for space in spaces for column in space.input_columns))
 
 
-def training_sets(rows: DataFrame, spaces: Sequence[FeatureSpace], folded: bool = False) -> list[TrainingSet]:
+def training_sets(
+    rows: DataFrame, spaces: Sequence[FeatureSpace], folded: bool = False, classes: int = 2
+) -> list[TrainingSet]:
     """Measure the class sums of all spaces in one pass. If `folded`, space f gets the rows outside fold f."""
 
     def measure(batch: pa.RecordBatch) -> Sums:
@@ -136,8 +153,8 @@ def training_sets(rows: DataFrame, spaces: Sequence[FeatureSpace], folded: bool
         for fit, space in enumerate(spaces):
             own = batch.filter(batch["fold"].to_numpy() != fit) if folded else batch
             entries, labels = space.encode(own), own["label"].to_numpy()
-            by_label = np.stack([entries.column_sums(labels == label) for label in (0, 1)])
-            sums += [np.bincount(labels, minlength=2), by_label, int((entries.values < 0).any())]
+            by_label = np.stack([entries.column_sums(labels == label) for label in range(classes)])
+            sums += [np.bincount(labels, minlength=classes), by_label, int((entries.values < 0).any())]
         return tuple(sums)
 
     totals = sum_over_batches(rows.select("label", *["fold"] * folded, *input_columns(spaces)), measure)

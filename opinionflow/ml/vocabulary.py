@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opinionflow.ml.feature_space import TERMS
@@ -49,15 +49,19 @@ def _is_settled(vocabulary: pa.Table, candidates: pa.Table, max_terms: int) -> b
 def vocabularies(rows: DataFrame, max_terms: int, fits: Fits = Fits()) -> list[pa.Table]:
     """For each fit, (term, total_count, doc_count, idf) of its commonest terms, in order of the terms.
 
-    One top-k by the highest count in any fit serves all fits. It is repeated with more candidates in the rare
-    case that a term beyond them could still belong to some fit's vocabulary.
+    One top-k by the highest count in any fit serves all fits. In the rare case that a term beyond it could still
+    belong to some fit's vocabulary, that fit gets a top-k of its own.
     """
     counts = materialize_if_large(_term_counts(rows, fits)).coalesce(TOP_TERMS_FAN_IN)
-    ranked = counts.orderBy(F.col("term") != "", F.array_max("totals").desc(), "term")
-    wanted = 1 + max_terms * min(len(fits.numbers), CANDIDATES_PER_TERM)
-    while True:
-        candidates = ranked.limit(wanted).toArrow()
-        found = [_commonest(candidates, fit, max_terms) for fit in fits.numbers]
-        if candidates.num_rows < wanted or all(_is_settled(own, candidates, max_terms) for own in found):
-            return [own.sort_by("term") for own in found]
-        wanted *= CANDIDATES_PER_TERM
+
+    def top(total: Column, count: int) -> pa.Table:
+        return counts.orderBy(F.col("term") != "", total.desc(), "term").limit(1 + count).toArrow()
+
+    wanted = max_terms * min(len(fits.numbers), CANDIDATES_PER_TERM)
+    candidates, found = top(F.array_max("totals"), wanted), []
+    for fit in fits.numbers:
+        own = _commonest(candidates, fit, max_terms)
+        if candidates.num_rows > wanted and not _is_settled(own, candidates, max_terms):
+            own = _commonest(top(F.col("totals")[fit], max_terms), fit, max_terms)
+        found.append(own.sort_by("term"))
+    return found

@@ -106,14 +106,18 @@ def nearest_share(share: float, size: int) -> int:
     return math.floor(Fraction(str(share)) * size + Fraction(1, 2))
 
 
+def _ranked(df: DataFrame, stratum: str, digest: Column) -> DataFrame:
+    """The plan for many strata: each row's `_rank` from 1 in its stratum, and the stratum's `_size`."""
+    return accumulate(df, [stratum], [digest], sums={"_rank": F.lit(1)}, totals={"_size": F.lit(1)})
+
+
 def stratified_split(df: DataFrame, stratum: str, digest: Column, test_share: float) -> DataFrame:
     """Add `split`: 'test' for the first `test_share` of each stratum, to the nearest row, else 'train'."""
     try:
         cuts = find_cuts(df, F.col(stratum), digest, lambda size: [nearest_share(test_share, size)])
     except TooManyStrata:
-        ranked = accumulate(df, [stratum], [digest], sums={"_rank": F.lit(1)}, totals={"_size": F.lit(1)})
         test_size = F.round(F.col("_size") * F.lit(str(test_share)).cast("decimal(13,12)"))
-        return _with_split(ranked, F.col("_rank") <= test_size).drop("_rank", "_size")
+        return _with_split(_ranked(df, stratum, digest), F.col("_rank") <= test_size).drop("_rank", "_size")
     return _with_split(df, cuts.passed(F.col(stratum), digest) == 0)
 
 
@@ -129,11 +133,18 @@ def _with_split(df: DataFrame, is_test: Column) -> DataFrame:
 
 def stratified_folds(df: DataFrame, stratum: str, digest: Column, folds: int) -> DataFrame:
     """Add `fold`: of a stratum's n rows in digest order, row i from 0 is in fold floor(folds * i / n)."""
-    cuts = find_cuts(df, F.col(stratum), digest, lambda size: [-(-fold * size // folds) for fold in range(1, folds)])
+    try:
+        cuts = find_cuts(df, F.col(stratum), digest, lambda n: [-(-fold * n // folds) for fold in range(1, folds)])
+    except TooManyStrata:
+        fold = F.expr(f"{folds} * (_rank - 1) div _size").cast("int")
+        return _ranked(df, stratum, digest).withColumn("fold", fold).drop("_rank", "_size")
     return df.withColumn("fold", cuts.passed(F.col(stratum), digest))
 
 
 def sample_exactly(df: DataFrame, size: int, digest: Column, stratum: str | None = None) -> DataFrame:
     """The first `size` rows in digest order, of every stratum if one is named; all rows if there are fewer."""
     group = F.col(stratum) if stratum else F.lit(0)
-    return df.where(find_cuts(df, group, digest, lambda _: [size]).passed(group, digest) == 0)
+    try:
+        return df.where(find_cuts(df, group, digest, lambda _: [size]).passed(group, digest) == 0)
+    except TooManyStrata:
+        return _ranked(df, stratum, digest).where(F.col("_rank") <= size).drop("_rank", "_size")

@@ -110,8 +110,15 @@ def history_entries(log: list[dict]) -> list[dict]:
     return entries
 
 
-def in_seeded_order(rows: list[dict]) -> list[dict]:
-    return sorted(rows, key=lambda row: hashlib.sha256(f"42:{row['review_id']}".encode()).hexdigest())
+def first_replies(calls: list[dict]):
+    """A function that gives the first successful recorded call for a task and a text, or None."""
+    latest_first = sorted(calls, key=lambda call: -call["reply_id"])
+    first = {(call["task"], call["input_digest"]): call for call in latest_first if call["reply_text"] is not None}
+    return lambda task, text: first.get((task, hashlib.sha256(text.encode()).hexdigest()))
+
+
+def in_seeded_order(rows: list[dict], seed: str = "42") -> list[dict]:
+    return sorted(rows, key=lambda row: hashlib.sha256(f"{seed}:{row['review_id']}".encode()).hexdigest())
 
 
 def folds(rows: list[dict]) -> list[tuple[list[dict], list[dict]]]:
@@ -226,12 +233,13 @@ def _accelerated(step, start: np.ndarray, iterations: int) -> np.ndarray:
     return point
 
 
-def squared_hinge_svm(x: np.ndarray, y: np.ndarray, c: float = 1.0) -> tuple[np.ndarray, float]:
+def squared_hinge_svm(x: np.ndarray, y: np.ndarray, c: float = 1.0, row_weights=None) -> tuple[np.ndarray, float]:
     """The exact minimiser, by solving for the rows inside the margin until that set stops changing."""
     signs, kernel, inside = 2.0 * y - 1, x @ x.T, np.ones(len(y), bool)
+    row_weights = _balance(y) if row_weights is None else row_weights
     for _ in range(200):
         system = np.ones((inside.sum() + 1,) * 2)
-        system[:-1, :-1], system[-1, -1] = kernel[np.ix_(inside, inside)] + np.diag(0.5 / c / _balance(y)[inside]), 0
+        system[:-1, :-1], system[-1, -1] = kernel[np.ix_(inside, inside)] + np.diag(0.5 / c / row_weights[inside]), 0
         *shares, intercept = np.linalg.solve(system, np.append(signs[inside], 0))
         weights = x[inside].T @ shares
         inside, before = signs * (x @ weights + intercept) < 1, inside
@@ -252,11 +260,12 @@ def logistic_regression(x: np.ndarray, y: np.ndarray, c: float, l1_ratio: float)
         return np.append(shrunk[:-1], moved[-1])
 
     found = _accelerated(step, np.zeros(design.shape[1]), 1_500)
-    return found[:-1], found[-1] - means @ found[:-1]
+    # Without any weight the balanced intercept is exactly 0, and rounding noise must not decide the prediction.
+    return found[:-1], round(found[-1] - means @ found[:-1], 9)
 
 
-def hinge_lower_bound(x: np.ndarray, y: np.ndarray, c: float) -> float:
-    """The value of a feasible point of the dual problem, which no weights can undercut."""
+def _hinge_dual(x: np.ndarray, y: np.ndarray, c: float) -> tuple[float, np.ndarray]:
+    """The value of a feasible point near the optimum of the dual problem, and the weights that it implies."""
     signs, most = 2.0 * y - 1, c * _balance(y)
     signed = (x - x.mean(axis=0)) * signs[:, None]
     kernel = signed @ signed.T
@@ -272,12 +281,23 @@ def hinge_lower_bound(x: np.ndarray, y: np.ndarray, c: float) -> float:
         return feasible
 
     shares = _accelerated(step, np.zeros(len(y)), 600)
-    return shares.sum() - shares @ kernel @ shares / 2
+    return shares.sum() - shares @ kernel @ shares / 2, shares @ signed
+
+
+def svm(x: np.ndarray, y: np.ndarray, c: float, loss: str) -> tuple[np.ndarray, float]:
+    """The minimiser for either loss. The hinge's intercept is the middle of those that are best for its weights."""
+    if loss == "squared_hinge":
+        return squared_hinge_svm(x, y, c)
+    weights = _hinge_dual(x, y, c)[1]
+    kinks = 2.0 * y - 1 - x @ weights
+    losses = np.maximum((2.0 * y - 1) * (kinks - kinks[:, None]), 0) @ _balance(y)
+    best = kinks[losses <= losses.min() * (1 + 1e-9)]
+    return weights, (best.min() + best.max()) / 2
 
 
 def least_objective(x: np.ndarray, y: np.ndarray, loss: str, c: float, l1_ratio: float = 0.0) -> float:
     if loss == "hinge":
-        return hinge_lower_bound(x, y, c)
+        return _hinge_dual(x, y, c)[0]
     best = logistic_regression(x, y, c, l1_ratio) if loss == "logistic" else squared_hinge_svm(x, y, c)
     return objective(x, y, *best, loss, c, l1_ratio)
 

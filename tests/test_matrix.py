@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from opinionflow.ml.evaluation import Confusion
 from opinionflow.ml.matrix import Block, Entries
-from opinionflow.ml.solver import Objective, minimize
+from opinionflow.ml.solver import NotConverged, Objective, minimize
 from opinionflow.ml.svd import leading_directions
 from tests import brute_force
 
@@ -20,10 +20,16 @@ def sparse_matrix(height, width, seed=0):
     return random.random((height, width)) * (random.random((height, width)) < 2 / np.arange(2, width + 2) ** 0.8)
 
 
-def summed_over(x, y):
+def run_over(x, y, iteration):
     design = np.column_stack([x, np.ones(len(x))])
     blocks = [Block(Entries.from_dense(design[half]), y[half]) for half in (slice(0, None, 2), slice(1, None, 2))]
-    return lambda measure, argument, _=1: tuple(map(sum, zip(*[measure(block, argument) for block in blocks])))
+    sums = None
+    while True:
+        try:
+            measure, argument, _ = iteration.send(sums)
+        except StopIteration as finished:
+            return finished.value
+        sums = tuple(map(sum, zip(*[measure(block, argument) for block in blocks])))
 
 
 @settings(max_examples=60, deadline=None, database=None)
@@ -46,7 +52,8 @@ def test_every_loss_comes_close_to_its_minimum(shape, c):
     y = (signal > np.quantile(signal, 0.2)).astype(int)
     balance = tuple(len(y) / (2 * np.bincount(y)))
     kinds = [("hinge", 0), ("squared_hinge", 0), ("logistic", 0), ("logistic", 0.5), ("logistic", 1)]
-    solutions = minimize(summed_over(x, y), [Objective(loss, c, ratio, balance) for loss, ratio in kinds], 3e-3, 2_000)
+    objectives = [Objective(loss, c, ratio, balance) for loss, ratio in kinds]
+    solutions = run_over(x, y, minimize(objectives, 3e-3, [2_000] * len(kinds)))
     for (loss, ratio), solution in zip(kinds, solutions):
         reached = brute_force.objective(x, y, solution.weights, solution.intercept, loss, c, ratio)
         assert solution.converged
@@ -57,7 +64,7 @@ def test_every_loss_comes_close_to_its_minimum(shape, c):
 def test_directions_capture_the_leading_energy(height, width, count):
     x = sparse_matrix(height, width)
     x[: height // 10, width // 2 :] = 0.1
-    directions = leading_directions(summed_over(x, np.zeros(height)), count, seed=1)
+    directions = run_over(x, np.zeros(height), leading_directions(count, seed=1, max_passes=50))
     rank = min(np.linalg.matrix_rank(x), count)
     found, exact = ((x @ directions[:, :rank]) ** 2).sum(axis=0), np.linalg.svd(x, compute_uv=False)[:rank] ** 2
     np.testing.assert_allclose(directions.T @ directions, np.diag(np.arange(count) < rank), atol=1e-9)
@@ -65,6 +72,11 @@ def test_directions_capture_the_leading_energy(height, width, count):
     assert 0.99 * exact.sum() <= found.sum() <= exact.sum() * (1 + 1e-9) and (np.diff(found) <= 0).all()
 
 
+def test_directions_that_have_not_settled_are_refused():
+    with pytest.raises(NotConverged):
+        run_over(sparse_matrix(400, 900), np.zeros(400), leading_directions(20, seed=1, max_passes=1))
+
+
 def test_metrics_of_a_worked_example():
     metrics = Confusion(true_negatives=2, false_positives=1, false_negatives=2, true_positives=5).metrics()
     f1 = (4 / 7, 10 / 13)

@@ -124,6 +124,14 @@ def test_stratified_split_is_exact_on_any_partitioning(spark, strata):
         assert_same_rows(split, ordered)
 
 
+def test_folds_and_samples_take_any_number_of_strata(spark):
+    rows, order = spark.range(400).selectExpr("id AS review_id", "id % 40 AS kind"), seeded_digest("review_id", 42)
+    folds = Counter((row["kind"], row["fold"]) for row in records(sampling.stratified_folds(rows, "kind", order, 5)))
+    assert folds == {(kind, fold): 2 for kind in range(40) for fold in range(5)}
+    drawn = Counter(row["kind"] for row in records(sampling.sample_exactly(rows, 3, order, "kind")))
+    assert drawn == dict.fromkeys(range(40), 3)
+
+
 @pytest.mark.parametrize("per_period", [2, 256])
 def test_cache_replay_equals_a_cache_used_in_order(spark, per_period):
     draw, lifetime = random.Random(6), timedelta(minutes=10)
