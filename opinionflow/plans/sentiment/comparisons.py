@@ -19,7 +19,7 @@ from opinionflow.plans.sentiment.dataset import model_rows
 from opinionflow.plans.sentiment.training import TrainSettings
 from opinionflow.session import map_concurrently
 from opinionflow.sources.local import from_records
-from opinionflow.sources.run_log import RunLog, now
+from opinionflow.sources.run_log import Run, RunLog, now
 from opinionflow.sources.storage import fingerprint, output_folder
 
 COMPARED_MODELS = ("dummy", "linear_svc", "random_forest")
@@ -41,20 +41,19 @@ def compare(rows: DataFrame, variants: dict[str, TrainSettings], run_log: RunLog
     spark, started = rows.sparkSession, now()
     sets = fit_feature_variants(train_rows(rows), [settings.features for settings in variants.values()])
 
-    def judge(settings: TrainSettings) -> Confusion:
+    def judge(settings: TrainSettings) -> tuple[Confusion, Run]:
         data = sets[settings.features]
         data.require_both_labels()
-        return confusions(settings.classifier().fit(data).predict(held_out_rows(rows), data.space))[0]
+        fitted = settings.classifier().fit(data)
+        (confusion,) = confusions(fitted.predict(held_out_rows(rows), data.space))
+        return confusion, settings.as_run(started, confusion.reported(), fitted)
 
     try:
-        judged = dict(zip(variants, map_concurrently(spark, judge, variants.values())))
+        judged, runs = (dict(zip(variants, part)) for part in zip(*map_concurrently(spark, judge, variants.values())))
     finally:
         for data in sets.values():
             data.release()
-    run_log.append(
-        replace(settings.as_run(started, judged[name]), run_id=fingerprint(sorted(settings.tags), name))
-        for name, settings in variants.items()
-    )
+    run_log.append(replace(run, run_id=fingerprint(sorted(run.tags), name)) for name, run in runs.items())
     return [
         {
             "variant": name,

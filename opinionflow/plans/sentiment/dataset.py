@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,9 +13,12 @@ from opinionflow.functions.text import light_clean
 from opinionflow.ml.embeddings import with_embedding
 from opinionflow.ml.feature_fitting import FeatureSettings
 from opinionflow.ml.feature_space import TERMS
+from opinionflow.ml.model import SentimentModel
 from opinionflow.operators.text_cleaning import TextCleaner
-from opinionflow.plans.reviews.preprocess import processed_reviews
-from opinionflow.plans.reviews.split import with_split
+from opinionflow.plans.reviews.clean import CleanSettings
+from opinionflow.plans.reviews.preprocess import PreprocessSettings, preprocess
+from opinionflow.plans.reviews.split import held_out_rows, with_split
+from opinionflow.settings import with_overrides
 from opinionflow.sources.storage import materialize
 from opinionflow.sources.tables import read_table
 
@@ -24,9 +28,48 @@ def with_mean_vector(reviews: DataFrame, lexicon: DataFrame, text_columns: Seque
     return with_embedding(reviews, F.concat_ws(" ", *map(light_clean, text_columns)), lexicon, "review_id")
 
 
-def with_terms(reviews: DataFrame, cleaner: TextCleaner, settings: FeatureSettings) -> DataFrame:
-    """Clean the texts and add their `terms`."""
-    return cleaner.clean(reviews, settings.text_columns, "review_id").withColumn(TERMS, settings.document_terms())
+@dataclass(frozen=True)
+class Preparation:
+    """The steps from raw reviews to the rows that a model reads. They are saved with the model.
+
+    The `cleaned_columns` are cleaned in place. The `text_columns` give the `terms`, and if `embeds` an `embedding`.
+    """
+
+    text_columns: Sequence[str] = FeatureSettings.text_columns
+    cleaned_columns: Sequence[str] = CleanSettings.text_columns
+    min_token_length: int = CleanSettings.min_token_length
+    has_terms: bool = True
+    embeds: bool = False
+    preprocess: PreprocessSettings = PreprocessSettings()
+
+    @staticmethod
+    def for_features(*variants: FeatureSettings) -> Preparation:
+        """The text inputs that any of the variants needs, with default preprocessing and cleaning."""
+        columns = variants[0].text_columns
+        vectorizers = {variant.vectorizer for variant in variants if variant.feature_set != "non_text"}
+        has_terms, embeds = bool(vectorizers - {"word2vec"}), "word2vec" in vectorizers
+        return Preparation(columns, columns, has_terms=has_terms, embeds=embeds)
+
+    @staticmethod
+    def of_model(model: SentimentModel) -> Preparation:
+        return with_overrides(Preparation(), model.preparation)
+
+    def with_text_inputs(self, processed: DataFrame, lexicon: DataFrame) -> DataFrame:
+        rows = processed
+        if self.embeds:
+            rows = with_mean_vector(rows, lexicon, self.text_columns).drop("known_tokens")
+        if self.has_terms:
+            cleaned = TextCleaner(lexicon, self.min_token_length).clean(rows, self.cleaned_columns, "review_id")
+            rows = cleaned.withColumn(TERMS, FeatureSettings(text_columns=self.text_columns).document_terms())
+        return rows
+
+    def rows(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """The prepared rows of the reviews table."""
+        reviews, products, lexicon = (read_table(spark, data_dir, name) for name in ("reviews", "products", "lexicon"))
+        return self.with_text_inputs(preprocess(reviews, products, self.preprocess), lexicon)
+
+    def test_rows(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        return held_out_rows(with_split(materialize(self.rows(spark, data_dir))))
 
 
 def model_rows(spark: SparkSession, data_dir: str, *variants: FeatureSettings, keep_all: bool = False) -> DataFrame:
@@ -35,13 +78,7 @@ def model_rows(spark: SparkSession, data_dir: str, *variants: FeatureSettings, k
     The rows are written once, so that the many passes of fitting read only the columns they use.
     Unless `keep_all` is set, columns that give no features are left out.
     """
-    settings = variants[0]
-    rows, lexicon = processed_reviews(spark, data_dir), read_table(spark, data_dir, "lexicon")
-    vectorizers = {variant.vectorizer for variant in variants if variant.feature_set != "non_text"}
-    if "word2vec" in vectorizers:
-        rows = with_mean_vector(rows, lexicon, settings.text_columns).drop("known_tokens")
-    if vectorizers - {"word2vec"}:
-        rows = with_terms(rows, TextCleaner(lexicon), settings)
+    settings, rows = variants[0], Preparation.for_features(*variants).rows(spark, data_dir)
     unused = [*settings.excluded, *settings.text_columns]
     if all(variant.feature_set == "text_only" for variant in variants):
         unused += chain(*settings.tabular_columns(rows))

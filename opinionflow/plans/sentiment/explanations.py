@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import threading
+from collections.abc import Callable
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +17,8 @@ from opinionflow.ml.search import METHODS
 from opinionflow.operators.profiling import histogram
 from opinionflow.operators.text_cleaning import TextCleaner
 from opinionflow.plans.reviews.clean import CleanSettings
-from opinionflow.plans.reviews.split import draw_sample, held_out_rows
-from opinionflow.plans.sentiment.dataset import model_rows
+from opinionflow.plans.reviews.split import draw_sample
+from opinionflow.plans.sentiment.dataset import Preparation, model_rows
 from opinionflow.plans.sentiment.models import default_training, naive_bayes_model
 from opinionflow.plans.sentiment.tuning import SHORT_NAMES, TuneSettings, tune, tuning_folder
 from opinionflow.session import map_concurrently
@@ -71,18 +73,31 @@ class ReviewTexts:
 
 
 def explain(
-    test: DataFrame, texts: ReviewTexts, folder: str, run_log: RunLog, settings: ExplainSettings, models_under: str = ""
+    prepare: Callable[[Preparation], tuple[DataFrame, ReviewTexts]],
+    folder: str,
+    run_log: RunLog,
+    settings: ExplainSettings,
+    models_under: str = "",
 ) -> DataFrame:
-    """Load each model's latest winner, write its top features and mistakes, and note both with its run."""
-    spark = test.sparkSession
-    if settings.sample_size is not None:
-        test = draw_sample(test, settings.sample_size, settings.seed)
+    """Load each model's latest winner, write its top features and mistakes, and note both with its run.
+
+    `prepare` gives the test rows, and their texts, as a saved model needs them.
+    """
+    spark, preparing = run_log.spark, threading.Lock()
+
+    @cache
+    def inputs(preparation: Preparation) -> tuple[DataFrame, ReviewTexts]:
+        test, texts = prepare(preparation)
+        return test if settings.sample_size is None else draw_sample(test, settings.sample_size, settings.seed), texts
 
     def explain_model(model: str) -> DataFrame:
         run = settings.best_run(run_log, model, models_under)
         if run is None:
             raise LookupError(f"{run_log.path} holds no best run of {model} by {settings.method}")
-        explainer = LinearExplainer(SentimentModel.load(spark, run.artifacts["model"]), test)
+        saved = SentimentModel.load(spark, run.artifacts["model"])
+        with preparing:
+            test, texts = inputs(Preparation.of_model(saved))
+        explainer = LinearExplainer(saved, test)
         top_features = explainer.top_features(settings.top_features)
         mistakes = texts.add_to(explainer.mistakes(settings.mistakes, settings.features_per_mistake))
         tables = {"top_features": top_features.coalesce(1), "misclassified": mistakes}
@@ -97,8 +112,8 @@ def explain(
     )
 
 
-def _texts(spark: SparkSession, data_dir: str) -> ReviewTexts:
-    return ReviewTexts(read_table(spark, data_dir, "reviews"), read_table(spark, data_dir, "lexicon"))
+def _texts(spark: SparkSession, data_dir: str, settings: CleanSettings = CleanSettings()) -> ReviewTexts:
+    return ReviewTexts(read_table(spark, data_dir, "reviews"), read_table(spark, data_dir, "lexicon"), settings)
 
 
 def _naive_bayes_explainer(spark: SparkSession, data_dir: str) -> LinearExplainer:
@@ -121,10 +136,14 @@ def explain_best_models(
     runs = RunLog(spark, run_log or f"{folder}/runs")
     untuned = tuple(model for model in settings.models if settings.best_run(runs, model) is None)
     tuning = TuneSettings(models=untuned, methods=(settings.method,), experiment=settings.experiment)
-    rows = model_rows(spark, data_dir, tuning.features)
     if untuned:
-        tune(rows, f"{folder}/{settings.method}", runs, tuning)
-    return explain(held_out_rows(rows), _texts(spark, data_dir), f"{folder}/explanations", runs, settings)
+        tune(model_rows(spark, data_dir, tuning.features), f"{folder}/{settings.method}", runs, tuning)
+
+    def prepare(preparation: Preparation) -> tuple[DataFrame, ReviewTexts]:
+        cleaning = CleanSettings(min_token_length=preparation.min_token_length)
+        return preparation.test_rows(spark, data_dir), _texts(spark, data_dir, cleaning)
+
+    return explain(prepare, f"{folder}/explanations", runs, settings)
 
 
 def shap_contributions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from opinionflow.ml.explain import display_name
 from opinionflow.ml.feature_fitting import SCALERS, FeatureSettings, fit_base_spaces
 from opinionflow.ml.feature_space import CATEGORY_PREFIX, MISSING_CATEGORY, NUMERIC_PREFIX, TEXT_PREFIX
 from opinionflow.ml.selection import best_first, chi_squared, fit_features
+from opinionflow.ml.training_set import training_sets
 from opinionflow.ml.vocabulary import vocabularies
 from opinionflow.operators.joins import lookup_join
 from opinionflow.operators.ordering import number_rows
@@ -140,8 +141,9 @@ def assemble_feature_matrix(spark: SparkSession, data_dir: str, feature_set: str
 
 def select_best_features(spark: SparkSession, data_dir: str, count: int = DEFAULTS.top_features) -> DataFrame:
     """Score every feature against the label by chi-squared, and mark the best 5,000."""
-    settings = FeatureSettings(selection="none")
-    data = fit_features(train_rows(model_rows(spark, data_dir, settings)), settings)
+    settings = FeatureSettings(top_features=count)
+    train = train_rows(model_rows(spark, data_dir, settings))
+    (data,) = training_sets(train, fit_base_spaces(train, settings))
     names, scores = data.space.names(), chi_squared(data)
     columns = {
         "feature": names,
@@ -150,7 +152,12 @@ def select_best_features(spark: SparkSession, data_dir: str, count: int = DEFAUL
         "selected": np.isin(np.arange(len(names)), best_first(scores, names, count)),
     }
     scored = from_columns(spark, columns, "feature string, display_name string, chi2 double, selected boolean")
-    return scored.where(~F.isnan("chi2"))
+    scored = scored.where(~F.isnan("chi2"))
+    if sum(map(len, data.space.categories.values())) != count:
+        return scored
+    # The categories may have been narrowed down to those that can be selected. The others stay on the cluster.
+    others = tabular.category_scores(train, list(data.space.categories)).join(F.broadcast(scored), "feature", "anti")
+    return scored.union(others.select("feature", F.concat_ws("_", "column_name", "category"), "chi2", F.lit(False)))
 
 
 def _components(spark: SparkSession, data_dir: str, settings: FeatureSettings) -> DataFrame:

@@ -8,15 +8,24 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opinionflow.ml.classifiers import CoinToss, LinearClassifier, LinearSvm, LogisticRegression, NaiveBayes, fit_linear
+from opinionflow.ml.classifiers import (
+    MAX_PASSES,
+    CoinToss,
+    LinearClassifier,
+    LinearSvm,
+    LogisticRegression,
+    NaiveBayes,
+    fit_linear,
+)
 from opinionflow.ml.evaluation import METRICS_SCHEMA, Confusion, confusions
 from opinionflow.ml.feature_fitting import FeatureSettings
 from opinionflow.ml.forest import RandomForest
 from opinionflow.ml.model import SentimentModel
 from opinionflow.ml.selection import fit_features
+from opinionflow.ml.solver import NotConverged
 from opinionflow.ml.training_set import TrainingSet
 from opinionflow.plans.reviews.split import held_out_rows, split_labels, train_rows
-from opinionflow.plans.sentiment.dataset import model_rows
+from opinionflow.plans.sentiment.dataset import Preparation, model_rows
 from opinionflow.sources.local import from_columns, from_records
 from opinionflow.sources.storage import output_folder
 
@@ -55,12 +64,13 @@ def naive_bayes_weights(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def naive_bayes_predictions(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Score the test reviews with the model saved in `model_dir`, or else with freshly fitted naive Bayes weights."""
-    rows = model_rows(spark, data_dir, FeatureSettings())
     if model_dir:
         model = SentimentModel.load(spark, model_dir)
+        test = Preparation.of_model(model).test_rows(spark, data_dir)
     else:
-        model = naive_bayes_model(fit_features(train_rows(rows), FeatureSettings()))
-    return model.predict(held_out_rows(rows)).select("review_id", "label", "score", "predicted")
+        data, test = default_training(spark, data_dir)
+        model = naive_bayes_model(data)
+    return model.predict(test).select("review_id", "label", "score", "predicted")
 
 
 def evaluate_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,6 +92,8 @@ def _weights(spark: SparkSession, data_dir: str, kind: str, classifiers: Mapping
     with data:
         data.require_both_labels()
         fitted = fit_linear(data, list(classifiers.values()))
+    if not all(model.converged for model in fitted):
+        raise NotConverged("the weights did not settle; raise max_passes")
     names = [*data.space.names(), INTERCEPT]
     columns = {
         kind: [name for name in classifiers for _ in names],
@@ -91,14 +103,18 @@ def _weights(spark: SparkSession, data_dir: str, kind: str, classifiers: Mapping
     return from_columns(spark, columns, f"{kind} string, feature string, weight double")
 
 
-def fit_linear_svm(spark: SparkSession, data_dir: str, c: float = 1.0) -> DataFrame:
+def fit_linear_svm(spark: SparkSession, data_dir: str, c: float = 1.0, max_passes: int = MAX_PASSES) -> DataFrame:
     """The weights of class-balanced linear support vector machines with hinge and squared hinge loss."""
-    return _weights(spark, data_dir, "loss", {loss: LinearSvm(c, loss) for loss in ("hinge", "squared_hinge")})
+    losses = {loss: LinearSvm(c, loss, max_passes=max_passes) for loss in ("hinge", "squared_hinge")}
+    return _weights(spark, data_dir, "loss", losses)
 
 
-def fit_logistic_regression(spark: SparkSession, data_dir: str, c: float = 10.0) -> DataFrame:
+def fit_logistic_regression(
+    spark: SparkSession, data_dir: str, c: float = 10.0, max_passes: int = MAX_PASSES
+) -> DataFrame:
     """The weights of class-balanced logistic regression with a ridge and with an elastic-net penalty."""
-    penalties = {"l2": LogisticRegression(c, l1_ratio=0.0), "elastic_net": LogisticRegression(c, l1_ratio=0.5)}
+    ratios = {"l2": 0.0, "elastic_net": 0.5}
+    penalties = {name: LogisticRegression(c, ratio, max_passes=max_passes) for name, ratio in ratios.items()}
     return _weights(spark, data_dir, "penalty", penalties)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
@@ -10,19 +11,21 @@ from typing import Any
 from pyspark.ml import Estimator, Pipeline, Transformer
 from pyspark.sql import DataFrame, SparkSession
 
-from opinionflow.ml.classifiers import Classifier, make_classifier
-from opinionflow.ml.evaluation import Confusion, confusions
+from opinionflow.ml.classifiers import Classifier, Fitted, LinearSvm, has_converged, make_classifier
+from opinionflow.ml.evaluation import confusions
 from opinionflow.ml.feature_fitting import FeatureSettings
 from opinionflow.ml.model import SentimentModel
 from opinionflow.ml.selection import fit_features
 from opinionflow.plans.reviews.split import held_out_rows, train_rows
-from opinionflow.plans.sentiment.dataset import model_rows
+from opinionflow.plans.sentiment.dataset import Preparation, model_rows
 from opinionflow.session import run_concurrently
 from opinionflow.sources.run_log import TRAINING_EXPERIMENT, Run, RunLog, now
 from opinionflow.sources.sinks import write_table
-from opinionflow.sources.storage import fingerprint, materialize, output_folder, write_json
+from opinionflow.sources.storage import materialize, output_folder, write_json
 
 Step = Estimator | Transformer
+# The tag of runs with the default features and classifier, by which reports find the final model.
+FINAL_TAG = {"final": "selectk_5000"}
 
 
 @dataclass(frozen=True)
@@ -33,7 +36,7 @@ class TrainSettings:
     model: str = "linear_svc"
     params: Mapping[str, Any] = field(default_factory=dict)
     experiment: str = TRAINING_EXPERIMENT
-    tags: Mapping[str, str] = field(default_factory=lambda: {"final": "selectk_5000"})
+    tags: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self):
         self.classifier()
@@ -41,7 +44,8 @@ class TrainSettings:
     def classifier(self) -> Classifier:
         return make_classifier(self.model, self.params)
 
-    def as_run(self, started: datetime, confusion: Confusion) -> Run:
+    def as_run(self, started: datetime, metrics: Mapping[str, float], fitted: Fitted) -> Run:
+        """A new run. Its parameter `converged` is false if the fit was stopped by its `max_passes`."""
         features = self.features
         params = {
             "feature_set": features.feature_set,
@@ -53,9 +57,11 @@ class TrainSettings:
             "n_top_features": features.top_features if features.selects else None,
             "n_components": features.components if features.compresses else None,
             **{f"model_{name}": value for name, value in asdict(self.classifier()).items()},
+            "converged": has_converged(fitted),
         }
         name = f"{features.feature_set}__{self.model}__{features.vectorizer}"
-        return Run(self.experiment, name, started, params, confusion.reported(), dict(self.tags))
+        is_final = not self.tags and (features, self.classifier()) == (FeatureSettings(), LinearSvm())
+        return Run(self.experiment, name, started, params, metrics, dict(FINAL_TAG if is_final else self.tags))
 
 
 def fit_model(train: DataFrame, settings: TrainSettings, steps: Sequence[Step] = ()) -> SentimentModel:
@@ -65,27 +71,48 @@ def fit_model(train: DataFrame, settings: TrainSettings, steps: Sequence[Step] =
         train = materialize(fitted_steps.transform(train))
     with fit_features(train, settings.features) as data:
         data.require_both_labels()
-        return SentimentModel(data.space, settings.classifier().fit(data), data.means, fitted_steps)
+        preparation = asdict(Preparation.for_features(settings.features))
+        return SentimentModel(data.space, settings.classifier().fit(data), data.means, fitted_steps, preparation)
 
 
-def train_and_test(
-    rows: DataFrame, folder: str, run_log: RunLog, settings: TrainSettings, steps: Sequence[Step] = ()
-) -> DataFrame:
-    """Write `model`, `predictions`, `metrics.json` and `confusion_matrix.json`, log the run, return the predictions.
+class TrainingFolder:
+    """The outputs of one training. They lie under the run's own id, so no later training changes what a run names.
 
-    The run is identified by its folder, so training into a folder again replaces both the files and the run.
+    The folder itself gets a copy of the latest reports, and `artifacts.json` with the places of the latest outputs.
     """
-    spark, started = rows.sparkSession, now()
-    artifacts = {name: f"{folder}/{name}" for name in ("model", "predictions", "metrics.json", "confusion_matrix.json")}
-    model = fit_model(train_rows(rows), settings, steps)
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark, self._folder, self._run_id = spark, folder, uuid.uuid4().hex
+        names = ("model", "predictions", "metrics.json", "confusion_matrix.json")
+        self._artifacts = {name: f"{folder}/trainings/{self._run_id}/{name}" for name in names}
+
+    def save(self, model: SentimentModel, scored: DataFrame) -> DataFrame:
+        """Store the model and its predictions, and return those as read back."""
+        return run_concurrently(
+            self._spark,
+            lambda: write_table(scored, self._artifacts["predictions"]),
+            lambda: model.save(self._spark, self._artifacts["model"]),
+        )[0]
+
+    def report(self, run: Run, confusion_matrix: Any, run_log: RunLog) -> None:
+        metrics = {name: run.params[name] for name in ("vectorizer", "converged")} | dict(run.metrics)
+        for name, content in {"metrics.json": metrics, "confusion_matrix.json": confusion_matrix}.items():
+            write_json(self._spark, self._artifacts[name], content)
+            write_json(self._spark, f"{self._folder}/{name}", content)
+        write_json(self._spark, f"{self._folder}/artifacts.json", self._artifacts)
+        run_log.append([replace(run, run_id=self._run_id, artifacts=self._artifacts)])
+
+
+def train_and_test(
+    rows: DataFrame, folder: str, run_log: RunLog, settings: TrainSettings, preparation: Preparation
+) -> DataFrame:
+    """Fit and test a model on rows that were prepared so, store it as a new run, and return the predictions."""
+    outputs, started = TrainingFolder(rows.sparkSession, folder), now()
+    model = replace(fit_model(train_rows(rows), settings), preparation=asdict(preparation))
     scored = model.predict(held_out_rows(rows)).select("review_id", "label", "score", "predicted")
-    predictions, _ = run_concurrently(
-        spark, lambda: write_table(scored, artifacts["predictions"]), lambda: model.save(spark, artifacts["model"])
-    )
+    predictions = outputs.save(model, scored)
     (confusion,) = confusions(predictions)
-    write_json(spark, artifacts["metrics.json"], {"vectorizer": settings.features.vectorizer, **confusion.reported()})
-    write_json(spark, artifacts["confusion_matrix.json"], confusion._asdict())
-    run_log.append([replace(settings.as_run(started, confusion), run_id=fingerprint(folder), artifacts=artifacts)])
+    outputs.report(settings.as_run(started, confusion.reported(), model.classifier), confusion._asdict(), run_log)
     return predictions
 
 
@@ -101,5 +128,5 @@ def train_sentiment_model(
     The run table is `runs` in the output folder, unless `run_log` names one that several jobs share.
     """
     folder = output_folder(spark, "sentiment_model", output_dir)
-    rows = model_rows(spark, data_dir, settings.features)
-    return train_and_test(rows, folder, RunLog(spark, run_log or f"{folder}/runs"), settings)
+    rows, runs = model_rows(spark, data_dir, settings.features), RunLog(spark, run_log or f"{folder}/runs")
+    return train_and_test(rows, folder, runs, settings, Preparation.for_features(settings.features))

@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 import threading
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,14 +26,14 @@ from opinionflow.plans.reviews.preprocess import PreprocessSettings, save_proces
 from opinionflow.plans.reviews.processed_report import write_processed_report
 from opinionflow.plans.reviews.raw_report import write_raw_report
 from opinionflow.plans.reviews.split import SplitSettings, held_out_rows, save_split, write_splits
-from opinionflow.plans.sentiment.dataset import with_mean_vector
+from opinionflow.plans.sentiment.dataset import Preparation, with_mean_vector
 from opinionflow.plans.sentiment.explanations import ExplainSettings, ReviewTexts, explain
 from opinionflow.plans.sentiment.training import TrainSettings, train_and_test
 from opinionflow.plans.sentiment.tuning import TuneSettings, tune
 from opinionflow.session import map_concurrently
 from opinionflow.settings import require_choice
 from opinionflow.sources.landing import listing_digest, read_folder
-from opinionflow.sources.review_files import FILE_PATTERN
+from opinionflow.sources.review_files import FILE_PATTERN, REVIEW_FILES
 from opinionflow.sources.run_log import RunLog
 from opinionflow.sources.sinks import read_csv, write_table
 from opinionflow.sources.storage import fingerprint, materialize, output_folder, read_json_or_none, write_json
@@ -137,7 +137,7 @@ class Workflow:
 
     def _table(self, name: str) -> DataFrame:
         if name == "raw_files" and self.settings.landing_dir:
-            return read_folder(self.spark, self.settings.landing_dir, FILE_PATTERN)
+            return read_folder(self.spark, self.settings.landing_dir, REVIEW_FILES)
         if name == "products" and self.settings.products_csv:
             return read_csv(self.spark, self.settings.products_csv, SCHEMAS[name])
         return read_table(self.spark, self.data_dir, name)
@@ -150,6 +150,11 @@ class Workflow:
             rows = rows.withColumn(TERMS, features.document_terms())
         return materialize(rows.drop(*features.excluded, *features.text_columns))
 
+    def _preparation(self, features: FeatureSettings) -> Preparation:
+        clean = self.settings.clean
+        cleaning = {"cleaned_columns": clean.text_columns, "min_token_length": clean.min_token_length}
+        return replace(Preparation.for_features(features), preprocess=self.settings.preprocess, **cleaning)
+
     def _ingest(self, folder: str) -> DataFrame:
         return load_review_files(self._table("raw_files"), folder, numbered=True)
 
@@ -169,15 +174,17 @@ class Workflow:
         return write_splits(clean_lightly(self.reviews("split"), self.settings.clean.text_columns), f"{folder}/reviews")
 
     def _train(self, folder: str) -> None:
-        train_and_test(self._model_rows(self.settings.train.features), folder, self.run_log, self.settings.train)
+        settings, features = self.settings.train, self.settings.train.features
+        train_and_test(self._model_rows(features), folder, self.run_log, settings, self._preparation(features))
 
     def _tune(self, folder: str) -> None:
-        tune(self._model_rows(self.settings.tune.features), folder, self.run_log, self.settings.tune)
+        settings, features = self.settings.tune, self.settings.tune.features
+        tune(self._model_rows(features), folder, self.run_log, settings, self._preparation(features))
 
     def _explain(self, folder: str) -> None:
         test = held_out_rows(self._model_rows(self.settings.tune.features))
         texts = ReviewTexts(self.reviews("split"), self._table("lexicon"), self.settings.clean)
-        explain(test, texts, folder, self.run_log, self.settings.explain, models_under=self.folder("tune"))
+        explain(lambda _: (test, texts), folder, self.run_log, self.settings.explain, models_under=self.folder("tune"))
 
     def _raw_report(self, folder: str) -> None:
         write_raw_report(self.reviews("ingest"), self._table("products"), folder)
@@ -197,7 +204,8 @@ def sentiment_end_to_end(
     workflow.run(*MAIN_STAGES)
     text = F.col(settings.clean.text_columns[0])
     cleaned, light = (held_out_rows(workflow.reviews(stage)) for stage in ("clean", "clean_light"))
-    predicted = spark.read.schema("review_id bigint, predicted int").parquet(f"{workflow.folder('train')}/predictions")
+    artifacts = read_json_or_none(spark, f"{workflow.folder('train')}/artifacts.json")
+    predicted = spark.read.schema("review_id bigint, predicted int").parquet(artifacts["predictions"])
     return (
         cleaned.select("review_id", "product_id", "label", text.alias("clean_text"))
         .join(light.select("review_id", text.alias("light_text")), "review_id")

@@ -3,25 +3,27 @@
 from __future__ import annotations
 
 import json
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.ml.feature import SQLTransformer
 
 from opinionflow import jobs
-from opinionflow.ml import passes, training_set
-from opinionflow.ml.classifiers import LinearSvm
+from opinionflow.ml import feature_fitting, forest, passes, training_set
+from opinionflow.ml.classifiers import LinearSvm, LogisticRegression, fit_linear
 from opinionflow.ml.custom_steps import RowFunction
 from opinionflow.ml.feature_fitting import FeatureSettings
 from opinionflow.ml.model import SentimentModel
-from opinionflow.ml.selection import fit_features
+from opinionflow.ml.selection import fit_features, fit_fold_features
+from opinionflow.ml.solver import NotConverged
 from opinionflow.plans.reviews.split import held_out_rows, train_rows
 from opinionflow.plans.sentiment.custom_features import example_steps
 from opinionflow.plans.sentiment.dataset import model_rows
 from opinionflow.plans.sentiment.training import TrainSettings, fit_model
 from opinionflow.sources.run_log import RunLog
 from tests import brute_force
-from tests.support import assert_same_rows, lose_executor_data, model_inputs, records, stated
+from tests.support import assert_same_rows, lose_executor_data, model_inputs, records, stated, table_rows
 
 
 @pytest.fixture(scope="module")
@@ -68,16 +70,88 @@ def test_fitting_across_tasks_survives_lost_blocks(spark, rows, tiny, monkeypatc
     train, _, x, _, names = tiny
     with fit_features(train_rows(rows).repartition(8), FeatureSettings()) as data:
 
-        def lose_blocks_and_sum(partial_sums, bytes_each):
+        def lose_blocks_and_sum(partial_sums, *how):
             lose_executor_data(spark)
             assert partial_sums.getNumPartitions() == 8
-            return passes.tree_sum(partial_sums, bytes_each)
+            return passes.tree_sum(partial_sums, *how)
 
         monkeypatch.setattr(training_set, "tree_sum", lose_blocks_and_sum)
-        fitted = LinearSvm().fit(data)
-    weight_of, y = dict(zip(data.space.names(), fitted.weights)), brute_force.labels(train)
-    reached = brute_force.objective(x, y, np.array([weight_of[n] for n in names]), fitted.intercept, "squared_hinge", 1)
-    assert reached <= 1.01 * brute_force.least_objective(x, y, "squared_hinge", 1)
+        models = fit_linear(data, [LinearSvm(), LogisticRegression()])
+    for loss, fitted in zip(("squared_hinge", "logistic"), models):
+        weight_of, y = dict(zip(data.space.names(), fitted.weights)), brute_force.labels(train)
+        reached = brute_force.objective(x, y, np.array([weight_of[n] for n in names]), fitted.intercept, loss, 1)
+        assert reached <= 1.01 * brute_force.least_objective(x, y, loss, 1)
+
+
+def test_every_training_is_a_run_whose_model_reproduces_its_predictions(spark, tiny_dir, tmp_path):
+    variants = [
+        TrainSettings(FeatureSettings(text_columns=("review_text",))),
+        TrainSettings(FeatureSettings(vectorizer="word2vec", selection="none"), params={"max_passes": 2}),
+    ]
+    predictions = [records(jobs.train_sentiment_model(spark, tiny_dir, tmp_path, settings)) for settings in variants]
+    runs = RunLog(spark, tmp_path / "runs").read().orderBy("start_time").collect()
+    assert [(run.tags, run.params["converged"]) for run in runs] == [({}, "True"), ({}, "False")]
+    for run, expected in zip(runs, predictions):
+        assert_same_rows(jobs.naive_bayes_predictions(spark, tiny_dir, run.artifacts["model"]), expected)
+
+
+def test_unfinished_weights_are_refused(spark, tiny_dir):
+    with pytest.raises(NotConverged):
+        jobs.fit_linear_svm(spark, tiny_dir, max_passes=2)
+
+
+def test_a_model_of_the_star_ratings_matches_exact_fits_and_reloads(spark, tiny_dir, tiny, rows, tmp_path):
+    ratings = {row["review_id"]: row["label_rating"] for row in table_rows(tiny_dir, "reviews")}
+    train, test = ([{**row, "label": int(float(ratings[row["review_id"]]))} for row in part] for part in tiny[:2])
+    x_train, x_test, _ = brute_force.matrices(train, test, keep=900)
+    y, truth, exact = brute_force.labels(train), brute_force.labels(test), []
+    for stars in range(1, 6):
+        row_weights = np.where(y == stars, len(y) / 5 / (y == stars).sum(), 1)
+        weights, intercept = brute_force.squared_hinge_svm(x_train, (y == stars).astype(int), 1, row_weights)
+        exact.append(x_test @ weights + intercept)
+    settings = TrainSettings(FeatureSettings(top_features=900))
+    found = jobs.train_chosen_label_model(spark, tiny_dir, tmp_path, settings=settings)
+    scores, predicted = column(found, "scores"), column(found, "predicted")
+    assert list(column(found, "target")) == list(truth) and (predicted == scores.argmax(axis=1) + 1).all()
+    assert np.abs(scores - np.transpose(exact)).mean() < 0.02
+    assert np.mean(predicted == np.argmax(exact, axis=0) + 1) > 0.95
+    (run,) = RunLog(spark, tmp_path / "runs").read().collect()
+    assert run.metrics["test_f1_macro"] == round(brute_force.macro_f1(truth, predicted), 4)
+    cells = json.loads((tmp_path / "confusion_matrix.json").read_text())["cells"]
+    assert {(cell["target"], cell["predicted"]): cell["count"] for cell in cells} == Counter(zip(truth, predicted))
+    reloaded = SentimentModel.load(spark, run.artifacts["model"]).predict(held_out_rows(rows))
+    assert list(column(reloaded, "predicted")) == list(predicted)
+
+
+def test_a_text_label_is_no_feature_and_bad_labels_are_rejected(spark, tiny_dir, tmp_path):
+    found = jobs.train_chosen_label_model(spark, tiny_dir, tmp_path, "skin_type")
+    model = SentimentModel.load(spark, json.loads((tmp_path / "artifacts.json").read_text())["model"])
+    assert set(column(found, "predicted")) <= set(model.classifier.classes)
+    assert not {"skin_type", "label", "target"} & set(model.space.input_columns)
+    with pytest.raises(ValueError, match="unknown label column"):
+        jobs.train_chosen_label_model(spark, tiny_dir, label_column="absent")
+    with pytest.raises(ValueError, match="from 2 to"):
+        jobs.train_chosen_label_model(spark, tiny_dir, label_column="primary_category")
+
+
+def test_any_number_of_categories_can_be_selected_from(spark, tiny_dir, rows, monkeypatch):
+    def selections():
+        folded = train_rows(rows).withColumn("fold", rows.review_id % 2)
+        sets = fit_fold_features(folded, FeatureSettings("non_text", top_features=6), 2)
+        return records(jobs.select_best_features(spark, tiny_dir, 30)), [data.space.names() for data in sets]
+
+    scores, names = selections()
+    monkeypatch.setattr(feature_fitting, "MAX_CATEGORIES", 10)
+    scores_on_the_cluster, names_on_the_cluster = selections()
+    assert_same_rows(scores_on_the_cluster, scores)
+    assert names_on_the_cluster == names
+
+
+def test_a_forest_is_grown_on_a_bounded_number_of_rows(rows, monkeypatch):
+    sizes = []
+    monkeypatch.setattr(forest, "checkpointed", lambda vectors: sizes.append(vectors.count()) or vectors)
+    fit_model(train_rows(rows), TrainSettings(model="random_forest", params={"trees": 2, "max_rows": 50}))
+    assert sizes == [50]
 
 
 def test_training_matches_the_exact_model_and_stores_everything(spark, either_dir, tmp_path):
@@ -192,26 +266,38 @@ def test_vectorizers_are_compared(spark, tiny_dir, tiny):
     assert not inputs
 
 
-def test_selections_are_compared(spark, tiny_dir, tiny):
-    train, test, x_train, x_test, _ = tiny
-    directions = np.linalg.svd(x_train, full_matrices=False)[2].T
-    found = jobs.compare_feature_selection(spark, tiny_dir)
-    assert found.count() == 9
-    for row in found.collect():
-        matrices = x_train, x_test
-        if row.variant.startswith(("svd", "both")):
-            matrices = [x @ directions[:, : int(row.variant[-3:])] for x in matrices]
-        assert row.f1_macro == pytest.approx(brute_force.svm_f1(train, test, *matrices), abs=margin(test))
-
-
-def test_models_are_compared(spark, data_dir):
+@pytest.fixture(scope="module")
+def sample(data_dir):
+    return model_inputs(data_dir)
+
+
+def test_selections_are_compared(spark, data_dir, sample):
+    train, test = sample
+    everything, best = (brute_force.matrices(train, test, keep=keep)[:2] for keep in (None, 5_000))
+    assert 5_000 < everything[0].shape[1] < 15_000
+    energies, left = np.linalg.eigh(everything[0] @ everything[0].T)
+    directions = everything[0].T @ (left[:, :-301:-1] / np.sqrt(energies[:-301:-1]))
+    inputs = {"all": everything, "5000": best}
+    inputs |= {str(count): [x @ directions[:, :count] for x in everything] for count in (100, 200, 300)}
+    exact = {name: brute_force.svm_f1(train, test, *matrices) for name, matrices in inputs.items()}
+    found = {row.variant: row.f1_macro for row in jobs.compare_feature_selection(spark, data_dir).collect()}
+    assert len(found) == 9 and found["selectk_5000"] != found["none"]
+    for variant, f1 in found.items():
+        tolerance = 0.03 if variant.startswith(("svd", "both")) else 0.005
+        assert f1 == pytest.approx(exact.get(variant.rpartition("_")[2], exact["all"]), abs=tolerance)
+
+
+def test_models_are_compared(spark, data_dir, sample):
     f1 = {(row.feature_set, row.model): row.f1_macro for row in jobs.compare_models(spark, data_dir).collect()}
-    truth = brute_force.labels(model_inputs(data_dir)[1])
+    truth = brute_force.labels(sample[1])
     dummy = brute_force.macro_f1(truth, np.ones_like(truth))
     assert len(f1) == 9
     assert [score for (_, model), score in f1.items() if model == "dummy"] == [pytest.approx(dummy)] * 3
     for feature_set in ("text_only", "all_features"):
         assert min(f1[feature_set, "linear_svc"], f1[feature_set, "random_forest"]) > dummy + 0.1
+    for feature_set, max_terms in (("non_text", 0), ("all_features", 50_000)):
+        exact = brute_force.svm_f1(*sample, *brute_force.matrices(*sample, max_terms)[:2])
+        assert f1[feature_set, "linear_svc"] == pytest.approx(exact, abs=0.01)
 
 
 def test_contributions_of_the_top_features_are_binned(spark, odd_dir):

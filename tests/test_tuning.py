@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import json
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 
 from opinionflow import jobs
+from opinionflow.ml import search, training_set
+from opinionflow.ml.evaluation import Confusion
 from opinionflow.ml.fits import Fits
 from opinionflow.ml.grids import expand_grid, expand_values
 from opinionflow.ml.model import SentimentModel
-from opinionflow.ml.search import halving_sizes
+from opinionflow.ml.search import METHODS, Searcher, Validated, halving_sizes
 from opinionflow.ml.vocabulary import vocabularies
 from opinionflow.plans.sentiment import explanations
 from opinionflow.plans.sentiment.explanations import ExplainSettings
@@ -76,7 +79,7 @@ def test_grid_search_scores_are_exact(spark, either_dir, tmp_path):
 
 def test_halving_from_few_rows_is_exact(spark, data_dir):
     found = {(row.round_no, row.place): row for row in jobs.halving_random_search(spark, data_dir).collect()}
-    train, alive = brute_force.in_seeded_order(model_inputs(data_dir)[0]), NAIVE_BAYES_GRID
+    train, alive = brute_force.in_seeded_order(model_inputs(data_dir)[0], "42:halving"), NAIVE_BAYES_GRID
     for step, survivors in enumerate([10, 4, 2, 0]):
         means = fold_scores(train[: 20 * 3**step], brute_force.naive_bayes, alive).mean(axis=1)
         standing = sorted(zip(means, alive), key=lambda pair: -round(pair[0], 9))
@@ -95,9 +98,9 @@ def test_halving_keeps_the_best_third(spark, tiny_dir):
         assert {(row.c, row.loss) for row in later} == {(row.c, row.loss) for row in earlier[: len(later)]}
     train = brute_force.in_seeded_order(model_inputs(tiny_dir)[0])
     for step, rows in enumerate(steps):
-        smooth, size = [row for row in rows if row.loss == "squared_hinge"], len(train) // 9 * 3**step
-        exact = fold_scores(train[:size], brute_force.squared_hinge_svm, [[row.c] for row in smooth]).mean(axis=1)
-        assert [row.mean_score for row in smooth] == pytest.approx(exact, abs=0.02 + size**-0.5)
+        size = len(train) // 9 * 3**step
+        exact = fold_scores(train[:size], brute_force.svm, [(row.c, row.loss) for row in rows]).mean(axis=1)
+        assert [row.mean_score for row in rows] == pytest.approx(exact, abs=0.02 + size**-0.5)
         assert {row.n_rows for row in rows} == {size}
 
 
@@ -105,9 +108,9 @@ def test_random_search_draws_ten_different_candidates(spark, tiny_dir):
     found, train = jobs.random_search(spark, tiny_dir).collect(), model_inputs(tiny_dir)[0]
     assert [row.draw_no for row in found] == list(range(1, 11)) and len({(row.c, row.l1_ratio) for row in found}) == 10
     (best,) = [row for row in found if row.is_best]
-    exact = fold_scores(train, brute_force.logistic_regression, [(best.c, best.l1_ratio)]).mean()
+    exact = fold_scores(train, brute_force.logistic_regression, [(row.c, row.l1_ratio) for row in found]).mean(axis=1)
     assert best.mean_score == max(row.mean_score for row in found)
-    assert best.mean_score == pytest.approx(exact, abs=0.02 + len(train) ** -0.5)
+    assert [row.mean_score for row in found] == pytest.approx(exact, abs=0.02 + len(train) ** -0.5)
 
 
 def test_cross_validation_is_close_to_exact_fits(spark, tiny_dir):
@@ -133,8 +136,16 @@ def test_tuned_winners_are_logged_saved_and_explained_without_refitting(spark, t
     explained = jobs.explain_best_models(spark, tiny_dir, tmp_path).collect()
     train, test = model_inputs(tiny_dir)
     x_train, x_test, names = brute_force.matrices(train, test, max_terms=10_000)
-    for result in results:
-        model = SentimentModel.load(spark, tmp_path / "models" / f"{result.model}__{result.method}")
+    exact_fits = {
+        "linear_svc": brute_force.svm,
+        "logistic_regression": brute_force.logistic_regression,
+        "multinomial_nb": brute_force.naive_bayes,
+    }
+    for result, entry in zip(results, written):
+        weights, intercept = exact_fits[result.model](x_train, brute_force.labels(train), **entry["best_params"])
+        exact = brute_force.macro_f1(brute_force.labels(test), x_test @ weights + intercept > 0)
+        assert result.test_f1_macro == pytest.approx(exact, abs=0.02 + len(test) ** -0.5)
+        model = SentimentModel.load(spark, entry["model_path"])
         weight_of = dict(zip(model.space.names(), model.classifier.weights))
         weights = np.array([weight_of[name] for name in names])
         predicted = x_test @ weights + model.classifier.intercept > 0
@@ -148,6 +159,44 @@ def test_tuned_winners_are_logged_saved_and_explained_without_refitting(spark, t
         assert spark.read.parquet(run.artifacts["top_features"]).count() == 2 * 20
 
 
+def test_the_default_grids_give_the_known_numbers_of_trials(monkeypatch):
+    def validate(candidates, _):
+        return [Validated([Confusion(1, 0, 0, 1)], True, 0.0, 0.0)] * len(candidates)
+
+    settings, validation = TuneSettings(), SimpleNamespace(validate=validate)
+    monkeypatch.setattr(search, "map_concurrently", lambda spark, build, sizes: [validation] * len(sizes))
+    searcher = Searcher(SimpleNamespace(count=lambda: 3_000, sparkSession=None), settings)
+    grids = map(settings.candidates, settings.models)
+    counts = [[len(searcher.search(method, grid)[0]) for method in METHODS] for grid in grids]
+    assert counts == [[24, 10, 35, 35], [60, 10, 90, 90], [30, 10, 46, 46]]
+
+
+def test_one_job_serves_all_folds_however_few_the_rows(spark, tiny_dir, monkeypatch):
+    def count_and_run(blocks, passes, run=training_set._run_passes):
+        served.append(len(passes))
+        return run(blocks, passes)
+
+    served = []
+    monkeypatch.setattr(training_set, "_run_passes", count_and_run)
+    jobs.cross_validate_model(spark, tiny_dir)
+    assert served[:5] == [5] * 5 and served == sorted(served, reverse=True)
+
+
+def test_tuning_again_adds_runs_and_every_best_run_keeps_its_model(spark, tiny_dir, tmp_path):
+    for c in (100, 0.001):
+        grids = {"linear_svc": {"c": [c]}}
+        settings = TuneSettings(models=("linear_svc",), methods=("grid_search",), grids=grids, search_passes=8)
+        jobs.tune_sentiment_models(spark, tiny_dir, tmp_path, settings)
+    runs = RunLog(spark, tmp_path / "runs").read().orderBy("start_time").collect()
+    assert [run.params["converged"] for run in runs] == ["False", "True"]
+    for run in runs:
+        scored = jobs.naive_bayes_predictions(spark, tiny_dir, run.artifacts["model"]).toArrow()
+        f1 = brute_force.macro_f1(scored["label"].to_numpy(), scored["predicted"].to_numpy())
+        assert run.metrics["test_f1_macro"] == round(f1, 4)
+        assert int(run.params["sample_size"]) == len(model_inputs(tiny_dir)[0])
+        assert 0 < 5 * (run.metrics["mean_fit_time"] + run.metrics["mean_score_time"]) < run.metrics["fit_time_seconds"]
+
+
 def test_explaining_tunes_first_if_there_is_no_winner(spark, tiny_dir):
     settings = ExplainSettings(models=("multinomial_nb",), method="random_search", top_features=3, sample_size=30)
     explained = jobs.explain_best_models(spark, tiny_dir, settings=settings).collect()

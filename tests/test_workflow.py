@@ -9,8 +9,10 @@ import pytest
 import yaml
 
 from opinionflow import cli, jobs
+from opinionflow.ml.feature_fitting import FeatureSettings
 from opinionflow.plans.reviews.clean import CleanSettings
 from opinionflow.plans.sentiment import workflow
+from opinionflow.plans.sentiment.training import TrainSettings
 from opinionflow.plans.sentiment.workflow import MAIN_STAGES, Workflow, WorkflowSettings
 from opinionflow.settings import with_overrides
 from opinionflow.sources.review_files import COLUMN_TYPES
@@ -69,6 +71,17 @@ def test_stages_are_skipped_resumed_and_rebuilt(spark, tiny_dir, tmp_path, monke
     assert run(settings, "preprocess").built == ["ingest", "preprocess"]
 
 
+def test_a_model_brings_its_own_text_steps_to_the_stream(spark, tiny_dir, tmp_path):
+    features = FeatureSettings(text_columns=("review_text",))
+    settings = WorkflowSettings(clean=CleanSettings(min_token_length=7), train=TrainSettings(features))
+    flow = Workflow(spark, tiny_dir, tmp_path, settings)
+    flow.run("train")
+    (run,) = flow.run_log.read().collect()
+    streamed = jobs.score_review_files_stream(spark, tiny_dir, model_dir=run.artifacts["model"])
+    tested = spark.read.parquet(run.artifacts["predictions"])
+    assert {round(row.score, 9) for row in tested.collect()} <= {round(row.score, 9) for row in streamed.collect()}
+
+
 def test_command_line_runs_all_stages_from_a_settings_file(spark, tiny_dir, tmp_path, capsys):
     only = {"models": ["multinomial_nb"]}
     settings = {"tune": {**only, "methods": ["grid_search"], "sample_size": 30}, "explain": only}
