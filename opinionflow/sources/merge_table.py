@@ -4,22 +4,37 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from opinionflow.operators.sizing import estimated_bytes
 from opinionflow.sources.local import from_records
-from opinionflow.sources.storage import matching_paths, read_json_or_none, write_json
+from opinionflow.sources.storage import OwnPaths, matching_paths, read_json_or_none, write_json
 
 MAX_CHANGE_FOLDERS = 16
 # The base is written anew once the changes have grown to this share of it.
 REWRITE_SHARE = 0.25
+# A version stays readable until this many later ones have been committed.
+RETAINED_VERSIONS = 4
 CHANGE_FIELDS = [StructField("_version", LongType()), StructField("_deleted", BooleanType())]
+PARTITION = "partition"
 EMPTY = {"version": 0, "stream_id": None, "batch_id": -1, "base": None, "changes": [], "notes": {}}
 
+_own = OwnPaths()
+
+
+def bucket_of(key: str, buckets: int) -> Column:
+    """A partitioning by the hash of a column."""
+    return F.pmod(F.xxhash64(key), F.lit(buckets))
+
+
+def _folders(commit: dict[str, Any]) -> set[str]:
+    return {commit["base"], *commit["changes"]} - {None}
+
 
 class MergeTable:
     """A base folder of rows plus folders of later changes, for one writer and any number of readers.
@@ -27,15 +42,35 @@ class MergeTable:
     A merge writes its changes to a new folder, and then a commit file that lists the live folders and the
     batch number. A stop before that file leaves the table as it was, and a batch that is delivered again is
     recognised by its number. Nothing is overwritten, so a reader always sees one version.
+
+    `partition` is a whole number of few values that never changes for a key. Readers open only the partitions they
+    ask for. Files that no retained version needs are removed if this process wrote them; see `unused_folders`.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        keys: Sequence[str],
+        partition: Column | None = None,
+    ):
         self.spark, self.path, self.keys = spark, str(path), list(keys)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
+        self._partition = F.lit(0) if partition is None else partition
+
+    def read(self, partitions: Column | None = None) -> DataFrame:
+        """The current rows; only those of some partitions if there is a condition on the column PARTITION."""
+        commit = self._last_commit()
+        if partitions is not None:
+            self._require_same_partitioning(commit)
+        return self._rows(commit, partitions)
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self._rows(self._last_commit())
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The current rows of just the partitions into which the given rows fall."""
+        if self._last_commit()["base"] is None:
+            return self.read()
+        return self.read(F.col(PARTITION).isin([row[0] for row in rows.select(self._partition).distinct().collect()]))
 
     def notes(self) -> dict[str, Any]:
         """The small values, such as a high-water mark, that were committed together with the rows."""
@@ -47,6 +82,7 @@ class MergeTable:
         `batch_id` is the stream's batch number, or None for a change that is no batch of one.
         """
         last = self._last_commit()
+        self._require_same_partitioning(last)
         stream_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         if batch_id is not None and last["stream_id"] not in (None, stream_id):
             raise RuntimeError(f"{self.path} was filled from another checkpoint, whose batch numbers mean other rows")
@@ -58,57 +94,91 @@ class MergeTable:
         if batch_id is not None:
             commit.update(stream_id=stream_id, batch_id=batch_id)
         rows = self._rows(EMPTY) if upserts is None else upserts.to(self.schema)
+        rows = rows.withColumn(PARTITION, self._partition)
         if last["base"] is None:
-            commit["base"] = self._write(rows)
+            commit.update(base=self._write(rows), partitioning=str(self._partition))
         else:
             changes = rows.withColumn("_deleted", F.lit(False))
             if deletes is not None:
-                removed = deletes.select(*self.keys, F.lit(True).alias("_deleted"))
+                removed = deletes.select(*self.keys, self._partition.alias(PARTITION), F.lit(True).alias("_deleted"))
                 changes = changes.unionByName(removed, allowMissingColumns=True)
             version = F.lit(commit["version"]).cast("bigint")
             commit["changes"] = [*last["changes"], self._write(changes.withColumn("_version", version))]
-        write_json(self.spark, f"{self.path}/commits/{commit['version']:012d}.json", self._compacted(commit))
+        compacted = self._compacted(commit)
+        self._commit(compacted, RETAINED_VERSIONS)
+        self._remove(_folders(commit) - _folders(compacted) - _folders(last))
+
+    def erase(self, condition: Column) -> None:
+        """Write the table anew without the rows that meet the condition, and retain no version that has them."""
+        last = self._last_commit()
+        rest = self._rows(last).where(~condition.eqNullSafe(True)).withColumn(PARTITION, self._partition)
+        rewritten = {"base": self._write(rest), "changes": [], "partitioning": str(self._partition)}
+        self._commit({**last, **rewritten, "version": last["version"] + 1}, 1)
 
     def unused_folders(self) -> list[str]:
-        """Data folders that the current version does not read, for the storage's retention rules to remove."""
-        commit = self._last_commit()
-        live = {commit["base"], *commit["changes"]}
+        """Data folders that the current version does not read. Those of earlier processes are the owner's to remove."""
+        live = _folders(self._last_commit())
         return [path for path in matching_paths(self.spark, f"{self.path}/data/*") if path.split("/")[-1] not in live]
 
+    def _require_same_partitioning(self, commit: dict[str, Any]) -> None:
+        if commit.get("partitioning", str(self._partition)) != str(self._partition):
+            raise ValueError(f"{self.path} is partitioned by {commit['partitioning']}, not by {self._partition}")
+
+    def _commit_path(self, version: int) -> str:
+        return f"{self.path}/commits/{version:012d}.json"
+
     def _last_commit(self) -> dict[str, Any]:
-        for path in reversed(matching_paths(self.spark, f"{self.path}/commits/*.json", last=2)):
-            if commit := read_json_or_none(self.spark, path):
-                return commit
-        return EMPTY
+        """`latest.json` spares the listing of all commits. After a stop it may lag behind, or be cut off."""
+        commit = read_json_or_none(self.spark, f"{self.path}/latest.json")
+        if commit is None:
+            older = matching_paths(self.spark, f"{self.path}/commits/*.json", last=2)[:1]
+            commit = (older and read_json_or_none(self.spark, older[0])) or EMPTY
+        while later := read_json_or_none(self.spark, self._commit_path(commit["version"] + 1)):
+            commit = later
+        return commit
+
+    def _commit(self, commit: dict[str, Any], retained: int) -> None:
+        write_json(self.spark, _own.new(self.spark, self._commit_path(commit["version"])), commit)
+        write_json(self.spark, f"{self.path}/latest.json", commit)
+        oldest = commit["version"] - retained + 1
+        needed = _folders(read_json_or_none(self.spark, self._commit_path(oldest)) or commit)
+        for version in range(max(commit["version"] - RETAINED_VERSIONS, 1), oldest):
+            self._remove(_folders(read_json_or_none(self.spark, self._commit_path(version)) or EMPTY) - needed)
+            _own.remove(self.spark, self._commit_path(version))
+
+    def _remove(self, names: set[str]) -> None:
+        for name in names:
+            _own.remove(self.spark, f"{self.path}/data/{name}")
 
     def _write(self, rows: DataFrame) -> str:
         name = uuid.uuid4().hex
-        rows.write.parquet(f"{self.path}/data/{name}")
+        folder = _own.new(self.spark, f"{self.path}/data/{name}")
+        rows.hint("rebalance", PARTITION).write.parquet(folder, partitionBy=PARTITION)
         return name
 
     def _read(self, names: Sequence[str], extra: Sequence[StructField] = ()) -> DataFrame:
-        schema = StructType([*self.schema, *extra])
-        return self.spark.read.schema(schema).parquet(*[f"{self.path}/data/{name}" for name in names])
+        reader = self.spark.read.schema(StructType([*self.schema, *extra, StructField(PARTITION, LongType())]))
+        return reduce(DataFrame.union, (reader.parquet(f"{self.path}/data/{name}") for name in names))
 
-    def _latest_changes(self, commit: dict[str, Any]) -> DataFrame:
-        changes = self._read(commit["changes"], CHANGE_FIELDS)
+    def _latest(self, changes: DataFrame) -> DataFrame:
         latest = F.max_by(F.struct(*changes.drop(*self.keys).columns), "_version")
         return changes.groupBy(*self.keys).agg(latest.alias("_latest")).select(*self.keys, "_latest.*")
 
-    def _rows(self, commit: dict[str, Any]) -> DataFrame:
+    def _rows(self, commit: dict[str, Any], partitions: Column | None = None) -> DataFrame:
         if commit["base"] is None:
             return from_records(self.spark, [], self.schema)
-        base = self._read([commit["base"]])
+        is_wanted = F.lit(True) if partitions is None else partitions
+        base = self._read([commit["base"]]).where(is_wanted).drop(PARTITION)
         if not commit["changes"]:
             return base
-        unchanged = base.join(self._read(commit["changes"]), self.keys, "left_anti")
-        changed = self._latest_changes(commit).where(~F.col("_deleted"))
+        changes = self._read(commit["changes"], CHANGE_FIELDS).where(is_wanted)
+        unchanged, changed = base.join(changes, self.keys, "left_anti"), self._latest(changes).where(~F.col("_deleted"))
         return unchanged.select(*self.schema.names).union(changed.select(*self.schema.names))
 
     def _compacted(self, commit: dict[str, Any]) -> dict[str, Any]:
         if len(commit["changes"]) <= MAX_CHANGE_FOLDERS:
             return commit
-        base_bytes = estimated_bytes(self._read([commit["base"]]))
-        if estimated_bytes(self._read(commit["changes"])) >= REWRITE_SHARE * base_bytes:
-            return {**commit, "base": self._write(self._rows(commit)), "changes": []}
-        return {**commit, "changes": [self._write(self._latest_changes(commit))]}
+        changes = self._read(commit["changes"], CHANGE_FIELDS)
+        if estimated_bytes(changes) < REWRITE_SHARE * estimated_bytes(self._read([commit["base"]])):
+            return {**commit, "changes": [self._write(self._latest(changes))]}
+        return {**commit, "base": self._write(self._rows(commit).withColumn(PARTITION, self._partition)), "changes": []}

@@ -7,30 +7,30 @@ from pyspark.sql import functions as F
 
 from opinionflow.plans.monitoring import rates
 from opinionflow.plans.monitoring.alerts import AlertRule, errors_per_minute, state_changes
-from opinionflow.sources.merge_table import MergeTable
+from opinionflow.sources.merge_table import PARTITION, MergeTable
 from opinionflow.sources.sinks import write_table
 from opinionflow.sources.storage import output_folder
 from opinionflow.sources.tables import stream_table
 from opinionflow.streaming.runner import StreamSettings, cached, run_stream
 
 MAX_DELAY_MINUTES = 10
-# How far the stream may stray from the order of arrival. Event ids are remembered for this long.
-ARRIVAL_SLACK = "1 hour"
+MINUTES_PER_DAY = 24 * 60
 
 TOTALS_SCHEMA = "app_id bigint, series string, labels string, total double"
 RATES_SCHEMA = """app_id bigint, window_end timestamp, metric string, layer string, outcome string, kind string,
     event_count bigint, per_minute double"""
 CHANGES_SCHEMA = "app_id bigint, changed_at timestamp, from_state string, to_state string, error_count bigint"
-RECENT_ERRORS_SCHEMA = "app_id bigint, minute bigint, errors bigint"
+ERRORS_SCHEMA = "app_id bigint, minute bigint, errors bigint"
 BEFORE_ALL_MINUTES = -(2**62)
 
 
 def _first_deliveries(events: DataFrame) -> DataFrame:
-    """Drop redelivered events with bounded state.
+    """Drop redelivered events. There is no watermark: files may come in any order, and it would drop good events."""
+    return events.dropDuplicates(["event_id"])
 
-    The watermark follows the arrival time, so a sender whose clock runs ahead cannot make other events late.
-    """
-    return events.withWatermark("received_at", ARRIVAL_SLACK).dropDuplicates(["event_id", "received_at"])
+
+def _day(minute: Column) -> Column:
+    return F.floor(minute / MINUTES_PER_DAY)
 
 
 def _is_in_time(max_delay_minutes: int) -> Column:
@@ -53,7 +53,7 @@ def monitor_service_stream(
     folder = output_folder(spark, "monitor_service", output_dir)
     table = MergeTable(spark, f"{folder}/totals", TOTALS_SCHEMA, ["app_id", "series", "labels"])
     events = stream_table(spark, data_dir, "metric_events", stream.files_per_batch)
-    totals = rates.service_totals(events.where(rates.is_counted() | rates.is_timing()).dropDuplicates(["event_id"]))
+    totals = rates.service_totals(_first_deliveries(events.where(rates.is_counted() | rates.is_timing())))
 
     def publish(updated: DataFrame, batch_id: int) -> None:
         table.merge(batch_id, updated)
@@ -73,59 +73,68 @@ def event_rates_stream(
     """Publish sliding cache and error rates live; events over ten minutes late go to `late_events` instead."""
     folder = output_folder(spark, "event_rates", output_dir)
     keys = ["app_id", "window_end", *rates.RATE_LABELS]
-    table = MergeTable(spark, f"{folder}/rates", RATES_SCHEMA, keys)
+    table = MergeTable(spark, f"{folder}/rates", RATES_SCHEMA, keys, _day(rates.minute_of("window_end")))
     in_time = _is_in_time(max_delay_minutes)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as events:
             write_table(events.where(~in_time), f"{folder}/late_events/batch={batch_id}")
             counts = rates.window_counts(events.where(in_time & rates.is_counted()), range_minutes)
-            table.merge(batch_id, rates.with_rate(_added_up(table.read(), counts, keys, "event_count"), range_minutes))
+            totals = _added_up(table.read_near(counts), counts, keys, "event_count")
+            table.merge(batch_id, rates.with_rate(totals, range_minutes))
 
     events = stream_table(spark, data_dir, "metric_events", stream.files_per_batch)
-    run_stream(_first_deliveries(events), publish, folder, stream)
+    run_stream(_first_deliveries(events), publish, folder, stream, growing_state=True)
     return table.read()
 
 
 class AlertTracker:
-    """Announces changes of alert state once no event that is still in time could alter them.
+    """Counts errors per minute, and announces the changes of state that no event in time is expected to alter.
 
-    All it remembers is the error counts of the last few minutes, from which pending and firing states follow.
+    Pending and firing states follow from the counts of the last few minutes, so they survive any restart. If a file
+    with older arrivals turns up after their minutes were announced, those minutes are evaluated again and corrected.
     """
 
     def __init__(self, spark: SparkSession, folder: str, rule: AlertRule, max_delay_minutes: int = MAX_DELAY_MINUTES):
-        self.changes = MergeTable(spark, f"{folder}/alerts", CHANGES_SCHEMA, ["app_id", "changed_at"])
-        self._recent = MergeTable(spark, f"{folder}/recent_errors", RECENT_ERRORS_SCHEMA, ["app_id", "minute"])
+        changed_on, counted_on = _day(rates.minute_of("changed_at")), _day(F.col("minute"))
+        self.changes = MergeTable(spark, f"{folder}/alerts", CHANGES_SCHEMA, ["app_id", "changed_at"], changed_on)
+        self._errors = MergeTable(spark, f"{folder}/error_counts", ERRORS_SCHEMA, ["app_id", "minute"], counted_on)
         self._rule, self._max_delay_minutes = rule, max_delay_minutes
 
-    def _settled_minute(self) -> int:
-        return self._recent.notes().get("settled_minute", BEFORE_ALL_MINUTES)
-
-    def _announce(self, batch_id: int | None, per_minute: DataFrame, through: int) -> None:
-        # The changes go first: if the job stops between the merges, the batch is redone from the old counts.
-        minute = F.col("minute")
-        due = state_changes(per_minute, self._rule).where(minute.between(self._settled_minute() + 1, through))
-        self.changes.merge(batch_id, due.withColumn("changed_at", rates.minute_start(minute)))
-        needed = minute >= through - self._rule.memory_minutes
-        forgotten = self._recent.read().where(~needed)
-        self._recent.merge(batch_id, per_minute.where(needed), forgotten, settled_minute=through)
-
-    def advance(self, batch: DataFrame, batch_id: int) -> None:
-        """Take in a batch of events, and announce the minutes that it settles."""
+    def count(self, batch: DataFrame, batch_id: int) -> None:
+        """Add a batch's errors, and note the latest arrival and the span of minutes that await an evaluation."""
         with cached(batch) as events:
-            arrived = events.agg(F.max(rates.minute_of("received_at"))).first()[0]
+            new = errors_per_minute(events.where(_is_in_time(self._max_delay_minutes)))
+            (arrived,) = events.agg(F.max(rates.minute_of("received_at"))).first()
             if arrived is None:
                 return
-            new = errors_per_minute(events.where(_is_in_time(self._max_delay_minutes)))
-            per_minute = new.union(self._recent.read()).groupBy("app_id", "minute").agg(F.sum("errors").alias("errors"))
-            self._announce(batch_id, per_minute, max(self._settled_minute(), arrived - self._max_delay_minutes))
-
-    def finish(self) -> None:
-        """Declare that the input has ended, and evaluate on until every app is 'ok'."""
-        recent = self._recent.read()
-        last = recent.agg(F.max("minute")).first()[0]
-        if last is not None:
-            self._announce(None, recent, max(self._settled_minute(), last + self._rule.memory_minutes + 1))
+            first, last = new.agg(F.min("minute"), F.max("minute")).first()
+            before = self._errors.notes()
+            is_evaluated = before.get("batch") == self.changes.notes().get("batch")
+            self._errors.merge(
+                batch_id,
+                _added_up(self._errors.read_near(new), new, self._errors.keys, "errors"),
+                batch=batch_id,
+                arrived=max(arrived, before.get("arrived", arrived)),
+                first_new=min({first, None if is_evaluated else before["first_new"], arrived} - {None}),
+                last_error=max({last, before.get("last_error"), BEFORE_ALL_MINUTES} - {None}),
+            )
+
+    def announce(self, input_ends: bool = False) -> None:
+        """Bring the alert table up to date. If the input ends, evaluate on until every app is 'ok'."""
+        counted, memory = self._errors.notes(), self._rule.memory_minutes
+        if not counted:
+            return
+        settled = self.changes.notes().get("settled_minute", BEFORE_ALL_MINUTES)
+        reached = counted["last_error"] + memory + 1 if input_ends else counted["arrived"] - self._max_delay_minutes
+        first, through = min(settled + 1, counted["first_new"]), max(settled, reached)
+        is_recent = F.col(PARTITION) >= (first - memory) // MINUTES_PER_DAY
+        errors = self._errors.read(is_recent).where(F.col("minute") >= first - memory)
+        announced = self.changes.read(is_recent).where(rates.minute_of("changed_at") >= first)
+        due = state_changes(errors, self._rule).where(F.col("minute").between(first, through))
+        with cached(due.withColumn("changed_at", rates.minute_start("minute")).select(*announced.columns)) as changes:
+            new, wrong = changes.subtract(announced), announced.join(changes, self.changes.keys, "left_anti")
+            self.changes.merge(None, new, wrong, settled_minute=through, batch=counted["batch"])
 
 
 def error_alerts_stream(
@@ -138,14 +147,23 @@ def error_alerts_stream(
 ) -> DataFrame:
     """Raise and clear error-rate alerts live, announcing each change of state once.
 
+    A backlog is counted to its end before anything is announced, so the order of its files does not matter.
     Alerts that are open when the events run out stay open for the next run in the same `output_dir`. With
     `input_ends`, or without a folder to resume from, the evaluation goes on until all are cleared.
     """
     folder = output_folder(spark, "error_alerts", output_dir)
     tracker = AlertTracker(spark, folder, rule)
+
+    def advance(batch: DataFrame, batch_id: int) -> None:
+        tracker.count(batch, batch_id)
+        if stream.interval_seconds is not None:
+            tracker.announce()
+
     events = stream_table(spark, data_dir, "metric_events", stream.files_per_batch)
-    needed = events.select("event_id", "app_id", "event_time", "received_at", "metric")
-    run_stream(_first_deliveries(needed), tracker.advance, folder, stream)
-    if input_ends or output_dir is None:
-        tracker.finish()
+    events = events.select("event_id", "app_id", "event_time", "received_at", "metric")
+    # Other events only move the clock, so their ids need not be remembered.
+    is_error = F.col("metric") == "errors"
+    once_each = _first_deliveries(events.where(is_error)).union(events.where(~is_error))
+    run_stream(once_each, advance, folder, stream, growing_state=True)
+    tracker.announce(input_ends or output_dir is None)
     return tracker.changes.read()

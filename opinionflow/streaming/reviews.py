@@ -8,21 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opinionflow.functions.keys import content_digest
-from opinionflow.ml.feature_fitting import FeatureSettings
 from opinionflow.ml.model import SentimentModel
-from opinionflow.operators.text_cleaning import TextCleaner
 from opinionflow.plans.reviews import preprocess
 from opinionflow.plans.reviews.preprocess import PreprocessSettings
-from opinionflow.plans.sentiment.dataset import with_mean_vector, with_terms
+from opinionflow.plans.sentiment.dataset import Preparation
 from opinionflow.plans.sentiment.models import default_training, naive_bayes_model
 from opinionflow.sources.landing import stream_folder
 from opinionflow.sources.local import from_records
-from opinionflow.sources.merge_table import MergeTable
-from opinionflow.sources.review_files import FILE_PATTERN, kept_records, parse_review_files
+from opinionflow.sources.merge_table import MergeTable, bucket_of
+from opinionflow.sources.review_files import REVIEW_FILES, kept_records, parse_review_files
 from opinionflow.sources.sinks import write_table
 from opinionflow.sources.storage import exists, output_folder, read_json_or_none
 from opinionflow.sources.tables import SCHEMAS, read_table, stream_table
-from opinionflow.streaming.runner import StreamSettings, run_stream
+from opinionflow.streaming.runner import StreamSettings, cached, run_stream
 
 PREDICTIONS_SCHEMA = "file_name string, row_index bigint, product_id string, score double, predicted int"
 
@@ -45,36 +43,33 @@ def preprocess_reviews_stream(
 ) -> DataFrame:
     """Keep the processed review table current by merging arriving reviews into it without duplicates.
 
-    A batch is compared with just the digests and ids of the table, and only new or earlier reviews are written.
+    A batch is compared with just the digests and ids in its buckets, and only new or earlier reviews are written.
     """
     folder = output_folder(spark, "processed_reviews", output_dir)
     products = read_table(spark, data_dir, "products")
     schema = _keyed_by_content(from_records(spark, [], SCHEMAS["reviews"]), products, settings).schema
-    table = MergeTable(spark, f"{folder}/reviews", schema, ["content_key"])
+    table = MergeTable(spark, f"{folder}/reviews", schema, ["content_key"], bucket_of("content_key", stream.buckets))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        arrived = _keyed_by_content(batch, products, settings)
-        stored = table.read().select("content_key", F.col("review_id").alias("stored_id"))
-        # An inner join lets a small batch be sent to the table, where an outer one would shuffle the table.
-        known = stored.join(arrived, "content_key").where(F.col("stored_id") <= F.col("review_id"))
-        table.merge(batch_id, arrived.join(known.select("content_key"), "content_key", "left_anti"))
+        with cached(_keyed_by_content(batch, products, settings)) as arrived:
+            stored = table.read_near(arrived).select("content_key", F.col("review_id").alias("stored_id"))
+            # An inner join lets a small batch be sent to the table, where an outer one would shuffle the table.
+            known = stored.join(arrived, "content_key").where(F.col("stored_id") <= F.col("review_id"))
+            table.merge(batch_id, arrived.join(known.select("content_key"), "content_key", "left_anti"))
 
     run_stream(stream_table(spark, data_dir, "reviews", stream.files_per_batch), merge, folder, stream)
     return table.read().drop("content_key")
 
 
-def score_files(
-    files: DataFrame, products: DataFrame, lexicon: DataFrame, cleaner: TextCleaner, model: SentimentModel
-) -> DataFrame:
+def score_files(files: DataFrame, products: DataFrame, lexicon: DataFrame, model: SentimentModel) -> DataFrame:
     """Predictions for all complete records of some review files, whatever their stars. Nothing is fitted."""
-    settings, features = PreprocessSettings(), FeatureSettings()
+    preparation = Preparation.of_model(model)
+    settings = replace(preparation.preprocess, drop=tuple(set(preparation.preprocess.drop) - {"product_id"}))
     records = kept_records(parse_review_files(files)).withColumn("review_id", F.struct("file_name", "position"))
     labelled = preprocess.with_label(preprocess.own_columns(records, products))
     complete = labelled.where(preprocess.is_complete(labelled, settings))
     rows = preprocess.fill_gaps(preprocess.enrich(complete, products, settings), settings)
-    if model.space.embedding_size:
-        rows = with_mean_vector(rows, lexicon, features.text_columns)
-    scored = model.predict(with_terms(rows, cleaner, features))
+    scored = model.predict(preparation.with_text_inputs(rows, lexicon))
     return scored.select("file_name", "row_index", "product_id", "score", "predicted")
 
 
@@ -99,13 +94,13 @@ def score_review_files_stream(
             naive_bayes_model(default_training(spark, data_dir)[0]).save(spark, model_dir)
     model = SentimentModel.load(spark, model_dir)
     products, lexicon = read_table(spark, data_dir, "products"), read_table(spark, data_dir, "lexicon")
-    cleaner, path = TextCleaner(lexicon), f"{folder}/predictions"
+    path = f"{folder}/predictions"
 
     def append(files: DataFrame, batch_id: int) -> None:
-        write_table(score_files(files, products, lexicon, cleaner, model), f"{path}/batch={batch_id}")
+        write_table(score_files(files, products, lexicon, model), f"{path}/batch={batch_id}")
 
     if landing_dir:
-        files = stream_folder(spark, landing_dir, FILE_PATTERN, stream.files_per_batch)
+        files = stream_folder(spark, landing_dir, REVIEW_FILES, stream.files_per_batch)
     else:
         files = stream_table(spark, data_dir, "raw_files", stream.files_per_batch)
     run_stream(files, append, folder, stream)

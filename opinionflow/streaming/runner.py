@@ -26,10 +26,14 @@ _starting = threading.Lock()
 
 @dataclass(frozen=True)
 class StreamSettings:
-    """By default a job works off what has arrived and returns; with `interval_seconds` it runs until stopped."""
+    """By default a job works off what has arrived and returns; with `interval_seconds` it runs until stopped.
+
+    A table that batches look up by key has `buckets` partitions. The number is fixed once the table exists.
+    """
 
     files_per_batch: int | None = None
     interval_seconds: int | None = None
+    buckets: int = 16
 
 
 def run_stream(

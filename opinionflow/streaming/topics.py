@@ -13,7 +13,7 @@ from opinionflow.plans.topics import turns
 from opinionflow.plans.topics.caches import SCRAPE_CACHE, CacheSettings
 from opinionflow.plans.topics.sources import with_page_text
 from opinionflow.sources import history
-from opinionflow.sources.merge_table import MergeTable
+from opinionflow.sources.merge_table import MergeTable, bucket_of
 from opinionflow.sources.storage import output_folder
 from opinionflow.sources.tables import SCHEMAS, stream_table
 from opinionflow.streaming.runner import StreamSettings, cached, run_stream
@@ -62,9 +62,10 @@ def scrape_cache_upsert_stream(
     return table.read()
 
 
-def history_table(spark: SparkSession, output_dir: str) -> MergeTable:
+def history_table(spark: SparkSession, output_dir: str, stream: StreamSettings = StreamSettings()) -> MergeTable:
     """The trimmed histories that `history_append_stream` keeps in a folder, with their whole payloads."""
-    return MergeTable(spark, f"{output_dir}/history", SCHEMAS["history_log"], ["entry_id"])
+    by_app = bucket_of("app_id", stream.buckets)
+    return MergeTable(spark, f"{output_dir}/history", SCHEMAS["history_log"], ["entry_id"], by_app)
 
 
 def history_append_stream(
@@ -76,11 +77,11 @@ def history_append_stream(
 ) -> DataFrame:
     """Append arriving results to each installation's history and keep only its last 500."""
     folder = output_folder(spark, "history", output_dir)
-    table = history_table(spark, folder)
+    table = history_table(spark, folder, stream)
 
     def append(batch: DataFrame, batch_id: int) -> None:
         arrived, apps = history.parse_entries(batch, []), batch.select("app_id").distinct()
-        stored = table.read().select("entry_id", "app_id").join(apps, "app_id", "left_semi")
+        stored = table.read_near(apps).select("entry_id", "app_id").join(apps, "app_id", "left_semi")
         contenders = arrived.unionByName(stored).distinct()
         # Only ids are ranked; the payloads of the entries that stay are picked afterwards.
         with cached(top_rows(contenders, ["app_id"], [F.desc("entry_id")], length, "place")) as kept:
@@ -91,10 +92,17 @@ def history_append_stream(
     return history.parse_entries(table.read(), ["logged_at", "topic", "sources_count", "errors_count", "llm_seconds"])
 
 
-def clear_history(spark: SparkSession, output_dir: str, app_id: int) -> None:
-    """Empty one installation's history. Call it while the stream that writes to `output_dir` is stopped."""
-    table = history_table(spark, output_dir)
-    table.merge(None, None, table.read().where(F.col("app_id") == app_id))
+def clear_history(
+    spark: SparkSession, output_dir: str, app_id: int, stream: StreamSettings = StreamSettings()
+) -> list[str]:
+    """Empty one installation's history. Call it while the stream that writes to `output_dir` is stopped.
+
+    The table is written anew without it. The library removes only files of the running process, so the folders of
+    earlier ones, which may still hold the payloads, are returned for you to delete.
+    """
+    table = history_table(spark, output_dir, stream)
+    table.erase(F.col("app_id") == app_id)
+    return table.unused_folders()
 
 
 def session_turns_stream(
@@ -105,11 +113,11 @@ def session_turns_stream(
     A batch renumbers only the sessions that it touches, and only rows whose numbers change are written.
     """
     folder = output_folder(spark, "session_turns", output_dir)
-    table = MergeTable(spark, f"{folder}/turns", TURNS_SCHEMA, ["event_id"])
+    table = MergeTable(spark, f"{folder}/turns", TURNS_SCHEMA, ["event_id"], bucket_of("session_id", stream.buckets))
 
     def renumber(batch: DataFrame, batch_id: int) -> None:
         sessions = batch.select("session_id").distinct()
-        stored = lookup_join(table.read(), sessions, ["session_id"], row_id=["event_id"], how="inner")
+        stored = lookup_join(table.read_near(sessions), sessions, ["session_id"], row_id=["event_id"], how="inner")
         with cached(batch.unionByName(stored.select(*batch.columns)).distinct()) as whole_sessions:
             numbered = turns.number_turns(whole_sessions)
             table.merge(batch_id, numbered.join(stored, ["event_id", "topic_no", "turn_no"], "left_anti"))

@@ -9,6 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from opinionflow import jobs
 from opinionflow.plans.monitoring.alerts import AlertRule
@@ -56,6 +57,26 @@ def by_arrival(events):
     return arrived + arrived[::40]
 
 
+def in_any_order(events):
+    return random.Random(11).sample(events, len(events))
+
+
+def test_merge_table_reads_only_the_partitions_asked_for_and_stays_bounded(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(merge_table, "MAX_CHANGE_FOLDERS", 1)
+    monkeypatch.setattr(merge_table, "RETAINED_VERSIONS", 2)
+    (tmp_path / "data" / "foreign").mkdir(parents=True)
+    table = MergeTable(spark, tmp_path, "id bigint", ["id"], F.col("id") % 4)
+    for batch_id in range(7):
+        table.merge(batch_id, spark.range(8 + batch_id))
+    assert len(list(tmp_path.glob("data/*"))) <= 4 and len(list(tmp_path.glob("commits/*.json"))) == 2
+    assert (tmp_path / "data" / "foreign").exists()
+    for file in tmp_path.glob("data/*/partition=[012]/*.parquet"):
+        file.write_text("corrupted for the test")
+    assert sorted(row.id for row in table.read_near(spark.range(3, 4)).collect()) == [3, 7, 11]
+    with pytest.raises(ValueError, match="is partitioned by"):
+        MergeTable(spark, tmp_path, "id bigint", ["id"], F.col("id") % 5).read_near(spark.range(1))
+
+
 def test_merge_table_follows_a_dictionary_through_compactions(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(merge_table, "MAX_CHANGE_FOLDERS", 2)
     schema, draw, expected = "key int, value string", random.Random(9), {}
@@ -112,8 +133,9 @@ def test_a_table_refuses_a_stream_that_has_lost_its_checkpoint(spark, tiny_dir,
         jobs.session_turns_stream(spark, tiny_dir, tmp_path / "second")
 
 
-def test_event_rates_and_late_events(spark, run_in_pieces, tmp_path):
-    rates = run_in_pieces(jobs.event_rates_stream, "metric_events", by_arrival(ODD["metric_events"]))
+@pytest.mark.parametrize("ordered", [by_arrival, in_any_order])
+def test_event_rates_and_late_events(spark, run_in_pieces, tmp_path, ordered):
+    rates = run_in_pieces(jobs.event_rates_stream, "metric_events", ordered(ODD["metric_events"]))
     assert_same_rows(rates, stated("event_rates_stream", tmp_path))
     late = {e["event_id"] for e in ODD["metric_events"] if (e["received_at"] - e["event_time"]).total_seconds() > 600}
     assert sorted(row.event_id for row in spark.read.parquet(f"{tmp_path}/out/late_events").collect()) == sorted(late)
@@ -125,6 +147,15 @@ def test_alert_changes(run_in_pieces, tmp_path):
     assert_same_rows(changes, stated("error_alerts_stream", tmp_path))
 
 
+def test_files_that_overlap_in_time_lose_no_alert_even_after_a_finished_run(spark, data_dir, tmp_path):
+    events = table_rows(data_dir, "metric_events")
+    for parts, input_ends in (((0, 1, 2), False), ((3,), True)):
+        for part in parts:
+            add_file(tmp_path, "metric_events", [event for event in events if event["event_id"] % 4 == part])
+        changes = jobs.error_alerts_stream(spark, tmp_path, tmp_path / "out", FILE_BY_FILE, input_ends=input_ends)
+    assert_same_rows(changes, stated("error_alerts_stream", data_dir))
+
+
 def test_an_open_alert_is_kept_between_runs(spark, tmp_path):
     def run(minutes, input_ends):
         events = [
@@ -168,7 +199,9 @@ def test_histories_are_trimmed_and_can_be_cleared(spark, run_in_pieces, tmp_path
     entries = brute_force.history_entries(log)
     last = [e for app in {e["app_id"] for e in entries} for e in [e for e in entries if e["app_id"] == app][-120:]]
     assert_same_rows(kept, [{name: entry[name] for name in kept.columns} for entry in last])
-    clear_history(spark, tmp_path / "out", last[0]["app_id"])
+    assert clear_history(spark, tmp_path / "out", last[0]["app_id"]) == []
+    on_disk = spark.read.option("recursiveFileLookup", True).parquet(f"{tmp_path}/out/history/data")
+    assert on_disk.where(F.col("app_id") == last[0]["app_id"]).isEmpty()
     staying = {entry["entry_id"] for entry in last if entry["app_id"] != last[0]["app_id"]}
     assert_same_rows(history_table(spark, tmp_path / "out").read(), [row for row in log if row["entry_id"] in staying])
 
