@@ -31,6 +31,7 @@ from opinionflow.plans.runs.reports import (
     search_efficiency,
     tuning_pivot_report,
 )
+from opinionflow.plans.sentiment.chosen_label import train_chosen_label_model
 from opinionflow.plans.sentiment.comparisons import (
     compare_feature_selection,
     compare_models,
@@ -92,6 +93,7 @@ from opinionflow.plans.topics.caches import (
 )
 from opinionflow.plans.topics.chat import answer_followup_questions, assemble_chat_prompts, pack_chat_context
 from opinionflow.plans.topics.history import history_cache_hits, history_query_series, parse_history, recent_queries
+from opinionflow.plans.topics.service import topic_service_end_to_end
 from opinionflow.plans.topics.sources import clean_search_results, extract_page_text, gather_topic_sources
 from opinionflow.plans.topics.summaries import summarize_documents, summarize_topics, summarize_with_language_model
 from opinionflow.plans.topics.turns import session_turn_times
@@ -198,6 +200,8 @@ __all__ = [
     "tfidf_vectors",
     "top_category_values",
     "top_words_by_class",
+    "topic_service_end_to_end",
+    "train_chosen_label_model",
     "train_sentiment_model",
     "tune_sentiment_models",
     "tuning_pivot_report",

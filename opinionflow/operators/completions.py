@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import time
 import uuid
 from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -17,9 +19,11 @@ from opinionflow.functions.keys import content_digest
 from opinionflow.operators.joins import lookup_join
 from opinionflow.operators.sizing import shuffle_width
 from opinionflow.shipping import ship_package
-from opinionflow.sources.language_models import LanguageModel, Message
+from opinionflow.sources.language_models import LanguageModel, Message, ModelSetupError
 from opinionflow.sources.storage import exists, materialize
 
+COSTS = ("llm_seconds", "input_tokens", "output_tokens")
+NO_REPLY = "no recorded reply, and no model to ask"
 REPLY_SCHEMA = pa.schema(
     {
         "prompt_key": pa.string(),
@@ -34,12 +38,18 @@ REPLY_SCHEMA = pa.schema(
 
 @dataclass(frozen=True)
 class CallSettings:
-    """At most `tasks` * `calls_per_task` calls run at once. A failed call is retried after a growing pause."""
+    """At most `tasks` * `calls_per_task` calls run at once. A failed call is retried after a growing pause.
+
+    Replies are stored after about every `calls_per_commit`, so a stopped job pays for no more than that again.
+    Replies that an earlier run stored count as free cache hits, unless `charge_stored` is set.
+    """
 
     tasks: int | None = None
     calls_per_task: int = 4
     attempts: int = 3
     pause_seconds: float = 1.5
+    calls_per_commit: int = 20_000
+    charge_stored: bool = False
 
 
 def message(role: Column | str, content: Column | str) -> Column:
@@ -55,6 +65,8 @@ def _ask(model: LanguageModel, messages: Sequence[Message], calls: CallSettings)
             text, input_tokens, output_tokens = model(messages)
             usage = {"input_tokens": input_tokens, "output_tokens": output_tokens}
             return {"reply": text.strip(), "llm_seconds": time.perf_counter() - started, **usage}
+        except ModelSetupError:
+            raise
         except Exception as error:
             failure = f"{type(error).__name__}: {error}"
     return {"model_error": failure}
@@ -71,38 +83,62 @@ def _call_model(prompts: DataFrame, model: LanguageModel, calls: CallSettings) -
 
     ship_package(prompts.sparkSession)
     dealt = prompts.select("prompt_key", "prompt").repartition(calls.tasks or shuffle_width(prompts), "prompt_key")
-    return dealt.mapInArrow(answer, from_arrow_schema(REPLY_SCHEMA))
+    return dealt.dropDuplicates(["prompt_key"]).mapInArrow(answer, from_arrow_schema(REPLY_SCHEMA))
+
+
+def _model_replies(prompts: DataFrame, model: LanguageModel, cache_dir: str, calls: CallSettings) -> DataFrame:
+    """A reply or an error for each different prompt. `_was_stored` marks the replies of earlier runs."""
+    spark, folder, stored = prompts.sparkSession, f"{cache_dir}/{uuid.uuid4().hex}", []
+    reader = spark.read.schema(from_arrow_schema(REPLY_SCHEMA)).option("recursiveFileLookup", True)
+    unanswered = prompts.select("prompt_key").distinct()
+    if exists(spark, cache_dir):
+        known = reader.parquet(cache_dir).where(F.col("model_error").isNull()).join(unanswered, "prompt_key", "semi")
+        stored = [materialize(known.dropDuplicates(["prompt_key"])).withColumn("_was_stored", F.lit(True))]
+        prompts, unanswered = (rows.join(stored[0], "prompt_key", "anti") for rows in (prompts, unanswered))
+    commits = max(math.ceil(unanswered.count() / calls.calls_per_commit), 1)
+    for number in range(commits):
+        portion = prompts.where(F.pmod(F.xxhash64("prompt_key"), F.lit(commits)) == number)
+        _call_model(portion, model, calls).write.parquet(f"{folder}/{number}")
+    return reduce(DataFrame.unionByName, stored, reader.parquet(folder).withColumn("_was_stored", F.lit(False)))
 
 
 def complete(
-    rows: DataFrame, row_id: str, model: LanguageModel, cache_dir: str, calls: CallSettings = CallSettings()
+    rows: DataFrame,
+    row_id: str,
+    model: LanguageModel | None,
+    cache_dir: str,
+    calls: CallSettings = CallSettings(),
+    recorded: DataFrame | None = None,
 ) -> DataFrame:
-    """Replace the column `prompt`, an array of messages, by the model's reply.
+    """Replace the column `prompt`, an array of messages, by its reply.
+
+    Added columns: reply, llm_seconds, input_tokens, output_tokens, model_error and cache_hit. A row whose
+    `input_digest` is among the `recorded_replies` gets that reply. Other prompts go to the model, or without one get
+    the `model_error` NO_REPLY. The model's replies are stored in `cache_dir`, so a rerun does not ask again.
 
-    Added columns: reply, llm_seconds, input_tokens, output_tokens, model_error and cache_hit. Replies are
-    written to `cache_dir` before anything reads them, so a later failure or rerun does not pay for them again.
     Time and tokens go to the row with the lowest `row_id` that asked; the others are cache hits and cost 0.
     A call that keeps failing gives a `model_error`, stops no other, and is tried again in the next run.
     """
-    spark = rows.sparkSession
-    reader = spark.read.schema(from_arrow_schema(REPLY_SCHEMA)).option("recursiveFileLookup", True)
-    keyed = materialize(rows.withColumn("prompt_key", content_digest(F.lit(model.name).alias("model"), "prompt")))
-    askers = keyed.groupBy("prompt_key").agg(F.min(row_id).alias("_payer"))
-    unanswered = keyed.select("prompt_key", "prompt").dropDuplicates(["prompt_key"])
-    cached = None
-    if exists(spark, cache_dir):
-        known = reader.parquet(cache_dir).where(F.col("model_error").isNull())
-        cached = materialize(known.join(askers, "prompt_key", "left_semi").dropDuplicates(["prompt_key"]))
-        unanswered = unanswered.join(cached, "prompt_key", "left_anti")
-
-    path = f"{cache_dir}/{uuid.uuid4().hex}"
-    _call_model(unanswered, model, calls).write.parquet(path)
-    replies = reader.parquet(path).join(askers, "prompt_key")
-    if cached is not None:
-        replies = replies.unionByName(cached, allowMissingColumns=True)
-
-    paid = F.col("_payer").eqNullSafe(F.col(row_id))
-    costs = {name: F.when(paid, F.col(name)).otherwise(0) for name in ("llm_seconds", "input_tokens", "output_tokens")}
-    joined = lookup_join(keyed.drop("prompt"), materialize(replies), ["prompt_key"], row_id=[row_id])
-    cache_hit = ~paid & F.col("model_error").isNull()
-    return joined.withColumns({**costs, "cache_hit": cache_hit}).drop("prompt_key", "_payer")
+    if model is None and recorded is None:
+        raise ValueError("there are no recorded replies, so a language_model is needed")
+    keyed = rows.withColumn("prompt_key", content_digest(F.lit(model.name if model else "").alias("model"), "prompt"))
+    keyed = materialize(keyed if model else keyed.drop("prompt"))
+    askers, found = keyed.groupBy("prompt_key").agg(F.min(row_id).alias("_payer")), []
+    if recorded is not None:
+        known = keyed.select("prompt_key", "input_digest").distinct().join(recorded, "input_digest")
+        no_error = {"model_error": F.lit(None).cast("string"), "_was_stored": F.lit(False)}
+        found.append(known.drop("input_digest").withColumns(no_error))
+    if model is not None:
+        unrecorded = keyed.join(found[0], "prompt_key", "anti") if found else keyed
+        found.append(_model_replies(unrecorded, model, cache_dir, calls))
+    replies = materialize(reduce(DataFrame.unionByName, found).join(askers, "prompt_key"))
+
+    paid = F.col("_payer").eqNullSafe(F.col(row_id)) & (~F.col("_was_stored") | F.lit(calls.charge_stored))
+    answered = F.col("reply").isNotNull()
+    outcome = {
+        **{name: F.when(answered, F.when(paid, F.col(name)).otherwise(0)) for name in COSTS},
+        "model_error": F.when(~answered, F.coalesce("model_error", F.lit(NO_REPLY))),
+        "cache_hit": answered & ~paid,
+    }
+    joined = lookup_join(keyed.drop("prompt", "input_digest"), replies, ["prompt_key"], row_id=[row_id])
+    return joined.withColumns(outcome).drop("prompt_key", "_payer", "_was_stored")

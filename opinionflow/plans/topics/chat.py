@@ -15,7 +15,7 @@ from opinionflow.operators.ordering import accumulate
 from opinionflow.operators.sizing import materialize_if_large, spread
 from opinionflow.session import map_concurrently
 from opinionflow.sources.history import parse_entries
-from opinionflow.sources.language_models import LanguageModel, QuotingModel
+from opinionflow.sources.language_models import LanguageModel, recorded_replies
 from opinionflow.sources.sinks import write_table
 from opinionflow.sources.storage import materialize, output_folder
 from opinionflow.sources.tables import read_table
@@ -143,24 +143,27 @@ def answer_followup_questions(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    language_model: LanguageModel = QuotingModel(),
+    language_model: LanguageModel | None = None,
     settings: ChatSettings = ChatSettings(),
     calls: CallSettings = CallSettings(),
 ) -> DataFrame:
     """Send every follow-up prompt to a language model and store its answer, time and token use.
 
-    The default model is the offline stand-in, which only quotes the sources; the column `model` says which
-    one answered.
+    Calls that `model_replies` records are not made again. They are found by the SHA-256 of the context message and
+    one line 'role: content' per message. Without a `language_model`, any other question gets a `model_error`.
     """
     folder = output_folder(spark, "followup_answers", output_dir)
     contents = F.concat(F.array("instruction", "context_message", "acknowledgement"), "contents")
+    roles = F.slice("roles", 4, F.size("contents"))
+    lines = F.zip_with(roles, "contents", lambda role, content: F.concat(role, F.lit(": "), content))
     prompts = assemble_chat_prompts(spark, data_dir, settings).select(
         "event_id",
         "session_id",
         "entry_id",
         F.element_at("contents", -1).alias("question"),
         F.zip_with("roles", contents, message).alias("prompt"),
+        F.sha2(F.concat_ws("\n", "context_message", lines), 256).alias("input_digest"),
     )
-    answers = complete(prompts, "event_id", language_model, f"{folder}/replies", calls)
-    named = answers.withColumnRenamed("reply", "answer").withColumn("model", F.lit(language_model.name))
-    return write_table(named, f"{folder}/answers")
+    recorded = recorded_replies(spark, data_dir, "chat")
+    answers = complete(prompts, "event_id", language_model, f"{folder}/replies", calls, recorded)
+    return write_table(answers.withColumnRenamed("reply", "answer"), f"{folder}/answers")

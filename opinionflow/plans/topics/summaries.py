@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import time
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,13 +11,12 @@ from pyspark.sql import functions as F
 
 from opinionflow.functions.numbers import ratio_or_zero
 from opinionflow.functions.summaries import key_sentences
-from opinionflow.functions.text import collapse_space, empty_to_null, or_empty, sentences
-from opinionflow.operators.completions import CallSettings, complete, message
+from opinionflow.functions.text import collapse_space, empty_to_null, or_empty, sentences, strip_space
+from opinionflow.operators.completions import COSTS, CallSettings, complete, message
 from opinionflow.operators.sizing import spread
 from opinionflow.plans.topics import sources
-from opinionflow.session import run_concurrently
 from opinionflow.sources.history import append_results
-from opinionflow.sources.language_models import LanguageModel, QuotingModel
+from opinionflow.sources.language_models import LanguageModel, recorded_replies
 from opinionflow.sources.storage import materialize, output_folder, write_json
 from opinionflow.sources.tables import read_table
 
@@ -26,12 +26,13 @@ DOCUMENT_SENTENCES = 6
 NOTE_SENTENCES = 4
 TOPIC_SENTENCES = 8
 
-NOTE_INSTRUCTION = "List the key facts of the next message as 3 to 5 points, in Polish."
-COMBINE_INSTRUCTION = (
-    "The next message holds notes from several sources. Merge them into 6 to 10 sentences in Polish, "
-    "the most important first, without repeating anything."
-)
-COSTS = ("llm_seconds", "input_tokens", "output_tokens")
+INSTRUCTIONS = {
+    "note": "List the key facts of the next message as 3 to 5 points, in Polish.",
+    "combine": (
+        "The next message holds notes from several sources. Merge them into 6 to 10 sentences in Polish, "
+        "the most important first, without repeating anything."
+    ),
+}
 
 
 def note_key_sentences(text: Column) -> Column:
@@ -79,7 +80,7 @@ def _with_lengths(results: DataFrame) -> DataFrame:
     return counted.withColumn("compression", ratio_or_zero("summary_chars", "original_chars"))
 
 
-def _history_entries(results: DataFrame) -> DataFrame:
+def _history_entries(results: DataFrame, seconds_each: float) -> DataFrame:
     """The successful results with the fields of a history payload."""
 
     def listed(source: Column) -> Column:
@@ -90,7 +91,7 @@ def _history_entries(results: DataFrame) -> DataFrame:
         return F.struct(title.alias("title"), source.url.alias("url"), source.source_text.alias("text"))
 
     return results.where(F.col("error").isNull()).select(
-        F.col("request_id").alias("entry_id"),
+        "request_id",
         "app_id",
         "topic",
         F.col("summary_text").alias("summary"),
@@ -98,7 +99,7 @@ def _history_entries(results: DataFrame) -> DataFrame:
         "original_chars",
         "summary_chars",
         "llm_seconds",
-        F.col("llm_seconds").alias("total_seconds"),
+        (F.col("llm_seconds") + seconds_each).alias("total_seconds"),
         F.struct("input_tokens", "output_tokens").alias("tokens"),
         "cache_hit",
         "errors_count",
@@ -108,23 +109,23 @@ def _history_entries(results: DataFrame) -> DataFrame:
     )
 
 
-def _save(results: DataFrame, folder: str) -> None:
-    """Append the successful results to `history_log.parquet`, and write the error counts."""
-
-    def count_errors() -> None:
-        counts = results.agg(
-            F.count_if(F.col("error") == "search_failed").alias("search"),
-            F.coalesce(F.sum("errors_count"), F.lit(0)).alias("scrape"),
-            F.count("error").alias("failed_requests"),
-        ).first()
-        log.info("errors: %s", counts.asDict())
-        write_json(results.sparkSession, f"{folder}/errors.json", counts.asDict())
+def save_results(results: DataFrame, folder: str, started: float) -> None:
+    """Write the error counts, and append the successful results to `history_log.parquet`.
 
-    run_concurrently(
-        results.sparkSession,
-        lambda: append_results(_history_entries(results), f"{folder}/history_log.parquet"),
-        count_errors,
-    )
+    Requests are served together, so a result's `total_seconds` is its model time plus an even share of the time
+    that has passed since the job `started`.
+    """
+    elapsed = time.perf_counter() - started
+    counts = results.agg(
+        F.count_if(F.col("error") == "search_failed").alias("search"),
+        F.coalesce(F.sum("errors_count"), F.lit(0)).alias("scrape"),
+        F.count_if(F.col("error") == "llm").alias("llm"),
+        F.count("error").alias("failed_requests"),
+        F.count("*").alias("requests"),
+    ).first()
+    log.info("errors: %s", counts.asDict())
+    write_json(results.sparkSession, f"{folder}/errors.json", counts.asDict())
+    append_results(_history_entries(results, elapsed / max(counts.requests, 1)), f"{folder}/history_log.parquet")
 
 
 def summarize_documents(spark: SparkSession, data_dir: str, count: int = DOCUMENT_SENTENCES) -> DataFrame:
@@ -155,6 +156,7 @@ def summarize_topics(
     `note` turns a text into an array of strings and `combine` an array of notes into one; a pandas UDF will
     do for either. Each page is noted once, however many requests use it.
     """
+    started = time.perf_counter()
     requests, wanted, pages = _read_sources(spark, data_dir)
     noted = materialize(pages.withColumn("note", note(or_empty("source_text"))))
     results = materialize(
@@ -165,51 +167,71 @@ def summarize_topics(
         .transform(_with_lengths)
     )
     free = {"llm_seconds": F.lit(0.0), "input_tokens": F.lit(0), "output_tokens": F.lit(0), "cache_hit": F.lit(False)}
-    _save(results.withColumns(free), output_folder(spark, "summarize_topics", output_dir))
+    save_results(results.withColumns(free), output_folder(spark, "summarize_topics", output_dir), started)
     counts = ("sources_count", "errors_count", "original_chars")
     return results.select("request_id", "topic", "error", *counts, "notes", "summary", "summary_chars", "compression")
 
 
-def summarize_with_language_model(
-    spark: SparkSession,
+def model_summaries(
+    requests: DataFrame,
+    wanted: DataFrame,
+    pages: DataFrame,
     data_dir: str,
-    output_dir: str | None = None,
-    language_model: LanguageModel = QuotingModel(),
-    calls: CallSettings = CallSettings(),
+    cache_dir: str,
+    model: LanguageModel | None,
+    calls: CallSettings,
 ) -> DataFrame:
-    """Have a language model note each source and write each topic's summary, with cached replies and timings.
+    """One row per request with a model's notes on its readable sources, and the summary of those notes.
 
-    A note's cost goes to the first request that uses its page. The default model is the offline stand-in,
-    which only quotes; the column `model` says which one wrote a summary.
+    A prompt's time and tokens are charged to the earliest request that needs it; a request that is charged for none
+    is a `cache_hit`. If any note or the summary has no reply, the request has the error 'llm'.
     """
-    folder = output_folder(spark, "model_summaries", output_dir)
 
-    def ask(rows: DataFrame, row_id: str, instruction: str, text: Column) -> DataFrame:
-        prompt = F.array(message("system", instruction), message("user", text)).alias("prompt")
-        return complete(rows.select(row_id, prompt), row_id, language_model, f"{folder}/replies", calls)
+    def ask(rows: DataFrame, task: str, text: Column, *kept: str) -> DataFrame:
+        prompt = F.array(message("system", INSTRUCTIONS[task]), message("user", text)).alias("prompt")
+        prompts = rows.select(*kept, "turn", prompt, F.sha2(text, 256).alias("input_digest"))
+        return complete(prompts, "turn", model, cache_dir, calls, recorded_replies(rows.sparkSession, data_dir, task))
 
-    requests, wanted, pages = _read_sources(spark, data_dir)
-    first_users = wanted.groupBy("fetch_id").agg(F.min("request_id").alias("first_request"))
-    pages = materialize(pages.join(first_users, "fetch_id"))
-    notes = ask(pages.where(F.col("error").isNull()), "fetch_id", NOTE_INSTRUCTION, F.col("source_text"))
-    failed = F.coalesce("error", F.when(F.col("model_error").isNotNull(), "llm"))
-    noted = pages.join(notes, "fetch_id", "left").withColumn("error", failed).drop("model_error", "cache_hit")
-    collected = materialize(_collect_sources(requests, sources.with_pages(wanted, materialize(noted))))
+    first_use = F.min(F.struct("requested_at", "request_id", "source_no")).alias("turn")
+    pages = materialize(pages.join(wanted.groupBy("fetch_id").agg(first_use), "fetch_id"))
+    notes = ask(pages.where(F.col("error").isNull()), "note", F.col("source_text"), "fetch_id")
+    noted = sources.with_pages(wanted, materialize(pages.drop("turn").join(notes, "fetch_id", "left")))
+    lacks_note = F.exists("readable", lambda source: source.reply.isNull())
+    collected = _collect_sources(requests, noted).withColumn("error", F.coalesce("error", F.when(lacks_note, "llm")))
+    collected = materialize(collected)
 
-    all_notes = F.array_join("readable.reply", "\n\n")
-    summaries = ask(collected.where(F.col("error").isNull()), "request_id", COMBINE_INSTRUCTION, all_notes)
+    ready = collected.where(F.col("error").isNull()).withColumn("turn", F.struct("requested_at", "request_id"))
+    summaries = ask(ready, "combine", F.array_join("readable.reply", "\n\n"), "request_id").drop("turn")
+    charged = F.filter("readable", lambda source: (source.turn.request_id == F.col("request_id")) & ~source.cache_hit)
 
-    def with_own_notes(cost: str) -> Column:
-        own = F.filter("readable", lambda source: source.first_request == F.col("request_id"))[cost]
-        return F.aggregate(F.array_compact(own), F.coalesce(cost, F.lit(0)), lambda total, part: total + part)
+    def with_charged_notes(cost: str) -> Column:
+        return F.aggregate(F.array_compact(charged[cost]), F.coalesce(cost, F.lit(0)), lambda total, part: total + part)
 
-    results = materialize(
-        collected.join(summaries.withColumnRenamed("reply", "summary_text"), "request_id", "left")
-        .withColumns({"error": failed, **{cost: with_own_notes(cost) for cost in COSTS}})
-        .fillna({"cache_hit": False})
-        .transform(_with_lengths)
-    )
-    _save(results, folder)
+    outcome = {
+        **{cost: with_charged_notes(cost) for cost in COSTS},
+        "error": F.coalesce("error", F.when(F.col("model_error").isNotNull(), "llm")),
+        "summary_text": strip_space(F.col("reply")),
+        "cache_hit": F.coalesce(F.col("cache_hit") & (F.size(charged) == 0), F.lit(False)),
+    }
+    results = collected.join(summaries, "request_id", "left").withColumns(outcome)
+    return materialize(_with_lengths(results.withColumn("llm_seconds", F.round("llm_seconds", 6))))
+
+
+def summarize_with_language_model(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    language_model: LanguageModel | None = None,
+    calls: CallSettings = CallSettings(),
+) -> DataFrame:
+    """Have a language model note each source and write each topic's summary, with cached replies and timings.
+
+    Calls that `model_replies` records are not made again. They are found by the SHA-256 of a source's text, or of a
+    request's notes joined by empty lines. Without a `language_model`, a request that needs another has the error 'llm'.
+    """
+    folder, started = output_folder(spark, "model_summaries", output_dir), time.perf_counter()
+    results = model_summaries(*_read_sources(spark, data_dir), data_dir, f"{folder}/replies", language_model, calls)
+    save_results(results, folder, started)
     return results.select(
         "request_id",
         "topic",
@@ -223,5 +245,4 @@ def summarize_with_language_model(
         "compression",
         *COSTS,
         "cache_hit",
-        F.lit(language_model.name).alias("model"),
     )

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from opinionflow.functions import json_values as js
 from opinionflow.functions.binding import with_computed
+from opinionflow.operators.ordering import number_rows
 from opinionflow.operators.sizing import spread
-from opinionflow.sources.storage import exists
+from opinionflow.sources.storage import exists, materialize
 from opinionflow.sources.tables import SCHEMAS
 
 PAYLOAD_FORMAT = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"}
@@ -65,6 +66,8 @@ FIELD_NAMES = {"logged_at": "timestamp"}
 
 def with_fields(log: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Add the struct `fields` of untyped payload fields; it is null for a payload that is no JSON object."""
+    # Of a repeated key the last is to count, in nested objects too. Spark reads this only when the plan runs.
+    log.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return with_computed(spread(log), "fields", js.parse_object(F.col("payload"), fields))
 
 
@@ -105,10 +108,19 @@ def parse_entries(log: DataFrame, columns: Sequence[str] = tuple(COLUMNS)) -> Da
 
 
 def append_results(results: DataFrame, path: str) -> None:
-    """Append rows to a history log, all columns but entry_id and app_id as the payload, each entry_id once."""
-    spark = results.sparkSession
-    payload = F.to_json(F.struct(*results.drop("entry_id", "app_id").columns), PAYLOAD_FORMAT)
-    entries = results.select("entry_id", "app_id", payload.alias("payload"))
+    """Append results to a history folder that has no other writer, with all columns but app_id as the payload.
+
+    A `request_id` that a stored payload names is not appended again. New entries are numbered after the highest
+    stored `entry_id`, in the order of their `timestamp`.
+    """
+    spark, last_id = results.sparkSession, 0
+    new = results.select("request_id", "timestamp")
     if exists(spark, path):
-        entries = entries.join(spark.read.schema(SCHEMAS["history_log"]).parquet(path), "entry_id", "left_anti")
-    entries.write.mode("append").parquet(path)
+        stored = spark.read.schema(SCHEMAS["history_log"]).parquet(path)
+        known = with_fields(stored, ["request_id"]).select(js.as_whole(F.col("fields.request_id")).alias("request_id"))
+        new = materialize(new.join(known, "request_id", "left_anti"))
+        last_id = stored.agg(F.max("entry_id")).first()[0] or 0
+    numbers = number_rows(new, [], [F.unix_micros("timestamp"), "request_id"], "entry_no").drop("timestamp")
+    payload = F.to_json(F.struct(*results.drop("app_id").columns), PAYLOAD_FORMAT).alias("payload")
+    entry_id = (F.col("entry_no") + last_id).alias("entry_id")
+    results.join(numbers, "request_id").select(entry_id, "app_id", payload).write.mode("append").parquet(path)

@@ -1,16 +1,28 @@
-"""Language models that the summary and chat jobs can call from their tasks."""
+"""Language models that the summary and chat jobs can call from their tasks, and their recorded replies."""
 
 from __future__ import annotations
 
 import json
 import os
-import re
+import urllib.error
 import urllib.request
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, Protocol
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from opinionflow.sources.storage import exists
+from opinionflow.sources.tables import read_table, table_path
+
 Message = Mapping[str, str]
+# The HTTP statuses of a wrong key, a missing permission, and a wrong address or model name.
+REFUSALS = (401, 403, 404)
+
+
+class ModelSetupError(RuntimeError):
+    """No call can succeed until the model's settings are corrected. It stops the job instead of being retried."""
 
 
 class Reply(NamedTuple):
@@ -46,31 +58,28 @@ class HostedModel:
     def __call__(self, messages: Sequence[Message]) -> Reply:
         headers = {"Content-Type": "application/json"}
         if self.key_variable:
+            if not os.environ.get(self.key_variable):
+                raise ModelSetupError(f"the executors' environment has no access key in {self.key_variable}")
             headers["Authorization"] = f"Bearer {os.environ[self.key_variable]}"
         body = json.dumps({"model": self.name, "temperature": self.temperature, "messages": list(messages)})
         request = urllib.request.Request(self.url, body.encode(), headers)
-        with urllib.request.urlopen(request, timeout=self.timeout_seconds) as response:
-            answer = json.load(response)
+        try:
+            with urllib.request.urlopen(request, timeout=self.timeout_seconds) as response:
+                answer = json.load(response)
+        except urllib.error.HTTPError as error:
+            if error.code in REFUSALS:
+                raise ModelSetupError(f"{self.url} refused the call with status {error.code}") from error
+            raise
         usage = answer.get("usage") or {}
         text = answer["choices"][0]["message"]["content"]
         return Reply(text, usage.get("prompt_tokens"), usage.get("completion_tokens"))
 
 
-@dataclass(frozen=True)
-class QuotingModel:
-    """An offline stand-in for dry runs, which size the calls and tokens of a job before any are paid for.
-
-    It writes nothing of its own: it quotes those sentences of the first user message that share most words
-    with the last one, and counts words as tokens.
-    """
-
-    name: str = "offline-quotes"
-    sentences: int = 4
-
-    def __call__(self, messages: Sequence[Message]) -> Reply:
-        asked = [message["content"] for message in messages if message["role"] == "user"]
-        wanted = set(asked[-1].lower().split())
-        candidates = list(dict.fromkeys(filter(None, re.split(r"(?<=[.!?]) |\n", asked[0]))))
-        ranked = sorted(candidates, key=lambda sentence: -len(wanted.intersection(sentence.lower().split())))
-        text = " ".join(sorted(ranked[: self.sentences], key=candidates.index))
-        return Reply(text, sum(len(message["content"].split()) for message in messages), len(text.split()))
+def recorded_replies(spark: SparkSession, data_dir: str, task: str) -> DataFrame | None:
+    """The first successful call for each `input_digest` of a task in `model_replies`; None without that table."""
+    if not exists(spark, table_path(data_dir, "model_replies")):
+        return None
+    calls = read_table(spark, data_dir, "model_replies").where(F.col("task") == task).dropna(subset=["reply_text"])
+    tokens = [F.col(name).cast("bigint").alias(name) for name in ("input_tokens", "output_tokens")]
+    call = F.struct(F.col("reply_text").alias("reply"), (F.col("llm_millis") / 1000).alias("llm_seconds"), *tokens)
+    return calls.groupBy("input_digest").agg(F.min_by(call, "reply_id").alias("call")).select("input_digest", "call.*")

@@ -41,6 +41,9 @@ SCHEMAS = {
         change_id bigint, team string, change_type string, player_name string,
         field_position string, age int, avg_rating double, goals int, assists int""",
     "matrix_rows": "pair_id bigint, side string, row_no bigint, cells array<int>",
+    "model_replies": """
+        reply_id bigint, task string, input_digest string, reply_text string,
+        llm_millis int, input_tokens int, output_tokens int""",
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
 }
 

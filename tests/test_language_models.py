@@ -4,19 +4,33 @@ from __future__ import annotations
 
 import io
 import json
+import shutil
+import urllib.error
 import urllib.request
 import uuid
 
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from opinionflow import jobs
 from opinionflow.operators.completions import CallSettings, complete, message
-from opinionflow.sources.language_models import HostedModel, Reply
+from opinionflow.sources.language_models import HostedModel, ModelSetupError, Reply
 from opinionflow.sources.local import from_columns
-from tests.support import records
+from opinionflow.sources.tables import table_path
+from tests import brute_force
+from tests.support import records, table_rows
 
-NO_PAUSE = CallSettings(attempts=2, pause_seconds=0)
+NO_PAUSE = CallSettings(attempts=2, pause_seconds=0, calls_per_commit=2)
+
+
+@pytest.fixture(scope="module")
+def unrecorded_dir(tiny_dir, tmp_path_factory):
+    """The sample tables without recorded replies."""
+    folder = tmp_path_factory.mktemp("unrecorded")
+    for table in ("topic_requests", "page_fetches", "chat_events", "history_log"):
+        shutil.copyfile(table_path(tiny_dir, table), table_path(folder, table))
+    return str(folder)
 
 
 def recording_model(folder, name="echo"):
@@ -52,10 +66,11 @@ def test_each_prompt_is_paid_for_once_and_failures_are_retried(spark, tmp_path):
     assert not run("another model")[0][1]
 
 
-def test_follow_ups_are_answered_from_their_whole_prompts(spark, tiny_dir, tmp_path):
+def test_follow_ups_are_answered_from_their_whole_prompts(spark, unrecorded_dir, tmp_path):
     model = recording_model(tmp_path / "calls")
-    answers = {row.event_id: row for row in jobs.answer_followup_questions(spark, tiny_dir, tmp_path, model).collect()}
-    prompts, sent = records(jobs.assemble_chat_prompts(spark, tiny_dir)), calls(tmp_path / "calls")
+    answered = jobs.answer_followup_questions(spark, unrecorded_dir, tmp_path, model)
+    answers = {row.event_id: row for row in answered.collect()}
+    prompts, sent = records(jobs.assemble_chat_prompts(spark, unrecorded_dir)), calls(tmp_path / "calls")
     assert len(answers) == len(prompts) > 0
     for prompt in prompts:
         contents = [prompt["instruction"], prompt["context_message"], prompt["acknowledgement"], *prompt["contents"]]
@@ -63,33 +78,54 @@ def test_follow_ups_are_answered_from_their_whole_prompts(spark, tiny_dir, tmp_p
         assert answers[prompt["event_id"]]["answer"] == contents[-1][:40].upper().strip()
 
 
-def test_model_summaries_account_for_every_call_and_come_from_the_cache_next_time(spark, tiny_dir, tmp_path):
+def test_model_summaries_account_for_every_call_and_come_from_the_cache_next_time(spark, unrecorded_dir, tmp_path):
     model = recording_model(tmp_path / "calls")
-    first = records(jobs.summarize_with_language_model(spark, tiny_dir, tmp_path, model))
+    first = records(jobs.summarize_with_language_model(spark, unrecorded_dir, tmp_path, model))
     made = len(calls(tmp_path / "calls"))
     assert sum(row["output_tokens"] for row in first) == made
     for row in first:
         assert len(row["notes"]) == row["sources_count"] - row["errors_count"]
         assert row["summary"] == "\n\n".join(row["notes"])[:40].upper().strip()
-    second = records(jobs.summarize_with_language_model(spark, tiny_dir, tmp_path, model))
+    second = records(jobs.summarize_with_language_model(spark, unrecorded_dir, tmp_path, model))
     assert len(calls(tmp_path / "calls")) == made
     assert all(row["cache_hit"] and row["llm_seconds"] == 0 for row in second if not row["error"])
 
 
-def test_the_offline_model_quotes_the_sources(spark, tiny_dir):
-    answers = jobs.answer_followup_questions(spark, tiny_dir)
-    assert answers.where("answer = '' OR model_error IS NOT NULL OR model != 'offline-quotes'").isEmpty()
+def test_recorded_answers_are_used_and_only_the_other_questions_are_sent(spark, data_dir, tmp_path):
+    recorded, expected = brute_force.first_replies(table_rows(data_dir, "model_replies")), {}
+    for prompt in records(jobs.assemble_chat_prompts(spark, data_dir)):
+        lines = [f"{role}: {content}" for role, content in zip(prompt["roles"][3:], prompt["contents"])]
+        call = recorded("chat", "\n".join([prompt["context_message"], *lines]))
+        expected[prompt["event_id"]] = call and call["reply_text"]
+    missing = list(expected.values()).count(None)
+    found = records(jobs.answer_followup_questions(spark, data_dir))
+    assert {row["event_id"]: row["answer"] for row in found} == expected and 0 < missing < len(expected) / 5
+    assert all((row["model_error"] is None) == (row["answer"] is not None) for row in found)
+    completed = jobs.answer_followup_questions(spark, data_dir, tmp_path, recording_model(tmp_path / "calls"))
+    assert completed.where("answer IS NULL").isEmpty() and 0 < len(calls(tmp_path / "calls")) <= missing
+
+
+def test_a_missing_key_or_model_stops_the_job(spark, unrecorded_dir):
+    with pytest.raises(ValueError, match="language_model is needed"):
+        jobs.answer_followup_questions(spark, unrecorded_dir)
+    model = HostedModel("https://models.example/v1/chat/completions", "small", key_variable="ABSENT_MODEL_KEY")
+    with pytest.raises(PythonException, match="no access key"):
+        jobs.summarize_with_language_model(spark, unrecorded_dir, language_model=model)
 
 
 def test_hosted_model_speaks_the_chat_completions_format(monkeypatch):
     def answer(request, timeout):
-        assert request.get_header("Authorization") == "Bearer made-up-key"
+        if request.get_header("Authorization") != "Bearer made-up-key":
+            raise urllib.error.HTTPError(request.full_url, 401, "Unauthorized", None, None)
         assert json.loads(request.data)["messages"] == [{"role": "user", "content": "hi"}]
         return io.StringIO(json.dumps({"choices": [{"message": {"content": "hello"}}], "usage": {"prompt_tokens": 3}}))
 
     monkeypatch.setattr(urllib.request, "urlopen", answer)
     model = HostedModel("https://models.example/v1/chat/completions", "small", key_variable="MODEL_KEY")
-    with pytest.raises(KeyError):
+    with pytest.raises(ModelSetupError, match="no access key"):
+        model([])
+    monkeypatch.setenv("MODEL_KEY", "wrong-key")
+    with pytest.raises(ModelSetupError, match="401"):
         model([])
     monkeypatch.setenv("MODEL_KEY", "made-up-key")
     assert model([{"role": "user", "content": "hi"}]) == Reply("hello", 3, None)

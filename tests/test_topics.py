@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from opinionflow import jobs
+from opinionflow.functions.html import main_text
 from opinionflow.plans.topics.caches import CacheSettings
 from opinionflow.plans.topics.chat import ChatSettings
 from tests import brute_force
@@ -31,6 +32,8 @@ PAYLOADS = [
     '{"llm_seconds": 0, "total_seconds": 2e-1, "cache_hit": true, "sources_count": 0, "sources": [{}], "Topic": "no"}',
     '{"topic": "first", "topic": "last", "original_chars": 4, "summary_chars": 6, "unknown": {"a": [1]}}',
     *[json.dumps({"timestamp": f"2024-03-01T10:00:00{ending}"}) for ending in (".5+02:00", "Z", "")],
+    '{"topic": "a"}, {"_end_of_document": 1}',
+    '{"sources": [{"url": "first", "url": "last"}]}',
     *[json.dumps({"timestamp": wrong}) for wrong in ("2024-02-30T10:00:00Z", 7)],
 ]
 
@@ -98,7 +101,9 @@ def test_topic_summaries_follow_their_sources_and_are_saved_once(spark, folder,
         assert row["compression"] == row["summary_chars"] / max(row["original_chars"], 1)
 
     saved = brute_force.history_entries(table_rows(tmp_path, "history_log"))
-    succeeded = sorted((r["request_id"], " ".join(r["summary"]), len(r["notes"])) for r in found if not r["error"])
+    by_id = {row["request_id"]: row for row in found if not row["error"]}
+    in_order = [by_id[row["request_id"]] for row in requests_in_order(folder) if row["request_id"] in by_id]
+    succeeded = [(n, " ".join(row["summary"]), len(row["notes"])) for n, row in enumerate(in_order, start=1)]
     assert [(entry["entry_id"], entry["summary"], len(entry["context_docs"])) for entry in saved] == succeeded
     assert all(entry["logged_at"] for entry in saved)
     counts = json.loads((tmp_path / "errors.json").read_text())
@@ -106,6 +111,87 @@ def test_topic_summaries_follow_their_sources_and_are_saved_once(spark, folder,
     assert counts["scrape"] == sum(row["errors_count"] for row in found)
 
 
+def test_results_are_appended_after_an_existing_history(spark, tiny_dir, tmp_path):
+    earlier = table_rows(tiny_dir, "history_log")
+    add_file(tmp_path, "history_log", earlier)
+    succeeded = jobs.summarize_topics(spark, tiny_dir, tmp_path).where("error IS NULL")
+    ids, last = sorted(row["entry_id"] for row in table_rows(tmp_path, "history_log")), len(earlier) - 1
+    assert ids[last:] == list(range(ids[last], ids[last] + succeeded.count() + 1)) and len(ids) > len(earlier)
+
+
+def service_events(folder):
+    """The events of a service that handles one request after the other."""
+    replies = grouped(stated("clean_search_results", folder).to_pylist(), "request_id", "source_no")
+    pages = {row["fetch_id"]: row["page_text"] for row in stated("extract_page_text", folder).to_pylist()}
+    downloads = grouped(table_rows(folder, "page_fetches"), "url", "fetch_id")
+    recorded, cache, paid = brute_force.first_replies(table_rows(folder, "model_replies")), {}, set()
+
+    def through_cache(key, hours, value):
+        hit = key in cache and now < cache[key][1]
+        events.append({"metric": "cache_events", "layer": key[0], "outcome": OUTCOMES[hit]})
+        if value and not hit:
+            cache[key] = value, now + timedelta(hours=hours)
+        return cache[key][0] if hit else value
+
+    for request in requests_in_order(folder):
+        own, now, events, texts = replies[request["request_id"]], request["requested_at"], [], []
+        key = "search", request["topic"] or "", max(request["n_sources"] or 0, 0) or 3
+        results = through_cache(key, 24, [] if own[0]["error"] else own)
+        events += [{"metric": "errors", "kind": "search"}] * (not results and own[0]["error"] == "search_failed")
+        for url in (result["url"] for result in results):
+            so_far = [(row["fetched_at"], row["fetch_id"]) for row in downloads[url] if row["fetched_at"] <= now]
+            texts.append(through_cache(("scrape", url), 168, so_far and pages[max(so_far)[1]]))
+            events += [{"metric": "errors", "kind": "scrape"}] * (not texts[-1])
+        if calls := [recorded("note", text[:60_000]) for text in texts if text]:
+            calls.append(all(calls) and recorded("combine", "\n\n".join(call["reply_text"] for call in calls)))
+            new = {call["reply_id"]: call["llm_millis"] or 0 for call in calls if call and call["reply_id"] not in paid}
+            paid.update(new)
+            timing = {"metric": "llm_seconds", "llm_seconds": sum(new.values()) / 1000}
+            lookup = {"metric": "cache_events", "layer": "llm", "outcome": OUTCOMES[not new]}
+            events += [timing, lookup] if all(calls) else [{"metric": "errors", "kind": "llm"}]
+        shared = {"request_id": request["request_id"], "app_id": request["app_id"], "event_time": now}
+        for number, event in enumerate(events, start=1):
+            yield dict.fromkeys(("layer", "outcome", "kind", "llm_seconds")) | shared | event | {"event_no": number}
+
+
+def test_the_service_emits_the_events_of_requests_served_one_by_one(spark, data_dir, tmp_path):
+    expected = list(service_events(data_dir))
+    assert {event["kind"] for event in expected} == {None, "search", "scrape", "llm"}
+    assert_same_rows(jobs.topic_service_end_to_end(spark, data_dir, tmp_path), expected)
+    saved = brute_force.history_entries(table_rows(tmp_path, "history_log"))
+    timings = [event["llm_seconds"] for event in expected if event["metric"] == "llm_seconds"]
+    assert [entry["llm_seconds"] for entry in saved] == pytest.approx(timings)
+    assert all(entry["total_seconds"] > entry["llm_seconds"] for entry in saved)
+    counted = jobs.service_metric_totals(spark, tmp_path).where("series LIKE '%_total' OR series LIKE '%_count'")
+    assert counted.agg(F.sum("total")).first()[0] == len(expected)
+
+
+def test_the_service_keeps_its_event_ids_and_history_when_run_again(spark, tiny_dir, tmp_path, as_if_large):
+    def run():
+        jobs.topic_service_end_to_end(spark, tiny_dir, tmp_path)
+        return [table_rows(tmp_path, table) for table in ("metric_events", "history_log")]
+
+    for first, second in zip(run(), run()):
+        assert_same_rows(second, first)
+
+
+def test_only_downloads_that_miss_are_extracted(spark, tmp_path):
+    pages = {"good": ["first", "only hit", "only hit"], "broken": ["<p>"] * 6 + ["mended"], "unwanted": ["only hit"]}
+    downloads = [
+        {"url": url, "fetched_at": at(days=day), "html": html} for url in pages for day, html in enumerate(pages[url])
+    ]
+    add_file(tmp_path, "page_fetches", [{**row, "fetch_id": number} for number, row in enumerate(downloads)])
+    asked = {"topic": "t", "results": [{"href": "good"}, {"href": "broken"}]}
+    add_file(tmp_path, "topic_requests", [{**asked, "request_id": n, "requested_at": at(days=n)} for n in range(7)])
+
+    def extract(html):
+        return F.when(html == "only hit", F.raise_error("extracted needlessly")).otherwise(main_text(html))
+
+    found = jobs.scrape_cache_replay(spark, tmp_path, extract=extract).orderBy("source_no", "request_id").collect()
+    outcomes = [("miss", None), *[("hit", None)] * 6, *[("miss", "no_text")] * 6, ("miss", None)]
+    assert [(row.outcome, row.error) for row in found] == outcomes
+
+
 def test_note_and_combine_steps_can_be_replaced(spark, tiny_dir):
     first_word = F.pandas_udf(lambda texts: texts.str.split(" ").str[:1], "array<string>")
     found = records(jobs.summarize_topics(spark, tiny_dir, note=first_word, combine=F.flatten).where("error IS NULL"))
