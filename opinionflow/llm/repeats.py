@@ -125,7 +125,8 @@ def _cut_passages(window: int, batches: Batches) -> Batches:
 
 
 def _span_lists(spans: DataFrame, owner: str) -> DataFrame:
-    return spans.groupBy(owner).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    """Each document's different spans. Its length bounds their number, however often its row repeats."""
+    return spans.groupBy(owner).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
 
 def _candidate_passages(docs: DataFrame, window: int) -> ScratchTable:

@@ -27,6 +27,7 @@ from opinionflow.shipping import batch_function
 SEED = 42
 SHINGLE_WORDS = 3
 MAX_BITS_APART = 2
+HASHES_AT_ONCE = 1 << 14
 
 
 def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -34,7 +35,10 @@ def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     words = text.lower().split()
     shingles = map(b" ".join, zip(*(words[first:] for first in range(min(shingle_words, len(words))))))
     hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(SEED)), "<u8")
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+    votes = np.zeros(64, np.int64)
+    for first in range(0, len(hashes), HASHES_AT_ONCE):
+        bits = np.unpackbits(hashes[first : first + HASHES_AT_ONCE].view(np.uint8))
+        votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
     return int.from_bytes(np.packbits(votes > len(hashes) // 2).tobytes(), "little", signed=True)
 
 

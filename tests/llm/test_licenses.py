@@ -82,6 +82,11 @@ def test_empty_table(spark):
     assert scan_licenses(documents(spark, [])).isEmpty()
 
 
+def test_a_template_shorter_than_a_shingle_is_refused(spark):
+    with pytest.raises(Exception, match="at least 3 words"):
+        scan_licenses(documents(spark, [(1, "two words")]), [Template("Short", "two words")]).collect()
+
+
 def test_job_equals_brute_force_without_python_in_its_plan(spark, tiny_dir):
     result = declared_licenses(spark, tiny_dir)
     expected = [brute_force(row["doc_id"], row["text"]) for row in table_rows(tiny_dir, "documents")]
