@@ -248,7 +248,7 @@ def squared_hinge_svm(x: np.ndarray, y: np.ndarray, c: float = 1.0, row_weights=
     raise AssertionError("the set of rows inside the margin did not settle")
 
 
-def logistic_regression(x: np.ndarray, y: np.ndarray, c: float, l1_ratio: float) -> tuple[np.ndarray, float]:
+def logistic_regression(x: np.ndarray, y: np.ndarray, c: float, l1_ratio: float = 0.0) -> tuple[np.ndarray, float]:
     """The minimiser, by many proximal gradient steps on centred features."""
     means, signs, row_weights = x.mean(axis=0), 2.0 * y - 1, c * _balance(y)
     design = np.column_stack([x - means, np.ones(len(y))])
@@ -273,18 +273,18 @@ def _hinge_dual(x: np.ndarray, y: np.ndarray, c: float) -> tuple[float, np.ndarr
 
     def step(point: np.ndarray) -> np.ndarray:
         moved = point + rate * (1 - kernel @ point)
-        low, high = -1e4, 1e4
-        for _ in range(55):
-            middle = (low + high) / 2
-            feasible = np.clip(moved - middle * signs, 0, most)
-            low, high = (middle, high) if feasible @ signs > 0 else (low, middle)
-        return feasible
+        # The signed sum of the clipped shares falls linearly with the shift between these kinks, and has to be 0.
+        starts = signs * moved - most * y
+        kinks = np.append(starts, starts + most)
+        order = np.argsort(kinks)
+        fallen = np.append(0, np.cumsum(np.cumsum(np.where(order < len(y), 1, -1))[:-1] * np.diff(kinks[order])))
+        return np.clip(moved - np.interp(most @ y, fallen, kinks[order]) * signs, 0, most)
 
     shares = _accelerated(step, np.zeros(len(y)), 600)
     return shares.sum() - shares @ kernel @ shares / 2, shares @ signed
 
 
-def svm(x: np.ndarray, y: np.ndarray, c: float, loss: str) -> tuple[np.ndarray, float]:
+def svm(x: np.ndarray, y: np.ndarray, c: float, loss: str = "squared_hinge") -> tuple[np.ndarray, float]:
     """The minimiser for either loss. The hinge's intercept is the middle of those that are best for its weights."""
     if loss == "squared_hinge":
         return squared_hinge_svm(x, y, c)
