@@ -12,8 +12,9 @@ import pyarrow.compute as pc
 
 from opinionflow.llm.arrays import bounds_of, cut_bytes, flat_bytes
 
+# Of equally good features a tree takes the first, so that place goes to one that a long text does not dilute.
 FEATURES = """
-    certain_density distinct_certain_words strongest_evidence evidence_density likely_density words
+    distinct_certain_words certain_density strongest_evidence evidence_density likely_density words
     second_person_density second_person_proximity capital_rate shouted_word_rate punctuation_rate exclamation_rate
     obfuscation_rate obfuscated_hits
 """.split()
