@@ -122,7 +122,7 @@ def _page_member(page: Mapping[str, Any], copy: int, original: tuple | None, set
     if not original:
         return _member(fields, http_head + page["payload"], settings)
     page_id, url, _ = original
-    reference = {
+    referral = {
         "WARC-Profile": REVISIT_PROFILE,
         "WARC-Refers-To": _record_id(settings.date, *original, 0),
         "WARC-Refers-To-Target-URI": _address(url),
@@ -130,7 +130,7 @@ def _page_member(page: Mapping[str, Any], copy: int, original: tuple | None, set
         "WARC-Refers-To-Page-ID": page_id,
         "WARC-Truncated": "length",
     }
-    return _member({**fields, **reference}, http_head, settings)
+    return _member({**fields, **referral}, http_head, settings)
 
 
 def _page_members(rows: Iterable[Mapping[str, Any]], settings: WarcSettings) -> Iterator[bytes]:
