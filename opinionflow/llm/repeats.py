@@ -41,7 +41,7 @@ SPANS = "array<struct<start: bigint, end: bigint>>"
 TEXT_BYTES_AT_ONCE = 1 << 20
 WINDOWS_AT_ONCE = 1 << 16
 PASSAGE_WINDOWS = 1 << 16
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 2 << 20
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -140,7 +140,8 @@ def _candidate_passages(docs: DataFrame, window: int) -> ScratchTable:
     with ScratchTable(all_runs) as runs:
         counts = runs.groupBy("minimizer").agg(F.sum("places").alias("places"))
         with ScratchTable(counts.where(F.col("places") > 1).select("minimizer")) as repeated:
-            suspect = lookup_join(runs, repeated, ["minimizer"], row_id=["document", "start"], how="inner")
+            # Adaptive execution splits the runs of a frequent minimizer, since the other side has it only once.
+            suspect = runs.join(repeated.hint("shuffle_hash"), "minimizer", "left_semi")
             suspect_spans = ScratchTable(_span_lists(suspect, "document"))
     with suspect_spans as spans:
         schema = f"key {KEY}, start bigint, passage binary"

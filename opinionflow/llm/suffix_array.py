@@ -25,21 +25,22 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from opinionflow.llm.arrays import Batches, bounds_of, map_batches
+from opinionflow.llm.arrays import Batches, bounds_of, cut_bytes, map_batches
 from opinionflow.llm.scratch import ScratchTable
 from opinionflow.llm.suffix_order import (
-    as_words,
+    Symbols,
     direct_ranks,
     merged_ranks,
     pack,
     pack_ascending,
-    rows_at,
     unpack,
     unpack_ascending,
+    word_sizes,
 )
 
 SAMPLES_PER_RANGE = 32
@@ -60,7 +61,7 @@ class SortSettings:
 
     range_suffixes: int = 1 << 19
     direct_depth: int = 10
-    shuffle_ratio: float = 3.0
+    shuffle_ratio: float = 5.0
     min_pass_bytes: int = 128 << 20
 
 
@@ -102,28 +103,41 @@ class Order:
         return self.depth * self.width
 
     @property
-    def record_bytes(self) -> int:
-        ranked = (3 * self.sample_depth - 2) * self.width - 2 * self.rank_width
-        return self.prefix_bytes - (ranked if self.rank_width else 0)
-
-    def records(self, block: Mapping[str, Any], positions: np.ndarray) -> np.ndarray:
-        symbols, starts = block["symbols"], positions * self.width
+    def fields(self) -> list[int]:
+        """The bytes of each field of a suffix's record: the whole prefix, or what `merged_ranks` compares."""
         if not self.rank_width:
-            return rows_at(symbols, starts, self.prefix_bytes)
-        first_sample, reached = 2 * positions // 3, 3 * self.sample_depth * self.width
-        heads = rows_at(symbols, starts, 2 * self.width)
-        tails = rows_at(symbols, starts + reached, self.prefix_bytes - reached)
-        return np.hstack([heads, rows_at(block["ranks"], first_sample * self.rank_width, 2 * self.rank_width), tails])
+            return [self.prefix_bytes]
+        tail = (self.depth - 3 * self.sample_depth) * self.width
+        return [self.width, self.width, self.rank_width, self.rank_width, tail]
+
+    @property
+    def record_type(self) -> np.dtype:
+        sizes = [size for field in self.fields for size in word_sizes(field)]
+        return np.dtype([("", np.min_scalar_type(256**size - 1)) for size in sizes])
+
+    def records(self, symbols: Symbols, sample_ranks: np.ndarray | None, positions: np.ndarray) -> np.ndarray:
+        columns = symbols.words(positions, self.fields[0])
+        if self.rank_width:
+            ranks, first_sample = Symbols(sample_ranks, self.rank_width), 2 * positions // 3
+            columns += symbols.words(positions, self.width, 1)
+            columns += ranks.words(first_sample, self.rank_width) + ranks.words(first_sample, self.rank_width, 1)
+            columns += symbols.words(positions, self.fields[-1], 3 * self.sample_depth)
+        records = np.empty(len(positions), self.record_type)
+        for name, words in zip(records.dtype.names, columns):
+            records[name] = words
+        return records
 
     def rank(self, parcels: pa.Table) -> tuple[list[np.ndarray], np.ndarray]:
         """The positions in each parcel of a bucket, and the dense ranks of all of them."""
-        positions = [unpack_ascending(packed.as_buffer()) for packed in parcels["positions"]]
+        positions = list(map(unpack_ascending, parcels["positions"].to_pylist()))
         if parcels["bucket"][0].as_py() % 2:
-            return positions, np.zeros(sum(map(len, positions)), np.int64)
-        records = np.concatenate([_view(packed) for packed in parcels["records"]]).reshape(-1, self.record_bytes)
+            return positions, np.zeros(sum(map(len, positions)), np.int32)
+        records = np.frombuffer(b"".join(packed.as_buffer() for packed in parcels["records"]), self.record_type)
+        columns = (records[name].copy() for name in records.dtype.names)
         if not self.rank_width:
-            return positions, direct_ranks(records)
-        return positions, merged_ranks(records, np.concatenate(positions) % 3, self.width, self.rank_width)
+            return positions, direct_ranks(list(columns))
+        fields = [[(next(columns), size) for size in word_sizes(field)] for field in self.fields]
+        return positions, merged_ranks(fields, np.concatenate(positions) % 3)
 
 
 def _view(value: pa.Scalar) -> Any:
@@ -164,26 +178,30 @@ def _sample_prefixes(order: Order, rate: float, batches: Batches) -> Batches:
     for block in _blocks(batches):
         positions, generator = np.flatnonzero(_is_wanted(block)), np.random.default_rng(block["block"])
         drawn = generator.choice(positions, generator.binomial(len(positions), rate))
-        prefixes = rows_at(block["symbols"], drawn * order.width, order.prefix_bytes)
-        yield pa.record_batch([pa.array(map(bytes, prefixes), pa.binary())], ["prefix"])
+        prefixes = [block["symbols"][start : start + order.prefix_bytes].tobytes() for start in drawn * order.width]
+        yield pa.record_batch([pa.array(prefixes, pa.binary())], ["prefix"])
 
 
-def _bucketed(block: Mapping[str, Any], order: Order, splitters: np.ndarray, ranges: range) -> tuple[np.ndarray, ...]:
+def _bucketed(
+    block: Mapping[str, Any], symbols: Symbols, order: Order, splitters: np.ndarray, ranges: range
+) -> tuple[np.ndarray, np.ndarray]:
     """The wanted positions that fall into the given ranges, and their buckets.
 
     Range r is the bucket 2r of the prefixes just below splitter r, and the bucket 2r + 1 of those equal to it.
     """
-    padded = np.pad(block["symbols"], (0, 8))
-    leads = np.ndarray(block["size"], ">u8", padded, strides=(order.width,)).astype(np.uint64)
-    leads &= as_words(np.full((1, order.prefix_bytes), 0xFF, np.uint8))[0, 0]
-    lead_of = np.append(as_words(splitters[:, :8])[:, 0], np.iinfo(np.uint64).max).astype(np.uint64)
+    lead_bytes = min(order.prefix_bytes, 8)
+    (leads,) = symbols.words(slice(None), lead_bytes)
+    (lead_of,) = Symbols(splitters.ravel(), order.prefix_bytes).words(slice(None), lead_bytes)
+    lead_of = np.append(lead_of, ~np.uint64(0))
     is_near = (leads >= (lead_of[ranges[0] - 1] if ranges[0] else 0)) & (leads <= lead_of[ranges[-1]])
     positions = np.flatnonzero(is_near & _is_wanted(block))
     below = np.searchsorted(lead_of, leads[positions])
     buckets, ties = 2 * below, np.flatnonzero(lead_of[below] == leads[positions])
     whole = splitters.view(f"S{order.prefix_bytes}").ravel()
-    for tied in np.array_split(ties, len(ties) // TIES_AT_ONCE + 1):
-        prefixes = rows_at(padded, positions[tied] * order.width, order.prefix_bytes).view(whole.dtype).ravel()
+    for first in range(0, len(ties), TIES_AT_ONCE):
+        tied = ties[first : first + TIES_AT_ONCE]
+        prefixes = sliding_window_view(block["symbols"], order.prefix_bytes)[positions[tied] * order.width]
+        prefixes = prefixes.view(whole.dtype).ravel()
         buckets[tied] = np.searchsorted(whole, prefixes) + np.searchsorted(whole, prefixes, "right")
     inside = (buckets >= 2 * ranges.start) & (buckets < 2 * ranges.stop)
     ordered = np.sort(buckets[inside] << 32 | positions[inside])
@@ -192,12 +210,13 @@ def _bucketed(block: Mapping[str, Any], order: Order, splitters: np.ndarray, ran
 
 def _parcels(order: Order, splitters: Broadcast, ranges: range, batches: Batches) -> Batches:
     for block in _blocks(batches):
-        positions, buckets = _bucketed(block, order, splitters.value, ranges)
+        symbols = Symbols(block["symbols"], order.width)
+        positions, buckets = _bucketed(block, symbols, order, splitters.value, ranges)
         firsts = np.flatnonzero(np.diff(buckets, prepend=-1))
         buckets, is_tie = buckets[firsts], buckets[firsts] % 2 == 1
         salts = np.where(is_tie, block["block"], 0)
-        records = np.split(order.records(block, positions), firsts)[1:]
-        contents = [b"" if tie else rows.tobytes() for tie, rows in zip(is_tie, records)]
+        sizes = np.diff(firsts, append=len(positions))
+        records = order.records(symbols, block.get("ranks"), positions[np.repeat(~is_tie, sizes)])
         yield pa.record_batch(
             {
                 "task": ((buckets // 2 + is_tie * hash((block["block"],))) % len(ranges)).astype(np.int32),
@@ -205,7 +224,7 @@ def _parcels(order: Order, splitters: Broadcast, ranges: range, batches: Batches
                 "salt": salts,
                 "block": np.full(len(buckets), block["block"]),
                 "positions": pa.array(map(pack_ascending, np.split(positions, firsts)[1:]), pa.binary()),
-                "records": pa.array(contents, pa.binary()),
+                "records": cut_bytes(records.view(np.uint8), bounds_of(sizes * ~is_tie) * records.itemsize),
             }
         )
 
@@ -215,7 +234,7 @@ def _reply_ranks(parcels: pa.Table, order: Order) -> pa.Table:
     positions, ranks = order.rank(parcels)
     packed = [pack(ranks[first:end]) for first, end in pairwise(bounds_of(list(map(len, positions))))]
     replies = parcels.select(["bucket", "block", "positions"]).append_column("ranks", [packed])
-    return replies.append_column("names", [np.full(len(parcels), ranks.max() + 1)])
+    return replies.append_column("names", [np.full(len(parcels), ranks.max() + 1, np.int64)])
 
 
 def _reply_repeats(parcels: pa.Table, order: Order) -> pa.Table:
@@ -223,9 +242,9 @@ def _reply_repeats(parcels: pa.Table, order: Order) -> pa.Table:
 
     The `first` position of a block in a splitter's bucket is left open, since an earlier block may have one too.
     """
-    parcels = pa.concat_tables(parcels.slice(row, 1) for row in np.argsort(parcels["block"].to_numpy()))
+    parcels = parcels.sort_by("block")
     positions, ranks = order.rank(parcels)
-    suffix_array = np.sort(ranks << 32 | np.arange(len(ranks))) & 0xFFFFFFFF
+    suffix_array = np.sort(ranks.astype(np.int64) << 32 | np.arange(len(ranks))) & 0xFFFFFFFF
     is_repeat = np.zeros(len(ranks), bool)
     is_repeat[suffix_array[1:]] = np.diff(ranks[suffix_array]) == 0
     flags = np.split(is_repeat, np.cumsum(list(map(len, positions))))
@@ -313,7 +332,7 @@ class SuffixSorter:
     ) -> ScratchTable:
         splitters = self._splitters(text, order)
         shared, ranges = text.stored.sparkSession.sparkContext.broadcast(splitters), range(len(splitters) + 1)
-        per_pass = math.ceil(len(ranges) / self._passes(text.size * order.record_bytes))
+        per_pass = math.ceil(len(ranges) / self._passes(text.size * order.record_type.itemsize))
 
         def sort(some: range) -> DataFrame:
             parcels = text.map(partial(_parcels, order, shared, some), PARCELS)
@@ -330,7 +349,7 @@ class SuffixSorter:
             buckets, names = (counted.to_numpy() for counted in rows.groupBy("bucket").max("names").toArrow().columns)
             first_names = bounds_of(np.bincount(buckets, names).astype(np.int64))
             width = max(-(-int(first_names[-1]).bit_length() // 8), 1)
-            shared, passes = rows.sparkSession.sparkContext.broadcast(first_names), self._passes(3 * width * text.size)
+            shared, passes = rows.sparkSession.sparkContext.broadcast(first_names), self._passes(2 * width * text.size)
 
             def deliver(block: pa.Table, own: pa.Table) -> pa.Table:
                 return attach(block, lambda size: _gathered(own, size, shared.value, width))

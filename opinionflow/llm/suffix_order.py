@@ -1,99 +1,141 @@
-"""What one task of the suffix sort does with its share. Keys are rows of a byte matrix and compare as strings."""
+"""What one task of the suffix sort does with its share.
+
+Byte strings are held as columns of big-endian words, which compare like the strings and move far faster than bytes.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
+
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
+
+from opinionflow.llm.arrays import ragged_range
 
 # {1, 2} is a difference cover modulo 3: for any two residues, a shift of at most 2 takes both into it. Per pair:
-# that shift, and for each residue whether it lands on the first (0) or the second (1) sampled position after it.
+# that shift, and for each residue whether it lands on the first (0) or the second (1) sampled position from it on.
 COVER_SHIFTS = {(1, 2): (0, (0, 0)), (0, 1): (1, (0, 1)), (0, 2): (2, (1, 1))}
 
+# A column of words, and the number of bytes in each.
+Words = tuple[np.ndarray, int]
+
+
+def word_sizes(size: int) -> list[int]:
+    return [min(8, size - first) for first in range(0, size, 8)]
+
+
+class Symbols:
+    """Symbols of `width` bytes, to be read as words from any of them on."""
+
+    def __init__(self, data: np.ndarray, width: int):
+        self._padded, self._width, self._count = np.pad(data, (0, 8)), width, len(data) // width
+        self._by_offset: dict[int, np.ndarray] = {}
 
-def rows_at(data: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
-    """The `size` bytes from each start."""
-    return sliding_window_view(data, size)[starts] if len(starts) else np.empty((0, size), np.uint8)
+    def words(self, positions: np.ndarray | slice, size: int, skip: int = 0) -> list[np.ndarray]:
+        """The `size` bytes that start `skip` symbols after each position, as columns of words."""
+        columns = []
+        for number, own_size in enumerate(word_sizes(size)):
+            ahead, offset = divmod(8 * number, self._width)
+            if offset not in self._by_offset:
+                unaligned = np.ndarray(self._count, ">u8", self._padded, offset, (self._width,))
+                self._by_offset[offset] = unaligned.astype(np.uint64)
+            words = self._by_offset[offset][skip + ahead :][positions]
+            columns.append(words if own_size == 8 else words >> (64 - 8 * own_size))
+        return columns
 
 
-def as_words(keys: np.ndarray) -> np.ndarray:
-    """Rows of bytes as rows of 64-bit numbers that compare the same way."""
-    padded = np.zeros((len(keys), -(-keys.shape[1] // 8) * 8), np.uint8)
-    padded[:, : keys.shape[1]] = keys
-    return padded.view(">u8")
+def _joined(parts: Iterable[Words]) -> list[np.ndarray]:
+    """The same key in as few columns as hold it."""
+    columns, free = [], 0
+    for values, size in parts:
+        if size > free:
+            columns.append(values.astype(np.uint64))
+            free = 8 - size
+        else:
+            columns[-1] = columns[-1] << 8 * size | values
+            free -= size
+    return columns
 
 
-def sort_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The order of the rows, and in that order whether each differs from the one before.
+def sort_keys(columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The order of the keys, and in that order whether each differs from the one before.
 
-    Later words are sorted only within the groups that tie so far and are not all equal.
+    Later columns are sorted only within the groups that tie so far and are not all equal.
     """
-    first, *later = as_words(keys).T
-    values = first.astype(np.uint64)
+    values = columns[0].astype(np.uint64)
     order = np.argsort(values)
-    values, is_new = values[order], np.ones(len(keys), bool)
+    values, is_new = values[order], np.ones(len(order), bool)
     is_new[1:] = values[1:] != values[:-1]
-    for word in later:
-        values = word[order].astype(np.uint64)
+    for column in columns[1:]:
+        values = column.astype(np.uint64)[order]
         splits = np.flatnonzero((values[1:] != values[:-1]) & ~is_new[1:])
         if len(splits):
-            group = np.cumsum(is_new)
-            is_mixed = np.zeros(group[-1] + 1, bool)
-            is_mixed[group[splits]] = True
-            places = np.flatnonzero(is_mixed[group])
-            moved = places[np.argsort(values[places])]
-            moved = moved[np.sort(group[moved] << 32 | np.arange(len(moved))) & 0xFFFFFFFF]
+            edges = np.flatnonzero(np.append(is_new, True))
+            mixed = np.flatnonzero(np.bincount(np.searchsorted(edges, splits, "right") - 1))
+            sizes = edges[mixed + 1] - edges[mixed]
+            places = ragged_range(edges[mixed], sizes)
+            by_value = np.argsort(values[places])
+            by_group = np.sort(np.repeat(mixed, sizes)[by_value] << 32 | np.arange(len(places))) & 0xFFFFFFFF
+            moved = places[by_value[by_group]]
             order[places], values[places] = order[moved], values[moved]
             is_new[1:] |= values[1:] != values[:-1]
     return order, is_new
 
 
-def direct_ranks(keys: np.ndarray) -> np.ndarray:
-    """The dense rank of each row, from 0."""
-    order, is_new = sort_keys(keys)
-    ranks = np.empty(len(keys), np.int64)
-    ranks[order] = np.cumsum(is_new) - 1
+def direct_ranks(columns: Sequence[np.ndarray]) -> np.ndarray:
+    """The dense rank of each key, from 0."""
+    order, is_new = sort_keys(columns)
+    ranks = np.empty(len(order), np.int32)
+    ranks[order] = np.cumsum(is_new, dtype=np.int32) - 1
     return ranks
 
 
-def merged_ranks(records: np.ndarray, residues: np.ndarray, width: int, rank_width: int) -> np.ndarray:
+def merged_ranks(fields: Sequence[Sequence[Words]], residues: np.ndarray) -> np.ndarray:
     """The dense rank of suffixes of all three residues.
 
-    A record holds a suffix's first two symbols, the ranks of the first two sampled suffixes in it, and the last
+    The fields are a suffix's first two symbols, the ranks of the first two sampled suffixes in it, and the last
     symbols of its prefix, which those ranks do not reach. Every two residues are merged by their own key, and a suffix
     adds up the smaller ones that it met.
     """
-    heads, *sample_ranks, tails = np.split(records, np.cumsum([2 * width, rank_width, rank_width]), axis=1)
     members = [np.flatnonzero(residues == residue) for residue in range(3)]
-    twice_smaller = np.zeros(len(records), np.int64)
-    for pair, (shift, landings) in COVER_SHIFTS.items():
-        sides = [members[residue] for residue in pair]
-        keys = [
-            np.hstack([heads[side, : shift * width], sample_ranks[landing][side], tails[side]])
-            for side, landing in zip(sides, landings)
-        ]
-        order, is_new = sort_keys(np.vstack(keys))
-        is_left = order < len(sides[0])
-        smaller = np.maximum.accumulate(np.arange(len(order)) * is_new)
-        smaller_left = (np.cumsum(is_left) - is_left)[smaller]
+    own_fields = [[[(values[own], size) for values, size in field] for field in fields] for own in members]
+    twice_smaller = [np.zeros(len(own), np.int32) for own in members]
+
+    def key(residue: int, shift: int, landing: int) -> list[np.ndarray]:
+        own = own_fields[residue]
+        return _joined(words for field in (*own[:shift], own[2 + landing], own[4]) for words in field)
+
+    for (left, right), (shift, landings) in COVER_SHIFTS.items():
+        sides = zip(key(left, shift, landings[0]), key(right, shift, landings[1]))
+        order, is_new = sort_keys(list(map(np.concatenate, sides)))
+        is_left = order < len(members[left])
+        smaller = np.maximum.accumulate(np.arange(len(order), dtype=np.int32) * is_new)
+        smaller_left = (np.cumsum(is_left, dtype=np.int32) - is_left).take(smaller)
         # A suffix meets its own residue in both of its pairs, so those count half.
-        twice_smaller[np.concatenate(sides)[order]] += smaller + np.where(is_left, smaller - smaller_left, smaller_left)
-    is_taken = np.zeros(len(records), bool)
-    is_taken[twice_smaller >> 1] = True
-    return np.cumsum(is_taken)[twice_smaller >> 1] - 1
+        met = np.empty(len(order), np.int32)
+        met[order] = smaller + smaller_left + is_left * (smaller - 2 * smaller_left)
+        twice_smaller[left] += met[: len(members[left])]
+        twice_smaller[right] += met[len(members[left]) :]
+    smaller, is_taken = np.empty(len(residues), np.int32), np.zeros(len(residues), bool)
+    smaller[np.concatenate(members)] = np.concatenate(twice_smaller) >> 1
+    is_taken[smaller] = True
+    return np.cumsum(is_taken, dtype=np.int32).take(smaller) - 1
 
 
 def pack(numbers: np.ndarray) -> bytes:
     """Numbers below 2 ** 32, one byte plane after the other, so that Spark's codecs compress small ones well."""
-    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.copy().tobytes()
 
 
 def unpack(packed: bytes) -> np.ndarray:
-    return np.frombuffer(packed, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel().astype(np.int64)
+    low, second, third, high = np.frombuffer(packed, np.uint8).reshape(4, -1).astype(np.uint32)
+    return low | second << 8 | third << 16 | high << 24
 
 
 def pack_ascending(numbers: np.ndarray) -> bytes:
-    return pack(np.diff(numbers, prepend=0))
+    gaps = numbers.copy()
+    gaps[1:] -= numbers[:-1]
+    return pack(gaps)
 
 
 def unpack_ascending(packed: bytes) -> np.ndarray:
-    return np.cumsum(unpack(packed))
+    return np.cumsum(unpack(packed), dtype=np.int32)
