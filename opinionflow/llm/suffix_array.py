@@ -46,6 +46,7 @@ from opinionflow.llm.suffix_order import (
 SAMPLES_PER_RANGE = 32
 MAX_SAMPLES = 1_000_000
 MIN_RANGE_SUFFIXES = 1 << 14
+RANGES_PER_TASK = 4
 TIES_AT_ONCE = 1 << 16
 BLOCKS = "block bigint, size bigint, symbols binary, wanted binary"
 PARCELS = "task int, bucket int, salt bigint, block bigint, positions binary, records binary"
@@ -61,7 +62,7 @@ class SortSettings:
 
     range_suffixes: int = 1 << 19
     direct_depth: int = 10
-    shuffle_ratio: float = 5.0
+    shuffle_ratio: float = 6.0
     min_pass_bytes: int = 128 << 20
 
 
@@ -330,13 +331,14 @@ class SuffixSorter:
     def _sample_sort(
         self, text: Text, order: Order, reply: Callable[[pa.Table, Order], pa.Table], columns: str
     ) -> ScratchTable:
-        splitters = self._splitters(text, order)
-        shared, ranges = text.stored.sparkSession.sparkContext.broadcast(splitters), range(len(splitters) + 1)
+        context, splitters = text.stored.sparkSession.sparkContext, self._splitters(text, order)
+        shared, ranges, cores = context.broadcast(splitters), range(len(splitters) + 1), context.defaultParallelism
         per_pass = math.ceil(len(ranges) / self._passes(text.size * order.record_type.itemsize))
 
         def sort(some: range) -> DataFrame:
             parcels = text.map(partial(_parcels, order, shared, some), PARCELS)
-            buckets = parcels.repartitionById(len(some), "task").groupBy("task", "bucket", "salt")
+            tasks = min(len(some), cores * math.ceil(len(some) / cores / RANGES_PER_TASK))
+            buckets = parcels.repartitionById(tasks, "task").groupBy("task", "bucket", "salt")
             return buckets.applyInArrow(lambda bucket: reply(bucket, order), f"bucket int, block bigint, {columns}")
 
         return ScratchTable(*(sort(ranges[first : first + per_pass]) for first in ranges[::per_pass]))

@@ -59,21 +59,28 @@ def _joined(parts: Iterable[Words]) -> list[np.ndarray]:
 def sort_keys(columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """The order of the keys, and in that order whether each differs from the one before.
 
-    Later columns are sorted only within the groups that tie so far and are not all equal.
+    The leading bits are sorted with the row number packed below them, which is much faster than an argsort. The rest
+    is sorted only within the groups that tie so far and are not all equal.
     """
-    values = columns[0].astype(np.uint64)
-    order = np.argsort(values)
-    values, is_new = values[order], np.ones(len(order), bool)
+    values, row_bits = columns[0].astype(np.uint64), len(columns[0]).bit_length()
+    values -= values.min(initial=~np.uint64(0))
+    lost_bits = max(int(values.max(initial=0)).bit_length() + row_bits - 64, 0)
+    values >>= lost_bits
+    values <<= row_bits
+    values |= np.arange(len(values), dtype=np.uint64)
+    values.sort()
+    order, is_new = values.view(np.int64) & ((1 << row_bits) - 1), np.ones(len(values), bool)
+    values >>= row_bits
     is_new[1:] = values[1:] != values[:-1]
-    for column in columns[1:]:
-        values = column.astype(np.uint64)[order]
+    for column in columns[0 if lost_bits else 1 :]:
+        values = column.take(order)
         splits = np.flatnonzero((values[1:] != values[:-1]) & ~is_new[1:])
         if len(splits):
             edges = np.flatnonzero(np.append(is_new, True))
             mixed = np.flatnonzero(np.bincount(np.searchsorted(edges, splits, "right") - 1))
             sizes = edges[mixed + 1] - edges[mixed]
             places = ragged_range(edges[mixed], sizes)
-            by_value = np.argsort(values[places])
+            by_value = np.argsort(values[places].astype(np.uint64, copy=False))
             by_group = np.sort(np.repeat(mixed, sizes)[by_value] << 32 | np.arange(len(places))) & 0xFFFFFFFF
             moved = places[by_value[by_group]]
             order[places], values[places] = order[moved], values[moved]
