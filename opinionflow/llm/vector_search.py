@@ -22,6 +22,7 @@ CELL_BITS = 6
 SHARD_COMPONENTS = 1 << 21
 MIN_SHARD_VECTORS = 512
 BOUNDS_AT_ONCE = 1 << 21
+MAX_SCORE = (1 << 63) - 1
 SHARD_SCHEMA = """shard int, dimensions int, vec_ids array<bigint>,
     lows array<bigint>, highs array<bigint>, cells binary, vectors array<bigint>"""
 
@@ -29,13 +30,12 @@ SHARD_SCHEMA = """shard int, dimensions int, vec_ids array<bigint>,
 def integer_vectors(embeddings: DataFrame, scale: int) -> DataFrame:
     """`vec_id` and the `vector` of floor(scale * x) for each component x of `embedding`.
 
-    A row takes no part if its id or vector is null, if a component is null or not finite, or if the vector is
-    so long (2 ** 31 after scaling) that its scores might not fit 64 bits. Other columns are ignored.
+    A row takes no part if its id or vector is null, or if a component is null or not finite. A scaled component beyond
+    64 bits becomes the nearest number that fits. Other columns are ignored.
     """
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    usable = embeddings.where(F.col("vec_id").isNotNull() & (squared_length < 2.0**62))
-    return usable.select(F.col("vec_id").cast("bigint"), F.transform(scaled, lambda x: F.floor(x)).alias("vector"))
+    are_finite = F.forall("embedding", lambda x: F.abs(x.cast("double")) < math.inf)
+    vector = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale)).alias("vector")
+    return embeddings.where(F.col("vec_id").isNotNull() & are_finite).select(F.col("vec_id").cast("bigint"), vector)
 
 
 def _matrix(vectors: pa.ChunkedArray, min_width: int = 1) -> np.ndarray:
@@ -91,6 +91,15 @@ def approximation_files(
     return dealt.groupBy("shard").applyInArrow(lambda rows: _approximate(rows, cell_bits), SHARD_SCHEMA)
 
 
+def _saturated(bounds: np.ndarray) -> np.ndarray:
+    return np.where(np.isinf(bounds), bounds, bounds.clip(-MAX_SCORE, MAX_SCORE))
+
+
+def _saturated_products(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """Inner products in unbounded integers, for components whose products might overflow."""
+    return (vectors.astype(object) @ query.astype(object)).clip(-MAX_SCORE, MAX_SCORE).astype(np.int64)
+
+
 class _Shard:
     def __init__(self, row: pa.Table):
         def numbers(name: str) -> np.ndarray:
@@ -99,25 +108,30 @@ class _Shard:
         self.ids, self.dimensions = numbers("vec_ids"), row["dimensions"][0].as_py()
         self.vectors = numbers("vectors").reshape(-1, self.dimensions)
         cells = np.frombuffer(row["cells"][0].as_buffer(), np.uint8).reshape(-1, self.dimensions)
-        lows, highs = (numbers(name).reshape(self.dimensions, -1) for name in ("lows", "highs"))
+        lows, highs = (numbers(name).reshape(self.dimensions, -1).astype(float) for name in ("lows", "highs"))
+        magnitudes = np.maximum(abs(lows), abs(highs))
+        self.largest = magnitudes.max(axis=1)
         # Cells are widened by more than floating-point sums can err, so that the bounds hold for any integers.
-        slack = 4 * self.dimensions * np.finfo(float).eps * np.maximum(abs(lows), abs(highs))
+        slack = 4 * self.dimensions * np.finfo(float).eps * magnitudes
         self.centres = ((lows + highs) / 2)[np.arange(self.dimensions), cells]
         self.radii = ((highs - lows) / 2 + slack)[np.arange(self.dimensions), cells]
 
     def distance_bounds(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        middle, reach = -queries.astype(float) @ self.centres.T, abs(queries).astype(float) @ self.radii.T
+        middle, reach = -queries.astype(float) @ self.centres.T, abs(queries.astype(float)) @ self.radii.T
         return middle - reach, middle + reach
 
     def nearest(self, query: np.ndarray, lower: np.ndarray, upper: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
         """The ids and scores of the k nearest vectors among those with finite bounds."""
-        certain = min(k, len(upper)) - 1
+        certain, multiply = min(k, len(upper)) - 1, np.matmul
+        if abs(query.astype(float)) @ self.largest > MAX_SCORE / 2:
+            lower, upper, multiply = _saturated(lower), _saturated(upper), _saturated_products
         unread = np.flatnonzero(lower <= min(np.partition(upper, certain)[certain], np.finfo(float).max))
         unread = unread[np.argsort(lower[unread])]
         best, distances, step = np.empty(0, np.int64), np.empty(0, np.int64), k
         while len(unread) and (len(best) < k or lower[unread[0]] <= distances[-1]):
             read, unread, step = unread[:step], unread[step:], 2 * step
-            best, distances = np.append(best, self.ids[read]), np.append(distances, -(self.vectors[read] @ query))
+            best = np.append(best, self.ids[read])
+            distances = np.append(distances, -multiply(self.vectors[read], query))
             order = np.lexsort((best, distances))[:k]
             best, distances = best[order], distances[order]
         return best, -distances
@@ -147,7 +161,8 @@ def search(
 
     `queries` are `integer_vectors`. Ties go to the smaller `vec_id`, and a query with fewer candidates gets them all.
     Shorter vectors count as filled up with zeros. Repeated rows count once, and different queries under one id share
-    one list. An empty index or no queries give an empty result.
+    one list. Scores are exact up to MAX_SCORE on either side of 0, and stay there beyond. An empty index or no queries
+    give an empty result.
     """
     if k < 1:
         raise ValueError("k must be positive")

@@ -8,20 +8,28 @@ import pytest
 
 from opinionflow.llm.jobs import TOP_INNER_PRODUCTS_SQL, top_inner_products
 from opinionflow.llm.scratch import written
-from opinionflow.llm.vector_search import _Shard, approximation_files, integer_vectors, search
+from opinionflow.llm.vector_search import MAX_SCORE, _Shard, approximation_files, integer_vectors, search
 from tests.llm.corpus import table, with_clashing_columns
 from tests.support import assert_same_rows
 
 SCHEMA = "vec_id bigint, embedding array<float>"
 
 
+def component(x):
+    return min(max(math.floor(256 * float(np.float32(x))), -(2**63)), 2**63 - 1)
+
+
+def score(left, right):
+    return min(max(sum(x * y for x, y in zip(left, right)), -MAX_SCORE), MAX_SCORE)
+
+
 def brute_force(rows, k):
-    vectors = {vec_id: [math.floor(256 * float(np.float32(x))) for x in vector] for vec_id, vector in rows}
+    vectors = {vec_id: list(map(component, vector)) for vec_id, vector in rows}
     return [
         {"query_id": query_id, "rank": rank, "vec_id": vec_id, "score": -distance}
         for query_id, query in vectors.items()
         for rank, (distance, vec_id) in enumerate(
-            sorted((-sum(x * y for x, y in zip(query, v)), i) for i, v in vectors.items() if i != query_id)[:k], 1
+            sorted((-score(query, v), i) for i, v in vectors.items() if i != query_id)[:k], 1
         )
     ]
 
@@ -35,8 +43,10 @@ def searched(spark, rows, k, **options):
 def test_search_equals_brute_force_with_ties_and_odd_vectors(spark, cell_bits):
     drawn = np.random.default_rng(1).normal(size=(200, 8)).tolist()
     odd = [[0.0] * 8, [], [1.5, -2.0], [0.3] * 11, [2e6] * 8, [2e6] * 7 + [2e6 + 1], [-2e6] * 8]
-    usable = list(enumerate([*drawn, *[drawn[0]] * 100, *odd], -20))
-    unusable = [(900, None), (901, [1.0, None]), (902, [math.nan]), (903, [math.inf]), (904, [3e38]), (None, [1.0])]
+    huge = [[1e7], [1e9, -1e9, 0.5], [1e9, 1e9, 0.5], [3e38], [-3e38, 3e38], *([n * 1e15] * 8 for n in range(1, 9))]
+    usable = list(enumerate([*drawn, *[drawn[0]] * 100, *odd, *huge], -20))
+    unusable = [(900, None), (901, [1.0, None]), (902, [math.nan]), (903, [math.inf]), (904, [-math.inf])]
+    unusable.append((None, [1.0]))
     found = searched(spark, usable + usable[:5] + unusable, 5, cell_bits=cell_bits, shard_components=900)
     assert_same_rows(found, brute_force(usable, 5))
 
