@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import gc
 import math
 import threading
 from collections.abc import Iterator, Sequence
-from functools import reduce
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
+from pyspark import RDD
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +18,7 @@ from opinionflow.ml.feature_space import FeatureSpace
 from opinionflow.ml.matrix import Block, Entries
 from opinionflow.ml.passes import Iteration, Pass, Result, Sums, add, from_batches, sum_over_batches, tree_sum
 from opinionflow.operators.sizing import at_most_tasks
+from opinionflow.sources.storage import CachedCheckpoint
 
 CLASS_WEIGHTS = ("balanced", None)
 # One Arrow batch. A task with fewer rows spends most of its time on being started.
@@ -36,13 +38,17 @@ class TrainingSet:
     ):
         self.rows, self.space = rows, space
         self.class_sizes, self.class_sums, self.signed = class_sizes, class_sums, signed
-        self._blocks: RDD | None = None
-        self._lock = threading.Lock()
+        self._blocks: CachedCheckpoint | None = None
+        self._lock, self._users = threading.Lock(), 0
 
     def __enter__(self) -> TrainingSet:
+        with self._lock:
+            self._users += 1
         return self
 
     def __exit__(self, *_) -> None:
+        with self._lock:
+            self._users -= 1
         self.release()
 
     @property
@@ -68,19 +74,19 @@ class TrainingSet:
             raise ValueError(f"the train rows must hold both labels, but their sizes are {self.class_sizes.tolist()}")
 
     def release(self) -> None:
-        """Free the cached blocks. They are built again if they are needed."""
+        """Free the cached blocks, unless a `with` block still uses them. They are built again if they are needed."""
         with self._lock:
-            if self._blocks is not None:
-                self._blocks.unpersist()
-            self._blocks = None
+            if self._blocks is not None and not self._users:
+                self._blocks.remove()
+                self._blocks = None
 
     def _cached_blocks(self) -> RDD:
         with self._lock:
             if self._blocks is None:
                 rows = self.rows.select("label", *self.space.input_columns)
                 blocks = _blocks(at_most_tasks(rows, math.ceil(self.size / MIN_ROWS_PER_TASK)), self.space, id(self))
-                self._blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
-            return self._blocks
+                self._blocks = CachedCheckpoint(rows.sparkSession, blocks)
+            return self._blocks.rdd
 
 
 def _blocks(rows: DataFrame, space: FeatureSpace, owner: int) -> RDD:
@@ -100,11 +106,19 @@ def _add_by_owner(left: dict[int, Sums], right: dict[int, Sums]) -> dict[int, Su
     return {**left, **{owner: add(left[owner], sums) if owner in left else sums for owner, sums in right.items()}}
 
 
+@cache
+def _settle_worker() -> None:
+    """A worker collects garbage after every task. Walking its imported modules would take longer than a short pass."""
+    gc.collect()
+    gc.freeze()
+
+
 def _run_passes(blocks: RDD, passes: dict[int, Pass]) -> dict[int, Sums]:
     size = sum(asked.size for asked in passes.values())
     shared, inline = (blocks.context.broadcast(passes), None) if size >= MIN_BROADCAST_BYTES else (None, passes)
 
     def measure(partition: Iterator[tuple[int, Block]]) -> list[dict[int, Sums]]:
+        _settle_worker()
         asked = inline or shared.value
         sums = ({owner: asked[owner].measure(block, asked[owner].argument)} for owner, block in partition)
         return [reduce(_add_by_owner, sums, {})]

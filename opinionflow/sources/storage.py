@@ -10,6 +10,7 @@ from typing import Any
 from urllib.parse import quote, urlsplit
 
 from pyarrow import fs
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -64,6 +65,24 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+class CachedCheckpoint:
+    """A cached copy of an RDD that many jobs will read; Spark writes it to the shared folder after the first.
+
+    Later tasks then do not carry the plan that made it, and a lost executor's share is read instead of computed again.
+    """
+
+    def __init__(self, spark: SparkSession, rdd: RDD):
+        shared_folder(spark)
+        self._spark, self.rdd = spark, rdd.map(lambda item: item).persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        self.rdd.checkpoint()
+
+    def remove(self) -> None:
+        self.rdd.unpersist()
+        if written := self.rdd.getCheckpointFile():
+            file_system, location = _locate(self._spark, written)
+            file_system.delete(location, True)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
