@@ -147,7 +147,7 @@ class _Descent:
                 continue
             progress = 0.0
             if reached is not None:
-                self.steps.append((reached.weights - point.weights, reached.gradient - point.gradient))
+                self.steps.append(np.float32([reached.weights - point.weights, reached.gradient - point.gradient]))
                 point, self.weights, curvature = reached, reached.weights, (curvature + reached.curvature) / 2
                 values.append(point.value)
                 # Looking back over a third of all steps keeps a slow descent from passing for a finished one.
@@ -187,20 +187,23 @@ class _Descent:
         return None
 
     def _newton_step(self, point: _Point, slope: np.ndarray, curvature: np.ndarray) -> np.ndarray:
-        """The two-loop recursion, over the weights that the L1 penalty does not hold at 0."""
-        free = ((point.weights != 0) | (slope != 0) | (self.l1 == 0)).astype(float)
-        steps = [(moved * free, change * free) for moved, change in self.steps] if self.sparse else self.steps
-        steps = [(moved, change, bend) for moved, change in steps if (bend := _dot(moved, change)) > 1e-14]
-        rest, shares = slope, []
+        """The two-loop recursion, over the weights that the L1 penalty does not hold at 0.
+
+        It runs in single precision, like the passes that measure its gradients.
+        """
+        free = (point.weights != 0) | (slope != 0) | (self.l1 == 0)
+        steps = [step * free for step in self.steps] if self.sparse else self.steps
+        steps = [(moved, change, bend) for moved, change in steps if (bend := moved @ change) > 1e-14]
+        rest, shares = slope.astype(np.float32), []
         for moved, change, bend in reversed(steps):
-            shares.append(_dot(moved, rest) / bend)
-            rest = rest - shares[-1] * change
+            shares.append(moved @ rest / bend)
+            rest -= shares[-1] * change
         last_change = steps[-1][1] if steps else rest
         step, probe = self._precondition(np.stack([rest, last_change]), point.weights, curvature, free)
         if steps:
-            step *= steps[-1][2] / _dot(last_change, probe)
+            step *= steps[-1][2] / (last_change @ probe)
         for (moved, change, bend), share in zip(steps, reversed(shares)):
-            step += moved * (share - _dot(change, step) / bend)
+            step += moved * (share - change @ step / bend)
         return step
 
     def _precondition(self, vectors: np.ndarray, weights: np.ndarray, curvature: np.ndarray, free: np.ndarray):
@@ -210,7 +213,7 @@ class _Descent:
         scale = np.sqrt(curvature[heavy]) * free[heavy]
         brake = self.l1[heavy] / (np.abs(weights[heavy]) + 0.01)
         hessian = self.shape.correlations * np.outer(scale, scale) + np.diag(ridge[heavy] + brake)
-        divided = vectors / (curvature + ridge)
+        divided = vectors / (curvature + ridge).astype(vectors.dtype)
         divided[:, heavy] = np.linalg.solve(hessian, vectors[:, heavy].T).T
         return divided
 
