@@ -53,10 +53,11 @@ def test_the_mix_holds_its_weights_until_a_source_runs_out(spark, either_size):
 
 
 def test_the_mix_is_in_order_and_does_not_depend_on_the_layout(spark):
-    scheduled = schedule_sources(sourced(spark, ROWS), WEIGHTS)
+    docs = sourced(spark, ROWS)
+    scheduled = schedule_sources(docs, WEIGHTS)
     mixed = mix_sources(sourced(spark, reversed(ROWS)).repartition(3), WEIGHTS)
     in_order = records(scheduled.where("selected").orderBy("position"))
-    assert records(mixed) == [{name: row[name] for name in sourced(spark, []).columns} for row in in_order]
+    assert records(mixed) == [{name: row[name] for name in docs.columns} for row in in_order]
 
 
 def test_a_source_below_the_resolution_does_not_end_the_mix(spark):
