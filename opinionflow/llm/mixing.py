@@ -4,8 +4,8 @@ Each source is cut into blocks of rows. With weight w, block j (from 0) is relea
 before slot ceil((j + 1) / w). Every slot goes to the released block with the earliest deadline. After any t slots a
 source then has had w * t blocks, give or take less than one.
 
-With whole-number quotas the schedule repeats after their sum. Only one such period is worked out, whatever the
-size of the corpus; a row's slot follows from its number within its source.
+With whole-number quotas the schedule repeats after their sum. At most one such period is worked out, however long
+it is, by `fair_slots`; a row's slot follows from its number within its source.
 """
 
 from __future__ import annotations
@@ -15,24 +15,33 @@ import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
+from opinionflow.llm.fair_slots import fair_slots
 from opinionflow.llm.rows import boxed, unboxed
+from opinionflow.operators.joins import lookup_join
 from opinionflow.operators.ordering import number_rows
 from opinionflow.sources.local import from_columns
+from opinionflow.sources.storage import materialize
 
 BLOCK_ROWS = 8
-RESOLUTION = 10_000
 POOLED_BELOW = 0.001
+QUOTA_DIGITS = 38
+QUOTA_TYPE = f"decimal({QUOTA_DIGITS}, 0)"
 RESULTS = ("target_weight", "block", "release", "deadline", "slot", "position", "selected")
 
-# The key None stands for all rows whose source is null or has no weight of its own.
-Weights = Mapping[str | None, float]
+# A mapping, or a table with one row per `source` and its `weight` as a whole number.
+# The source None stands for all rows whose source is null or has no weight of its own.
+Weights = Mapping[str | None, float] | DataFrame
 
 
 def earliest_deadline_first(quotas: Sequence[int]) -> list[list[int]]:
-    """The slots of each source in one period of sum(quotas) slots. The earlier source wins equal deadlines."""
+    """The slots of each source in one period of sum(quotas) slots. The earlier source wins equal deadlines.
+
+    This is the schedule in one sequential pass; `fair_slots` gives the same for ascending quotas.
+    """
     period, slots = sum(quotas), [[] for _ in quotas]
     waiting, released = [(0, source) for source in range(len(quotas))], []
     for slot in range(period):
@@ -45,14 +54,6 @@ def earliest_deadline_first(quotas: Sequence[int]) -> list[list[int]]:
     return slots
 
 
-def _shares_of_a_period(weights: Sequence[float], resolution: int) -> list[Fraction]:
-    """The weights as whole numbers with a sum of at most `resolution` if that is exact, or else scaled to that sum."""
-    exact = [Fraction(weight / max(weights)).limit_denominator(10**9) for weight in weights]
-    shares = [weight / sum(exact) for weight in exact]
-    period = min(math.lcm(*(share.denominator for share in shares)), resolution)
-    return [share * period for share in shares]
-
-
 def damped_weights(docs: DataFrame, exponent: float = 0.5, block_rows: int = BLOCK_ROWS) -> dict[str | None, int]:
     """Weights that hold large sources back, and need no row of a small one twice.
 
@@ -66,55 +67,98 @@ def damped_weights(docs: DataFrame, exponent: float = 0.5, block_rows: int = BLO
     return {source: min(size, math.ceil(mean * (size / mean) ** exponent)) for source, size in blocks.items()}
 
 
+def _blocks(block_rows: int) -> Column:
+    return F.expr(f"(count + {block_rows - 1}) div {block_rows}").alias("blocks")
+
+
+def _source_key() -> Column:
+    """A key that can be joined on: empty for the null source, and for no other."""
+    return F.coalesce(F.concat(F.lit(":"), F.col("source").cast("string")), F.lit(""))
+
+
+def _quotas(spark: SparkSession, weights: Weights) -> DataFrame:
+    """The key of each weight's `owner`, and a whole number `quota` in exact proportion to the weight."""
+    if isinstance(weights, DataFrame):
+        is_bad = (F.count("*") > 1) | (F.count("weight") == 0) | (F.min("weight") < 0)
+        bad = weights.groupBy(_source_key()).agg(is_bad.alias("is_bad")).where("is_bad")
+        if not isinstance(weights.schema["weight"].dataType, IntegralType) or not bad.isEmpty():
+            raise ValueError("a table of weights must have one whole number per source, and none negative")
+    else:
+        if not all(0 <= weight < math.inf for weight in weights.values()):
+            raise ValueError("weights must be finite and not negative")
+        exact = [Fraction(str(weight)) for weight in weights.values()]
+        unit = Fraction(math.gcd(*(w.numerator for w in exact)) or 1, math.lcm(*(w.denominator for w in exact)))
+        if sum(exact) / unit >= 10**QUOTA_DIGITS:
+            raise ValueError("the weights are too far apart to be scheduled exactly")
+        columns = {"source": list(weights), "weight": [str(weight / unit) for weight in exact]}
+        weights = from_columns(spark, columns, "source string, weight string")
+    return weights.select(_source_key().alias("owner"), F.col("weight").cast(QUOTA_TYPE).alias("quota"))
+
+
+def _lanes(docs: DataFrame, weights: Weights, block_rows: int) -> tuple[DataFrame, DataFrame]:
+    """A `lane` with its `quota` and `blocks` for every positive weight that has rows, and the lane of each `key`."""
+    quotas, sizes = _quotas(docs.sparkSession, weights), docs.groupBy(_source_key().alias("key")).count()
+    owned = sizes.join(quotas.select("owner"), F.col("key") == F.col("owner"), "left").fillna({"owner": ""})
+    weighted = owned.groupBy("owner").agg(F.sum("count").alias("count")).join(quotas.where("quota > 0"), "owner")
+    weighted = materialize(weighted.select("owner", "quota", _blocks(block_rows)))
+    lanes = materialize(number_rows(weighted, [], ["quota", "owner"], "lane"))
+    lane_of = lookup_join(owned, lanes, ["owner"], row_id=["key"], how="inner")
+    return lanes, materialize(lane_of.select("key", "lane", "quota"))
+
+
 def schedule_sources(
-    docs: DataFrame, weights: Weights, *, block_rows: int = BLOCK_ROWS, resolution: int = RESOLUTION, seed: int = 42
+    docs: DataFrame, weights: Weights, *, block_rows: int = BLOCK_ROWS, seed: int = 42, selected_only: bool = False
 ) -> DataFrame:
     """Give every row its place in the mix, by its `source` and a seeded hash of its `doc_id`.
 
     Adds the `target_weight` of its source, its `block` in the source with the block's `release`, `deadline` and `slot`,
     its own `position`, and whether it is `selected`. The mix ends at the first slot whose source has run out, since
     the weights cannot hold beyond; later rows are a random surplus and are not selected. A source's last block may be
-    short. Weights are rounded down to multiples of 1 / `resolution` where they have no shorter exact period; a source
-    lighter than that gets one slot per period and does not end the mix.
+    short. Weights are never rounded; a float counts as the decimal that it prints as. Equal deadlines go to the
+    lighter source, and then by name with null first. The surplus of a very light source lies far beyond the mix, and
+    the schedule is followed that far, unless the surplus is left out by `selected_only`.
 
     Sources without rows are left out of the weights. Rows without a positive weight have null results and are not
     selected. Null ids and repeated rows each get a place. Texts are not read. Other columns are kept, unless they have
     the name of a result. An empty table gives an empty result. `docs` is scanned several times, so it should be stored.
     """
-    if block_rows < 1 or not all(0 <= weight < math.inf for weight in weights.values()):
-        raise ValueError("block_rows must be positive, and weights finite and not negative")
-    spark, names = docs.sparkSession, [None, *sorted(name for name in weights if name is not None)]
-    lane_of = from_columns(spark, {"source": names, "lane": range(len(names))}, "source string, lane int")
-    rows = boxed(docs, source=F.col("source").cast("string"), draw=F.xxhash64(F.lit(seed), "doc_id"))
-    rows = rows.join(F.broadcast(lane_of), "source", "left").fillna({"lane": 0})
-
-    sizes = dict(rows.groupBy("lane").count().collect())
-    lanes = [lane for lane in sorted(sizes) if weights.get(names[lane], 0) > 0]
-    shares = _shares_of_a_period([weights[names[lane]] for lane in lanes], resolution)
-    quotas = [max(math.floor(share), 1) for share in shares]
-    period, slots = sum(quotas), earliest_deadline_first(quotas)
-    unfilled = []
-    for lane, share, own in zip(lanes, shares, slots):
-        periods, turn = divmod(-(-sizes[lane] // block_rows), len(own))
-        if share >= min(max(shares), 1):
-            unfilled.append(periods * period + own[turn])
-
-    turns = {"lane": lanes, "quota": quotas, "slots": slots}
-    scheduled = (
-        number_rows(rows, ["lane"], ["draw"], "number")
-        .join(F.broadcast(from_columns(spark, turns, "lane int, quota bigint, slots array<int>")), "lane", "left")
-        .withColumn("target_weight", F.col("quota") / max(period, 1))
+    if block_rows < 1:
+        raise ValueError("block_rows must be positive")
+    lanes, lane_of = _lanes(docs, weights, block_rows)
+    # One row per different quota, however many sources share it.
+    tiers = lanes.groupBy("quota").agg(F.count("*"), F.min("blocks"), F.max("blocks")).collect()
+    tiers = [(int(quota), *sizes) for quota, *sizes in tiers]
+    period = sum(quota * count for quota, count, _, _ in tiers)
+    ended_by = min((-(-(fewest + 1) * period // quota) for quota, _, fewest, _ in tiers), default=0)
+    placed_by = max((-(-(most + 1) * period // quota) for quota, _, _, most in tiers), default=0)
+    if placed_by * block_rows >= 2**62 or any((most + 2) * period >= 10**QUOTA_DIGITS for *_, most in tiers):
+        raise ValueError("the weights are too far apart to be scheduled exactly")
+    needed = min(period, ended_by if selected_only else placed_by)
+    slots = materialize(fair_slots(docs.sparkSession, {quota: count for quota, count, _, _ in tiers}, needed))
+
+    turn, slot = F.expr("bigint(block % quota)"), F.expr(f"bigint(block div quota * {period}BD) + slot")
+    unfilled = lanes.withColumnRenamed("blocks", "block").withColumn("turn", turn).join(slots, ["lane", "turn"])
+    end = unfilled.agg(F.min(slot)).first()[0] or 0
+
+    rows = boxed(docs, key=_source_key(), draw=F.xxhash64(F.lit(seed), "doc_id"))
+    rows = (
+        number_rows(lookup_join(rows, lane_of, ["key"], row_id=["draw"]), ["lane"], ["draw"], "number")
         .withColumn("block", F.when(F.col("quota").isNotNull(), F.expr(f"(number - 1) div {block_rows}")))
-        .withColumn("release", F.expr(f"block * {period} div quota"))
-        .withColumn("deadline", F.expr(f"((block + 1) * {period} + quota - 1) div quota"))
-        .withColumn("slot", F.expr(f"block div quota * {period} + slots[int(block % quota)]"))
+        .withColumn("turn", turn)
+    )
+    scheduled = (
+        lookup_join(rows, slots, ["lane", "turn"], row_id=["number"])
+        .withColumn("target_weight", F.col("quota").cast("double") / float(max(period, 1)))
+        .withColumn("release", F.expr(f"block * {period}BD div quota"))
+        .withColumn("deadline", F.expr(f"((block + 1) * {period}BD + quota - 1) div quota"))
+        .withColumn("slot", slot)
         .withColumn("position", F.col("slot") * block_rows + (F.col("number") - 1) % block_rows)
-        .withColumn("selected", F.coalesce(F.col("slot") < min(unfilled, default=0), F.lit(False)))
+        .withColumn("selected", F.coalesce(F.col("slot") < end, F.lit(False)))
     )
-    return unboxed(scheduled, *RESULTS)
+    return unboxed(scheduled.where("selected") if selected_only else scheduled, *RESULTS)
 
 
 def mix_sources(docs: DataFrame, weights: Weights, **options: int) -> DataFrame:
     """The rows that `schedule_sources` selects, with their own columns only, in the order of the mix."""
-    scheduled = schedule_sources(boxed(docs, doc_id=F.col("doc_id"), source=F.col("source")), weights, **options)
-    return unboxed(scheduled.where("selected").orderBy("position"))
+    rows = boxed(docs, doc_id=F.col("doc_id"), source=F.col("source"))
+    return unboxed(schedule_sources(rows, weights, selected_only=True, **options).orderBy("position"))

@@ -5,7 +5,9 @@ from collections import Counter
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from opinionflow.llm import fair_slots
 from opinionflow.llm.jobs import source_mix
 from opinionflow.llm.mixing import damped_weights, earliest_deadline_first, mix_sources, schedule_sources
 from tests.llm.corpus import keeps_clashing_columns, table, with_clashing_columns
@@ -60,9 +62,36 @@ def test_the_mix_is_in_order_and_does_not_depend_on_the_layout(spark):
     assert records(mixed) == [{name: row[name] for name in docs.columns} for row in in_order]
 
 
-def test_a_source_below_the_resolution_does_not_end_the_mix(spark):
+def test_a_rare_source_does_not_end_the_mix(spark):
     rows = sourced(spark, enumerate(["web"] * 500 + ["rare"]))
-    assert mix_sources(rows, {"web": 500, "rare": 1}, block_rows=1, resolution=10).count() == 501
+    assert mix_sources(rows, {"web": 500, "rare": 1}, block_rows=1).count() == 501
+
+
+def test_a_long_period_holds_the_requested_weights_to_one_block(spark):
+    weights, served = {"web": 60_001, "books": 20_011, None: 15}, Counter()
+    source = F.when(F.col("id") >= 20_026, "web").when(F.col("id") >= 15, "books")
+    docs, period = spark.range(100_000).select(F.col("id").alias("doc_id"), source.alias("source")), 80_027
+    rows = schedule_sources(docs, weights, block_rows=1).where("selected").orderBy("slot").toArrow().to_pylist()
+    for slot, row in enumerate(rows):
+        assert row["release"] <= row["slot"] == slot < row["deadline"]
+        served[row["source"]] += 1
+        assert all(abs(served[name] * period - weight * (slot + 1)) < period for name, weight in weights.items())
+    assert served["books"] == 20_011 and served[None] == 15
+
+
+@pytest.mark.parametrize("quotas", [[1] * 40 + [2] * 9 + [7, 7, 31, 300], [3, 5, 8, 13, 21, 34, 55, 89], [4] * 30])
+def test_parallel_spans_give_the_sequential_schedule(spark, monkeypatch, quotas):
+    monkeypatch.setattr(fair_slots, "MIN_SPAN_SLOTS", 1)
+    lanes = enumerate(earliest_deadline_first(quotas), 1)
+    expected = [(lane, turn, slot) for lane, own in lanes for turn, slot in enumerate(own)]
+    assert sorted(map(tuple, fair_slots.fair_slots(spark, Counter(quotas), sum(quotas)).collect())) == expected
+
+
+def test_weights_of_many_digits_are_not_rounded(spark):
+    weights = {"web": 2**0.5, "books": 1 / 3, None: 0.001 / 7}
+    docs = sourced(spark, enumerate(["web"] * 300 + ["books"] * 90 + [None]))
+    targets = check_fair(records(schedule_sources(docs, weights)), lambda row: row["source"])
+    assert targets["books"] == pytest.approx(weights["books"] / sum(weights.values()), rel=1e-12)
 
 
 def test_damped_weights_hold_back_only_large_sources_and_pool_tiny_ones(spark):
