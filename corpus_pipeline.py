@@ -3,7 +3,7 @@
 Every stage takes (spark, docs, sf_dir), and all but the last return the rows of `docs` that go on.
 
 Odd rows: a null text is the empty text, which is scored, deduplicated and packed like any other (as the end id alone).
-Texts of any length count whole. A null `doc_id` loses every tie, and a null `source` is pooled with the tiny sources.
+Texts of any length count whole. A null `doc_id` loses every tie, and a null `source` is a source of its own.
 Of repeated rows, either deduplication keeps one. Extra columns pass through under any name until packing, which
 ignores them. An empty table stays empty.
 """

@@ -27,7 +27,6 @@ from opinionflow.sources.local import from_columns
 from opinionflow.sources.storage import materialize
 
 BLOCK_ROWS = 8
-POOLED_BELOW = 0.001
 QUOTA_DIGITS = 38
 QUOTA_TYPE = f"decimal({QUOTA_DIGITS}, 0)"
 RESULTS = ("target_weight", "block", "release", "deadline", "slot", "position", "selected")
@@ -54,17 +53,17 @@ def earliest_deadline_first(quotas: Sequence[int]) -> list[list[int]]:
     return slots
 
 
-def damped_weights(docs: DataFrame, exponent: float = 0.5, block_rows: int = BLOCK_ROWS) -> dict[str | None, int]:
-    """Weights that hold large sources back, and need no row of a small one twice.
+def damped_weights(docs: DataFrame, exponent: float = 0.5, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """A `weight` for every `source`, that holds large sources back and needs no row of a small one twice.
 
     A source up to the mean size weighs its blocks, and one k times as large weighs k ** exponent times the mean.
-    Sources with under POOLED_BELOW of the rows are pooled with the null source, which bounds the number of weights.
+    Sources may be of any number and size, and null is one of them.
     """
     sizes = docs.groupBy(F.col("source").cast("string").alias("source")).count()
-    named = F.when(F.col("count") >= POOLED_BELOW * docs.count(), F.col("source"))
-    blocks = {source: -(-rows // block_rows) for source, rows in sizes.groupBy(named).sum("count").collect()}
-    mean = sum(blocks.values()) / max(len(blocks), 1)
-    return {source: min(size, math.ceil(mean * (size / mean) ** exponent)) for source, size in blocks.items()}
+    sizes = materialize(sizes.select("source", _blocks(block_rows)))
+    mean, blocks = sizes.agg(F.avg("blocks")).first()[0] or 1.0, F.col("blocks")
+    damped = F.least(blocks, F.ceil(mean * (blocks / mean) ** exponent))
+    return sizes.select("source", damped.alias("weight"))
 
 
 def _blocks(block_rows: int) -> Column:

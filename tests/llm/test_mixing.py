@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import math
 from collections import Counter
 
 import pytest
@@ -94,9 +95,22 @@ def test_weights_of_many_digits_are_not_rounded(spark):
     assert targets["books"] == pytest.approx(weights["books"] / sum(weights.values()), rel=1e-12)
 
 
-def test_damped_weights_hold_back_only_large_sources_and_pool_tiny_ones(spark):
+def test_damped_weights_hold_back_only_large_sources(spark):
     rows = sourced(spark, enumerate(["web"] * 1600 + ["books"] * 300 + ["code"] * 97 + [None, "tiny", "tinier"]))
-    assert damped_weights(rows, block_rows=1) == {"web": 895, "books": 300, "code": 97, None: 3}
+    weights = dict(damped_weights(rows, block_rows=1).collect())
+    assert weights == {"web": 731, "books": 300, "code": 97, None: 1, "tiny": 1, "tinier": 1}
+
+
+def test_thousands_of_small_sources_stay_whole_beside_a_hot_one(spark, either_size):
+    small = [None, "", *(f"site{number}" for number in range(1998))]
+    docs = sourced(spark, enumerate(["hot"] * 16_000 + small * 16))
+    rows = schedule_sources(docs, damped_weights(docs)).where("selected").toArrow().to_pylist()
+    taken, hot = Counter(row["source"] for row in rows), math.ceil(math.sqrt(2000 * 6000 / 2001))
+    assert all(taken[source] == 16 for source in small) and abs(taken["hot"] - hot * 8) <= 8
+    assert all(row["target_weight"] == (hot if row["source"] == "hot" else 2) / (hot + 4000) for row in rows)
+    assert all(row["release"] <= row["slot"] < row["deadline"] for row in rows)
+    blocks = {(row["slot"], row["source"], row["block"]) for row in rows}
+    assert sorted(slot for slot, *_ in blocks) == list(range(len(blocks)))
 
 
 def test_empty_table_no_weights_and_bad_weights(spark):
