@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections import Counter
+from contextlib import closing
 from types import SimpleNamespace
 
 import numpy as np
@@ -17,7 +18,9 @@ from opinionflow.ml.grids import expand_grid, expand_values
 from opinionflow.ml.model import SentimentModel
 from opinionflow.ml.search import METHODS, Searcher, Validated, halving_sizes
 from opinionflow.ml.vocabulary import vocabularies
+from opinionflow.plans.reviews.split import train_rows
 from opinionflow.plans.sentiment import explanations
+from opinionflow.plans.sentiment.dataset import model_rows
 from opinionflow.plans.sentiment.explanations import ExplainSettings
 from opinionflow.plans.sentiment.tuning import TuneSettings
 from opinionflow.sources.local import from_records
@@ -182,6 +185,13 @@ def test_one_job_serves_all_folds_however_few_the_rows(spark, tiny_dir, monkeypa
     assert served[:5] == [5] * 5 and served == sorted(served, reverse=True)
 
 
+def test_a_slow_candidate_is_fitted_to_the_end_before_it_is_ranked(spark, tiny_dir):
+    settings = TuneSettings(grids={"linear_svc": {"c": [100], "loss": ["hinge"]}}, folds=2)
+    with closing(Searcher(train_rows(model_rows(spark, tiny_dir, settings.features)), settings)) as searcher:
+        (trial,), _ = searcher.search("grid_search", settings.candidates("linear_svc"))
+    assert trial.converged
+
+
 def test_tuning_again_adds_runs_and_every_best_run_keeps_its_model(spark, tiny_dir, tmp_path):
     for c in (100, 0.001):
         grids = {"linear_svc": {"c": [c]}}
