@@ -12,6 +12,7 @@ from opinionflow import jobs
 from opinionflow.plans.reviews.clean import CleanSettings
 from opinionflow.plans.reviews.preprocess import PreprocessSettings
 from opinionflow.plans.reviews.split import SplitSettings
+from opinionflow.session import session_settings
 from opinionflow.sources import landing
 from opinionflow.sources.review_files import COLUMN_TYPES, REVIEW_FILES
 from opinionflow.sources.sinks import read_csv
@@ -52,6 +53,15 @@ def test_large_files_are_streamed_in_pieces(spark, odd_dir, tmp_path, monkeypatc
     assert len(pieces) == 59 and max(len(piece["content"]) for piece in pieces) < 250
 
 
+def test_the_pieces_of_one_large_file_go_to_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(landing, "PIECE_BYTES", 200)
+    (tmp_path / "reviews_long.csv").write_bytes(b"review_text\n" + b'"two\nlines"\n' * 1_000)
+    # Spark would gather pieces this tiny into one task again.
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        tasks = landing.read_folder(spark, tmp_path, REVIEW_FILES).selectExpr("spark_partition_id()").collect()
+    assert len(tasks) == 59 and len(set(tasks)) == 8
+
+
 @pytest.mark.parametrize("piece_bytes", [landing.PIECE_BYTES, 10])
 def test_untidy_files_in_a_folder(spark, tmp_path, monkeypatch, piece_bytes):
     monkeypatch.setattr(landing, "PIECE_BYTES", piece_bytes)
