@@ -6,13 +6,16 @@ import json
 import os
 import re
 from functools import cached_property
+from itertools import compress
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from opinionflow.llm.arrays import (
     Batches,
@@ -34,13 +37,13 @@ BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": Tr
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 WORD_SPLIT = {"type": "Split", "pattern": {"Regex": WORD_PATTERN}, "behavior": "Removed", "invert": True}
 SINGLE_SPACES = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
-WORDWISE_STEPS = [
-    (None, {**BYTE_LEVEL, "use_regex": True}),
-    (
-        {"type": "Sequence", "normalizers": [{"type": "NFC"}, SINGLE_SPACES, {"type": "Lowercase"}]},
-        {"type": "Sequence", "pretokenizers": [WORD_SPLIT, {**BYTE_LEVEL, "use_regex": False}]},
-    ),
-]
+LOWER_CASE_WORDS = (
+    {"type": "Sequence", "normalizers": [{"type": "NFC"}, SINGLE_SPACES, {"type": "Lowercase"}]},
+    {"type": "Sequence", "pretokenizers": [WORD_SPLIT, {**BYTE_LEVEL, "use_regex": False}]},
+)
+WORDWISE_STEPS = [(None, {**BYTE_LEVEL, "use_regex": True}), LOWER_CASE_WORDS]
+# Composed lower-case letters. LOWER_CASE_WORDS neither changes nor splits them, and drops the space.
+PLAIN_WORD = re.compile(r" ?[a-zß-öø-ÿά-ώа-џ]+")
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -74,7 +77,11 @@ class TextEncoder:
     def __init__(self, definition: str):
         stated = json.loads(definition)
         self.definition = definition
-        self.is_wordwise = (stated["normalizer"], stated["pre_tokenizer"]) in WORDWISE_STEPS and not any(
+        steps = stated["normalizer"], stated["pre_tokenizer"]
+        self.knows_plain_words = steps == LOWER_CASE_WORDS and all(
+            re.search(r"[<>\[\]|]", token["content"]) for token in stated["added_tokens"]
+        )
+        self.is_wordwise = steps in WORDWISE_STEPS and not any(
             re.search(r"[\s.,]", token["content"]) or token["lstrip"] or token["rstrip"] or token["single_word"]
             for token in stated["added_tokens"]
         )
@@ -87,6 +94,13 @@ class TextEncoder:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def plain_tokenizer(self) -> Tokenizer:
+        """The tokenizer without the steps that do nothing to a PLAIN_WORD."""
+        tokenizer = Tokenizer(self.tokenizer.model)
+        tokenizer.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+        return tokenizer
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts back to back, and the n + 1 offsets between them."""
         data, bounds = flat_bytes(texts)
@@ -97,22 +111,28 @@ class TextEncoder:
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, bounds)].astype(np.int64)
 
     def _ids_of(self, words: pa.Array) -> pa.ListArray:
-        # A dictionary lists values as they first appear, so the remembered words keep their places.
-        known = len(self.words)
-        coded = pa.concat_arrays([self.words, words]).dictionary_encode()
-        new, places = coded.dictionary[known:], coded.indices[known:]
+        # The remembered words are looked up among those at hand, so no hash table of all of them is built.
+        coded = words.dictionary_encode()
+        found = pc.index_in(self.words, coded.dictionary).fill_null(-1).to_numpy()
+        remembered, places = np.flatnonzero(found >= 0), np.full(len(coded.dictionary), -1)
+        places[found[remembered]] = remembered
+        new = coded.dictionary.filter(places < 0)
+        places[places < 0] = len(self.words) + np.arange(len(new))
         asked = [self._ask(new[portion]) for portion in byte_portions(new, NEW_BYTES_AT_ONCE)]
-        self.words, self.word_ids = coded.dictionary, pa.concat_arrays([self.word_ids, *asked])
-        ids = self.word_ids.take(places)
+        self.words, self.word_ids = pa.concat_arrays([self.words, new]), pa.concat_arrays([self.word_ids, *asked])
+        recent_ids = self.word_ids.take(places)
         if self.words.nbytes + self.word_ids.nbytes > MAX_REMEMBERED_BYTES:
-            recent = places.unique()
-            self.words, self.word_ids = self.words.take(recent), self.word_ids.take(recent)
-        return ids
+            self.words, self.word_ids = coded.dictionary, recent_ids
+        return recent_ids.take(coded.indices)
 
     def _ask(self, words: pa.Array) -> pa.ListArray:
         decoded = [word.decode(errors="replace") for word in words.cast(pa.binary()).to_pylist()]
-        encodings = self.tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], self.word_ids.type)
+        is_plain = np.array([self.knows_plain_words and bool(PLAIN_WORD.fullmatch(word)) for word in decoded], bool)
+        encodings = self.tokenizer.encode_batch_fast(list(compress(decoded, ~is_plain)), add_special_tokens=False)
+        if plain := [word.lstrip(" ") for word in compress(decoded, is_plain)]:
+            encodings += self.plain_tokenizer.encode_batch_fast(plain, add_special_tokens=False)
+        ids = pa.array([encoding.ids for encoding in encodings], self.word_ids.type)
+        return ids.take(np.argsort(np.argsort(is_plain, kind="stable")))
 
 
 def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:

@@ -13,7 +13,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
-from tokenizers import Tokenizer
+from tokenizers import Regex, Tokenizer
+from tokenizers.normalizers import Replace
 
 from opinionflow.llm import tokenizing
 from opinionflow.llm.arrays import bounds_of
@@ -59,6 +60,14 @@ def test_word_by_word_gives_the_ids_of_whole_texts(name, texts):
     assert encoded(encoder(name), texts) == [library(name).encode(t or "", add_special_tokens=False).ids for t in texts]
 
 
+def test_plain_words_skip_the_normalizer_and_keep_their_ids():
+    letters = [letter for letter in map(chr, range(0x500)) if tokenizing.PLAIN_WORD.fullmatch(letter)]
+    words = [f"{space}{first}{second}" for space in ("", " ") for first in letters for second in ("", *letters[::7])]
+    whole, lean = library("word_bpe_49k.json"), TextEncoder(library("word_bpe_49k.json").to_str())
+    lean.tokenizer.normalizer = Replace(Regex("."), "?")
+    assert encoded(lean, words) == [whole.encode(word, add_special_tokens=False).ids for word in words]
+
+
 def test_an_unknown_kind_of_tokenizer_gets_whole_texts():
     stated = json.loads(library(TOKENIZERS[1]).to_str())
     stated["pre_tokenizer"]["add_prefix_space"] = True
