@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,8 @@ import pyarrow.compute as pc
 
 from opinionflow.functions.text import APOSTROPHES, NEGATION_MARK, NEGATORS
 
+TEXT_BYTES_AT_ONCE = 256 * 2**10
+
 # The patterns of `functions.text` in the dialect of RE2, which has no look-behind.
 _WHITE, _WORD = r"\t-\r\x{85}\pZ", r"\pL\pN_"
 _MARKUP = ("<[^>]+>", rf"(?:https?://|www\.)[^{_WHITE}]+")
@@ -52,7 +55,18 @@ def _joined(pieces: pa.Array, rows: np.ndarray, height: int, separator: str) ->
 
 
 def clean_batch(texts: pa.Array, expansions: pa.RecordBatch, base_forms: pa.RecordBatch, min_length: int) -> pa.Array:
-    """Clean texts that each end in a space. Both tables hold (word, replacement); an empty one drops the word."""
+    """Clean texts that each end in a space. Both tables hold (word, replacement); an empty one drops the word.
+
+    The arrays on the way take many times the size of the texts, so those are cleaned a portion at a time. Each portion
+    hashes the tables anew, and is therefore no smaller than they are.
+    """
+    limit = max(TEXT_BYTES_AT_ONCE, expansions.nbytes + base_forms.nbytes)
+    portion = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // limit
+    bounds = pairwise([0, *(1 + np.flatnonzero(np.diff(portion))).tolist(), len(texts)])
+    return pa.concat_arrays([_clean(texts[first:end], expansions, base_forms, min_length) for first, end in bounds])
+
+
+def _clean(texts: pa.Array, expansions: pa.RecordBatch, base_forms: pa.RecordBatch, min_length: int) -> pa.Array:
     pieces, rows, _ = _runs(texts.cast(pa.large_string()), _letters_and_inner_apostrophes)
     marked = _joined(_replaced(pieces, expansions), rows, len(texts), "")
     for pattern in _MARKUP:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,11 +50,14 @@ class TextCleaner:
             return self._clean_by_joins(df, columns, row_id)
         shared, min_length = self._shared, self._min_token_length
 
-        def clean(texts: pa.Array) -> pa.Array:
-            return clean_batch(texts, *shared.value, min_length)
+        def clean(lists: pa.Array) -> pa.Array:
+            offsets = np.arange(len(lists) + 1, dtype=np.int32) * len(columns)
+            return pa.ListArray.from_arrays(offsets, clean_batch(lists.flatten(), *shared.value, min_length))
 
-        cleaned = batch_function(df.sparkSession, clean, "string")
-        return df.withColumns({name: cleaned(F.concat(F.lower(text.or_empty(name)), F.lit(" "))) for name in columns})
+        # One call serves all columns, as each call would keep a Python worker of its own in every task.
+        texts = F.array(*[F.concat(F.lower(text.or_empty(name)), F.lit(" ")) for name in columns])
+        cleaned = df.withColumn("_texts", batch_function(df.sparkSession, clean, "array<string>")(texts))
+        return cleaned.withColumns({name: F.col("_texts")[place] for place, name in enumerate(columns)}).drop("_texts")
 
     def _clean_by_joins(self, df: DataFrame, columns: Sequence[str], row_id: str) -> DataFrame:
         keys = [row_id, "column"]
