@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from opinionflow.ml.feature_fitting import FeatureSettings, fit_base_spaces
 from opinionflow.ml.fits import Fits
 from opinionflow.ml.svd import leading_directions
-from opinionflow.ml.training_set import TrainingSet, iterate, training_sets
+from opinionflow.ml.training_set import TrainingSet, iterate, sets_at_once, training_sets
 from opinionflow.session import map_concurrently
 
 
@@ -104,5 +104,6 @@ def fit_feature_variants(train: DataFrame, variants: Sequence[FeatureSettings])
         (directions,) = fit_directions([data], max(members, key=lambda settings: settings.components))
         return {settings: project(data, directions[:, : settings.components]) for settings in members}
 
-    families = map_concurrently(train.sparkSession, fit_family, dict.fromkeys(map(before_compression, variants)))
-    return {settings: data for family in families for settings, data in family.items()}
+    families = dict.fromkeys(map(before_compression, variants))
+    fitted = map_concurrently(train.sparkSession, fit_family, families, sets_at_once(base_sets.values()))
+    return {settings: data for family in fitted for settings, data in family.items()}

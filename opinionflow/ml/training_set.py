@@ -5,7 +5,7 @@ from __future__ import annotations
 import gc
 import math
 import threading
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import cache, reduce
 
 import numpy as np
@@ -25,6 +25,9 @@ CLASS_WEIGHTS = ("balanced", None)
 MIN_ROWS_PER_TASK = 10_000
 # Smaller arguments travel with the tasks, which is quicker than a broadcast of their own.
 MIN_BROADCAST_BYTES = 2**20
+# The room for the blocks of all sets that are fitted at the same time, and about what a sparse row takes of it.
+BLOCK_BYTES_PER_CORE = 256 * 2**20
+SPARSE_ROW_BYTES = 1_000
 
 
 class TrainingSet:
@@ -60,6 +63,13 @@ class TrainingSet:
         """Every feature's mean over all rows, absent values being 0."""
         return self.class_sums.sum(axis=0) / max(self.size, 1)
 
+    @property
+    def cache_share(self) -> float:
+        """About how much of the cluster's room for blocks this set takes; over 1 if it does not fit."""
+        space, cores = self.space, self.rows.sparkSession.sparkContext.defaultParallelism
+        row_bytes = SPARSE_ROW_BYTES + 4 * space.embedding_size if space.directions is None else 4 * (space.width + 1)
+        return max(self.size, 1) * row_bytes / (cores * BLOCK_BYTES_PER_CORE)
+
     def class_weights(self, class_weight: str | None) -> np.ndarray:
         """The weight of a row of each label: 1, or for 'balanced' such that all labels weigh the same in all."""
         balanced = self.size / (len(self.class_sizes) * np.maximum(self.class_sizes, 1))
@@ -85,10 +95,15 @@ class TrainingSet:
             if self._blocks is None:
                 rows = self.rows.select("label", *self.space.input_columns)
                 blocks = _blocks(at_most_tasks(rows, math.ceil(self.size / MIN_ROWS_PER_TASK)), self.space, id(self))
-                self._blocks = CachedCheckpoint(rows.sparkSession, blocks)
+                self._blocks = CachedCheckpoint(rows.sparkSession, blocks, cached=self.cache_share <= 1)
             return self._blocks.rdd
 
 
+def sets_at_once(sets: Iterable[TrainingSet]) -> int:
+    """How many of these sets have room for their blocks at the same time, and at least one."""
+    return max(int(1 / max((data.cache_share for data in sets), default=1)), 1)
+
+
 def _blocks(rows: DataFrame, space: FeatureSpace, owner: int) -> RDD:
     """The owner and one `Block` per Arrow batch, with a last column of ones for the intercept."""
     sparse, directions = space.uncompressed(), None if space.directions is None else space.directions.astype(np.float32)

@@ -1,7 +1,7 @@
 """Measure variants of the sentiment model against each other on one split.
 
 Variants share whatever they have in common: the cleaned rows, the fitted features, the chi-squared sums and
-the singular vectors. Their fits run side by side.
+the singular vectors. Their fits run side by side as far as there is room for their matrices, and else take turns.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from opinionflow.ml.evaluation import METRICS_SCHEMA, Confusion, confusions
 from opinionflow.ml.feature_fitting import FEATURE_SETS, SCALERS, VECTORIZERS, FeatureSettings
 from opinionflow.ml.selection import fit_feature_variants
+from opinionflow.ml.training_set import sets_at_once
 from opinionflow.plans.reviews.split import held_out_rows, train_rows
 from opinionflow.plans.sentiment.dataset import model_rows
 from opinionflow.plans.sentiment.training import TrainSettings
@@ -42,17 +43,14 @@ def compare(rows: DataFrame, variants: dict[str, TrainSettings], run_log: RunLog
     sets = fit_feature_variants(train_rows(rows), [settings.features for settings in variants.values()])
 
     def judge(settings: TrainSettings) -> tuple[Confusion, Run]:
-        data = sets[settings.features]
-        data.require_both_labels()
-        fitted = settings.classifier().fit(data)
+        with sets[settings.features] as data:
+            data.require_both_labels()
+            fitted = settings.classifier().fit(data)
         (confusion,) = confusions(fitted.predict(held_out_rows(rows), data.space))
         return confusion, settings.as_run(started, confusion.reported(), fitted)
 
-    try:
-        judged, runs = (dict(zip(variants, part)) for part in zip(*map_concurrently(spark, judge, variants.values())))
-    finally:
-        for data in sets.values():
-            data.release()
+    outcomes = map_concurrently(spark, judge, variants.values(), sets_at_once(sets.values()))
+    judged, runs = (dict(zip(variants, part)) for part in zip(*outcomes))
     run_log.append(replace(run, run_id=fingerprint(sorted(run.tags), name)) for name, run in runs.items())
     return [
         {

@@ -69,12 +69,18 @@ class CachedCheckpoint:
     """A cached copy of an RDD that many jobs will read; Spark writes it to the shared folder after the first.
 
     Later tasks then do not carry the plan that made it, and a lost executor's share is read instead of computed again.
+    An RDD that is too large to be `cached` is written at once, and those files are its only copy.
     """
 
-    def __init__(self, spark: SparkSession, rdd: RDD):
+    def __init__(self, spark: SparkSession, rdd: RDD, cached: bool = True):
         shared_folder(spark)
-        self._spark, self.rdd = spark, rdd.map(lambda item: item).persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        self._spark, self.rdd = spark, rdd.map(lambda item: item)
         self.rdd.checkpoint()
+        if cached:
+            self.rdd.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        else:
+            # Any job sets off the writing. One over no partitions does not compute them a second time.
+            spark.sparkContext.runJob(self.rdd, list, [])
 
     def remove(self) -> None:
         self.rdd.unpersist()
