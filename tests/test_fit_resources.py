@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 import numpy as np
 import pytest
 
 from opinionflow.ml import training_set
+from opinionflow.ml.classifiers import LinearSvm
 from opinionflow.ml.feature_fitting import FeatureSettings
+from opinionflow.ml.search import Searcher, SearchSettings
 from opinionflow.plans.sentiment.comparisons import compare
 from opinionflow.plans.sentiment.training import TrainSettings
 from opinionflow.sources.local import from_records
@@ -58,3 +62,12 @@ def test_large_variants_take_turns_with_one_copy_of_one_matrix(spark, reviews, h
     monkeypatch.setattr(training_set, "BLOCK_BYTES_PER_CORE", 1)
     assert compare(reviews, variants, RunLog(spark, tmp_path / "large")) == side_by_side
     assert held == [[False]] * 3
+
+
+def test_a_search_holds_one_large_fold_and_none_of_an_earlier_search(reviews, held, monkeypatch):
+    with closing(Searcher(reviews, SearchSettings(FeatureSettings("text_only"), folds=2))) as searcher:
+        (together,), _ = searcher.search("grid_search", [LinearSvm()])
+        monkeypatch.setattr(training_set, "BLOCK_BYTES_PER_CORE", 1)
+        (in_turns,), _ = searcher.search("random_search", [LinearSvm()])
+    assert held == [[True], [True, True], [False], [False]]
+    assert in_turns.fold_scores == together.fold_scores
