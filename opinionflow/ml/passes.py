@@ -17,6 +17,8 @@ from opinionflow.shipping import ship_package
 
 # About the most partial sums, and the most bytes of them, that a single process receives.
 FAN_IN, FAN_IN_BYTES = 16, 256 * 2**20
+# Up to so many copies of a sum, or so many bytes, are fetched as they are, which saves a stage.
+FETCHED_COPIES, FETCHED_BYTES = 3, 256 * 2**10
 
 Sums = tuple
 Result = TypeVar("Result")
@@ -49,12 +51,24 @@ def from_batches(df: DataFrame, convert: Callable[[Iterator[pa.RecordBatch]], It
     return df.mapInArrow(pickled, "item binary").rdd.map(lambda row: pickle.loads(row[0]))
 
 
-def tree_sum(partial_sums: RDD, bytes_each: int = 1, add: Callable[[Any, Any], Any] = add) -> Any:
-    """Add up tuples of arrays in a tree that is as deep as their size and the number of partitions demand."""
-    partitions, fan_in = partial_sums.getNumPartitions(), max(2, min(FAN_IN, FAN_IN_BYTES // bytes_each))
-    if partitions <= fan_in:
-        return partial_sums.reduce(add)
-    return partial_sums.treeReduce(add, math.ceil(math.log(partitions, fan_in)))
+def _merged(partial_sums: RDD, partitions: int, add: Callable[[Any, Any], Any]) -> RDD:
+    keyed = partial_sums.mapPartitionsWithIndex(lambda number, own: ((number % partitions, sums) for sums in own))
+    return keyed.reduceByKey(add, partitions).values()
+
+
+def tree_sum(partial_sums: RDD, size: int = 1, add: Callable[[Any, Any], Any] = add, parts: int = 1) -> Any:
+    """Add up tuples of arrays in a tree that is as deep as their size and the number of partitions demand.
+
+    The total has about `size` bytes, and a partition adds to one of its `parts`. The root of the tree is a task too,
+    so what is fetched does not grow with the number of partitions.
+    """
+    partitions, fan_in = partial_sums.getNumPartitions(), max(2, min(FAN_IN, FAN_IN_BYTES // size))
+    fetched = min(fan_in, max(FETCHED_COPIES * parts, FETCHED_BYTES * parts // size))
+    if partitions > fetched:
+        while partitions > 1:
+            partitions = math.ceil(partitions / fan_in)
+            partial_sums = _merged(partial_sums, partitions, add)
+    return partial_sums.reduce(add)
 
 
 def sum_over_batches(df: DataFrame, measure: Callable[[pa.RecordBatch], Sums]) -> Sums:

@@ -140,7 +140,7 @@ def _run_passes(blocks: RDD, passes: dict[int, Pass]) -> dict[int, Sums]:
         return [reduce(_add_by_owner, sums, {})]
 
     try:
-        return tree_sum(blocks.mapPartitions(measure), size, _add_by_owner)
+        return tree_sum(blocks.mapPartitions(measure), size, _add_by_owner, len(passes))
     finally:
         if shared is not None:
             shared.destroy()

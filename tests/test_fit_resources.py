@@ -6,13 +6,16 @@ from contextlib import closing
 
 import numpy as np
 import pytest
+from pyspark import RDD
 
 from opinionflow.ml import training_set
 from opinionflow.ml.classifiers import LinearSvm
 from opinionflow.ml.feature_fitting import FeatureSettings
+from opinionflow.ml.passes import tree_sum
 from opinionflow.ml.search import Searcher, SearchSettings
 from opinionflow.plans.sentiment.comparisons import compare
 from opinionflow.plans.sentiment.training import TrainSettings
+from opinionflow.shipping import ship_package
 from opinionflow.sources.local import from_records
 from opinionflow.sources.run_log import RunLog
 from opinionflow.sources.storage import CachedCheckpoint
@@ -71,3 +74,17 @@ def test_a_search_holds_one_large_fold_and_none_of_an_earlier_search(reviews, he
         (in_turns,), _ = searcher.search("random_search", [LinearSvm()])
     assert held == [[True], [True, True], [False], [False]]
     assert in_turns.fold_scores == together.fold_scores
+
+
+@pytest.mark.parametrize("partitions", [8, 20])
+def test_one_sum_is_fetched_however_many_the_partitions(spark, monkeypatch, partitions):
+    def count_and_collect(rdd, collect=RDD.collect):
+        fetched.extend(found := collect(rdd))
+        return found
+
+    fetched = []
+    monkeypatch.setattr(RDD, "collect", count_and_collect)
+    ship_package(spark)
+    numbers = spark.sparkContext.parallelize(range(partitions), partitions)
+    (total,) = tree_sum(numbers.map(lambda number: (np.full(10_000, number),)), 80_000)
+    assert len(fetched) == 1 and (total == sum(range(partitions))).all()
