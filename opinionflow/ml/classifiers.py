@@ -19,6 +19,7 @@ from opinionflow.ml.feature_space import FeatureSpace
 from opinionflow.ml.forest import Forest, RandomForest
 from opinionflow.ml.passes import sum_over_batches
 from opinionflow.ml.solver import Objective, minimize
+from opinionflow.ml.sparse_forest import SparseForest
 from opinionflow.ml.training_set import CLASS_WEIGHTS, TrainingSet, input_columns, iterate
 from opinionflow.settings import require_choice, with_overrides
 
@@ -86,7 +87,7 @@ class OneVersusRest:
         return rows.withColumn("scores", scores).withColumn("predicted", predicted)
 
 
-Fitted = LinearWeights | OneVersusRest | CoinToss | Forest
+Fitted = LinearWeights | OneVersusRest | CoinToss | Forest | SparseForest
 
 
 def has_converged(fitted: Fitted) -> bool:

@@ -70,6 +70,11 @@ def components(spark: SparkSession, space: FeatureSpace) -> Column:
     return _encoded(spark, space.uncompressed(), convert, "array<double>")
 
 
+def row_score(spark: SparkSession, space: FeatureSpace, score: Callable[[Entries], np.ndarray]) -> Column:
+    """The number that `score` gives a row of the feature matrix."""
+    return _encoded(spark, space, lambda entries: pa.array(score(entries)), "double")
+
+
 def linear_score(spark: SparkSession, space: FeatureSpace, weights: np.ndarray, intercept: float) -> Column:
     """The dot product of a row's features with the weights, plus the intercept."""
     weights = space.uncompressed_weights(weights)

@@ -1,7 +1,8 @@
-"""Random forests, grown by MLlib."""
+"""Random forests, grown by MLlib as long as its dense copy of the rows is small."""
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from opinionflow.functions.keys import seeded_digest
 from opinionflow.ml.encoding import feature_vector
 from opinionflow.ml.feature_space import FeatureSpace
+from opinionflow.ml.sparse_forest import ColumnSet, SparseForest
 from opinionflow.ml.training_set import CLASS_WEIGHTS, TrainingSet
 from opinionflow.operators.sampling import sample_exactly
 from opinionflow.operators.sizing import shuffle_width
@@ -20,6 +22,7 @@ from opinionflow.sources.storage import checkpointed
 
 # MLlib holds one bin number per row and feature, so tasks are sized by that product.
 CELLS_PER_TASK = 64_000_000
+MAX_DENSE_CELLS = 4 * CELLS_PER_TASK
 MIN_ROWS_PER_TASK = 256
 
 
@@ -50,8 +53,9 @@ class Forest:
 class RandomForest:
     """The settings of a forest. Each level of depth costs at least one pass over the rows.
 
-    MLlib holds four bytes per row and feature, however sparse the rows are. So the trees are grown on a seeded
-    sample of at most `max_rows` train rows; None takes all. The features are still fitted on all of them.
+    MLlib holds four bytes per row and feature or tree, however sparse the rows are. Beyond MAX_DENSE_CELLS of those,
+    a forest of the same settings is grown from the sparse rows. The trees see all train rows, unless a caller asks for
+    a seeded sample of `max_rows`.
     """
 
     trees: int = 200
@@ -60,15 +64,37 @@ class RandomForest:
     max_bins: int = 16
     class_weight: str | None = "balanced"
     seed: int = 42
-    max_rows: int | None = 2_000_000
+    max_rows: int | None = None
 
     def __post_init__(self):
         require_choice("class weight", self.class_weight, CLASS_WEIGHTS)
-
-    def fit(self, data: TrainingSet) -> Forest:
+        if self.trees < 1 or self.max_depth < 0 or self.max_bins < 2:
+            raise ValueError("a forest needs a tree, two bins and a depth of 0 at least")
+
+    def features_per_split(self, width: int) -> int:
+        """`max_features` as a number: it is one of MLlib's names, a count or a share."""
+        root, wanted = math.sqrt(width), str(self.max_features).lower()
+        named = {"all": width, "sqrt": root, "log2": math.log2(max(width, 2)), "onethird": width / 3}
+        named["auto"] = root if self.trees > 1 else width
+        if wanted not in named:
+            if not 0 < float(wanted) <= (math.inf if wanted.isdigit() else 1):
+                raise ValueError("max_features must be a name, a positive count or a share")
+            named[wanted] = int(wanted) if wanted.isdigit() else float(wanted) * width
+        return min(math.ceil(named[wanted]), width)
+
+    def fit(self, data: TrainingSet) -> Forest | SparseForest:
         rows, size = data.rows, min(data.size, self.max_rows or data.size)
         if size < data.size:
             rows = sample_exactly(rows, size, seeded_digest("review_id", f"forest:{self.seed}"))
+        if size * (data.space.width + self.trees) > MAX_DENSE_CELLS:
+            return ColumnSet(rows, data.space, data.class_sizes, data.class_sums, data.signed).grow_forest(
+                data.class_weights(self.class_weight),
+                self.max_bins,
+                trees=self.trees,
+                features=self.features_per_split(data.space.width),
+                depth=self.max_depth,
+                seed=self.seed,
+            )
         tasks = max(size * data.space.width // CELLS_PER_TASK, min(shuffle_width(rows), size // MIN_ROWS_PER_TASK), 1)
         # The bootstrap draws by position in a partition, so a fixed order makes the forest repeatable.
         dealt = rows.repartition(tasks, "review_id").sortWithinPartitions("review_id")

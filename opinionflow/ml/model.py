@@ -15,11 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 from opinionflow.ml.classifiers import CoinToss, Fitted, LinearWeights, OneVersusRest
 from opinionflow.ml.feature_space import FeatureSpace, Scaling
 from opinionflow.ml.forest import Forest
+from opinionflow.ml.sparse_forest import SparseForest
 from opinionflow.sources.storage import claim, read_bytes, read_json, write_bytes, write_json
 
 SPACE_ARRAYS = ("idf", "selected", "directions")
 # The classifiers that are stored field by field.
-PLAIN_KINDS = {"linear": LinearWeights, "one_versus_rest": OneVersusRest, "coin_toss": CoinToss}
+PLAIN_KINDS = {
+    "linear": LinearWeights,
+    "one_versus_rest": OneVersusRest,
+    "coin_toss": CoinToss,
+    "sparse_forest": SparseForest,
+}
 
 
 @dataclass(frozen=True, eq=False)

@@ -94,11 +94,15 @@ class TrainingSet:
     def _cached_blocks(self) -> RDD:
         with self._lock:
             if self._blocks is None:
-                rows = self.rows.select("label", *self.space.input_columns)
-                blocks = _blocks(at_most_tasks(rows, math.ceil(self.size / MIN_ROWS_PER_TASK)), self.space, id(self))
-                self._blocks = CachedCheckpoint(rows.sparkSession, blocks, cached=self.cache_share <= 1)
+                self._blocks = CachedCheckpoint(self.rows.sparkSession, self._packed(), cached=self.cache_share <= 1)
             return self._blocks.rdd
 
+    def _packed(self) -> RDD:
+        return _blocks(self._in_tasks(self.rows.select("label", *self.space.input_columns)), self.space, id(self))
+
+    def _in_tasks(self, rows: DataFrame) -> DataFrame:
+        return at_most_tasks(rows, math.ceil(self.size / MIN_ROWS_PER_TASK))
+
 
 def sets_at_once(sets: Iterable[TrainingSet]) -> int:
     """How many of these sets have room for their blocks at the same time, and at least one."""
