@@ -12,6 +12,7 @@ import threading
 from collections import deque
 from collections.abc import Generator, Sequence
 from dataclasses import dataclass
+from functools import cache
 from itertools import count
 from typing import NamedTuple
 
@@ -97,12 +98,18 @@ def _evaluate(block: Block, request: tuple[Sequence[Objective], Sequence[float],
     objectives, roundings, weights = request
     scores = np.ascontiguousarray(block.times(weights).T)
     totals, slopes, curvatures = np.zeros((len(objectives), 2)), np.empty_like(scores), np.empty_like(scores)
+
+    @cache
+    def weighed(class_weights: tuple[float, ...], positive: int) -> tuple[np.ndarray, ...]:
+        row_weights = np.asarray(class_weights)[block.labels]
+        signs = 2 * (block.labels == positive).astype(np.float32) - 1
+        return row_weights, signs, -row_weights * signs
+
     for model, (objective, rounding) in enumerate(zip(objectives, roundings)):
-        row_weights = np.asarray(objective.class_weights)[block.labels]
-        signs = 2 * (block.labels == objective.positive).astype(np.float32) - 1
+        row_weights, signs, downhill = weighed(objective.class_weights, objective.positive)
         loss, left_out, pull, curvature = LOSSES[objective.loss](scores[model] * signs, rounding)
         totals[model] = row_weights @ loss, row_weights @ left_out
-        slopes[model], curvatures[model] = -row_weights * signs * pull, row_weights * curvature
+        slopes[model], curvatures[model] = downhill * pull, row_weights * curvature
     return totals, block.transposed_times(slopes.T).T, block.transposed_times(curvatures.T, power=2).T
 
 

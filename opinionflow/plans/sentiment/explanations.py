@@ -18,6 +18,7 @@ from opinionflow.operators.profiling import histogram
 from opinionflow.operators.text_cleaning import TextCleaner
 from opinionflow.plans.reviews.clean import CleanSettings
 from opinionflow.plans.reviews.split import draw_sample
+from opinionflow.plans.reviews.split import held_out_rows
 from opinionflow.plans.sentiment.dataset import Preparation, model_rows
 from opinionflow.plans.sentiment.models import default_training, naive_bayes_model
 from opinionflow.plans.sentiment.tuning import SHORT_NAMES, TuneSettings, tune, tuning_folder
@@ -136,12 +137,16 @@ def explain_best_models(
     runs = RunLog(spark, run_log or f"{folder}/runs")
     untuned = tuple(model for model in settings.models if settings.best_run(runs, model) is None)
     tuning = TuneSettings(models=untuned, methods=(settings.method,), experiment=settings.experiment)
+    prepared = {}
     if untuned:
-        tune(model_rows(spark, data_dir, tuning.features), f"{folder}/{settings.method}", runs, tuning)
+        rows = model_rows(spark, data_dir, tuning.features)
+        tune(rows, f"{folder}/{settings.method}", runs, tuning)
+        prepared[Preparation.for_features(tuning.features)] = held_out_rows(rows)
 
     def prepare(preparation: Preparation) -> tuple[DataFrame, ReviewTexts]:
         cleaning = CleanSettings(min_token_length=preparation.min_token_length)
-        return preparation.test_rows(spark, data_dir), _texts(spark, data_dir, cleaning)
+        test = prepared[preparation] if preparation in prepared else preparation.test_rows(spark, data_dir)
+        return test, _texts(spark, data_dir, cleaning)
 
     return explain(prepare, f"{folder}/explanations", runs, settings)
 

@@ -26,7 +26,7 @@ from opinionflow.plans.sentiment.tuning import TuneSettings
 from opinionflow.sources.local import from_records
 from opinionflow.sources.run_log import RunLog
 from tests import brute_force
-from tests.support import model_inputs, records
+from tests.support import assert_same_rows, model_inputs, records
 
 NAIVE_BAYES_GRID = [(10 ** (-3 + 4 * k / 14), fit_prior) for k in range(15) for fit_prior in (True, False)]
 
@@ -227,3 +227,11 @@ def test_fold_vocabularies_are_exact_even_if_one_fold_holds_all_frequent_terms(s
         kept = sorted(sorted(totals, key=lambda term: (-totals[term], term))[:max_terms])
         idf = [np.log((1 + len(texts)) / (1 + sum(term in text for text in texts))) + 1 for term in kept]
         assert (vocabulary["term"].to_pylist(), vocabulary["idf"].to_pylist()) == (kept, pytest.approx(idf))
+
+
+def test_explaining_after_tuning_prepares_the_reviews_once(spark, tiny_dir, tmp_path, monkeypatch):
+    settings = ExplainSettings(models=("multinomial_nb",), top_features=3)
+    with monkeypatch.context() as patched:
+        patched.delattr(explanations.Preparation, "test_rows")
+        after_tuning = records(jobs.explain_best_models(spark, tiny_dir, tmp_path, settings))
+    assert_same_rows(jobs.explain_best_models(spark, tiny_dir, tmp_path, settings), after_tuning)
