@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from opinionflow.functions.numbers import is_finite
 from opinionflow.ml.encoding import dense_lists
-from opinionflow.ml.feature_space import EMBEDDING, token_counts
+from opinionflow.ml.feature_space import EMBEDDING, PACKED_NUMBER, token_counts
 from opinionflow.operators.joins import lookup_join
 from opinionflow.operators.sizing import collect_if_few
 from opinionflow.shipping import batch_function
@@ -20,7 +20,7 @@ VECTOR_SIZE = 300
 MAX_BROADCAST_NUMBERS = 30_000_000
 
 
-def _broadcast_means(rows: DataFrame, tokens: Column, vectors: pa.Table, size: int) -> DataFrame:
+def _broadcast_means(rows: DataFrame, tokens: Column, vectors: pa.Table, size: int, packed: bool) -> DataFrame:
     matrix = vectors["vector"].combine_chunks().flatten().to_numpy().reshape(-1, size)
     shared = rows.sparkSession.sparkContext.broadcast((vectors["word"].to_pylist(), matrix))
 
@@ -30,9 +30,11 @@ def _broadcast_means(rows: DataFrame, tokens: Column, vectors: pa.Table, size: i
         known = np.bincount(counts.rows, counts.values, counts.height)
         used = np.unique(counts.columns)
         means = counts.keep_columns(used).times(numbers[used].astype(float)) / np.maximum(known, 1)[:, None]
-        return pa.StructArray.from_arrays([known.astype(np.int32), dense_lists(means)], ["known_tokens", "mean"])
+        stored = pa.array(map(bytes, means.astype(PACKED_NUMBER)), pa.binary()) if packed else dense_lists(means)
+        return pa.StructArray.from_arrays([known.astype(np.int32), stored], ["known_tokens", "mean"])
 
-    averaged = batch_function(rows.sparkSession, average, "struct<known_tokens: int, mean: array<double>>")
+    mean_type = "binary" if packed else "array<double>"
+    averaged = batch_function(rows.sparkSession, average, f"struct<known_tokens: int, mean: {mean_type}>")
     return rows.withColumn("_average", averaged(tokens))
 
 
@@ -45,21 +47,26 @@ def _joined_means(rows: DataFrame, tokens: Column, vectors: DataFrame, row_id: s
 
 
 def with_embedding(
-    rows: DataFrame, tokens: Column, lexicon: DataFrame, row_id: str, size: int = VECTOR_SIZE
+    rows: DataFrame, tokens: Column, lexicon: DataFrame, row_id: str, size: int = VECTOR_SIZE, packed: bool = False
 ) -> DataFrame:
     """Add `embedding`, the mean vector of the space-separated tokens that have one, and count them in `known_tokens`.
 
     Only vectors of `size` finite numbers count, and a row without any gets zeros. Vectors of checked size
     are broadcast, so no token is shuffled; more are joined to the tokens.
+
+    Means that only a `FeatureSpace` will read may be `packed`. Broadcast vectors then give one binary value in single
+    precision, as fits use it, which Spark stores and moves far faster than an array.
     """
     is_whole = (F.size("vector") == size) & F.forall("vector", is_finite)
     vectors = lexicon.where(is_whole & (F.col("word") != "")).select("word", "vector")
+    zeros = F.array_repeat(F.lit(0.0), size)
     if (table := collect_if_few(vectors, MAX_BROADCAST_NUMBERS // size)) is not None:
-        averaged = _broadcast_means(rows, tokens, table, size)
+        averaged = _broadcast_means(rows, tokens, table, size, packed)
+        zeros = F.lit(bytes(size * PACKED_NUMBER.itemsize)) if packed else zeros
     else:
         averaged = _joined_means(rows, tokens, vectors, row_id)
     return averaged.select(
         *rows.columns,
         F.coalesce("_average.known_tokens", F.lit(0)).alias("known_tokens"),
-        F.coalesce("_average.mean", F.array_repeat(F.lit(0.0), size)).alias(EMBEDDING, metadata={"size": size}),
+        F.coalesce("_average.mean", zeros).alias(EMBEDDING, metadata={"size": size}),
     )

@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from opinionflow.ml.matrix import Entries
 
 TERMS, EMBEDDING = "terms", "embedding"
+PACKED_NUMBER = np.dtype("<f4")
 MISSING_CATEGORY = "unknown"
 TEXT_PREFIX, NUMERIC_PREFIX, CATEGORY_PREFIX, COMPONENT_PREFIX = "vec__", "num__", "cat__", "svd__"
 
@@ -41,6 +42,13 @@ def token_counts(texts: pa.Array, known: Sequence[str]) -> Entries:
     return Entries.counting(len(tokens), len(known), rows, positions(tokens.flatten(), known))
 
 
+def _embedding_numbers(embeddings: pa.Array) -> np.ndarray:
+    """The numbers of all embeddings back to back, whether they are arrays or packed."""
+    if embeddings.type in (pa.binary(), pa.large_binary()):
+        return np.frombuffer(b"".join(embeddings.to_pylist()), PACKED_NUMBER).astype(float)
+    return embeddings.flatten().to_numpy()
+
+
 @dataclass(frozen=True, eq=False)
 class FeatureSpace:
     """Text, numeric and category features side by side, then cut to `selected` and projected on `directions`.
@@ -98,7 +106,7 @@ class FeatureSpace:
 
     def _text(self, batch: pa.RecordBatch) -> list[Entries]:
         if self.embedding_size:
-            return [Entries.from_dense(batch[EMBEDDING].flatten().to_numpy().reshape(-1, self.embedding_size))]
+            return [Entries.from_dense(_embedding_numbers(batch[EMBEDDING]).reshape(-1, self.embedding_size))]
         if not self.terms:
             return []
         counts = token_counts(batch[TERMS], self.terms)

@@ -23,9 +23,12 @@ from opinionflow.sources.storage import materialize
 from opinionflow.sources.tables import read_table
 
 
-def with_mean_vector(reviews: DataFrame, lexicon: DataFrame, text_columns: Sequence[str]) -> DataFrame:
+def with_mean_vector(
+    reviews: DataFrame, lexicon: DataFrame, text_columns: Sequence[str], packed: bool = False
+) -> DataFrame:
     """Add the `embedding` and `known_tokens` of the lightly cleaned texts taken together."""
-    return with_embedding(reviews, F.concat_ws(" ", *map(light_clean, text_columns)), lexicon, "review_id")
+    tokens = F.concat_ws(" ", *map(light_clean, text_columns))
+    return with_embedding(reviews, tokens, lexicon, "review_id", packed=packed)
 
 
 @dataclass(frozen=True)
@@ -57,7 +60,7 @@ class Preparation:
     def with_text_inputs(self, processed: DataFrame, lexicon: DataFrame) -> DataFrame:
         rows = processed
         if self.embeds:
-            rows = with_mean_vector(rows, lexicon, self.text_columns).drop("known_tokens")
+            rows = with_mean_vector(rows, lexicon, self.text_columns, packed=True).drop("known_tokens")
         if self.has_terms:
             cleaned = TextCleaner(lexicon, self.min_token_length).clean(rows, self.cleaned_columns, "review_id")
             rows = cleaned.withColumn(TERMS, FeatureSettings(text_columns=self.text_columns).document_terms())
