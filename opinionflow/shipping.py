@@ -6,6 +6,7 @@ import io
 import threading
 import zipfile
 from collections.abc import Callable
+from functools import wraps
 from pathlib import Path
 
 import pyarrow as pa
@@ -36,9 +37,22 @@ def ship_package(spark: SparkSession) -> None:
         _shipped_to.add(context.applicationId)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. Workers outlive their tasks, and each would keep its highest use."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def batch_function(
     spark: SparkSession, function: Callable[[pa.Array], pa.Array], data_type: DataType | str
 ) -> Callable[..., Column]:
     """An Arrow UDF that may use this package. It runs once per row: a deterministic one is copied into filters."""
+
+    @wraps(function)
+    def releasing(*columns: pa.Array) -> pa.Array:
+        result = function(*columns)
+        release_memory()
+        return result
+
     ship_package(spark)
-    return F.arrow_udf(function, data_type).asNondeterministic()
+    return F.arrow_udf(releasing, data_type).asNondeterministic()

@@ -6,6 +6,7 @@ import tracemalloc
 
 import pyarrow as pa
 
+from opinionflow import shipping
 from opinionflow.operators.text_batches import clean_batch
 from opinionflow.operators.text_cleaning import TextCleaner
 from opinionflow.sources.local import from_records
@@ -36,3 +37,12 @@ def test_one_worker_cleans_all_columns(spark):
     cleaned = TextCleaner(lexicon).clean(rows, ["text", "title"], "id")
     assert physical_plan(cleaned).count("ArrowEvalPython") == 1
     assert records(cleaned) == [{"id": 1, "text": "good cream", "title": ""}, {"id": 2, "text": "", "title": "wow"}]
+
+
+def test_a_worker_releases_memory_after_a_batch(spark, tmp_path, monkeypatch):
+    def same(numbers: pa.Array) -> pa.Array:
+        return numbers
+
+    monkeypatch.setattr(shipping, "release_memory", (tmp_path / "released").touch)
+    found = spark.range(2, numPartitions=1).select(shipping.batch_function(spark, same, "bigint")("id").alias("id"))
+    assert records(found) == [{"id": 0}, {"id": 1}] and (tmp_path / "released").exists()
