@@ -94,11 +94,11 @@ def topic_service_end_to_end(
 
     # A rerun serves the same requests again, so it charges them as the first run did.
     model_calls = data_dir, f"{folder}/replies", language_model, replace(calls, charge_stored=True)
-    results = model_summaries(requests, materialize(served), sources.cut_to_size(pages), *model_calls)
+    results, used = model_summaries(requests, materialize(served), sources.cut_to_size(pages), *model_calls)
     events = materialize(request_events(results))
     run_concurrently(
         spark,
-        lambda: save_results(results, folder, started),
+        lambda: save_results(results, used, folder, started),
         lambda: write_table(as_metric_events(events), table_path(folder, "metric_events")),
     )
     return events

@@ -6,13 +6,14 @@ import logging
 import time
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from opinionflow.functions.numbers import ratio_or_zero
 from opinionflow.functions.summaries import key_sentences
 from opinionflow.functions.text import collapse_space, empty_to_null, or_empty, sentences, strip_space
 from opinionflow.operators.completions import COSTS, CallSettings, complete, message
+from opinionflow.operators.joins import lookup_join
 from opinionflow.operators.sizing import spread
 from opinionflow.plans.topics import sources
 from opinionflow.sources.history import append_results
@@ -80,17 +81,29 @@ def _with_lengths(results: DataFrame) -> DataFrame:
     return counted.withColumn("compression", ratio_or_zero("summary_chars", "original_chars"))
 
 
-def _history_entries(results: DataFrame, seconds_each: float) -> DataFrame:
-    """The successful results with the fields of a history payload."""
+def _context_docs(results: DataFrame, pages: DataFrame) -> DataFrame:
+    """Per request, the titles, addresses and texts of its readable sources in their order.
+
+    Many requests use one page, so its text is copied to them only here, for the one output that holds it.
+    """
+    readable = results.select("request_id", F.posexplode("readable").alias("place", "source"))
+    readable = readable.select("request_id", "place", "source.fetch_id", "source.title", "source.url")
+    texts = lookup_join(readable, pages.select("fetch_id", "source_text"), ["fetch_id"], row_id=["request_id"])
+    title = F.coalesce(empty_to_null(F.col("title")), "url")
+    document = F.struct(title.alias("title"), "url", F.col("source_text").alias("text"))
+    # A window leaves the texts sorted by request, so the joins that follow need not sort them again.
+    whole = Window.unboundedPreceding, Window.unboundedFollowing
+    documents = F.collect_list(document).over(Window.partitionBy("request_id").orderBy("place").rowsBetween(*whole))
+    return texts.withColumn("context_docs", documents).where(F.col("place") == 0).select("request_id", "context_docs")
+
+
+def _history_entries(results: DataFrame, pages: DataFrame, seconds_each: float) -> DataFrame:
+    """Successful results with the fields of a history payload."""
 
     def listed(source: Column) -> Column:
         return F.struct(*[source[name].alias(name) for name in ("url", "title", "chars", "error")])
 
-    def document(source: Column) -> Column:
-        title = F.coalesce(empty_to_null(source.title), source.url)
-        return F.struct(title.alias("title"), source.url.alias("url"), source.source_text.alias("text"))
-
-    return results.where(F.col("error").isNull()).select(
+    return results.join(_context_docs(results, pages), "request_id").select(
         "request_id",
         "app_id",
         "topic",
@@ -104,13 +117,13 @@ def _history_entries(results: DataFrame, seconds_each: float) -> DataFrame:
         "cache_hit",
         "errors_count",
         "sources_count",
-        F.transform("readable", document).alias("context_docs"),
+        "context_docs",
         F.col("requested_at").alias("timestamp"),
     )
 
 
-def save_results(results: DataFrame, folder: str, started: float) -> None:
-    """Write the error counts, and append the successful results to `history_log.parquet`.
+def save_results(results: DataFrame, pages: DataFrame, folder: str, started: float) -> None:
+    """Write the error counts, and append the successful results with the texts of their `pages` to the history.
 
     Requests are served together, so a result's `total_seconds` is its model time plus an even share of the time
     that has passed since the job `started`.
@@ -125,7 +138,9 @@ def save_results(results: DataFrame, folder: str, started: float) -> None:
     ).first()
     log.info("errors: %s", counts.asDict())
     write_json(results.sparkSession, f"{folder}/errors.json", counts.asDict())
-    append_results(_history_entries(results, elapsed / max(counts.requests, 1)), f"{folder}/history_log.parquet")
+    succeeded = results.where(F.col("error").isNull())
+    entries = _history_entries(succeeded, pages, elapsed / max(counts.requests, 1))
+    append_results(entries, f"{folder}/history_log.parquet", succeeded.withColumnRenamed("requested_at", "timestamp"))
 
 
 def summarize_documents(spark: SparkSession, data_dir: str, count: int = DOCUMENT_SENTENCES) -> DataFrame:
@@ -160,14 +175,14 @@ def summarize_topics(
     requests, wanted, pages = _read_sources(spark, data_dir)
     noted = materialize(pages.withColumn("note", note(or_empty("source_text"))))
     results = materialize(
-        _collect_sources(requests, sources.with_pages(wanted, noted))
+        _collect_sources(requests, sources.with_pages(wanted, noted.drop("source_text")))
         .withColumn("notes", F.col("readable.note"))
         .withColumn("summary", F.when(F.col("error").isNull(), combine(F.col("notes"))).otherwise(F.array()))
         .withColumn("summary_text", F.array_join("summary", " "))
         .transform(_with_lengths)
     )
     free = {"llm_seconds": F.lit(0.0), "input_tokens": F.lit(0), "output_tokens": F.lit(0), "cache_hit": F.lit(False)}
-    save_results(results.withColumns(free), output_folder(spark, "summarize_topics", output_dir), started)
+    save_results(results.withColumns(free), noted, output_folder(spark, "summarize_topics", output_dir), started)
     counts = ("sources_count", "errors_count", "original_chars")
     return results.select("request_id", "topic", "error", *counts, "notes", "summary", "summary_chars", "compression")
 
@@ -180,8 +195,8 @@ def model_summaries(
     cache_dir: str,
     model: LanguageModel | None,
     calls: CallSettings,
-) -> DataFrame:
-    """One row per request with a model's notes on its readable sources, and the summary of those notes.
+) -> tuple[DataFrame, DataFrame]:
+    """One row per request with a model's notes on its readable sources and their summary; and the pages it used.
 
     A prompt's time and tokens are charged to the earliest request that needs it; a request that is charged for none
     is a `cache_hit`. If any note or the summary has no reply, the request has the error 'llm'.
@@ -195,7 +210,7 @@ def model_summaries(
     first_use = F.min(F.struct("requested_at", "request_id", "source_no")).alias("turn")
     pages = materialize(pages.join(wanted.groupBy("fetch_id").agg(first_use), "fetch_id"))
     notes = ask(pages.where(F.col("error").isNull()), "note", F.col("source_text"), "fetch_id")
-    noted = sources.with_pages(wanted, materialize(pages.drop("turn").join(notes, "fetch_id", "left")))
+    noted = sources.with_pages(wanted, materialize(pages.drop("turn", "source_text").join(notes, "fetch_id", "left")))
     lacks_note = F.exists("readable", lambda source: source.reply.isNull())
     collected = _collect_sources(requests, noted).withColumn("error", F.coalesce("error", F.when(lacks_note, "llm")))
     collected = materialize(collected)
@@ -214,7 +229,7 @@ def model_summaries(
         "cache_hit": F.coalesce(F.col("cache_hit") & (F.size(charged) == 0), F.lit(False)),
     }
     results = collected.join(summaries, "request_id", "left").withColumns(outcome)
-    return materialize(_with_lengths(results.withColumn("llm_seconds", F.round("llm_seconds", 6))))
+    return materialize(_with_lengths(results.withColumn("llm_seconds", F.round("llm_seconds", 6)))), pages
 
 
 def summarize_with_language_model(
@@ -230,8 +245,9 @@ def summarize_with_language_model(
     request's notes joined by empty lines. Without a `language_model`, a request that needs another has the error 'llm'.
     """
     folder, started = output_folder(spark, "model_summaries", output_dir), time.perf_counter()
-    results = model_summaries(*_read_sources(spark, data_dir), data_dir, f"{folder}/replies", language_model, calls)
-    save_results(results, folder, started)
+    model_calls = data_dir, f"{folder}/replies", language_model, calls
+    results, pages = model_summaries(*_read_sources(spark, data_dir), *model_calls)
+    save_results(results, pages, folder, started)
     return results.select(
         "request_id",
         "topic",

@@ -107,14 +107,15 @@ def parse_entries(log: DataFrame, columns: Sequence[str] = tuple(COLUMNS)) -> Da
     return readable(read_entries(log, columns))
 
 
-def append_results(results: DataFrame, path: str) -> None:
+def append_results(results: DataFrame, path: str, key_source: DataFrame | None = None) -> None:
     """Append results to a history folder that has no other writer, with all columns but app_id as the payload.
 
     A `request_id` that a stored payload names is not appended again. New entries are numbered after the highest
-    stored `entry_id`, in the order of their `timestamp`.
+    stored `entry_id`, in the order of their `timestamp`. If `results` are costly to compute, pass a table with the same
+    rows of those two columns as `key_source`, and that is numbered instead.
     """
     spark, last_id = results.sparkSession, 0
-    new = results.select("request_id", "timestamp")
+    new = (results if key_source is None else key_source).select("request_id", "timestamp")
     if exists(spark, path):
         stored = spark.read.schema(SCHEMAS["history_log"]).parquet(path)
         known = with_fields(stored, ["request_id"]).select(js.as_whole(F.col("fields.request_id")).alias("request_id"))
