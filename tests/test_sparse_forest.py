@@ -5,14 +5,18 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from opinionflow import jobs
 from opinionflow.ml import forest
 from opinionflow.ml.feature_fitting import FeatureSettings
 from opinionflow.ml.matrix import Entries
+from opinionflow.ml.model import SentimentModel
 from opinionflow.ml.sparse_forest import ROOT, ColumnBlock, Columns, grow
 from opinionflow.plans.sentiment.comparisons import compare
-from opinionflow.plans.sentiment.training import TrainSettings
+from opinionflow.plans.sentiment.training import TrainSettings, fit_model
 from opinionflow.sources.local import from_records
 from opinionflow.sources.run_log import RunLog
+from tests.brute_force import area_under_curve
+from tests.support import assert_same_rows, records, stated
 
 WEIGHTS = np.array([2.0, 0.7])
 SETTINGS = TrainSettings(FeatureSettings("text_only"), "random_forest", {"trees": 20, "max_depth": 2})
@@ -75,3 +79,19 @@ def test_every_split_is_the_best_by_gini_however_the_rows_are_parted():
 def test_a_comparison_grows_large_forests_without_a_dense_copy(spark, reviews, tmp_path):
     (result,) = compare(reviews, {"forest": SETTINGS}, RunLog(spark, tmp_path / "runs"))
     assert (result["test_rows"], result["f1_macro"]) == (40, 1)
+
+
+def test_a_large_forest_takes_all_rows_and_predicts_the_same_once_reloaded(spark, reviews, tmp_path):
+    assert forest.RandomForest().max_rows is None
+    model = fit_model(reviews, SETTINGS)
+    model.save(spark, tmp_path)
+    assert_same_rows(SentimentModel.load(spark, tmp_path).predict(reviews), records(model.predict(reviews)))
+
+
+def test_a_sparse_forest_ranks_nearly_as_well_as_naive_bayes(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(forest, "MAX_DENSE_CELLS", 0)
+    found, rival = jobs.fit_random_forest(spark, data_dir).toArrow(), stated("naive_bayes_predictions", data_dir)
+    labels, probabilities, predicted = (found[name].to_numpy() for name in ("label", "probability", "predicted"))
+    to_beat = area_under_curve(rival["label"].to_numpy(), rival["score"].to_numpy()) - 0.08
+    assert area_under_curve(labels, probabilities) >= to_beat
+    assert (predicted == (probabilities > 0.5)).all()
