@@ -14,7 +14,7 @@ from tests.support import add_file, at, table_rows
 TEXTS = {f"https://{name}.example": f"This page tells all about {name} and how it is grown." for name in ("rye", "tea")}
 
 
-@pytest.mark.parametrize("job", [jobs.topic_service_end_to_end])
+@pytest.mark.parametrize("job", [jobs.topic_service_end_to_end, jobs.summarize_with_language_model])
 def test_only_the_history_holds_a_text_per_request(spark, tmp_path, monkeypatch, job):
     def model(messages):
         return Reply("noted", 1, 1)
