@@ -13,7 +13,7 @@ from pyspark import RDD
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from opinionflow.shipping import ship_package
+from opinionflow.shipping import release_memory, ship_package
 
 # About the most partial sums, and the most bytes of them, that a single process receives.
 FAN_IN, FAN_IN_BYTES = 16, 256 * 2**20
@@ -46,6 +46,7 @@ def from_batches(df: DataFrame, convert: Callable[[Iterator[pa.RecordBatch]], It
     def pickled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for item in convert(batch for batch in batches if batch.num_rows):
             yield pa.record_batch({"item": [pickle.dumps(item, pickle.HIGHEST_PROTOCOL)]})
+        release_memory()
 
     ship_package(df.sparkSession)
     return df.mapInArrow(pickled, "item binary").rdd.map(lambda row: pickle.loads(row[0]))

@@ -7,6 +7,7 @@ import tracemalloc
 import pyarrow as pa
 
 from opinionflow import shipping
+from opinionflow.ml import passes
 from opinionflow.operators.text_batches import clean_batch
 from opinionflow.operators.text_cleaning import TextCleaner
 from opinionflow.sources.local import from_records
@@ -46,3 +47,9 @@ def test_a_worker_releases_memory_after_a_batch(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(shipping, "release_memory", (tmp_path / "released").touch)
     found = spark.range(2, numPartitions=1).select(shipping.batch_function(spark, same, "bigint")("id").alias("id"))
     assert records(found) == [{"id": 0}, {"id": 1}] and (tmp_path / "released").exists()
+
+
+def test_a_worker_releases_memory_after_summing_a_partition(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(passes, "release_memory", (tmp_path / "released").touch)
+    assert passes.sum_over_batches(spark.range(5, numPartitions=1), lambda batch: (len(batch),)) == (5,)
+    assert (tmp_path / "released").exists()
