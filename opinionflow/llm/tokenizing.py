@@ -26,6 +26,7 @@ from opinionflow.llm.arrays import (
     small_batches,
 )
 from opinionflow.operators.sizing import spread
+from opinionflow.shipping import release_memory
 
 ID_TYPE = np.dtype("<u4")
 TEXT_BYTES_AT_ONCE = 8 << 20
@@ -151,6 +152,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
             ended = np.insert(ids, bounds[1:], end_id).astype(ID_TYPE, copy=False)
             byte_bounds = (bounds + np.arange(len(bounds))) * ID_TYPE.itemsize
             yield pa.record_batch([batch["doc_id"], cut_bytes(ended, byte_bounds)], ["doc_id", "ids"])
+        release_memory()
 
     texts = spread(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").alias("text")))
     return map_batches(texts, encode, "doc_id bigint, ids binary")

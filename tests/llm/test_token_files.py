@@ -75,6 +75,13 @@ def test_an_unknown_kind_of_tokenizer_gets_whole_texts():
     assert not other.is_wordwise and encoded(other, [text]) == [other.tokenizer.encode(text).ids]
 
 
+def test_a_worker_releases_memory_after_tokenizing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tokenizing, "release_memory", (tmp_path / "released").touch)
+    docs = spark.range(1, numPartitions=1).selectExpr("id AS doc_id", "'some words' AS text")
+    assert len(tokenizing.tokenize(docs, tokenizer_path(TOKENIZERS[0]), 2).collect()) == 1
+    assert (tmp_path / "released").exists()
+
+
 def test_forgetting_words_changes_no_id(monkeypatch):
     monkeypatch.setattr(tokenizing, "MAX_REMEMBERED_BYTES", 100)
     for text in (prose(0, 200), prose(1, 200), prose(0, 300)):
