@@ -28,6 +28,7 @@ from opinionflow.ml.training_set import TrainingSet, iterate
 
 BATCHES_PER_BLOCK = 5
 COMPARISONS_AT_ONCE = 2**19
+MATCHES_AT_ONCE = 2**14
 # As in MLlib, the edges of the bins are quantiles of a sample. All rows are then counted into those bins.
 QUANTILE_ROWS = 10_000
 # A tree's leaves are numbered from ROOT. A row that its bootstrap did not draw is in leaf 0.
@@ -105,6 +106,10 @@ class SparseForest:
         return scored.withColumn("predicted", (F.col("score") > 0.5).cast("int"))
 
 
+def _draws(keys: np.ndarray, salts: np.ndarray) -> np.ndarray:
+    return _DRAWS.take((keys * salts >> np.uint64(48)).view(np.int64))
+
+
 class ColumnBlock(NamedTuple):
     """Labelled rows, each with 64 random bits as its key."""
 
@@ -114,7 +119,7 @@ class ColumnBlock(NamedTuple):
 
     def draws(self, salts: np.ndarray) -> np.ndarray:
         """A trees x rows array of how often each tree's bootstrap draws each row."""
-        return np.stack([_DRAWS.take((self.keys * salt >> np.uint64(48)).view(np.int64)) for salt in salts])
+        return np.stack([_draws(self.keys, salt) for salt in salts])
 
 
 class _Candidate(NamedTuple):
@@ -134,23 +139,49 @@ def _count_draws(block: ColumnBlock, salts: np.ndarray):
     return (np.stack([np.bincount(block.labels, draws, 2) for draws in block.draws(salts)]),)
 
 
+def _matches(columns: Columns, leaves: np.ndarray, candidates: Sequence[_Candidate]) -> Iterator[list[tuple]]:
+    """Where the entries of candidates lie in their leaves, given a rows x trees array of those, a portion at a time.
+
+    A part of a portion holds a candidate's number, some of its rows, their bins, and the flat places of the matches in
+    the table of those rows by its leaves.
+    """
+    portion, size = [], 0
+    for number, (feature, thresholds, trees, wanted) in enumerate(candidates):
+        rows, values = columns.entries(feature)
+        step = max(COMPARISONS_AT_ONCE // max(len(trees), leaves.shape[1]), 1)
+        for first in range(0, len(rows), step):
+            some = rows[first : first + step]
+            (places,) = (leaves.take(some, 0).take(trees, 1) == wanted.astype(leaves.dtype)).ravel().nonzero()
+            portion.append((number, some, thresholds.searchsorted(values[first : first + step]), places))
+            size += len(places)
+            if size >= MATCHES_AT_ONCE:
+                yield portion
+                portion, size = [], 0
+    if portion:
+        yield portion
+
+
 def _count_bins(block: ColumnBlock, request: tuple[np.ndarray, Sequence[Split], Sequence[_Candidate]]):
-    """Per candidate, leaf, bin and label, the drawn rows that have a value; all in one flat array."""
+    """Per candidate, leaf, bin and label, the drawn rows that have a value; all in one flat array.
+
+    Most features are rare, so many are counted in one go. A bootstrap is asked only about the rows that are counted.
+    """
     salts, splits, candidates = request
-    draws, counts = block.draws(salts), []
-    leaves, draws = (_leaves(block.columns, len(salts), splits) * (draws > 0)).T.copy(), draws.T.copy()
-    for candidate in candidates:
-        (rows, values), trees = block.columns.entries(candidate.feature), candidate.trees
-        cells = 2 * candidate.thresholds.searchsorted(values) + block.labels.take(rows)
-        wanted, own = candidate.leaves.astype(leaves.dtype), np.zeros(candidate.cells)
-        step = max(COMPARISONS_AT_ONCE // max(len(trees), len(salts)), 1)
-        for first in range(0, len(rows), step):
-            some = rows[first : first + step].astype(np.intp)
-            entry, node = np.divmod(np.flatnonzero(leaves.take(some, 0).take(trees, 1) == wanted), len(trees))
-            drawn = draws.take(some[entry] * len(salts) + trees[node])
-            own += np.bincount(node * (len(own) // len(trees)) + cells[first:][entry], drawn, len(own))
-        counts.append(own)
-    return (np.concatenate(counts),)
+    trees = np.concatenate([candidate.trees for candidate in candidates])
+    nodes, cells = np.array([(len(candidate.trees), candidate.cells) for candidate in candidates]).T
+    layout = np.stack([nodes, nodes.cumsum() - nodes, cells // nodes, cells.cumsum() - cells])
+    leaves, counts = _leaves(block.columns, len(salts), splits).T.copy(), np.zeros(cells.sum())
+    salts = salts.take(trees)
+    for portion in _matches(block.columns, leaves, candidates):
+        numbers, rows, bins, places = zip(*portion)
+        heights, sizes = np.array(list(map(len, rows))), list(map(len, places))
+        width, first_node, cells_per_node, first_cell = (own.repeat(sizes) for own in layout.take(numbers, 1))
+        entry, node = np.divmod(np.concatenate(places), width)
+        entry += (heights.cumsum() - heights).repeat(sizes)
+        rows = np.concatenate(rows)
+        cell = first_cell + node * cells_per_node + (2 * np.concatenate(bins) + block.labels.take(rows)).take(entry)
+        np.add.at(counts, cell, _draws(block.keys.take(rows).take(entry), salts.take(first_node + node)).astype(float))
+    return (counts,)
 
 
 def _purity(weighted: np.ndarray) -> np.ndarray:

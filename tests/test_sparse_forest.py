@@ -76,6 +76,22 @@ def test_every_split_is_the_best_by_gini_however_the_rows_are_parted():
     assert fitted.probabilities(Entries.from_dense(x)) == pytest.approx(expected)
 
 
+def test_the_bootstrap_of_all_rows_is_not_drawn_again_for_every_level(monkeypatch):
+    random = np.random.default_rng(0)
+    x = (random.random((3000, 40)) * (random.random((3000, 40)) < np.geomspace(1, 0.001, 40))).astype(np.float32)
+    y, drawn = (x.sum(axis=1) > 3).astype(int), []
+
+    def note_and_draw(block, salts, draw=ColumnBlock.draws):
+        drawn.append(block)
+        return draw(block, salts)
+
+    expected = grown(x, y, 30)[0]
+    monkeypatch.setattr(ColumnBlock, "draws", note_and_draw)
+    assert grown(x, y, 1)[0] == expected and len(expected.splits) > 20
+    # Once for the sizes of the roots, and once for what `grown` returns.
+    assert len(drawn) == 2
+
+
 def test_a_comparison_grows_large_forests_without_a_dense_copy(spark, reviews, tmp_path):
     (result,) = compare(reviews, {"forest": SETTINGS}, RunLog(spark, tmp_path / "runs"))
     assert (result["test_rows"], result["f1_macro"]) == (40, 1)
