@@ -39,8 +39,12 @@ def _first_distinct_results(results: Column, wanted: Column) -> Column:
     return let(F.transform(results, address), keep)
 
 
-def cleaned_requests(topic_requests: DataFrame) -> DataFrame:
-    """One row per request with the `wanted` number of sources, its `kept` results and its `error`, if any."""
+def cleaned_requests(topic_requests: DataFrame, snippets: bool = True) -> DataFrame:
+    """One row per request with the `wanted` number of sources, its `kept` results and its `error`, if any.
+
+    The `snippets` are most of a reply, so a job that does not read them should leave them out.
+    """
+    kept = F.col("kept") if snippets else F.transform("kept", lambda result: result.dropFields("snippet"))
     wanted = F.when(F.col("n_sources") >= 1, F.col("n_sources")).otherwise(DEFAULT_SOURCES)
     requests = with_computed(topic_requests, "kept", _first_distinct_results(F.col("results"), wanted))
     error = (
@@ -54,7 +58,7 @@ def cleaned_requests(topic_requests: DataFrame) -> DataFrame:
         "requested_at",
         "topic",
         wanted.alias("wanted"),
-        F.when(error.isNull(), F.col("kept")).alias("kept"),
+        F.when(error.isNull(), kept).alias("kept"),
         error.alias("error"),
     ).dropDuplicates(["request_id"])
 

@@ -14,6 +14,7 @@ from opinionflow.functions.summaries import key_sentences
 from opinionflow.functions.text import collapse_space, empty_to_null, or_empty, sentences, strip_space
 from opinionflow.operators.completions import COSTS, CallSettings, complete, message
 from opinionflow.operators.joins import lookup_join
+from opinionflow.operators.ordering import accumulate
 from opinionflow.operators.sizing import spread
 from opinionflow.plans.topics import sources
 from opinionflow.sources.history import append_results
@@ -26,6 +27,8 @@ log = logging.getLogger(__name__)
 DOCUMENT_SENTENCES = 6
 NOTE_SENTENCES = 4
 TOPIC_SENTENCES = 8
+# Requests get their page texts in batches of about so many characters. A source counts for its text and a little more.
+BATCH_CHARS, EXTRA_SOURCE_CHARS = 2**18, 256
 
 INSTRUCTIONS = {
     "note": "List the key facts of the next message as 3 to 5 points, in Polish.",
@@ -49,11 +52,20 @@ def combine_key_sentences(notes: Column) -> Column:
 def _read_sources(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The requests, their sources, and the different pages behind those."""
     fetches = read_table(spark, data_dir, "page_fetches")
-    requests = materialize(sources.cleaned_requests(read_table(spark, data_dir, "topic_requests")))
+    requests = materialize(sources.cleaned_requests(read_table(spark, data_dir, "topic_requests"), snippets=False))
     wanted = sources.sources_with_downloads(requests, fetches)
     return requests, wanted, sources.cut_to_size(sources.pages_used(wanted, fetches))
 
 
+def _with_readable(results: DataFrame) -> DataFrame:
+    return results.withColumn("readable", F.coalesce(F.filter("sources", lambda s: s.error.isNull()), F.array()))
+
+
+def _stored(results: DataFrame) -> DataFrame:
+    """`materialize` the results with each source and its note once, not again among the `readable` ones."""
+    return _with_readable(materialize(results.drop("readable")))
+
+
 def _collect_sources(requests: DataFrame, noted: DataFrame) -> DataFrame:
     """One row per request with the array of its `sources`, the `readable` ones among them, and their counts.
 
@@ -72,7 +84,7 @@ def _collect_sources(requests: DataFrame, noted: DataFrame) -> DataFrame:
         .join(grouped, "request_id", "left")
         .fillna(0, ["sources_count", "errors_count", "original_chars"])
         .withColumn("error", F.coalesce("error", nothing_read))
-        .withColumn("readable", F.coalesce(F.filter("sources", lambda s: s.error.isNull()), F.array()))
+        .transform(_with_readable)
     )
 
 
@@ -81,29 +93,49 @@ def _with_lengths(results: DataFrame) -> DataFrame:
     return counted.withColumn("compression", ratio_or_zero("summary_chars", "original_chars"))
 
 
-def _context_docs(results: DataFrame, pages: DataFrame) -> DataFrame:
-    """Per request, the titles, addresses and texts of its readable sources in their order.
+def _batches(results: DataFrame) -> DataFrame:
+    """Each request's `batch` and its `fetch_ids`. Requests on one topic mostly share their pages, and stay together."""
+    requests = results.select(
+        "request_id",
+        F.xxhash64(F.lower(collapse_space("topic"))).alias("topic"),
+        F.unix_micros("requested_at").alias("time"),
+        F.col("sources.fetch_id").alias("fetch_ids"),
+        (F.col("original_chars") + F.col("sources_count").cast("bigint") * EXTRA_SOURCE_CHARS).alias("chars"),
+    )
+    summed = accumulate(materialize(requests), [], ["topic", "time", "request_id"], sums={"total": F.col("chars")})
+    batch = F.expr(f"(total - chars) div {BATCH_CHARS}").alias("batch")
+    return materialize(summed.select("request_id", "fetch_ids", batch))
+
+
+def _with_page_texts(entries: DataFrame, batches: DataFrame, pages: DataFrame) -> DataFrame:
+    """Give each of the entries' `context_docs` the text of its page in place of the `fetch_id`.
 
-    Many requests use one page, so its text is copied to them only here, for the one output that holds it.
+    Many requests use one page. Its text is shuffled once per batch, and copied to the requests after the last shuffle.
     """
-    readable = results.select("request_id", F.posexplode("readable").alias("place", "source"))
-    readable = readable.select("request_id", "place", "source.fetch_id", "source.title", "source.url")
-    texts = lookup_join(readable, pages.select("fetch_id", "source_text"), ["fetch_id"], row_id=["request_id"])
-    title = F.coalesce(empty_to_null(F.col("title")), "url")
-    document = F.struct(title.alias("title"), "url", F.col("source_text").alias("text"))
-    # A window leaves the texts sorted by request, so the joins that follow need not sort them again.
-    whole = Window.unboundedPreceding, Window.unboundedFollowing
-    documents = F.collect_list(document).over(Window.partitionBy("request_id").orderBy("place").rowsBetween(*whole))
-    return texts.withColumn("context_docs", documents).where(F.col("place") == 0).select("request_id", "context_docs")
+    used = batches.select("batch", F.explode("fetch_ids").alias("fetch_id")).dropna().distinct()
+    page = F.struct("fetch_id", "source_text")
+    texts = lookup_join(used, pages.select("fetch_id", "source_text"), ["fetch_id"], row_id=["batch"], how="inner")
+    # Collecting before the shuffle as well would sort the texts once more, and make them no smaller.
+    texts = texts.repartition("batch").groupBy("batch").agg(F.map_from_entries(F.collect_list(page)).alias("texts"))
+
+    def with_text(document: Column) -> Column:
+        return document.withField("text", F.try_element_at("texts", document.fetch_id)).dropFields("fetch_id")
 
+    batched = entries.join(batches.drop("fetch_ids"), "request_id").join(texts, "batch", "left")
+    return batched.withColumn("context_docs", F.transform("context_docs", with_text)).select(*entries.columns)
 
-def _history_entries(results: DataFrame, pages: DataFrame, seconds_each: float) -> DataFrame:
-    """Successful results with the fields of a history payload."""
+
+def _history_entries(results: DataFrame, seconds_each: float) -> DataFrame:
+    """Successful results with the fields of a history payload. Their `context_docs` only name the pages so far."""
 
     def listed(source: Column) -> Column:
         return F.struct(*[source[name].alias(name) for name in ("url", "title", "chars", "error")])
 
-    return results.join(_context_docs(results, pages), "request_id").select(
+    def document(source: Column) -> Column:
+        title = F.coalesce(empty_to_null(source.title), source.url)
+        return F.struct(title.alias("title"), source.url.alias("url"), source.fetch_id.alias("fetch_id"))
+
+    return results.select(
         "request_id",
         "app_id",
         "topic",
@@ -117,7 +149,7 @@ def _history_entries(results: DataFrame, pages: DataFrame, seconds_each: float)
         "cache_hit",
         "errors_count",
         "sources_count",
-        "context_docs",
+        F.transform("readable", document).alias("context_docs"),
         F.col("requested_at").alias("timestamp"),
     )
 
@@ -139,8 +171,8 @@ def save_results(results: DataFrame, pages: DataFrame, folder: str, started: flo
     log.info("errors: %s", counts.asDict())
     write_json(results.sparkSession, f"{folder}/errors.json", counts.asDict())
     succeeded = results.where(F.col("error").isNull())
-    entries = _history_entries(succeeded, pages, elapsed / max(counts.requests, 1))
-    append_results(entries, f"{folder}/history_log.parquet", succeeded.withColumnRenamed("requested_at", "timestamp"))
+    entries, batches = _history_entries(succeeded, elapsed / max(counts.requests, 1)), _batches(succeeded)
+    append_results(entries, f"{folder}/history_log.parquet", lambda new: _with_page_texts(new, batches, pages))
 
 
 def summarize_documents(spark: SparkSession, data_dir: str, count: int = DOCUMENT_SENTENCES) -> DataFrame:
@@ -174,7 +206,7 @@ def summarize_topics(
     started = time.perf_counter()
     requests, wanted, pages = _read_sources(spark, data_dir)
     noted = materialize(pages.withColumn("note", note(or_empty("source_text"))))
-    results = materialize(
+    results = _stored(
         _collect_sources(requests, sources.with_pages(wanted, noted.drop("source_text")))
         .withColumn("notes", F.col("readable.note"))
         .withColumn("summary", F.when(F.col("error").isNull(), combine(F.col("notes"))).otherwise(F.array()))
@@ -213,23 +245,26 @@ def model_summaries(
     noted = sources.with_pages(wanted, materialize(pages.drop("turn", "source_text").join(notes, "fetch_id", "left")))
     lacks_note = F.exists("readable", lambda source: source.reply.isNull())
     collected = _collect_sources(requests, noted).withColumn("error", F.coalesce("error", F.when(lacks_note, "llm")))
-    collected = materialize(collected)
+    charged = F.filter("readable", lambda source: (source.turn.request_id == F.col("request_id")) & ~source.cache_hit)
+    charges = F.transform(charged, lambda source: F.struct(*[source[cost].alias(cost) for cost in COSTS]))
+    uncharged = F.transform("sources", lambda source: source.dropFields("turn", "model_error", "cache_hit", *COSTS))
+    collected = _stored(collected.withColumns({"charges": charges, "sources": uncharged}))
 
     ready = collected.where(F.col("error").isNull()).withColumn("turn", F.struct("requested_at", "request_id"))
     summaries = ask(ready, "combine", F.array_join("readable.reply", "\n\n"), "request_id").drop("turn")
-    charged = F.filter("readable", lambda source: (source.turn.request_id == F.col("request_id")) & ~source.cache_hit)
 
     def with_charged_notes(cost: str) -> Column:
-        return F.aggregate(F.array_compact(charged[cost]), F.coalesce(cost, F.lit(0)), lambda total, part: total + part)
+        parts = F.array_compact(F.col("charges")[cost])
+        return F.aggregate(parts, F.coalesce(cost, F.lit(0)), lambda total, part: total + part)
 
     outcome = {
         **{cost: with_charged_notes(cost) for cost in COSTS},
         "error": F.coalesce("error", F.when(F.col("model_error").isNotNull(), "llm")),
         "summary_text": strip_space(F.col("reply")),
-        "cache_hit": F.coalesce(F.col("cache_hit") & (F.size(charged) == 0), F.lit(False)),
+        "cache_hit": F.coalesce(F.col("cache_hit") & (F.size("charges") == 0), F.lit(False)),
     }
-    results = collected.join(summaries, "request_id", "left").withColumns(outcome)
-    return materialize(_with_lengths(results.withColumn("llm_seconds", F.round("llm_seconds", 6)))), pages
+    results = collected.join(summaries, "request_id", "left").withColumns(outcome).drop("charges", "reply")
+    return _stored(_with_lengths(results.withColumn("llm_seconds", F.round("llm_seconds", 6)))), pages
 
 
 def summarize_with_language_model(

@@ -107,15 +107,15 @@ def parse_entries(log: DataFrame, columns: Sequence[str] = tuple(COLUMNS)) -> Da
     return readable(read_entries(log, columns))
 
 
-def append_results(results: DataFrame, path: str, key_source: DataFrame | None = None) -> None:
+def append_results(results: DataFrame, path: str, fill: Callable[[DataFrame], DataFrame] | None = None) -> None:
     """Append results to a history folder that has no other writer, with all columns but app_id as the payload.
 
     A `request_id` that a stored payload names is not appended again. New entries are numbered after the highest
-    stored `entry_id`, in the order of their `timestamp`. If `results` are costly to compute, pass a table with the same
-    rows of those two columns as `key_source`, and that is numbered instead.
+    stored `entry_id`, in the order of their `timestamp`. Bulky values are best left to `fill`, which replaces columns
+    of the numbered rows just before they are written, so that numbering does not shuffle them.
     """
     spark, last_id = results.sparkSession, 0
-    new = (results if key_source is None else key_source).select("request_id", "timestamp")
+    new = results.select("request_id", "timestamp")
     if exists(spark, path):
         stored = spark.read.schema(SCHEMAS["history_log"]).parquet(path)
         known = with_fields(stored, ["request_id"]).select(js.as_whole(F.col("fields.request_id")).alias("request_id"))
@@ -124,4 +124,7 @@ def append_results(results: DataFrame, path: str, key_source: DataFrame | None =
     numbers = number_rows(new, [], [F.unix_micros("timestamp"), "request_id"], "entry_no").drop("timestamp")
     payload = F.to_json(F.struct(*results.drop("app_id").columns), PAYLOAD_FORMAT).alias("payload")
     entry_id = (F.col("entry_no") + last_id).alias("entry_id")
-    results.join(numbers, "request_id").select(entry_id, "app_id", payload).write.mode("append").parquet(path)
+    numbered = results.join(numbers, "request_id")
+    entries = (fill(numbered) if fill else numbered).select(entry_id, "app_id", payload)
+    # Neighbouring payloads hold the same documents, often further apart than Snappy looks back.
+    entries.write.mode("append").parquet(path, compression="zstd")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import random
 
 import pytest
 
@@ -42,3 +43,35 @@ def test_only_the_history_holds_a_text_per_request(spark, tmp_path, monkeypatch,
     assert {payload["request_id"]: payload["context_docs"] for payload in payloads} == {
         number: [{"title": url, "url": url, "text": TEXTS[url]} for url in own[:2]] for number, own in enumerate(urls)
     }
+
+
+def test_requests_that_share_long_pages_store_little(spark, tmp_path, monkeypatch, as_if_large):
+    def model(messages):
+        return Reply("noted", 1, 1)
+
+    def note_and_write(df, write=summaries.materialize):
+        written.append(df.schema.json())
+        return write(df)
+
+    texts = {f"https://{number}.example": random.Random(number).randbytes(20_000).hex() for number in range(3)}
+    model.name, written, urls = "constant", [], [[list(texts)[number % 3]] for number in range(90)]
+    fetches = [
+        {"fetch_id": number, "url": url, "fetched_at": at(), "html": f"<p>{text}</p>"}
+        for number, (url, text) in enumerate(texts.items())
+    ]
+    asked = {"app_id": 1, "requested_at": at(hours=1), "n_sources": 3}
+    requests = [
+        {**asked, "request_id": number, "topic": f"crop {number % 3}", "results": [{"href": url} for url in own]}
+        for number, own in enumerate(urls)
+    ]
+    add_file(tmp_path, "page_fetches", fetches)
+    monkeypatch.setattr(summaries, "materialize", note_and_write)
+    jobs.summarize_with_language_model(spark, add_file(tmp_path, "topic_requests", requests), tmp_path / "out", model)
+
+    entries = {row["entry_id"]: json.loads(row["payload"]) for row in table_rows(tmp_path / "out", "history_log")}
+    assert {entry_id: payload["context_docs"] for entry_id, payload in entries.items()} == {
+        number: [{"title": url, "url": url, "text": texts[url]} for url in own] for number, own in enumerate(urls, 1)
+    }
+    assert not [schema for schema in written if '"snippet"' in schema or '"readable"' in schema]
+    stored = sum(file.stat().st_size for file in (tmp_path / "out" / "history_log.parquet").glob("*.parquet"))
+    assert stored < len(urls) * 40_000 / 4
