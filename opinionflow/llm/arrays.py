@@ -47,6 +47,14 @@ def ragged_range(starts: np.ndarray | int, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - bounds[:-1], sizes) + np.arange(bounds[-1])
 
 
+def sliding(values: np.ndarray, covered: int, size: int, combine: Callable[..., np.ndarray]) -> np.ndarray:
+    """From values that each cover `covered` places to values that cover `size`, by doubling."""
+    while covered < size:
+        step = min(covered, size - covered)
+        values, covered = combine(values[:-step], values[step:]), covered + step
+    return values
+
+
 def portions(sizes: np.ndarray, limit: int) -> list[slice]:
     """Consecutive items in portions of about `limit`. No item is cut, so a portion may be one item larger."""
     firsts = np.flatnonzero(np.diff(bounds_of(sizes)[:-1] // limit, prepend=-1))

@@ -10,6 +10,7 @@ earlier. Sorting a suffix costs far more than reading a byte, so two lossless st
 from __future__ import annotations
 
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,51 +27,53 @@ from opinionflow.llm.arrays import (
     map_batches,
     merge_spans,
     ragged_range,
+    sliding,
     small_batches,
 )
 from opinionflow.llm.rows import boxed, document_key, unboxed
 from opinionflow.llm.scratch import ScratchTable, written
 from opinionflow.llm.suffix_array import BLOCKS, SortSettings, SuffixSorter, Text
-from opinionflow.llm.suffix_order import unpack_ascending
+from opinionflow.llm.suffix_order import sort_keys, unpack_ascending
 from opinionflow.operators.joins import lookup_join
 from opinionflow.operators.sizing import spread
 from opinionflow.shipping import batch_function
 
 KEY = "struct<no_id: boolean, doc_id: bigint, text_hash: bigint>"
 SPANS = "array<struct<start: bigint, end: bigint>>"
+RUN = np.dtype([("minimizer", "<u8"), ("document", "<i8"), ("start", "<i4"), ("end", "<i4"), ("is_repeated", "?")])
 TEXT_BYTES_AT_ONCE = 1 << 20
+TEXT_BYTES_PER_SHARE = 1 << 23
+SHARES_PER_TASK = 4
 WINDOWS_AT_ONCE = 1 << 16
 PASSAGE_WINDOWS = 1 << 16
 BLOCK_BYTES = 2 << 20
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _sliding(values: np.ndarray, covered: int, size: int, combine) -> np.ndarray:
-    """From values that each cover `covered` places to values that cover `size`, by doubling."""
-    while covered < size:
-        step = min(covered, size - covered)
-        values, covered = combine(values[:-step], values[step:]), covered + step
-    return values
-
-
-def _chained(left: np.ndarray, right: np.ndarray | int) -> np.ndarray:
-    product = left * MULTIPLIER
-    return (product ^ (product >> 32)) * MULTIPLIER + right
+def _chained(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return left * MULTIPLIER + right
 
 
 def _minimizers(data: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hash and place of each window's minimizer: its leftmost substring of half its length that hashes least."""
-    half, hashes, places = (window + 1) // 2, [], []
-    word = min(half, 8)
+    """The windows whose minimizer stands elsewhere than that of the window before, and the hashes of those minimizers.
+
+    A window's minimizer is its leftmost substring of half its length that hashes least.
+    """
+    half, starts, hashes, last_place = (window + 1) // 2, [], [], -1
+    word, places = min(half, 8), np.arange(WINDOWS_AT_ONCE + window, dtype=np.uint64)
     for first in range(0, len(data) - window + 1, WINDOWS_AT_ONCE):
         part = data[first : first + WINDOWS_AT_ONCE + window - 1]
         words = np.ndarray(len(part) - word + 1, "<u8", np.pad(part, (0, 8)), strides=(1,)) << (64 - 8 * word)
-        hashed = _chained(_sliding(words, word, half, _chained), 0)
-        tagged = hashed >> 32 << 32 | np.arange(len(hashed), dtype=np.uint64)
-        least = _sliding(tagged, 1, window - half + 1, np.minimum).astype(np.uint32)
-        hashes.append(hashed[least])
-        places.append(least + first)
-    return np.concatenate(hashes), np.concatenate(places)
+        hashed = sliding(words, word, half, _chained)
+        hashed ^= hashed >> 32
+        hashed *= MULTIPLIER
+        tagged = hashed & ~np.uint64(0xFFFFFFFF) | places[: len(hashed)]
+        least = sliding(tagged, 1, window - half + 1, np.minimum).astype(np.uint32)
+        moves = np.flatnonzero(np.append(first + int(least[0]) != last_place, least[1:] != least[:-1]))
+        starts.append(first + moves)
+        hashes.append(hashed[least[moves]])
+        last_place = first + int(least[-1])
+    return np.concatenate(starts), np.concatenate(hashes)
 
 
 def _minimizer_runs(window: int, batches: Batches) -> Batches:
@@ -79,14 +82,14 @@ def _minimizer_runs(window: int, batches: Batches) -> Batches:
         data, bounds = flat_bytes(batch["text"])
         if np.diff(bounds).max() < window:
             continue
-        hashes, places = _minimizers(data, window)
-        is_first = np.append(True, places[1:] != places[:-1])
-        is_first[bounds[bounds < len(places)]] = True
-        starts = np.flatnonzero(is_first)
-        row = np.searchsorted(bounds, starts, "right") - 1
-        ends = np.minimum(np.append(starts[1:], len(places)) + window - 1, bounds[row + 1])
-        row, starts, ends = np.stack([row, starts, ends])[:, ends - starts >= window]
-        hashes = hashes[starts].view(np.int64)
+        (starts, hashes), windows = _minimizers(data, window), len(data) - window + 1
+        cuts = bounds[bounds < windows]
+        after = starts.searchsorted(cuts, "right")
+        starts, hashes = np.insert(starts, after, cuts), np.insert(hashes, after, hashes[after - 1])
+        row = np.repeat(np.arange(len(batch)), np.diff(starts.searchsorted(bounds)))
+        ends = np.minimum(np.append(starts[1:], windows) + window - 1, bounds[row + 1])
+        whole = np.flatnonzero(ends - starts >= window)
+        row, starts, ends, hashes = row[whole], starts[whole], ends[whole], hashes[whole].view(np.int64)
         edges = np.flatnonzero(np.r_[True, (hashes[1:] != hashes[:-1]) | (row[1:] != row[:-1]), True])
         firsts, lasts = edges[:-1], edges[1:] - 1
         yield pa.record_batch(
@@ -100,6 +103,43 @@ def _minimizer_runs(window: int, batches: Batches) -> Batches:
         )
 
 
+def _is_repeated(is_new: np.ndarray) -> np.ndarray:
+    """Which of some sorted keys equal a neighbour, given whether each differs from the one before."""
+    return ~(is_new & np.append(is_new[1:], True))
+
+
+def _run_parcels(window: int, shares: int, batches: Batches) -> Batches:
+    """Deal the runs out by their minimizer, in one packed parcel per `share`, which moves far faster than rows.
+
+    Of the runs whose minimizer is seen to repeat here already, its share needs only one. The others are dealt out by
+    their document, so that a frequent minimizer fills no share.
+    """
+    found = _minimizer_runs(window, batches)
+    while some := list(islice(found, TEXT_BYTES_PER_SHARE // TEXT_BYTES_AT_ONCE)):
+        minimizers, places, *spans = (column.to_numpy() for column in pa.concat_batches(some).columns)
+        runs = np.empty(len(places), RUN)
+        for name, values in zip(RUN.names, [minimizers, *spans, places > 1]):
+            runs[name] = values
+        order, is_new = sort_keys([minimizers.view(np.uint64)])
+        runs["is_repeated"][order[_is_repeated(is_new)]] = True
+        dealt_by, later = minimizers.copy(), order[~is_new]
+        dealt_by[later] = runs["document"][later]
+        share = ((dealt_by >> 32) % shares).astype(np.min_scalar_type(shares))
+        sizes, packed = np.bincount(share), runs.view(f"V{RUN.itemsize}").take(np.argsort(share, kind="stable"))
+        parcels = cut_bytes(packed.view(np.uint8), bounds_of(sizes[sizes > 0]) * RUN.itemsize)
+        yield pa.record_batch({"share": np.flatnonzero(sizes).astype(np.int32), "runs": parcels})
+
+
+def _suspect_runs(parcels: pa.Table) -> pa.Table:
+    """The runs of one share whose minimizer occurs twice."""
+    runs = flat_bytes(parcels["runs"].combine_chunks())[0].view(RUN)
+    order, is_new = sort_keys([runs["minimizer"].copy()])
+    is_suspect = runs["is_repeated"].copy()
+    is_suspect[order[_is_repeated(is_new)]] = True
+    suspect = np.flatnonzero(is_suspect)
+    return pa.table({name: runs[name][suspect] for name in ("document", "start", "end")})
+
+
 def _spans_in_batch(spans: pa.ListArray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The maximal runs that each text's spans cover: their row, and their start and end in that text."""
     row = np.repeat(np.arange(len(spans)), spans.value_lengths().fill_null(0).to_numpy())
@@ -132,18 +172,12 @@ def _span_lists(spans: DataFrame, owner: str) -> DataFrame:
 def _candidate_passages(docs: DataFrame, window: int) -> ScratchTable:
     """Each `passage` that may hold a window that occurs twice, with its document's `key` and its `start` there."""
     texts = docs.select(document_key().alias("key"), "text").withColumn("document", F.xxhash64("key"))
-    all_runs = map_batches(
-        spread(texts.drop("key")),
-        partial(_minimizer_runs, window),
-        "minimizer bigint, places int, document bigint, start int, end int",
-    )
-    with ScratchTable(all_runs) as runs:
-        counts = runs.groupBy("minimizer").agg(F.sum("places").alias("places"))
-        with ScratchTable(counts.where(F.col("places") > 1).select("minimizer")) as repeated:
-            # Adaptive execution splits the runs of a frequent minimizer, since the other side has it only once.
-            suspect = runs.join(repeated.hint("shuffle_hash"), "minimizer", "left_semi")
-            suspect_spans = ScratchTable(_span_lists(suspect, "document"))
-    with suspect_spans as spans:
+    shares = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // TEXT_BYTES_PER_SHARE + 1
+    tasks = max(shares // SHARES_PER_TASK, min(shares, docs.sparkSession.sparkContext.defaultParallelism))
+    parcels = map_batches(spread(texts.drop("key")), partial(_run_parcels, window, shares), "share int, runs binary")
+    by_share = parcels.repartitionById(tasks, "share").groupBy("share")
+    suspect = by_share.applyInArrow(_suspect_runs, "document bigint, start int, end int")
+    with ScratchTable(_span_lists(suspect, "document")) as spans:
         schema = f"key {KEY}, start bigint, passage binary"
         return ScratchTable(map_batches(texts.join(spans, "document"), partial(_cut_passages, window), schema))
 
@@ -169,7 +203,9 @@ def _pack_blocks(window: int, batches: Batches) -> Batches:
 def _locate_repeats(block: pa.Table, repeats: pa.Table, window: int) -> pa.Table:
     """From a block's repeated windows to spans of documents."""
     positions = np.concatenate([np.empty(0, np.int64), *map(unpack_ascending, repeats["positions"].to_pylist())])
-    starts, ends = merge_spans(positions, positions + 1)
+    is_repeat = np.zeros(positions.max(initial=0) + 2, bool)
+    is_repeat[positions] = True
+    starts, ends = np.flatnonzero(np.diff(is_repeat, prepend=False)).reshape(-1, 2).T
     offsets = block["offsets"][0].values.to_numpy()
     passage = np.searchsorted(offsets, starts, "right") - 1
     key, passage_start = block["origins"][0].values.take(passage).flatten()

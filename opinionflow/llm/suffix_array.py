@@ -8,6 +8,9 @@
 Suffixes are ordered by their first `depth` symbols, and ties are exact. Each level needs a third of the depth of the
 one above, so the recursion ends after a few levels however long the repeats are. No step relies on a hash.
 
+Merging costs most. When only repeats are asked for, the suffixes that the lowest level already shows to lie inside a
+longer repeat are discarded before the merges. The earliest of equal suffixes is never among them.
+
 A text is a table of blocks. Every sort is a sample sort: a block sends one packed parcel to each range of prefixes,
 and a task ranks one range and replies to the blocks. A prefix that is a splitter has a bucket of its own, which needs
 no sorting and is left spread over the blocks; every frequent prefix is one. Ranges are sorted in several passes where
@@ -25,22 +28,22 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from opinionflow.llm.arrays import Batches, bounds_of, cut_bytes, map_batches
+from opinionflow.llm.arrays import Batches, bounds_of, cut_bytes, map_batches, sliding
 from opinionflow.llm.scratch import ScratchTable
 from opinionflow.llm.suffix_order import (
     Symbols,
-    direct_ranks,
+    bytes_at,
+    distinct_keys,
+    joined,
     merged_ranks,
     pack,
     pack_ascending,
     unpack,
     unpack_ascending,
-    word_sizes,
 )
 
 SAMPLES_PER_RANGE = 32
@@ -48,8 +51,12 @@ MAX_SAMPLES = 1_000_000
 MIN_RANGE_SUFFIXES = 1 << 14
 RANGES_PER_TASK = 4
 TIES_AT_ONCE = 1 << 16
+# Two levels down, a symbol stands for a triple of triples.
+NINE = 3 * 3
 BLOCKS = "block bigint, size bigint, symbols binary, wanted binary"
-PARCELS = "task int, bucket int, salt bigint, block bigint, positions binary, records binary"
+RANKS = "positions binary, ranks binary, names bigint"
+REPEATS = "positions binary, first binary"
+PARCELS = "task int, bucket int, salt bigint, block bigint, positions binary"
 
 
 @dataclass(frozen=True)
@@ -88,11 +95,16 @@ class Text:
 
 @dataclass(frozen=True)
 class Order:
-    """How suffixes compare at one level: by `depth` symbols, through sample ranks of `rank_width` bytes if not 0."""
+    """How suffixes compare at one level: by `depth` symbols, through sample ranks of `rank_width` bytes if not 0.
+
+    Without sample ranks, so many symbols `beyond` the prefix may come along, with the `starts` in the bytes of the
+    text, which are -1 unless a suffix is inner. Neither takes part in the order.
+    """
 
     width: int
     depth: int
     rank_width: int = 0
+    beyond: int = 0
 
     @property
     def sample_depth(self) -> int:
@@ -104,28 +116,28 @@ class Order:
         return self.depth * self.width
 
     @property
-    def fields(self) -> list[int]:
+    def fields(self) -> dict[str, int]:
         """The bytes of each field of a suffix's record: the whole prefix, or what `merged_ranks` compares."""
+        if self.beyond:
+            return {"heads": self.prefix_bytes, "beyond": self.beyond * self.width, "starts": 4}
         if not self.rank_width:
-            return [self.prefix_bytes]
+            return {"heads": self.prefix_bytes}
         tail = (self.depth - 3 * self.sample_depth) * self.width
-        return [self.width, self.width, self.rank_width, self.rank_width, tail]
-
-    @property
-    def record_type(self) -> np.dtype:
-        sizes = [size for field in self.fields for size in word_sizes(field)]
-        return np.dtype([("", np.min_scalar_type(256**size - 1)) for size in sizes])
+        return {"heads": 2 * self.width, "ranks": 2 * self.rank_width, "tails": tail}
 
-    def records(self, symbols: Symbols, sample_ranks: np.ndarray | None, positions: np.ndarray) -> np.ndarray:
-        columns = symbols.words(positions, self.fields[0])
+    def records(self, block: Mapping[str, Any], positions: np.ndarray) -> dict[str, np.ndarray]:
+        """Each field of the suffixes at the positions. Fields travel apart, since like bytes compress faster."""
+        symbols, sizes = block["symbols"], self.fields
+        records = {"heads": bytes_at(symbols, self.width, positions, sizes["heads"])}
         if self.rank_width:
-            ranks, first_sample = Symbols(sample_ranks, self.rank_width), 2 * positions // 3
-            columns += symbols.words(positions, self.width, 1)
-            columns += ranks.words(first_sample, self.rank_width) + ranks.words(first_sample, self.rank_width, 1)
-            columns += symbols.words(positions, self.fields[-1], 3 * self.sample_depth)
-        records = np.empty(len(positions), self.record_type)
-        for name, words in zip(records.dtype.names, columns):
-            records[name] = words
+            records["ranks"] = bytes_at(block["ranks"], self.rank_width, 2 * positions // 3, sizes["ranks"])
+            records["tails"] = bytes_at(symbols, self.width, positions + 3 * self.sample_depth, sizes["tails"])
+        if self.beyond:
+            padded = np.pad(symbols, (0, sizes["beyond"]))
+            records["beyond"] = bytes_at(padded, self.width, positions + self.depth, sizes["beyond"])
+            is_inner = np.unpackbits(block["inner"]).take(positions)
+            starts = np.where(is_inner, _nine_starts(positions, block["text_size"]), -1)
+            records["starts"] = starts.astype("<i4", copy=False).view(np.uint8)
         return records
 
     def rank(self, parcels: pa.Table) -> tuple[list[np.ndarray], np.ndarray]:
@@ -133,12 +145,25 @@ class Order:
         positions = list(map(unpack_ascending, parcels["positions"].to_pylist()))
         if parcels["bucket"][0].as_py() % 2:
             return positions, np.zeros(sum(map(len, positions)), np.int32)
-        records = np.frombuffer(b"".join(packed.as_buffer() for packed in parcels["records"]), self.record_type)
-        columns = (records[name].copy() for name in records.dtype.names)
         if not self.rank_width:
-            return positions, direct_ranks(list(columns))
-        fields = [[(next(columns), size) for size in word_sizes(field)] for field in self.fields]
-        return positions, merged_ranks(fields, np.concatenate(positions) % 3)
+            prefixes = Symbols(_field(parcels, "heads"), self.prefix_bytes)
+            return positions, distinct_keys(joined(prefixes.words(None, self.prefix_bytes)))[1]
+        fields = [Symbols(_field(parcels, name), size) for name, size in self.fields.items()]
+        starts = np.concatenate(positions)
+        return positions, merged_ranks(*fields, (starts - starts // 3 * 3).astype(np.uint8))
+
+
+Reply = Callable[[pa.Table, Order], pa.Table]
+
+
+def _field(parcels: pa.Table, name: str) -> np.ndarray:
+    """The bytes of one field of all parcels. They are copied only if they came in several batches."""
+    parts = []
+    for chunk in filter(len, parcels[name].cast(pa.large_binary()).chunks):
+        _, offsets, data = chunk.buffers()
+        bounds = np.frombuffer(offsets, np.int64, len(chunk) + 1, 8 * chunk.offset)
+        parts.append(np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]])
+    return parts[0] if len(parts) == 1 else np.concatenate(parts)
 
 
 def _view(value: pa.Scalar) -> Any:
@@ -155,6 +180,12 @@ def _is_wanted(block: Mapping[str, Any]) -> np.ndarray:
     return np.unpackbits(block["wanted"], count=block["size"]).view(bool)
 
 
+def _sampled(values: np.ndarray) -> np.ndarray:
+    """The values at positions 1 modulo 3, then those at 2 modulo 3, both filled up to whole triples."""
+    values = np.pad(values, (0, -len(values) % 3))
+    return np.append(values[1::3], values[2::3])
+
+
 def _sampled_triples(width: int, reach: int, batches: Batches) -> Batches:
     """Each block's triples at positions 1 modulo 3, then those at 2 modulo 3.
 
@@ -163,18 +194,39 @@ def _sampled_triples(width: int, reach: int, batches: Batches) -> Batches:
     for block in _blocks(batches):
         count = -(-block["size"] // 3)
         symbols = np.pad(block["symbols"], (0, (3 * count + 2 - block["size"]) * width))
-        wanted_so_far = np.cumsum(np.pad(_is_wanted(block), (3 * reach, 3 * count - block["size"])), dtype=np.int32)
-        is_asked = wanted_so_far[3 * reach :] > wanted_so_far[: -3 * reach]
+        is_wanted = np.pad(_is_wanted(block), (3 * reach - 1, 3 * count - block["size"]))
+        is_asked = sliding(is_wanted, 1, 3 * reach, np.logical_or)
         yield pa.record_batch(
             {
                 "block": [block["block"]],
                 "size": [2 * count],
                 "symbols": [b"".join(symbols[first * width :][: 3 * count * width] for first in (1, 2))],
-                "wanted": [np.packbits(np.append(is_asked[1::3], is_asked[2::3])).tobytes()],
+                "wanted": [np.packbits(_sampled(is_asked)).tobytes()],
             }
         )
 
 
+def _triples(text: Text, reach: int = 1) -> Text:
+    steps = (*text.steps, partial(_sampled_triples, text.width, reach))
+    return Text(text.stored, 3 * text.width, 2 * text.size // 3, steps)
+
+
+def _nine_starts(positions: np.ndarray, size: int) -> np.ndarray:
+    """From positions two levels down to those in a block of `size` bytes."""
+    triples, starts = -(-size // 3), positions.astype(np.int32)
+    for half in (-(-2 * triples // 3), triples):
+        starts = 3 * starts + 1 - (starts >= half) * np.int32(3 * half - 1)
+    return starts
+
+
+def _inner_nines(batches: Batches) -> Batches:
+    """Per block, the bits `inner` for its symbols two levels down: whether all nine suffixes in one are wanted."""
+    for block in _blocks(batches):
+        is_inner = sliding(np.pad(_is_wanted(block), (0, NINE - 1)), 1, NINE, np.logical_and)
+        inner = np.packbits(_sampled(_sampled(is_inner))).tobytes()
+        yield pa.record_batch({"block": [block["block"]], "text_size": [block["size"]], "inner": [inner]})
+
+
 def _sample_prefixes(order: Order, rate: float, batches: Batches) -> Batches:
     for block in _blocks(batches):
         positions, generator = np.flatnonzero(_is_wanted(block)), np.random.default_rng(block["block"])
@@ -184,58 +236,98 @@ def _sample_prefixes(order: Order, rate: float, batches: Batches) -> Batches:
 
 
 def _bucketed(
-    block: Mapping[str, Any], symbols: Symbols, order: Order, splitters: np.ndarray, ranges: range
-) -> tuple[np.ndarray, np.ndarray]:
-    """The wanted positions that fall into the given ranges, and their buckets.
+    block: Mapping[str, Any], order: Order, splitters: np.ndarray, ranges: range
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The wanted positions that fall into the given ranges, bucket by bucket; those buckets; and their sizes.
 
     Range r is the bucket 2r of the prefixes just below splitter r, and the bucket 2r + 1 of those equal to it.
     """
-    lead_bytes = min(order.prefix_bytes, 8)
-    (leads,) = symbols.words(slice(None), lead_bytes)
-    (lead_of,) = Symbols(splitters.ravel(), order.prefix_bytes).words(slice(None), lead_bytes)
+    lead_bytes, skipped = min(order.prefix_bytes, 8), max(ranges.start - 1, 0)
+    splitters = splitters[skipped : ranges.stop]
+    (leads,) = joined(Symbols(block["symbols"], order.width).words(None, lead_bytes))
+    (lead_of,) = joined(Symbols(splitters.ravel(), order.prefix_bytes).words(None, lead_bytes))
     lead_of = np.append(lead_of, ~np.uint64(0))
-    is_near = (leads >= (lead_of[ranges[0] - 1] if ranges[0] else 0)) & (leads <= lead_of[ranges[-1]])
+    is_near = (leads >= (lead_of[0] if ranges.start else 0)) & (leads <= lead_of[ranges[-1] - skipped])
     positions = np.flatnonzero(is_near & _is_wanted(block))
-    below = np.searchsorted(lead_of, leads[positions])
-    buckets, ties = 2 * below, np.flatnonzero(lead_of[below] == leads[positions])
-    whole = splitters.view(f"S{order.prefix_bytes}").ravel()
+    leads = leads.take(positions)
+    below = np.searchsorted(lead_of, leads)
+    # Numbers of one or two bytes are sorted by radix.
+    buckets = 2 * below.astype(np.min_scalar_type(2 * len(lead_of)))
+    ties, whole = np.flatnonzero(lead_of.take(below) == leads), splitters.view(f"S{order.prefix_bytes}").ravel()
     for first in range(0, len(ties), TIES_AT_ONCE):
         tied = ties[first : first + TIES_AT_ONCE]
-        prefixes = sliding_window_view(block["symbols"], order.prefix_bytes)[positions[tied] * order.width]
-        prefixes = prefixes.view(whole.dtype).ravel()
+        prefixes = bytes_at(block["symbols"], order.width, positions[tied], order.prefix_bytes).view(whole.dtype)
         buckets[tied] = np.searchsorted(whole, prefixes) + np.searchsorted(whole, prefixes, "right")
-    inside = (buckets >= 2 * ranges.start) & (buckets < 2 * ranges.stop)
-    ordered = np.sort(buckets[inside] << 32 | positions[inside])
-    return ordered & 0xFFFFFFFF, ordered >> 32
+    by_bucket, inside = np.argsort(buckets, kind="stable"), np.arange(2 * ranges.start, 2 * ranges.stop + 1)
+    bounds = buckets.searchsorted((inside - 2 * skipped).astype(buckets.dtype), sorter=by_bucket)
+    filled = np.flatnonzero(np.diff(bounds))
+    return positions.take(by_bucket[bounds[0] : bounds[-1]]), inside[filled], np.diff(bounds)[filled]
 
 
 def _parcels(order: Order, splitters: Broadcast, ranges: range, batches: Batches) -> Batches:
     for block in _blocks(batches):
-        symbols = Symbols(block["symbols"], order.width)
-        positions, buckets = _bucketed(block, symbols, order, splitters.value, ranges)
-        firsts = np.flatnonzero(np.diff(buckets, prepend=-1))
-        buckets, is_tie = buckets[firsts], buckets[firsts] % 2 == 1
-        salts = np.where(is_tie, block["block"], 0)
-        sizes = np.diff(firsts, append=len(positions))
-        records = order.records(symbols, block.get("ranks"), positions[np.repeat(~is_tie, sizes)])
+        positions, buckets, sizes = _bucketed(block, order, splitters.value, ranges)
+        is_tie = buckets % 2 == 1
+        records, bounds = order.records(block, positions[np.repeat(~is_tie, sizes)]), bounds_of(sizes * ~is_tie)
+        packed = [pack_ascending(positions[first:end]) for first, end in pairwise(bounds_of(sizes))]
         yield pa.record_batch(
             {
                 "task": ((buckets // 2 + is_tie * hash((block["block"],))) % len(ranges)).astype(np.int32),
                 "bucket": buckets.astype(np.int32),
-                "salt": salts,
+                "salt": np.where(is_tie, block["block"], 0),
                 "block": np.full(len(buckets), block["block"]),
-                "positions": pa.array(map(pack_ascending, np.split(positions, firsts)[1:]), pa.binary()),
-                "records": cut_bytes(records.view(np.uint8), bounds_of(sizes * ~is_tie) * records.itemsize),
+                "positions": pa.array(packed, pa.binary()),
+                **{name: cut_bytes(records[name], bounds * size) for name, size in order.fields.items()},
             }
         )
 
 
+def _block_order(parcels: pa.Table) -> np.ndarray:
+    """For each parcel of a bucket, how many come from earlier blocks."""
+    return parcels["block"].to_numpy().argsort().argsort()
+
+
+def _is_copy(parcels: pa.Table, order: Order, ranks: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Which inner suffixes come after the earliest inner one of their rank, and go on like it beyond the prefix."""
+    is_copy = np.zeros(len(ranks), bool)
+    if parcels["bucket"][0].as_py() % 2:
+        return is_copy
+    places = np.repeat(_block_order(parcels) << 32, np.diff(bounds)) | _field(parcels, "starts").view("<i4")
+    inner, least = np.flatnonzero(places >= 0), np.full(ranks.max() + 1, len(parcels) << 32)
+    places, ranks = places.take(inner), ranks.take(inner).astype(np.intp)
+    np.minimum.at(least, ranks, places)
+    is_first, earliest = least.take(ranks) == places, np.empty_like(least)
+    earliest[ranks.compress(is_first)] = inner.compress(is_first)
+    later, earlier = inner.compress(~is_first), earliest.take(ranks.compress(~is_first))
+    beyond = Symbols(_field(parcels, "beyond"), order.fields["beyond"])
+    pairs = zip(*(joined(beyond.words(rows, beyond.width)) for rows in (later, earlier)))
+    is_copy[later] = np.logical_and.reduce([own == other for own, other in pairs])
+    return is_copy
+
+
 def _reply_ranks(parcels: pa.Table, order: Order) -> pa.Table:
-    """Each parcel's ranks within the bucket, and the number of `names` that the bucket uses."""
+    """Each parcel's ranks within the bucket, the number of `names` that the bucket uses, and `copies` if they show."""
     positions, ranks = order.rank(parcels)
-    packed = [pack(ranks[first:end]) for first, end in pairwise(bounds_of(list(map(len, positions))))]
+    bounds = bounds_of(list(map(len, positions)))
+    packed = [pack(ranks[first:end]) for first, end in pairwise(bounds)]
     replies = parcels.select(["bucket", "block", "positions"]).append_column("ranks", [packed])
-    return replies.append_column("names", [np.full(len(parcels), ranks.max() + 1, np.int64)])
+    replies = replies.append_column("names", [np.full(len(parcels), ranks.max() + 1, np.int64)])
+    if not order.beyond:
+        return replies
+    flags = np.split(_is_copy(parcels, order, ranks, bounds), bounds[1:])
+    return replies.append_column("copies", [list(map(pack_ascending, map(np.compress, flags, positions)))])
+
+
+def _without_copies(block: pa.Table, replies: pa.Table) -> pa.Table:
+    """A block that no longer wants the suffixes inside its `copies`, with their number and their positions."""
+    (own,) = _blocks(block.to_batches())
+    is_repeat = np.zeros(own["size"], bool)
+    copies = np.concatenate([np.empty(0, np.int32), *map(unpack_ascending, replies["copies"].to_pylist())])
+    is_repeat[_nine_starts(copies, own["size"])] = True
+    is_repeat = sliding(np.pad(is_repeat, (NINE - 1, 0)), 1, NINE, np.logical_or)
+    wanted, repeats = np.packbits(_is_wanted(own) & ~is_repeat).tobytes(), np.flatnonzero(is_repeat)
+    block = block.drop_columns("wanted").append_column("wanted", [[wanted]])
+    return block.append_column("discarded", [[len(repeats)]]).append_column("repeats", [[pack_ascending(repeats)]])
 
 
 def _reply_repeats(parcels: pa.Table, order: Order) -> pa.Table:
@@ -243,23 +335,23 @@ def _reply_repeats(parcels: pa.Table, order: Order) -> pa.Table:
 
     The `first` position of a block in a splitter's bucket is left open, since an earlier block may have one too.
     """
-    parcels = parcels.sort_by("block")
     positions, ranks = order.rank(parcels)
-    suffix_array = np.sort(ranks.astype(np.int64) << 32 | np.arange(len(ranks))) & 0xFFFFFFFF
-    is_repeat = np.zeros(len(ranks), bool)
-    is_repeat[suffix_array[1:]] = np.diff(ranks[suffix_array]) == 0
-    flags = np.split(is_repeat, np.cumsum(list(map(len, positions))))
-    repeats = [pack_ascending(own[is_own_repeat]) for own, is_own_repeat in zip(positions, flags)]
+    sizes, earliest = list(map(len, positions)), np.full(ranks.max() + 1, len(parcels) << 32)
+    places, ranks = np.repeat(_block_order(parcels) << 32, sizes) | np.concatenate(positions), ranks.astype(np.intp)
+    np.minimum.at(earliest, ranks, places)
+    flags = np.split(earliest.take(ranks) < places, np.cumsum(sizes))
+    repeats = [pack_ascending(own.compress(is_own_repeat)) for own, is_own_repeat in zip(positions, flags)]
     replies = parcels.select(["bucket", "block"]).append_column("positions", [repeats])
     return replies.append_column("first", [[pack_ascending(own[:1]) for own in positions]])
 
 
 def _gathered(replies: pa.Table, size: int, first_names: np.ndarray, width: int) -> np.ndarray:
-    """One row of `width` big-endian bytes per position of a block: its rank among all buckets."""
-    ranks = np.zeros(size, ">u8")
-    for reply in _blocks(replies.to_batches()):
-        ranks[unpack_ascending(reply["positions"])] = first_names[reply["bucket"]] + unpack(reply["ranks"])
-    return ranks.view(np.uint8).reshape(-1, 8)[:, 8 - width :]
+    """One item of `width` big-endian bytes per position of a block: its rank among all buckets."""
+    ranks = np.zeros(size, "<u4" if width <= 4 else "<u8")
+    for bucket, positions, own in zip(*(replies[name].to_pylist() for name in ("bucket", "positions", "ranks"))):
+        ranks.put(unpack_ascending(positions), unpack(own) + ranks.dtype.type(first_names[bucket]))
+    low_bytes = np.dtype({"names": ["rank"], "formats": [f"V{width}"], "offsets": [ranks.itemsize - width]})
+    return np.ascontiguousarray(ranks.byteswap(inplace=True).view(low_bytes)["rank"])
 
 
 def _as_names(block: pa.Table, ranks: Callable[[int], np.ndarray]) -> pa.Table:
@@ -268,10 +360,19 @@ def _as_names(block: pa.Table, ranks: Callable[[int], np.ndarray]) -> pa.Table:
 
 def _as_sample_ranks(block: pa.Table, ranks: Callable[[int], np.ndarray]) -> pa.Table:
     count = -(-block["size"][0].as_py() // 3)
-    in_text_order = ranks(2 * count).reshape(2, count, -1).swapaxes(0, 1)
+    in_text_order = np.stack(np.split(ranks(2 * count), 2), axis=1)
     return block.append_column("ranks", [[in_text_order.tobytes()]])
 
 
+def _repeats(sorted_replies: ScratchTable, *known: DataFrame) -> ScratchTable:
+    """All repeats: those replied, those that splitters' buckets left open, and those `known` beforehand."""
+    with sorted_replies as replies:
+        ties = replies.where(F.col("bucket") % 2 == 1)
+        earliest = F.broadcast(ties.groupBy("bucket").agg(F.min("block").alias("earliest")))
+        later = ties.join(earliest, "bucket").where(F.col("block") > F.col("earliest")).select("block", "first")
+        return ScratchTable(reduce(DataFrame.union, [later, *known], replies.select("block", "positions")))
+
+
 class SuffixSorter:
     """Runs the levels of one suffix sort, and removes each intermediate table as soon as it has been used."""
 
@@ -281,42 +382,62 @@ class SuffixSorter:
 
     def ranks(self, text: Text, depth: int) -> ScratchTable:
         """Per bucket and block, the packed `positions` and their `ranks` in the bucket. Buckets are in order."""
-        return self._sort(text, depth, _reply_ranks, "positions binary, ranks binary, names bigint")
+        return self._sort(text, depth, _reply_ranks, RANKS)
 
     def repeats(self, text: Text, depth: int) -> ScratchTable:
         """Rows of `block` and packed `positions`: the wanted suffixes that begin like an earlier wanted one."""
-        with self._sort(text, depth, _reply_repeats, "positions binary, first binary") as replies:
-            ties = replies.where(F.col("bucket") % 2 == 1)
-            earliest = F.broadcast(ties.groupBy("bucket").agg(F.min("block").alias("earliest")))
-            later = ties.join(earliest, "bucket").where(F.col("block") > F.col("earliest"))
-            return ScratchTable(replies.select("block", "positions").union(later.select("block", "first")))
-
-    def _sort(self, text: Text, depth: int, reply: Callable[[pa.Table, Order], pa.Table], columns: str) -> ScratchTable:
+        depths = [depth]
+        while not self._is_direct(depths[-1]):
+            depths.append(Order(text.width, depths[-1]).sample_depth)
+        if text.width > 1 or len(depths) != 3:
+            return _repeats(self._sort(text, depth, _reply_repeats, REPEATS))
+        lowest = self._rank_nines(text, depths[2], math.ceil((depth + NINE - 1) / NINE))
+        copies = text.blocks().groupBy("block").cogroup(lowest.rows.select("block", "copies").groupBy("block"))
+        schema = f"{BLOCKS}, discarded bigint, repeats binary"
+        with ScratchTable(copies.applyInArrow(_without_copies, schema)) as blocks:
+            discarded = blocks.agg(F.sum("discarded")).first()[0] or 0
+            rest = Text(blocks.drop("discarded", "repeats"), 1, text.size - discarded)
+            sample_ranks = self._merge(_triples(rest), depths[1], lowest, _reply_ranks, RANKS)
+            replies = self._merge(rest, depth, sample_ranks, _reply_repeats, REPEATS)
+            return _repeats(replies, blocks.select("block", "repeats"))
+
+    def _is_direct(self, depth: int) -> bool:
+        return depth <= self._settings.direct_depth or not Order(1, depth).sample_depth
+
+    def _sort(self, text: Text, depth: int, reply: Reply, columns: str) -> ScratchTable:
         order = Order(text.width, depth)
-        if depth <= self._settings.direct_depth or not order.sample_depth:
+        if self._is_direct(depth):
             return self._sample_sort(text, order, reply, columns)
-        sample_ranks = self._rank_sample(text, order.sample_depth)
+        return self._merge(text, depth, self._rank_sample(text, order.sample_depth), reply, columns)
+
+    def _merge(self, text: Text, depth: int, sample_ranks: ScratchTable, reply: Reply, columns: str) -> ScratchTable:
         ranked, rank_width = self._deliver(sample_ranks, text, _as_sample_ranks, "ranks")
-        merging = replace(order, rank_width=rank_width)
+        merging = Order(text.width, depth, rank_width)
         with ranked as blocks:
             return self._sample_sort(Text(blocks, text.width, text.size), merging, reply, columns)
 
     def _rank_sample(self, text: Text, depth: int) -> ScratchTable:
         """Name the sampled triples, and rank the suffixes of the text of names."""
-
-        def triples(reach: int) -> Text:
-            steps = (*text.steps, partial(_sampled_triples, text.width, reach))
-            return Text(text.stored, 3 * text.width, 2 * text.size // 3, steps)
-
-        sample = triples(1)
+        sample = _triples(text)
         if text.width == 1:
             # Three bytes already are a name, in the right order and no longer than a rank would be.
             return self.ranks(sample, depth)
-        unnamed = Text(sample.blocks().drop("symbols"), 0, sample.size)
-        named, width = self._deliver(self.ranks(triples(depth), 1), unnamed, _as_names, "symbols")
+        named, width = self._name(_triples(text, depth), sample.blocks().drop("symbols"))
         with named as blocks:
             return self.ranks(Text(blocks, width, sample.size), depth)
 
+    def _rank_nines(self, text: Text, depth: int, reach: int) -> ScratchTable:
+        """The `ranks` two levels below a text of bytes, and `copies` of earlier suffixes by `reach` symbols."""
+        sample = _triples(_triples(text))
+        inner = map_batches(text.blocks().drop("symbols"), _inner_nines, "block bigint, text_size bigint, inner binary")
+        named, width = self._name(_triples(_triples(text), reach), sample.blocks().drop("symbols").join(inner, "block"))
+        order = Order(width, depth, beyond=reach - depth)
+        with named as blocks:
+            return self._sample_sort(Text(blocks, width, sample.size), order, _reply_ranks, f"{RANKS}, copies binary")
+
+    def _name(self, triples: Text, unnamed: DataFrame) -> tuple[ScratchTable, int]:
+        return self._deliver(self.ranks(triples, 1), Text(unnamed, 0, triples.size), _as_names, "symbols")
+
     def _splitters(self, text: Text, order: Order) -> np.ndarray:
         busy_cores = min(text.stored.sparkSession.sparkContext.defaultParallelism, text.size // MIN_RANGE_SUFFIXES)
         ranges = max(math.ceil(text.size / self._settings.range_suffixes), busy_cores, 1)
@@ -328,15 +449,14 @@ class SuffixSorter:
         chosen = prefixes[step - 1 :: step].unique().to_pylist()
         return np.frombuffer(b"".join(chosen), np.uint8).reshape(-1, order.prefix_bytes)
 
-    def _sample_sort(
-        self, text: Text, order: Order, reply: Callable[[pa.Table, Order], pa.Table], columns: str
-    ) -> ScratchTable:
+    def _sample_sort(self, text: Text, order: Order, reply: Reply, columns: str) -> ScratchTable:
         context, splitters = text.stored.sparkSession.sparkContext, self._splitters(text, order)
         shared, ranges, cores = context.broadcast(splitters), range(len(splitters) + 1), context.defaultParallelism
-        per_pass = math.ceil(len(ranges) / self._passes(text.size * order.record_type.itemsize))
+        per_pass = math.ceil(len(ranges) / self._passes(text.size * sum(order.fields.values())))
+        schema = ", ".join([PARCELS, *(f"{name} binary" for name in order.fields)])
 
         def sort(some: range) -> DataFrame:
-            parcels = text.map(partial(_parcels, order, shared, some), PARCELS)
+            parcels = text.map(partial(_parcels, order, shared, some), schema)
             tasks = min(len(some), cores * math.ceil(len(some) / cores / RANGES_PER_TASK))
             buckets = parcels.repartitionById(tasks, "task").groupBy("task", "bucket", "salt")
             return buckets.applyInArrow(lambda bucket: reply(bucket, order), f"bucket int, block bigint, {columns}")

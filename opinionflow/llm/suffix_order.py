@@ -11,9 +11,9 @@ import numpy as np
 
 from opinionflow.llm.arrays import ragged_range
 
-# {1, 2} is a difference cover modulo 3: for any two residues, a shift of at most 2 takes both into it. Per pair:
-# that shift, and for each residue whether it lands on the first (0) or the second (1) sampled position from it on.
-COVER_SHIFTS = {(1, 2): (0, (0, 0)), (0, 1): (1, (0, 1)), (0, 2): (2, (1, 1))}
+# {1, 2} is a difference cover modulo 3: for any two residues, a shift of at most 2 takes both into it. For residue 0
+# and each other: that shift, and whether either lands on the first (0) or the second (1) sampled position from it on.
+COVER_SHIFTS = {1: (1, (0, 1)), 2: (2, (1, 1))}
 
 # A column of words, and the number of bytes in each.
 Words = tuple[np.ndarray, int]
@@ -23,56 +23,81 @@ def word_sizes(size: int) -> list[int]:
     return [min(8, size - first) for first in range(0, size, 8)]
 
 
+def bytes_at(data: np.ndarray, width: int, positions: np.ndarray, size: int) -> np.ndarray:
+    """The `size` bytes from each of some symbols of `width` bytes on, back to back."""
+    count = max((len(data) - size) // width + 1, 0)
+    return np.ndarray(count, f"V{size}", data, 0, (width,))[positions].view(np.uint8)
+
+
 class Symbols:
     """Symbols of `width` bytes, to be read as words from any of them on."""
 
     def __init__(self, data: np.ndarray, width: int):
-        self._padded, self._width, self._count = np.pad(data, (0, 8)), width, len(data) // width
-        self._by_offset: dict[int, np.ndarray] = {}
+        self._padded, self.width, self._count = np.append(data, np.zeros(8, np.uint8)), width, len(data) // width
 
-    def words(self, positions: np.ndarray | slice, size: int, skip: int = 0) -> list[np.ndarray]:
-        """The `size` bytes that start `skip` symbols after each position, as columns of words."""
+    def words(self, positions: np.ndarray | None, size: int, skip: int = 0) -> list[Words]:
+        """The `size` bytes that start `skip` bytes into the symbols at the positions, or into all symbols."""
         columns = []
         for number, own_size in enumerate(word_sizes(size)):
-            ahead, offset = divmod(8 * number, self._width)
-            if offset not in self._by_offset:
-                unaligned = np.ndarray(self._count, ">u8", self._padded, offset, (self._width,))
-                self._by_offset[offset] = unaligned.astype(np.uint64)
-            words = self._by_offset[offset][skip + ahead :][positions]
-            columns.append(words if own_size == 8 else words >> (64 - 8 * own_size))
+            unaligned = np.ndarray(self._count, "<u8", self._padded, skip + 8 * number, (self.width,))
+            words = (unaligned.copy() if positions is None else unaligned[positions]).byteswap(inplace=True)
+            if own_size < 8:
+                words >>= 64 - 8 * own_size
+            columns.append((words, own_size))
         return columns
 
 
-def _joined(parts: Iterable[Words]) -> list[np.ndarray]:
-    """The same key in as few columns as hold it."""
+def joined(parts: Iterable[Words]) -> list[np.ndarray]:
+    """The same key in as few columns as hold it. The parts are used up."""
     columns, free = [], 0
     for values, size in parts:
         if size > free:
-            columns.append(values.astype(np.uint64))
+            columns.append(values)
             free = 8 - size
         else:
-            columns[-1] = columns[-1] << 8 * size | values
+            columns[-1] <<= 8 * size
+            columns[-1] |= values
             free -= size
     return columns
 
 
+def _bit_length(values: np.ndarray) -> int:
+    return int(values.max(initial=0)).bit_length()
+
+
+def _order_in_groups(values: np.ndarray, sizes: np.ndarray, bits: int) -> np.ndarray:
+    """The order of values within consecutive groups, in each of which they differ only in their lowest `bits`."""
+    groups, rows = np.repeat(np.arange(len(sizes), dtype=np.uint64), sizes), np.arange(len(values), dtype=np.uint64)
+    row_bits = len(values).bit_length()
+
+    def order_of(keys: np.ndarray) -> np.ndarray:
+        return np.sort(keys << row_bits | rows).view(np.int64) & ((1 << row_bits) - 1)
+
+    if len(sizes).bit_length() + bits + row_bits <= 64:
+        return order_of(groups << bits | values & ((1 << bits) - 1))
+    by_value = np.argsort(values)
+    return by_value[order_of(groups[by_value])]
+
+
 def sort_keys(columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """The order of the keys, and in that order whether each differs from the one before.
 
     The leading bits are sorted with the row number packed below them, which is much faster than an argsort. The rest
     is sorted only within the groups that tie so far and are not all equal.
     """
-    values, row_bits = columns[0].astype(np.uint64), len(columns[0]).bit_length()
-    values -= values.min(initial=~np.uint64(0))
-    lost_bits = max(int(values.max(initial=0)).bit_length() + row_bits - 64, 0)
-    values >>= lost_bits
+    lead, rest, row_bits = columns[0] - columns[0].min(initial=~np.uint64(0)), columns[1:], len(columns[0]).bit_length()
+    bits = _bit_length(lead)
+    if rest and bits + (more := _bit_length(rest[0])) <= 64:
+        lead, rest, bits = lead << more | rest[0], rest[1:], bits + more
+    lost_bits = max(bits + row_bits - 64, 0)
+    values = lead >> lost_bits
     values <<= row_bits
     values |= np.arange(len(values), dtype=np.uint64)
     values.sort()
     order, is_new = values.view(np.int64) & ((1 << row_bits) - 1), np.ones(len(values), bool)
     values >>= row_bits
     is_new[1:] = values[1:] != values[:-1]
-    for column in columns[0 if lost_bits else 1 :]:
+    for column in [lead, *rest] if lost_bits else rest:
         values = column.take(order)
         splits = np.flatnonzero((values[1:] != values[:-1]) & ~is_new[1:])
         if len(splits):
@@ -80,52 +105,68 @@ def sort_keys(columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
             mixed = np.flatnonzero(np.bincount(np.searchsorted(edges, splits, "right") - 1))
             sizes = edges[mixed + 1] - edges[mixed]
             places = ragged_range(edges[mixed], sizes)
-            by_value = np.argsort(values[places].astype(np.uint64, copy=False))
-            by_group = np.sort(np.repeat(mixed, sizes)[by_value] << 32 | np.arange(len(places))) & 0xFFFFFFFF
-            moved = places[by_value[by_group]]
+            bits = _bit_length(values[splits] ^ values[splits + 1])
+            moved = places[_order_in_groups(values[places], sizes, bits)]
             order[places], values[places] = order[moved], values[moved]
             is_new[1:] |= values[1:] != values[:-1]
     return order, is_new
 
 
-def direct_ranks(columns: Sequence[np.ndarray]) -> np.ndarray:
-    """The dense rank of each key, from 0."""
+def distinct_keys(columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """One row for each different key, in order of the keys; and the dense rank of every key, from 0."""
     order, is_new = sort_keys(columns)
     ranks = np.empty(len(order), np.int32)
     ranks[order] = np.cumsum(is_new, dtype=np.int32) - 1
-    return ranks
+    return order.compress(is_new), ranks
+
 
+def _search(keys: Sequence[np.ndarray], wanted: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """How many of the sorted keys are smaller than each wanted one, and which wanted ones are among them.
 
-def merged_ranks(fields: Sequence[Sequence[Words]], residues: np.ndarray) -> np.ndarray:
+    After the first column the search goes on by half words, each below the place of the first key that ties so far.
+    """
+    places = keys[0].searchsorted(wanted[0])
+    if not len(keys[0]):
+        return places, places[:0]
+    known, rows = keys[0], np.arange(len(keys[0]), dtype=np.uint64)
+    tied = np.flatnonzero(known.take(places, mode="clip") == wanted[0])
+    for column, values in zip(keys[1:], wanted[1:]):
+        for shift in (32, 0) if max(column.max(), values.max(initial=0)) >> 32 else (0,):
+            firsts = np.maximum.accumulate(rows * np.append(True, known[1:] != known[:-1]))
+            known = firsts << 32 | column >> shift & 0xFFFFFFFF
+            sought = places[tied].astype(np.uint64) << 32 | values[tied] >> shift & 0xFFFFFFFF
+            places[tied] = found = known.searchsorted(sought)
+            tied = tied.compress(known.take(found, mode="clip") == sought)
+    return places, tied
+
+
+def merged_ranks(heads: Symbols, ranks: Symbols, tails: Symbols, residues: np.ndarray) -> np.ndarray:
     """The dense rank of suffixes of all three residues.
 
-    The fields are a suffix's first two symbols, the ranks of the first two sampled suffixes in it, and the last
-    symbols of its prefix, which those ranks do not reach. Every two residues are merged by their own key, and a suffix
-    adds up the smaller ones that it met.
+    Given are a suffix's first two symbols, the ranks of the first two sampled suffixes in it, and the last symbols of
+    its prefix, which those ranks do not reach. The sampled suffixes and the others are each sorted once. Then only
+    the different ones are merged: each of the others counts the smaller sampled ones, residue by residue.
     """
-    members = [np.flatnonzero(residues == residue) for residue in range(3)]
-    own_fields = [[[(values[own], size) for values, size in field] for field in fields] for own in members]
-    twice_smaller = [np.zeros(len(own), np.int32) for own in members]
-
-    def key(residue: int, shift: int, landing: int) -> list[np.ndarray]:
-        own = own_fields[residue]
-        return _joined(words for field in (*own[:shift], own[2 + landing], own[4]) for words in field)
-
-    for (left, right), (shift, landings) in COVER_SHIFTS.items():
-        sides = zip(key(left, shift, landings[0]), key(right, shift, landings[1]))
-        order, is_new = sort_keys(list(map(np.concatenate, sides)))
-        is_left = order < len(members[left])
-        smaller = np.maximum.accumulate(np.arange(len(order), dtype=np.int32) * is_new)
-        smaller_left = (np.cumsum(is_left, dtype=np.int32) - is_left).take(smaller)
-        # A suffix meets its own residue in both of its pairs, so those count half.
-        met = np.empty(len(order), np.int32)
-        met[order] = smaller + smaller_left + is_left * (smaller - 2 * smaller_left)
-        twice_smaller[left] += met[: len(members[left])]
-        twice_smaller[right] += met[len(members[left]) :]
-    smaller, is_taken = np.empty(len(residues), np.int32), np.zeros(len(residues), bool)
-    smaller[np.concatenate(members)] = np.concatenate(twice_smaller) >> 1
-    is_taken[smaller] = True
-    return np.cumsum(is_taken, dtype=np.int32).take(smaller) - 1
+
+    def key(rows: np.ndarray, shift: int, landing: int) -> list[np.ndarray]:
+        rank = ranks.words(rows, ranks.width // 2, landing * ranks.width // 2)
+        return joined([*heads.words(rows, shift * heads.width // 2), *rank, *tails.words(rows, tails.width)])
+
+    all_sampled, all_others = np.flatnonzero(residues != 0), np.flatnonzero(residues == 0)
+    sampled, among_sampled = distinct_keys(key(all_sampled, 0, 0))
+    others, among_others = distinct_keys(key(all_others, 1, 0))
+    sampled, others = all_sampled[sampled], all_others[others]
+    smaller, is_new = np.zeros(len(others), np.intp), np.ones(len(others), bool)
+    for residue, (shift, landings) in COVER_SHIFTS.items():
+        own = sampled.compress(residues[sampled] == residue)
+        places, tied = _search(key(own, shift, landings[1]), key(others, shift, landings[0]))
+        smaller += places
+        is_new[tied] = False
+    new_before = np.bincount(smaller[is_new], minlength=len(sampled) + 1)[:-1]
+    merged = np.empty(len(residues), np.int32)
+    merged[all_sampled] = (np.cumsum(new_before + 1, dtype=np.int32) - 1).take(among_sampled)
+    merged[all_others] = (smaller + np.cumsum(is_new) - is_new).astype(np.int32).take(among_others)
+    return merged
 
 
 def pack(numbers: np.ndarray) -> bytes:

@@ -3,14 +3,17 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from opinionflow.llm import repeats, suffix_order
 from opinionflow.llm.jobs import repeated_passages
 from opinionflow.llm.repeats import _minimizer_runs, remove_repeats
-from opinionflow.llm.suffix_array import BLOCKS, SortSettings, SuffixSorter, Text
+from opinionflow.llm.suffix_array import BLOCKS, Order, SortSettings, SuffixSorter, Text, _parcels
 from opinionflow.llm.suffix_order import unpack, unpack_ascending
 from tests.llm.corpus import ODD_TEXTS, documents, keeps_clashing_columns, nulls_last, prose, table
 from tests.support import assert_same_rows, lose_executor_data, records, table_rows
@@ -45,6 +48,50 @@ def test_neighbouring_windows_share_their_minimizer():
     assert [*starts, len(text.encode()) - 99] == [0, *(ends - 99)]
 
 
+def test_runs_travel_packed_and_a_frequent_minimizer_fills_no_share():
+    texts = [f"{prose(number % 990, 30)} {prose(1000, 25)}" for number in range(1000)]
+    documents = np.random.default_rng(0).integers(-(2**63), 2**63, len(texts))
+    batches = pa.table({"document": documents, "text": texts}).to_batches(50)
+    runs, places = pa.Table.from_batches(_minimizer_runs(100, batches)).to_pylist(), Counter()
+    for run in runs:
+        places[run["minimizer"]] += run["places"]
+    parcels = pa.Table.from_batches(repeats._run_parcels(100, 30, batches))
+    shares = [parcels.filter(parcels["share"].to_numpy() == share) for share in range(30)]
+    sizes = [sum(map(len, share["runs"].to_pylist())) for share in shares]
+    assert len(parcels) < len(runs) / 50 and max(sizes) < 2 * np.mean(sizes)
+    found = [tuple(run.values()) for share in shares for run in repeats._suspect_runs(share).to_pylist()]
+    assert sorted(found) == sorted(tuple(run.values())[2:] for run in runs if places[run["minimizer"]] > 1)
+
+
+@pytest.mark.parametrize("width, rank_width, depth", [(1, 4, 100), (3, 3, 32), (3, 5, 10), (9, 2, 6)])
+@pytest.mark.parametrize("residues", [(0, 1, 2), (0,), (0, 2), (1,)])
+def test_a_merge_sorts_each_suffix_once_and_ranks_as_the_prefixes_sort(monkeypatch, width, rank_width, depth, residues):
+    generator, order, sorted_rows = random.Random(depth), Order(width, depth, rank_width), []
+    letters = [bytes(generator.choices(b"\0\1\xff", k=width)) for _ in range(9)]
+    phrases = [b"".join(generator.choices(letters, k=generator.randint(1, depth))) for _ in range(5)]
+    text = b"".join(generator.choices(phrases, k=150))
+    size = len(text) // width
+
+    def dense_ranks(starts, symbols):
+        prefixes = [text[start * width :][: symbols * width] for start in starts]
+        return list(map({prefix: rank for rank, prefix in enumerate(sorted(set(prefixes)))}.get, prefixes))
+
+    def count_and_sort(columns, sort=suffix_order.sort_keys):
+        sorted_rows.append(len(columns[0]))
+        return sort(columns)
+
+    sample_ranks = dense_ranks([start for start in range(size) if start % 3], 3 * order.sample_depth)
+    wanted = [start <= size - depth and start % 3 in residues for start in range(size)]
+    block = {"block": 0, "size": size, "symbols": text, "wanted": np.packbits(wanted).tobytes()}
+    block["ranks"] = b"".join(rank.to_bytes(rank_width) for rank in sample_ranks)
+    no_splitters = SimpleNamespace(value=np.empty((0, order.prefix_bytes), np.uint8))
+    parcels = pa.Table.from_batches(_parcels(order, no_splitters, range(1), [pa.RecordBatch.from_pylist([block])]))
+    monkeypatch.setattr(suffix_order, "sort_keys", count_and_sort)
+    (starts,), ranks = order.rank(parcels)
+    assert ranks.tolist() == dense_ranks(starts, depth)
+    assert sum(sorted_rows) == len(starts) == sum(wanted)
+
+
 def test_suffixes_are_ranked_as_their_prefixes_sort_through_three_levels(spark):
     generator, depth = random.Random(0), 53
     phrases = [bytes(generator.choices(b"\0\1\xff", k=generator.randint(5, 70))) for _ in range(5)]
@@ -60,6 +107,32 @@ def test_suffixes_are_ranked_as_their_prefixes_sort_through_three_levels(spark):
     assert [prefix for _, prefix in sorted(set(ranked))] == sorted(set(prefixes))
 
 
+@pytest.mark.parametrize("depth", [41, 100])
+def test_suffixes_inside_long_repeats_are_found_without_being_merged(spark, monkeypatch, depth):
+    generator, merged = random.Random(depth), []
+    phrases = [bytes(generator.choices(b"\0ab\xff", k=generator.randint(90, 900))) for _ in range(6)]
+
+    def block():
+        text = b"".join(phrase[generator.randint(0, 30) :] for phrase in generator.choices(phrases, k=8))
+        return text, [start <= len(text) - depth and generator.random() > 0.01 for start in range(len(text))]
+
+    def note_and_sort(sorter, text, order, *rest, sort=SuffixSorter._sample_sort):
+        merged.extend([text.size] * bool(order.rank_width))
+        return sort(sorter, text, order, *rest)
+
+    blocks, seen, expected = [block() for _ in range(9)], set(), []
+    for number, (text, wanted) in enumerate(blocks):
+        for start in np.flatnonzero(wanted):
+            expected += [(number, start)] * (text[start : start + depth] in seen)
+            seen.add(text[start : start + depth])
+    rows = [(number, len(text), text, np.packbits(wanted).tobytes()) for number, (text, wanted) in enumerate(blocks)]
+    text = Text(table(spark, rows, BLOCKS), 1, sum(row[1] for row in rows))
+    monkeypatch.setattr(SuffixSorter, "_sample_sort", note_and_sort)
+    found = records(SuffixSorter(text.size, SortSettings(range_suffixes=4000)).repeats(text, depth).rows)
+    assert sorted((row["block"], start) for row in found for start in unpack_ascending(row["positions"])) == expected
+    assert max(merged) < 0.7 * text.size
+
+
 def test_odd_rows_equal_brute_force_after_executors_are_lost(spark, as_if_large):
     shared, long, ascii_text = prose(1, 70), prose(2, 15_000), prose(3, 200).replace("é", "e")
     texts = [
